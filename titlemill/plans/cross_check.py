@@ -1,6 +1,8 @@
 """A second, independent statement of what each plan returns, as DuckDB SQL over the delivered tables.
 
-``sql/<plan>.sql`` states a plan's result, and may use the common tables in ``sql/shared`` by name.
+``sql/<plan>.sql`` states a plan's result, and may read the common tables in ``sql/shared`` by name.
+A file there whose name ends in ``_of`` is a step for any table: ``cleaned_of_title_feed`` is
+``cleaned_of.sql`` with ``title_feed`` in place of ``SOURCE``.
 """
 
 from __future__ import annotations
@@ -15,22 +17,22 @@ _SQL = resources.files(__package__) / "sql"
 def duckdb_sql(plan: Callable) -> str | None:
     """One self-contained statement with the plan's result, or None if SQL cannot state it."""
     source = _SQL / f"{plan.__name__}.sql"
-    if not source.is_file():
-        return None
-    statement = source.read_text(encoding="utf-8")
-    shared = _shared_tables(statement, {})
-    if not shared:
-        return statement
-    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in shared.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+    return with_shared_tables(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def with_shared_tables(statement: str) -> str:
+    """The statement, preceded by the definitions of the common tables that it reads."""
+    definitions = [f"{name} AS (\n{text})" for name, text in _shared_tables(statement, {}).items()]
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement}\n)" if definitions else statement
 
 
 def _shared_tables(statement: str, found: dict[str, str]) -> dict[str, str]:
     """Add the common tables that the statement reads to ``found``, each after those it reads itself."""
     for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
-        source = _SQL / "shared" / f"{name}.sql"
+        step, _, table = name.partition("_of_")
+        source = _SQL / "shared" / (f"{step}_of.sql" if table else f"{name}.sql")
         if name not in found and source.is_file():
-            text = source.read_text(encoding="utf-8")
+            text = source.read_text(encoding="utf-8").replace("SOURCE", table)
             _shared_tables(text, found)
             found[name] = text
     return found
