@@ -28,7 +28,7 @@ def export_diff(prior: DataFrame, current: DataFrame) -> DataFrame:
     """
     before, after = F.col("before"), F.col("after")
     differs = {name: ~before[name].eqNullSafe(after[name]) for name in RECORD_COLUMNS if name != "show_id"}
-    differs["date_added"] &= ~parse_date(before["date_added"]).eqNullSafe(parse_date(after["date_added"]))
+    differs["date_added"] &= ~parse_date("before.date_added").eqNullSafe(parse_date("after.date_added"))
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     diff = _unequal_records(prior, current, RECORD_COLUMNS).select(
         F.coalesce(before["show_id"], after["show_id"]).alias("show_id"),

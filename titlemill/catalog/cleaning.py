@@ -40,25 +40,24 @@ def drop_repeated_ids(rows: DataFrame, position: str = INGEST_SEQ) -> DataFrame:
 
 def parse_date_added(rows: DataFrame) -> DataFrame:
     """Turn ``date_added`` into a date. Unreadable text becomes null, and a time of day is dropped."""
-    added = F.col("date_added")
-    if isinstance(rows.schema["date_added"].dataType, DateType | TimestampType | TimestampNTZType):
-        return rows.withColumn("date_added", added.cast("date"))
-    return rows.withColumn("date_added", parse_date(added.cast("string")))
+    given = rows.schema["date_added"].dataType
+    if isinstance(given, DateType | TimestampType | TimestampNTZType):
+        return rows.withColumn("date_added", F.col("date_added").cast("date"))
+    if not isinstance(given, StringType):
+        rows = rows.withColumn("date_added", F.col("date_added").cast("string"))
+    return rows.withColumn("date_added", parse_date("date_added"))
 
 
 def add_calendar_parts(rows: DataFrame) -> DataFrame:
     """Add the year, month and month name of the parsed ``date_added``."""
-    month = F.month("date_added")
-    return rows.withColumns(
-        {"added_year": F.year("date_added"), "added_month": month, "added_month_name": month_name(month)}
-    )
+    dated = rows.withColumns({"added_year": F.year("date_added"), "added_month": F.month("date_added")})
+    return dated.withColumn("added_month_name", month_name("added_month"))
 
 
 def add_content_age(rows: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Add the years from release to ``as_of_year`` (by default this year), at least 0."""
     year = date.today().year if as_of_year is None else as_of_year
-    age = F.try_subtract(F.lit(year), "release_year").try_cast("int")
-    return rows.withColumn("content_age", F.when(age < 0, 0).otherwise(age))
+    return rows.withColumn("content_age", F.expr(f"if(release_year > {year:d}, 0, try_subtract({year:d}, release_year))"))
 
 
 def add_duration_category(rows: DataFrame, other_label: str | None = UNKNOWN) -> DataFrame:

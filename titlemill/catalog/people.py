@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemill.catalog.measures import is_credited
+from titlemill.catalog.measures import is_credited, titles_per_entry
 from titlemill.functions.text import list_entries
 from titlemill.operators import graph
 from titlemill.operators.frames import where_present
@@ -22,23 +22,39 @@ from titlemill.sources.scratch import ScratchTable
 # A person's role on one title, as bit flags.
 DIRECTS, ACTS, DIRECTS_AND_ACTS = 1, 2, 3
 
+GENRE_BITS = 62
+
 
 def careers(titles: DataFrame) -> DataFrame:
-    """Per person: titles in each role, distinct genres, and the span of release years."""
-    genres = list_entries("listed_in").alias("genres")
-    lists = _with_members(titles).select("release_year", genres, "members")
-    credits = lists.select("release_year", "genres", F.inline_outer("members")).dropna(subset="member")
-    by_genre = credits.select("member", "role", "release_year", F.posexplode_outer("genres").alias("index", "genre"))
-    # A title has a row per genre, and counts on the first of them.
-    counted = F.coalesce("index", F.lit(0)) == 0
-    return by_genre.groupBy(F.col("member").alias("person")).agg(
-        F.count_if(counted).alias("titles"),
-        F.count_if(counted & (F.col("role") != ACTS)).alias("directed"),
-        F.count_if(counted & (F.col("role") != DIRECTS)).alias("acted"),
-        F.count_distinct("genre").alias("genres"),
-        F.min("release_year").alias("first_title_year"),
-        F.max("release_year").alias("latest_title_year"),
+    """Per person: titles in each role, distinct genres, and the span of release years.
+
+    The commonest genres are bits of one number, so a credit stays one row. Only a genre beyond those
+    takes a row of its own, to be counted exactly as well.
+    """
+    genre_sizes = titles_per_entry(titles.groupBy("listed_in").count(), "listed_in", "genre")
+    common = [row.genre for row in largest_first(genre_sizes, "titles", "genre", GENRE_BITS).collect()]
+
+    def set_bit(bits: Column, genre: Column) -> Column:
+        place = F.array_position(F.lit(common).cast("array<string>"), genre).cast("int")
+        return F.when(place > 0, bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), place))).otherwise(bits)
+
+    lists = _with_roles(titles).withColumn("genres", list_entries("listed_in"))
+    uncommon = F.array_append(F.filter("genres", lambda genre: ~genre.isin(common)), F.lit(None).cast("string"))
+    credits = (
+        lists.withColumns({"bits": F.aggregate("genres", F.expr("0L"), set_bit), "uncommon": uncommon})
+        .selectExpr("release_year", "bits", "members", "roles", "explode_outer(uncommon) AS genre")
+        .selectExpr("release_year", "bits", "genre", "roles", "posexplode_outer(members) AS (index, person)")
+        .where("person IS NOT NULL")
     )
+    figures = [
+        "count_if(genre IS NULL) AS titles",
+        f"count_if(genre IS NULL AND roles[index] != {ACTS}) AS directed",
+        f"count_if(genre IS NULL AND roles[index] != {DIRECTS}) AS acted",
+        "bit_count(bit_or(bits)) + count(DISTINCT genre) AS genres",
+        "min(release_year) AS first_title_year",
+        "max(release_year) AS latest_title_year",
+    ]
+    return credits.groupBy("person").agg(*map(F.expr, figures))
 
 
 def director_timeline(titles: DataFrame) -> DataFrame:
@@ -61,7 +77,7 @@ def frequent_collaborators(titles: DataFrame, min_titles: int = 2) -> DataFrame:
     def one_directs_the_other(role: Column, other: Column) -> Column:
         return role.bitwiseOR(other) == DIRECTS_AND_ACTS
 
-    lists = _with_members(titles).select(F.col(INGEST_SEQ).alias("group"), "members")
+    lists = _with_roles(titles).select(F.col(INGEST_SEQ).alias("group"), "members", "roles")
     pairs = repeated_pairs(lists, min_titles, one_directs_the_other)
     return pairs.toDF("person_a", "person_b", "shared_titles", "directed_titles")
 
@@ -79,7 +95,7 @@ def collaboration_groups(titles: DataFrame) -> DataFrame:
 def collaboration_distance(titles: DataFrame) -> DataFrame:
     """Everyone's degrees of separation from the person with most titles."""
     network = _network(titles)
-    origin = largest_first(network.nodes.rows, "groups", "name", 1)
+    origin = largest_first(network.nodes, "groups", "name", 1)
     return graph.distances(network, origin).toDF("person", "titles", "distance")
 
 
@@ -89,21 +105,18 @@ def influence(titles: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 
 def _network(titles: DataFrame) -> graph.Network:
-    names = F.explode(list_entries("director", "cast"))
-    return graph.Network(titles.select(F.col(INGEST_SEQ).alias("group"), names.alias("name")))
+    return graph.Network(titles.select(INGEST_SEQ, list_entries("director", "cast")).toDF("group", "names"))
 
 
-def _with_members(titles: DataFrame) -> DataFrame:
-    """Add ``members``: each person on the title once, as (``member``, ``role``)."""
+def _with_roles(titles: DataFrame) -> DataFrame:
+    """Add the array ``members`` with each person on the title once, and the array of their ``roles``."""
     lists = titles.withColumns({"directors": list_entries("director"), "actors": list_entries("cast")})
-
-    def as_director(name: Column) -> Column:
-        role = F.when(F.array_contains("actors", name), DIRECTS_AND_ACTS).otherwise(DIRECTS)
-        return F.struct(name.alias("member"), role.alias("role"))
-
-    def as_actor(name: Column) -> Column:
-        return F.struct(name.alias("member"), F.lit(ACTS).alias("role"))
-
-    only_acting = F.array_except("actors", "directors")
-    members = F.concat(F.transform("directors", as_director), F.transform(only_acting, as_actor))
-    return lists.withColumn("members", members)
+    by_role = {
+        DIRECTS: F.array_except("directors", "actors"),
+        ACTS: F.array_except("actors", "directors"),
+        DIRECTS_AND_ACTS: F.array_intersect("actors", "directors"),
+    }
+    split = lists.withColumns({f"role_{role}": names for role, names in by_role.items()})
+    members = F.concat(*[f"role_{role}" for role in by_role])
+    roles = F.concat(*[F.expr(f"array_repeat({role}, size(role_{role}))") for role in by_role])
+    return split.withColumns({"members": members, "roles": roles})

@@ -111,11 +111,11 @@ def cleaned_summary(titles: DataFrame) -> DataFrame:
 def date_format_audit(raw: DataFrame) -> DataFrame:
     """Rows, distinct texts and date range per spelling of the added date. Each text is parsed once."""
     text = F.col("date_added")
-    texts = normalize_columns(raw).groupBy(text).count().withColumn("day", parse_date(text))
+    texts = normalize_columns(raw).groupBy(text).count().withColumn("day", parse_date("date_added"))
     form = (
         F.when(text.isNull() | (text == UNKNOWN) | (trim(text) == ""), "missing")
         .when(F.col("day").isNull(), "unreadable")
-        .otherwise(date_shape(text))
+        .otherwise(date_shape("date_added"))
     )
     return texts.groupBy(form.alias("form")).agg(
         F.sum("count").alias("row_count"),

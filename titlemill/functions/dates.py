@@ -1,19 +1,23 @@
-"""Reading dates that arrive in several spellings."""
+"""Reading dates that arrive in several spellings.
+
+Every plan includes these expressions, so they are SQL text, which reaches the JVM in one call.
+Their arguments are column names.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from titlemill.functions.columns import ColumnOrName, as_column
-from titlemill.functions.text import trim
+from titlemill.functions.text import WHITE_SPACE
 
 # Spreadsheets number their days from this date.
 SERIAL_DAY_ZERO = "1899-12-30"
 
+MONTH_NAMES = "January February March April May June July August September October November December"
+
 _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -21,50 +25,43 @@ _TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 @dataclass(frozen=True)
 class DateForm:
-    """One accepted spelling: what it looks like, and how trimmed text of that shape becomes a date."""
+    """One accepted spelling: a pattern for its shape, and the SQL that reads trimmed text of that shape."""
 
     name: str
     shape: str
-    read: Callable[[Column], Column]
-
-    def matches(self, text: Column) -> Column:
-        return text.rlike(rf"(?U)^\s*+{self.shape}\s*+\z")
-
-
-def _iso_day(text: Column) -> Column:
-    return text.substr(1, len("yyyy-MM-dd")).try_cast("date")
+    reader: str
 
+    def matches(self, column: str) -> str:
+        return rf"{column} RLIKE r'(?U)^\s*+{self.shape}\s*+\z'"
 
-def _serial_day(text: Column) -> Column:
-    return F.date_add(F.lit(SERIAL_DAY_ZERO), text.try_cast("int"))
+    def read(self, column: str) -> str:
+        return self.reader.format(text=f"btrim({column}, '{WHITE_SPACE}')")
 
 
 DATE_FORMS = (
-    DateForm("iso_date", _ISO_DAY, _iso_day),
-    DateForm("month_name", "[A-Za-z]+ [0-9]{1,2}, " + _YEAR, lambda text: F.try_to_date(text, "MMMM d, yyyy")),
-    DateForm("iso_timestamp", f"{_ISO_DAY} {_TIME_OF_DAY}", _iso_day),
-    DateForm("month_first", "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR, lambda text: F.try_to_date(text, "M/d/yyyy")),
-    DateForm("serial", "[0-9]{5}", _serial_day),
+    DateForm("iso_date", _ISO_DAY, "try_cast({text} AS date)"),
+    DateForm("month_name", "[A-Za-z]+ [0-9]{1,2}, " + _YEAR, "try_to_date({text}, 'MMMM d, yyyy')"),
+    DateForm("iso_timestamp", f"{_ISO_DAY} {_TIME_OF_DAY}", "try_cast({text} AS date)"),
+    DateForm("month_first", "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR, "try_to_date({text}, 'M/d/yyyy')"),
+    DateForm("serial", "[0-9]{5}", f"DATE '{SERIAL_DAY_ZERO}' + try_cast({{text}} AS int)"),
 )
 
 
-def parse_date(text: ColumnOrName) -> Column:
+def parse_date(column: str) -> Column:
     """The day that the text names in one of ``DATE_FORMS``; null for other text and impossible days.
 
     The shape picks the one parser to try, because every failed parse costs Spark an exception.
     """
-    text = as_column(text)
-    trimmed = trim(text)
-    return F.coalesce(*[F.when(form.matches(text), form.read(trimmed)) for form in DATE_FORMS])
+    branches = [f"WHEN {form.matches(column)} THEN {form.read(column)}" for form in DATE_FORMS]
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def date_shape(text: ColumnOrName) -> Column:
+def date_shape(column: str) -> Column:
     """The name of the form that the text looks like, whether or not the day exists; else null."""
-    text = as_column(text)
-    return F.coalesce(*[F.when(form.matches(text), form.name) for form in DATE_FORMS])
+    branches = [f"WHEN {form.matches(column)} THEN '{form.name}'" for form in DATE_FORMS]
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def month_name(month: ColumnOrName) -> Column:
-    """The full English name of a month number."""
-    names = "January February March April May June July August September October November December"
-    return F.try_element_at(F.split(F.lit(names), " "), month)
+def month_name(column: str) -> Column:
+    """The full English name of a month number; null for null."""
+    return F.expr(f"try_element_at(split('{MONTH_NAMES}', ' '), {column})")

@@ -13,20 +13,28 @@ MIN_MINUTES = 1
 MAX_MINUTES = 999
 
 
-def length_category(content_type: ColumnOrName, length: ColumnOrName, other_label: str | None = UNKNOWN) -> Column:
-    """The length band of a title. ``length`` counts minutes for a film and seasons for a series.
+def length_category(content_type: str, length: str, other_label: str | None = UNKNOWN) -> Column:
+    """The length band of a title, from the names of its type and length columns.
 
-    A missing length is ``Unknown``; a length of any other content type gets ``other_label``.
+    ``length`` counts minutes for a film and seasons for a series. A missing length is ``Unknown``,
+    and a length of any other content type gets ``other_label``.
     """
-    content_type, length = as_column(content_type), as_column(length)
-    film = F.when(length < 60, "Short Film").when(length < 100, "Standard").when(length < 150, "Long Film")
-    series = F.when(length == 1, "Mini-Series").when(length <= 3, "Short Series").when(length <= 6, "Medium Series")
-    return (
-        F.when(length.isNull(), UNKNOWN)
-        .when(content_type == MOVIE, film.otherwise("Epic"))
-        .when(content_type == TV_SHOW, series.otherwise("Long-Running"))
-        .otherwise(other_label)
-    )
+    band = f"""CASE
+        WHEN {length} IS NULL THEN '{UNKNOWN}'
+        WHEN {content_type} = '{MOVIE}' THEN CASE
+            WHEN {length} < 60 THEN 'Short Film'
+            WHEN {length} < 100 THEN 'Standard'
+            WHEN {length} < 150 THEN 'Long Film'
+            ELSE 'Epic'
+        END
+        WHEN {content_type} = '{TV_SHOW}' THEN CASE
+            WHEN {length} = 1 THEN 'Mini-Series'
+            WHEN {length} <= 3 THEN 'Short Series'
+            WHEN {length} <= 6 THEN 'Medium Series'
+            ELSE 'Long-Running'
+        END
+    END"""
+    return F.coalesce(F.expr(band), F.lit(other_label))
 
 
 def plausible_length(length: ColumnOrName) -> Column:

@@ -8,14 +8,14 @@ import time
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.jobs import steps
 from titlemill.sources import filesystem
-from titlemill.sources.files import read_export
+from titlemill.sources.files import input_signature, read_export
 from titlemill.sources.warehouse import TITLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,9 @@ class CatalogRun:
         return _metric(exported["audit"], "rows_out")
 
     def load_warehouse(self) -> int:
-        row_counts = dict(steps.load_warehouse(self._raw(), self.warehouse, self.settings.as_of_year).collect())
+        raw, year = self._raw(), self.settings.as_of_year or date.today().year
+        origin = f"{input_signature(self.spark, self.settings.source)}, read by {self.settings} as of {year}"
+        row_counts = dict(steps.load_warehouse(raw, self.warehouse, year, origin).collect())
         log.info("rows per table: %s", row_counts)
         return row_counts[TITLES]
 

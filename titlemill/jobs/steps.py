@@ -53,12 +53,19 @@ def load_summaries(warehouse: Warehouse, names: Iterable[str] = tuple(SUMMARIES)
     return warehouse.replace_tables({name: partial(SUMMARIES[name], titles) for name in names})
 
 
-def load_warehouse(raw: DataFrame, warehouse: Warehouse, as_of_year: int | None = None) -> DataFrame:
+def load_warehouse(
+    raw: DataFrame, warehouse: Warehouse, as_of_year: int | None = None, origin: str | None = None
+) -> DataFrame:
     """Clean an export once, replace all eight tables with it, and make them available to SQL.
 
-    Returns the tables' row counts as read back.
+    Returns the tables' row counts as read back. If a load of the same ``origin`` stopped after the
+    main table, that table is kept, since it is nearly all of the work.
     """
-    warehouse.replace_titles(clean_titles(raw, as_of_year))
+    unfinished = not set(SUMMARIES) <= set(warehouse.table_names())
+    if origin is not None and unfinished and warehouse.origin() == origin:
+        log.info("resuming the load in %s after its main table", warehouse.folder)
+    else:
+        warehouse.replace_titles(clean_titles(raw, as_of_year), origin)
     load_summaries(warehouse)
     warehouse.register_views()
     return warehouse.row_counts()

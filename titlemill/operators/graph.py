@@ -6,68 +6,100 @@ little recomputation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators import pairs
 from titlemill.operators.frames import union_all
-from titlemill.operators.joins import fits_broadcast, lookup
+from titlemill.operators.joins import broadcast_if_small, fits_broadcast, lookup, spread
 from titlemill.sources.scratch import BYTES_PER_FIELD, Measured, ScratchTable
 
-# A member's links are kept in one part per this many groups, so that no task handles all of a hub's.
+# A task joins up this many edges at a time, which bounds its memory.
+EDGES_PER_CHUNK = 2_000_000
+
+# A member's links are found in one part per this many groups, so that no task handles all of a hub's.
 GROUPS_PER_PART = 2048
-MAX_PARTS = 1_000_000
+
+# At most this many members are split into parts, which bounds their broadcast.
+MAX_HUBS = 100_000
 
 # PageRank stores its scores after this many iterations.
 ITERATIONS_PER_CUT = 5
 
 
 class Network:
-    """Built from rows of a numeric ``group`` and a member's ``name``, each combination once.
+    """Built from rows of a unique numeric ``group`` and the distinct ``names`` of its members.
+
+    Iterations move numbers and not names. A member's ``node`` number is a hash of the name, so the groups
+    are numbered without a join; the rare names that share a hash are found and hashed again.
 
-    ``nodes`` numbers the members (``name``, ``groups``, ``node``), so iterations move numbers and not
-    names. ``memberships`` has ``group``, ``node`` and that node's number of ``groups``.
+    ``nodes`` has ``name``, ``groups`` and ``node``. ``groups`` has ``group`` and the array ``nodes``.
     """
 
-    def __init__(self, named_memberships: DataFrame):
-        named = ScratchTable(named_memberships, "memberships").rows
-        members = named.groupBy("name").agg(F.count("*").alias("groups"))
-        self.nodes = ScratchTable(members.withColumn("node", F.monotonically_increasing_id()), "nodes")
-        counts = self.nodes.rows.withColumnRenamed("groups", "count")
-        numbered = lookup(named, self.nodes, ["name"], "group", key_counts=counts)
-        self.memberships = numbered.select("group", "node", "groups")
+    def __init__(self, lists: DataFrame):
+        stored = ScratchTable(lists, "lists", longest=F.max(F.size("names")))
+        self.longest_group: int = stored.measures["longest"] or 0
+        counts = stored.rows.select(F.explode("names").alias("name")).groupBy("name").count()
+        members = ScratchTable(counts.toDF("name", "groups"), "members")
+        self.size: int = members.count
+
+        self._clashes: list[list[int]] = []
+        while clashing := self._shared_numbers(members.rows):
+            self._clashes.append(clashing)
+        self.nodes = members.rows.withColumn("node", self._number(F.col("name")))
+        self.groups = stored.rows.select("group", F.transform("names", self._number).alias("nodes"))
+        self._lists = stored.rows
+
+    def memberships(self) -> DataFrame:
+        """One row per ``group`` and member ``node``, with the group's ``first`` node."""
+        seats = self._lists.select("group", F.get("names", 0).alias("first"), F.explode("names").alias("node"))
+        return seats.withColumns({name: self._number(F.col(name)) for name in ("first", "node")})
+
+    def _number(self, name: Column) -> Column:
+        number = hash_name(name, 0)
+        for attempt, clashing in enumerate(self._clashes, start=1):
+            number = F.when(number.isin(clashing), hash_name(name, attempt)).otherwise(number)
+        return number
+
+    def _shared_numbers(self, members: DataFrame) -> list[int]:
+        """Expect none for a billion members, and a few hundred for a hundred billion."""
+        holders = members.groupBy(self._number(F.col("name")).alias("node")).count()
+        return [row.node for row in holders.where("count > 1").collect()]
+
+
+def hash_name(name: Column, attempt: int) -> Column:
+    """A 64-bit hash of the name that is independent from one attempt to the next."""
+    return F.xxhash64(F.lit(attempt), name)
 
 
 def components(network: Network) -> DataFrame:
-    """Every member's ``name`` and ``component``, and the number of groups it stands for (``groups_led``).
+    """Every member's ``name`` and ``component``, and the number of groups that it is first in (``groups_led``).
 
-    Each group is a star around its busiest member, which connects the same members as all its pairs.
+    Each group is a star with its first member in the middle, which connects the same members as all its pairs.
     """
-    centre = F.max_by("node", F.struct("groups", "node")).over(Window.partitionBy("group"))
-    stars = network.memberships.select("node", centre.alias("centre"))
-    spokes = ScratchTable(stars.groupBy("node", "centre").count(), "spokes").rows
-    led = spokes.where("node = centre").selectExpr("node", "count AS groups_led")
-    labels = _contract(spokes.where("node != centre").selectExpr("node AS a", "centre AS b"))
-    labelled = network.nodes.rows.join(labels, "node", "left").join(led, "node", "left")
-    return labelled.selectExpr("name", "coalesce(leader, node) AS component", "coalesce(groups_led, 0) AS groups_led")
+    spokes = ScratchTable(network.memberships().selectExpr("first AS a", "node AS b"), "spokes").rows
+    led = spokes.where("a = b").groupBy(F.col("a").alias("node")).count()
+    labelled = network.nodes.join(_contract(spokes), "node").join(led, "node", "left")
+    return labelled.selectExpr("name", "leader AS component", "coalesce(count, 0) AS groups_led")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
     """A ``leader`` for each ``node`` of the edges ``a``, ``b``, equal exactly for connected nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of its lowest
-    neighbour under a hash, and the merged graph is contracted again. The expected number of passes is
-    logarithmic even for long chains, and each works on a smaller graph.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the lowest
+    node, under a fresh hash, that it is known to be connected to, and the merged graph is contracted
+    again. Even for long chains the expected number of passes is logarithmic, each on a smaller graph.
     """
     merges: list[ScratchTable] = []
     previous = None
     while True:
-        # A hash serves twice: once for a hub to find its lowest neighbour, once for the rest to follow.
-        seed = F.lit(len(merges) // 2)
-        lower = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("leader"))
-        chosen = F.min_by("leader", F.xxhash64(seed, "leader"))
-        merges.append(ScratchTable(offers.groupBy("node").agg(chosen.alias("leader")), "merges"))
+        seed = F.lit(len(merges))
+        lowest = F.min_by("leader", F.xxhash64(seed, "leader"))
+        merges.append(ScratchTable(_local_leaders(edges, seed).groupBy("node").agg(lowest.alias("leader")), "merges"))
 
         renamed = edges
         for end, other in (("a", "b"), ("b", "a")):
@@ -82,6 +114,44 @@ def _contract(edges: DataFrame) -> DataFrame:
         edges, previous = remaining.rows, remaining
 
 
+def _local_leaders(edges: DataFrame, seed: Column) -> DataFrame:
+    """For each ``node``, the lowest node (``leader``) that the edges within one task connect it to.
+
+    This is to contraction what a partial aggregate is to a sum: it looks past direct neighbours at no shuffle.
+    """
+    chunk_size = EDGES_PER_CHUNK
+
+    def join_up(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+        ranks = np.empty_like(nodes)
+        ranks[ends] = np.concatenate([rank_a, rank_b])
+        by_rank = np.argsort(ranks)
+        nodes, (one, other) = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+
+        root = np.arange(len(nodes))
+        while len(one):
+            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while not np.array_equal(jumped := root[root], root):
+                root = jumped
+            one, other = root[one], root[other]
+            one, other = one[one != other], other[one != other]
+        return pa.record_batch({"node": nodes, "leader": nodes[root]})
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_size:
+                yield join_up(chunk)
+                chunk = []
+        if chunk:
+            yield join_up(chunk)
+
+    ranked = edges.select("a", "b", F.xxhash64(seed, "a").alias("rank_a"), F.xxhash64(seed, "b").alias("rank_b"))
+    return ranked.mapInArrow(in_chunks, "node long, leader long")
+
+
 def _follow(merges: list[ScratchTable]) -> DataFrame:
     """Compose successive renamings, from the last and smallest back to the first."""
     final: Measured = merges[-1]
@@ -101,35 +171,37 @@ def distances(network: Network, origins: DataFrame) -> DataFrame:
     def level(members: DataFrame) -> ScratchTable:
         return ScratchTable(members.select("node", "groups"), "level", memberships=F.sum("groups"))
 
-    searchable = ScratchTable(network.memberships, "memberships")
+    searchable = ScratchTable(network.memberships().select("group", "node"), "memberships")
     levels = [level(origins)]
     unpruned: list[ScratchTable] = []
     while levels[-1].count:
-        reached = _neighbours(searchable.rows, levels[-1])
-        # Links have no direction, so a neighbour is new or lies on one of the last two levels.
-        known = union_all(recent.rows for recent in levels[-2:])
         unpruned.append(levels[-1])
-        levels.append(level(reached.join(known, "node", "left_anti")))
-
+        levels.append(level(network.nodes.join(_next_level(searchable.rows, levels), "node", "left_semi")))
         spent = sum(done.measures["memberships"] for done in unpruned)
         if 2 * spent > searchable.count and not fits_broadcast(origins.sparkSession, searchable.size_bytes):
             searchable, unpruned = _without(searchable, unpruned), []
 
     found = union_all(done.rows.select("node", F.lit(steps).alias("distance")) for steps, done in enumerate(levels))
-    return network.nodes.rows.join(found, "node", "left").drop("node")
+    return network.nodes.join(found, "node", "left").drop("node")
 
 
-def _neighbours(memberships: DataFrame, frontier: ScratchTable) -> DataFrame:
-    """Everyone who shares a group with the frontier, the frontier included."""
-    groups = lookup(memberships, frontier, ["node"], "group", "left_semi").select("group")
+def _next_level(memberships: DataFrame, levels: list[ScratchTable]) -> DataFrame:
+    """The nodes one link beyond the last level."""
+    frontier = levels[-1]
+    counts = frontier.rows.toDF("node", "count")
+    groups = lookup(memberships, frontier, ["node"], "group", "left_semi", counts).select("group")
     touched = Measured(groups, frontier.measures["memberships"] * BYTES_PER_FIELD)
-    return lookup(memberships, touched, ["group"], "node", "left_semi").select("node", "groups").distinct()
+    reached = memberships.join(broadcast_if_small(touched), "group", "left_semi").selectExpr("node", "true AS is_new")
+    # Links have no direction, so a neighbour is new or lies on one of the last two levels.
+    known = [recent.rows.selectExpr("node", "false AS is_new") for recent in levels[-2:]]
+    return union_all([reached, *known]).groupBy("node").agg(F.every("is_new").alias("is_new")).where("is_new")
 
 
 def _without(memberships: ScratchTable, levels: list[ScratchTable]) -> ScratchTable:
     """Replace the memberships by those of members on none of the levels."""
     done = Measured(union_all(level.rows for level in levels), sum(level.size_bytes for level in levels))
-    remaining = ScratchTable(lookup(memberships.rows, done, ["node"], "group", "left_anti"), "memberships")
+    others = lookup(memberships.rows, done, ["node"], "group", "left_anti", done.rows.toDF("node", "count"))
+    remaining = ScratchTable(others, "memberships")
     memberships.drop()
     return remaining
 
@@ -137,54 +209,56 @@ def _without(memberships: ScratchTable, levels: list[ScratchTable]) -> ScratchTa
 def pagerank(network: Network, iterations: int, damping: float) -> DataFrame:
     """``name``, ``degree`` and PageRank ``score`` of every linked member. A link counts once, both ways."""
     links, cohorts = _links(network)
-    degrees = links.select("node", (F.col("part") + 1).alias("parts"), F.size("targets").alias("degree"))
+    degrees = links.selectExpr("node", "1L AS partners")
     if cohorts:
-        partners = cohorts.sum_over_partners(cohorts.members.rows.select("member", F.lit(1).alias("value")))
-        degrees = degrees.union(partners.select("member", F.lit(1), "value"))
-    totals = degrees.groupBy("node").agg(F.max("parts").alias("parts"), F.sum("degree").alias("degree"))
-    linked = ScratchTable(totals.where("degree > 0"), "degrees")
+        everyone = cohorts.members.rows.selectExpr("member", "0 AS value")
+        degrees = degrees.union(cohorts.sum_over_partners(everyone).select("member", "partners"))
+    linked = ScratchTable(degrees.groupBy("node").agg(F.sum("partners").alias("degree")), "degrees")
+    link_counts = linked.rows.toDF("neighbour", "count")
 
     even_share = 1 / max(linked.count, 1)
+    totals = [F.sum("partners").alias("degree"), (F.sum("value") * damping + (1 - damping) * even_share).alias("score")]
     scores = linked.rows.withColumn("score", F.lit(even_share))
     stored = None
     for iteration in range(1, iterations + 1):
-        shares = scores.selectExpr("node", "parts", "score / degree AS value")
-        by_part = shares.selectExpr("node", "value", "explode(sequence(0, parts - 1)) AS part")
-        sent = by_part.join(links, ["node", "part"]).selectExpr("explode(targets) AS node", "value")
+        shares = Measured(scores.selectExpr("node AS neighbour", "score / degree AS value"), linked.size_bytes)
+        inflow = lookup(links, shares, ["neighbour"], "node", key_counts=link_counts)
+        inflow = inflow.selectExpr("node", "value", "1L AS partners")
         if cohorts:
-            sent = sent.union(cohorts.sum_over_partners(shares.selectExpr("node AS member", "value")))
-        received = sent.groupBy("node").agg((F.sum("value") * damping + (1 - damping) * even_share).alias("score"))
-        scores = received.join(linked.rows, "node")
+            inflow = inflow.union(cohorts.sum_over_partners(shares.rows.toDF("member", "value")))
+        scores = inflow.groupBy("node").agg(*totals)
         # Cohorts read the scores more than once, which would double the plan in every iteration.
         if cohorts or iteration % ITERATIONS_PER_CUT == 0:
             previous, stored = stored, ScratchTable(scores, "scores")
             scores = stored.rows
             if previous is not None:
                 previous.drop()
-    return scores.join(network.nodes.rows, "node").select("name", "degree", "score")
+    return scores.join(network.nodes, "node").select("name", "degree", "score")
 
 
 def _links(network: Network) -> tuple[DataFrame, pairs.Cohorts | None]:
-    """Every link exactly once: in the cohorts of the long groups, or else in ``node``, ``part``, ``targets``."""
-    parts = F.least(F.ceil(F.col("groups") / GROUPS_PER_PART), F.lit(MAX_PARTS)).cast("int").alias("parts")
-    grouped = network.memberships.groupBy("group").agg(F.collect_list(F.struct("node", parts)).alias("members"))
-    length = F.size("members")
-    lists = ScratchTable(grouped, "lists", longest=F.max(length))
-
-    short_lists = lists.rows.where(length <= pairs.LONG_LIST)
-    seats = short_lists.select(F.inline("members"), F.col("members.node").alias("fellows"))
-    pieces = """inline(if(
-        parts = 1,
-        array(struct(0L AS part, fellows AS targets)),
-        transform(fellows, fellow -> struct(pmod(xxhash64(fellow), parts) AS part, array(fellow) AS targets))
-    ))"""
-    targets = F.array_remove(F.array_distinct(F.flatten(F.collect_set("targets"))), F.col("node"))
-    links = seats.selectExpr("node", pieces).groupBy("node", "part").agg(targets.alias("targets"))
-    if (lists.measures["longest"] or 0) <= pairs.LONG_LIST:
-        return ScratchTable(links, "links").rows, None
-
-    long_lists = lists.rows.where(length > pairs.LONG_LIST)
-    cohorts = pairs.Cohorts(long_lists.selectExpr("`group`", "explode(members.node) AS member", "0 AS role"))
-    single = cohorts.annotate(links.selectExpr("node AS a", "part", "explode(targets) AS b")).where("long_shared = 0")
-    links = single.groupBy(F.col("a").alias("node"), "part").agg(F.collect_list("b").alias("targets"))
-    return ScratchTable(links, "links").rows, cohorts
+    """Every link exactly once: in the cohorts of the long groups, or else as ``node``, ``neighbour`` both ways."""
+    is_short = F.size("nodes") <= pairs.LONG_LIST
+    if network.longest_group <= pairs.LONG_LIST:
+        return ScratchTable(_distinct_links(network.groups, network.nodes), "links").rows, None
+    long_groups = network.groups.where(~is_short)
+    cohorts = pairs.Cohorts(long_groups.selectExpr("`group`", "explode(nodes) AS member", "0 AS role"))
+    links = cohorts.annotate(_distinct_links(network.groups.where(is_short), network.nodes).toDF("a", "b"))
+    others = links.where("long_shared = 0").selectExpr("a AS node", "b AS neighbour")
+    return ScratchTable(others, "links").rows, cohorts
+
+
+def _distinct_links(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links within short groups, those of one node side by side so that sums over them combine early.
+
+    A group travels to each member as one array and is unpacked there. For a hub it is dealt out
+    among the hub's parts by neighbour, so repeats of a link still meet in one task.
+    """
+    busiest = nodes.where(F.col("groups") > GROUPS_PER_PART).orderBy(F.desc("groups"), "node").limit(MAX_HUBS)
+    hubs = F.broadcast(busiest.select("node", F.ceil(F.col("groups") / GROUPS_PER_PART).alias("parts")))
+    seats = groups.selectExpr("explode_outer(nodes) AS node", "nodes").dropna().join(hubs, "node", "left")
+    pieces = seats.selectExpr("*", "explode_outer(if(parts > 1, nodes, NULL)) AS dealt").selectExpr(
+        "node", "coalesce(pmod(dealt, parts), 0) AS part", "if(parts > 1, array(dealt), nodes) AS nodes"
+    )
+    unpacked = spread(pieces, "node", "part").selectExpr("node", "part", "explode(nodes) AS neighbour")
+    return unpacked.where("node != neighbour").distinct().drop("part")

@@ -11,7 +11,7 @@ from titlemill.sources.scratch import Measured
 
 # The session setting for the largest measured size, in bytes, at which a table is broadcast.
 BROADCAST_SETTING = "spark.titlemill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024**2
+DEFAULT_BROADCAST_BYTES = 128 * 1024**2
 
 # A key is split into parts of about this many rows, up to MAX_SALTS parts.
 ROWS_PER_SALT = 20_000
@@ -28,6 +28,11 @@ def fits_broadcast(spark: SparkSession, size_bytes: int | None) -> bool:
     return size_bytes is not None and size_bytes <= limit
 
 
+def broadcast_if_small(table: Measured) -> DataFrame:
+    """The table, marked for broadcast if its size allows. For joins whose keys cannot be hot."""
+    return F.broadcast(table.rows) if fits_broadcast(table.rows.sparkSession, table.size_bytes) else table.rows
+
+
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null keys match. The result has the key columns of ``rows``."""
     renamed = {key: f"_matched_{key}" for key in keys}

@@ -64,7 +64,7 @@ class Cohorts:
         one_way = (
             pairs.union(seats.select("seat", "seat"))
             .groupBy(F.col("a.cohort").alias("cohort_a"), F.col("b.cohort").alias("cohort_b"))
-            .agg(*_pair_counts(is_marked))
+            .agg(*_pair_counts(is_marked(F.col("a.role"), F.col("b.role"))))
         )
         both_ways = F.array_distinct(F.array(F.array("cohort_a", "cohort_b"), F.array("cohort_b", "cohort_a")))
         overlaps = one_way.withColumn("ends", F.explode(both_ways))
@@ -92,32 +92,33 @@ class Cohorts:
         return pairs.where("a < b").select("a", "b", "shared", "marked")
 
     def sum_over_partners(self, values: DataFrame) -> DataFrame:
-        """Given a ``value`` per ``member``: for each member, the sum over all others it meets on a long list."""
+        """Per ``member``: the summed ``value`` and the number of the ``partners`` that it meets on long lists."""
         own = values.join(self.members.rows, "member")
-        totals = own.groupBy(F.col("cohort").alias("cohort_b")).agg(F.sum("value").alias("total"))
+        totals = own.groupBy("cohort").agg(F.sum("value"), F.count("*")).toDF("cohort_b", "total", "size")
         met = salted_join(self.overlaps.rows, totals, ["cohort_b"], "cohort_a")
-        reach = met.groupBy(F.col("cohort_a").alias("cohort")).agg(F.sum("total").alias("reach"))
+        reach = met.groupBy("cohort_a").agg(F.sum("total"), F.sum("size")).toDF("cohort", "total", "size")
         # A cohort is no larger than one list, so this join has no hot key.
-        return own.join(reach, "cohort").select("member", (F.col("reach") - F.col("value")).alias("value"))
+        return own.join(reach, "cohort").selectExpr("member", "total - value AS value", "size - 1 AS partners")
 
 
 def repeated_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> DataFrame:
     """Member pairs ``a < b`` on at least ``min_shared`` lists, with the lists ``shared`` and ``marked``.
 
-    ``lists`` has a unique ``group`` and ``members``, an array of distinct (``member``, ``role``) structs.
+    ``lists`` has a unique ``group``, the array of its distinct ``members``, and the array of their ``roles``.
     """
     length = F.size("members")
-    stored = ScratchTable(lists.withColumn("members", F.sort_array("members")), "lists", longest=F.max(length))
-    heads = stored.rows.where(length <= LONG_LIST).select("members", F.posexplode("members").alias("index", "a"))
+    stored = ScratchTable(lists, "lists", longest=F.max(length))
+    heads = stored.rows.where(length.between(2, LONG_LIST)).selectExpr("*", "explode(sequence(1, size(members) - 1)) AS i")
     on_short_lists = (
-        heads.select("a", F.explode(F.slice("members", F.col("index") + 2, length)).alias("b"))
-        .groupBy(F.col("a.member").alias("a"), F.col("b.member").alias("b"))
-        .agg(*_pair_counts(is_marked))
+        heads.selectExpr("*", "explode(sequence(0, i - 1)) AS j")
+        .groupBy(F.expr("least(members[i], members[j]) AS a"), F.expr("greatest(members[i], members[j]) AS b"))
+        .agg(*_pair_counts(is_marked(F.expr("roles[i]"), F.expr("roles[j]"))))
     )
     if (stored.measures["longest"] or 0) <= LONG_LIST:
         return on_short_lists.where(F.col("shared") >= min_shared)
 
-    cohorts = Cohorts(stored.rows.where(length > LONG_LIST).select("group", F.inline("members")), is_marked)
+    seats = F.inline(F.arrays_zip("members", "roles")).alias("member", "role")
+    cohorts = Cohorts(stored.rows.where(length > LONG_LIST).select("group", seats), is_marked)
     on_any_list = cohorts.annotate(on_short_lists).selectExpr(
         "a", "b", "shared + long_shared AS shared", "marked + long_marked AS marked"
     )
@@ -125,5 +126,5 @@ def repeated_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> Da
     return candidates.groupBy("a", "b").agg(F.max("shared").alias("shared"), F.max("marked").alias("marked"))
 
 
-def _pair_counts(is_marked: RoleTest) -> list[Column]:
-    return [F.count("*").alias("shared"), F.count_if(is_marked(F.col("a.role"), F.col("b.role"))).alias("marked")]
+def _pair_counts(marked: Column) -> list[Column]:
+    return [F.count("*").alias("shared"), F.count_if(marked).alias("marked")]

@@ -3,7 +3,8 @@
 An item's tags are its members and its labels. Candidates come from two searches, and the work of
 both is proportional to the number of items:
 
-* A rare member is on at most ``RARE_MEMBER_ITEMS`` items, which are compared directly.
+* A rare member is on at most ``RARE_MEMBER_ITEMS`` items. They are compared inside one task, and only
+  the best few for each item leave it.
 * Items that share only popular members are never paired up. Of all items that contain a given set of
   tags, the smallest are the most similar to any other item containing it. So each item looks up the
   few smallest holders of every subset of its popular members and labels.
@@ -15,6 +16,10 @@ stay exact, but a partner that stands out only across runs can be missed.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,60 +27,112 @@ from titlemill.operators.joins import lookup, salted_join, spread
 from titlemill.operators.ranking import top_per_group
 from titlemill.sources.scratch import ScratchTable
 
-RARE_MEMBER_ITEMS = 48
+RARE_MEMBER_ITEMS = 256
 MEMBER_RUN = 5
 LABEL_RUN = 4
 
+# Rare members are compared in buckets of about this many of their items, which bounds a task's memory.
+SEATS_PER_BUCKET = 8_000
+
+_CANDIDATE_SCHEMA = "id string, other_id string, similarity double"
+
 
 def most_similar(items: DataFrame, limit: int) -> DataFrame:
     """Up to ``limit`` neighbours per item: ``id``, ``other_id``, ``position`` from 1 and ``similarity``.
 
-    ``items`` has a unique ``id`` and arrays of distinct ``members`` and ``labels``.
+    ``items`` has a unique text ``id`` and arrays of distinct ``members`` and ``labels``.
     """
-    hashed = items.selectExpr("id", "members", "sort_array(transform(labels, x -> xxhash64('label', x))) AS labels")
-    tagged = hashed.selectExpr("*", "concat(transform(members, x -> xxhash64(x)), labels) AS tags")
-    seats = ScratchTable(tagged, "tagged").rows.selectExpr("id", "tags", "labels", "explode(members) AS member")
-    counts = seats.groupBy("member").count()
+    stored = ScratchTable(items, "items", seats=F.sum(F.size("members")))
+    counts = stored.rows.select(F.explode("members").alias("member")).groupBy("member").count()
     popular = ScratchTable(counts.where(F.col("count") > RARE_MEMBER_ITEMS), "popular")
-
+    seats = (
+        stored.rows.selectExpr("id", "members", "sort_array(transform(labels, x -> xxhash64('label', x))) AS labels")
+        .selectExpr("*", "concat(transform(members, x -> xxhash64(x)), labels) AS tags")
+        .selectExpr("id", "tags", "labels", "explode(members) AS member")
+    )
     rare_seats = lookup(seats, popular, ["member"], "id", "left_anti", key_counts=popular.rows)
     popular_seats = lookup(seats, popular, ["member"], "id", "left_semi", key_counts=popular.rows)
-    candidates = _through_rare(rare_seats).unionByName(_through_popular(popular_seats, limit))
 
-    overlaps = candidates.where("id != other_id").selectExpr(
-        "id", "other_id", "size(array_intersect(tags, other_tags)) AS shared", "size(tags) + size(other_tags) AS total"
-    )
-    scored = overlaps.selectExpr("id", "other_id", "shared / (total - shared) AS similarity")
+    candidates = _through_rare(rare_seats, math.ceil((stored.measures["seats"] or 1) / SEATS_PER_BUCKET), limit)
+    if popular.count:
+        candidates = candidates.unionByName(_through_popular(popular_seats, limit))
     # A dense rank gives a pair that was found twice one position, so repeats need no shuffle of their own.
     position = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id"))
-    best = scored.select("id", "other_id", position.alias("position"), "similarity")
+    best = candidates.select("id", "other_id", position.alias("position"), "similarity")
     return best.where(F.col("position") <= limit).distinct()
 
 
-def _through_rare(seats: DataFrame) -> DataFrame:
-    by_member = spread(seats.select("member", "id", "tags"), "member")
-    return by_member.join(by_member.toDF("member", "other_id", "other_tags"), "member").drop("member")
+def _through_rare(seats: DataFrame, buckets: int, limit: int) -> DataFrame:
+    """For each item and rare member of it, the ``limit`` most similar other items with that member."""
+
+    def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the sorted keys, where its run of equal keys starts and how long that is."""
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        lengths = np.diff(np.r_[starts, len(keys)])
+        return np.repeat(starts, lengths), np.repeat(lengths, lengths)
+
+    def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The ranges of the given starts and lengths, end to end."""
+        return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by([("member", "ascending"), ("id", "ascending")])
+        member = bucket["member"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+        tags = bucket["tags"].combine_chunks()
+        sizes = tags.value_lengths().to_numpy()
+
+        # Each seat has a stretch of cells, one for every seat with the same member.
+        first_peer, peers = runs(member)
+        first_cell = np.cumsum(peers) - peers
+        other = ranges(first_peer, peers)
+
+        # Two seats of one member gain a point in their cell for every tag that both hold.
+        codes = tags.flatten().dictionary_encode().indices.to_numpy()
+        holder = np.repeat(np.arange(len(member)), sizes)
+        keys = member[holder] * len(codes) + codes
+        by_key = np.argsort(keys)
+        holder = holder[by_key]
+        first_holder, holders = runs(keys[by_key])
+        cells = np.repeat((first_cell - first_peer)[holder], holders) + holder[ranges(first_holder, holders)]
+        shared = np.bincount(cells, minlength=len(other))
+        similarity = shared / (np.repeat(sizes, peers) + sizes[other] - shared)
+        similarity[first_cell + np.arange(len(member)) - first_peer] = 0
+
+        found = []
+        for _ in range(limit):
+            best = np.maximum.reduceat(similarity, first_cell)
+            ties = np.flatnonzero(similarity == np.repeat(best, peers))
+            chosen = ties[np.searchsorted(ties, first_cell)]
+            pairs = pa.table({"id": bucket["id"], "other_id": bucket["id"].take(other[chosen]), "similarity": best})
+            found.append(pairs.filter(best > 0))
+            similarity[chosen] = 0
+        return pa.concat_tables(found)
+
+    bucketed = seats.select("member", "id", "tags", F.pmod(F.xxhash64("member"), F.lit(buckets)).alias("bucket"))
+    return spread(bucketed, "bucket").groupBy("bucket").applyInArrow(compare, _CANDIDATE_SCHEMA)
 
 
 def _through_popular(seats: DataFrame, limit: int) -> DataFrame:
+    """For each item and subset of its popular members and labels, the smallest other items that hold it."""
     stars = F.sort_array(F.collect_list(F.xxhash64("member")))
-    starred = seats.groupBy("id", "tags", "labels").agg(stars.alias("stars"))
-    subsets = _subsets(spread(starred, "id"), "stars", MEMBER_RUN).where("size(stars) > 0")
-    keyed = _subsets(subsets, "labels", LABEL_RUN).selectExpr(
-        "stars[0] AS star", "xxhash64(stars, labels) AS subset", "id", "tags"
-    )
+    starred = spread(seats, "id").groupBy("id", "tags", "labels").agg(stars.alias("stars"))
+    subsets = _subsets(_subsets(starred, "stars", MEMBER_RUN, with_empty=False), "labels", LABEL_RUN, with_empty=True)
+    keyed = subsets.selectExpr("stars[0] AS star", "xxhash64(stars, labels) AS subset", "id", "tags")
     holders = ScratchTable(keyed, "subsets").rows
-    key = ["star", "subset"]
+    key = ["subset", "star"]
     # One more than the limit, since an item may find itself.
     smallest = top_per_group(holders, key, [F.size("tags"), "id"], limit + 1)
     partners = smallest.selectExpr(*key, "id AS other_id", "tags AS other_tags")
-    return salted_join(holders, partners, key, "id").drop(*key)
+    overlaps = salted_join(holders, partners, key, "id").selectExpr(
+        "id", "other_id", "size(array_intersect(tags, other_tags)) AS shared", "size(tags) + size(other_tags) AS total"
+    )
+    return overlaps.where("id != other_id").selectExpr("id", "other_id", "shared / (total - shared) AS similarity")
 
 
-def _subsets(rows: DataFrame, column: str, run: int) -> DataFrame:
-    """Replace an array by every subset, the empty one included, of each of its runs of ``run`` entries."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(column), F.lit(1)), F.lit(run))
-    runs = rows.withColumn("_start", F.explode(starts)).withColumn(column, F.slice(column, "_start", run))
-    masks = runs.withColumn("_mask", F.expr(f"explode(sequence(0, shiftleft(1, size({column})) - 1))"))
-    chosen = F.filter(column, lambda _, index: F.bit_get("_mask", index) == 1)
-    return masks.withColumn(column, chosen).drop("_start", "_mask")
+def _subsets(rows: DataFrame, column: str, run: int, with_empty: bool) -> DataFrame:
+    """Replace an array by every subset of each of its runs of ``run`` entries."""
+    starts = F.expr(f"explode(sequence(1, greatest(size({column}), 1), {run}))")
+    runs = rows.withColumn("_start", starts).withColumn(column, F.slice(column, "_start", run))
+    masks = F.expr(f"explode(sequence({0 if with_empty else 1}, shiftleft(1, size({column})) - 1))")
+    chosen = F.expr(f"filter({column}, (entry, index) -> bit_get(_mask, index) = 1)")
+    return runs.withColumn("_mask", masks).withColumn(column, chosen).drop("_start", "_mask")

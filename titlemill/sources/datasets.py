@@ -22,6 +22,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Values of these columns rarely repeat, and trying to build dictionaries of them costs a quarter of a write.
+_FREE_TEXT = ("show_id", "title", "director", "cast", "description")
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _FREE_TEXT}
+
 # CSV that may hold line breaks cannot be split among readers, so no file grows beyond this.
 ROWS_PER_CSV_FILE = 1_000_000
 
@@ -33,6 +37,8 @@ def write_dataset(rows: DataFrame, folder: str, name: str, file_format: str = "p
     writer = rows.write.mode("overwrite").format(file_format)
     if file_format == "csv":
         writer = writer.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    elif file_format == "parquet":
+        writer = writer.options(**PARQUET_OPTIONS)
     writer.save(_dataset_path(folder, name))
     return read_dataset(rows.sparkSession, folder, name, rows.schema, file_format)
 
@@ -72,7 +78,7 @@ def write_partitioned(rows: DataFrame, folder: str, name: str, column: str, mode
 
     Replacing leaves no sub-folder of a value that has vanished, whatever the session's overwrite mode.
     """
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer = rows.write.mode(mode).options(**PARQUET_OPTIONS, partitionOverwriteMode="static")
     writer.partitionBy(column).parquet(_dataset_path(folder, name))
     return read_dataset(rows.sparkSession, folder, name, rows.schema)
 

@@ -50,6 +50,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file of the input is added, removed or rewritten. Reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("concat(count(*), ':', bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def _input_order(file_format: str) -> Column:
     """A value that sorts like the input. Text has no row index, but each split is read front to back."""
     row = F.col("_metadata.row_index") if file_format == "parquet" else F.monotonically_increasing_id()

@@ -77,7 +77,7 @@ class ScratchTable(Measured):
         observation = Observation()
         measures = {"_count": F.count("*"), "_bytes": F.expr(_total_bytes(rows.schema)), **measures}
         observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
-        observed.write.mode("append").parquet(self._folder)
+        observed.write.mode("append").option("parquet.enable.dictionary", False).parquet(self._folder)
         self.measures = dict(observation.get)
         self.count: int = self.measures.pop("_count")
         super().__init__(self._spark.read.schema(rows.schema).parquet(self._folder), self.measures.pop("_bytes"))

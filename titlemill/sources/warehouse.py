@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ SUBSETS = {"movies": MOVIE, "tv_shows": TV_SHOW}
 _SUBSET = "subset"
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """The complete tables of the current load, each with its schema as JSON."""
+
+    schemas: dict[str, str] = field(default_factory=dict)
+    origin: str | None = None
+
+
 class Warehouse:
     """Parquet tables under one folder.
 
@@ -36,45 +45,53 @@ class Warehouse:
         self.folder = folder
         self._manifest = f"{folder}/_manifest.json"
 
-    def replace_titles(self, titles: DataFrame) -> int:
-        """Start a new load with these titles. Returns their number, checked against the stored files."""
+    def replace_titles(self, titles: DataFrame, origin: str | None = None) -> int:
+        """Start a new load with these titles. Returns their number, checked against the stored files.
+
+        ``origin`` says what they were made from, so that an interrupted load can be resumed.
+        """
         written = Observation()
         rows = _with_subset(titles).observe(written, F.count("*").alias("rows"))
-        self._record({})
+        self._record(_Manifest())
         stored = datasets.write_partitioned(rows, self.folder, TITLES, _SUBSET)
         sent, found = written.get["rows"], stored.count()
         if sent != found:
             raise OSError(f"wrote {sent} rows to {TITLES} but read back {found}")
-        self._record({TITLES: stored.schema})
+        self._record(_Manifest({TITLES: stored.schema.json()}, origin))
         log.info("stored %d titles in %s", found, self.folder)
         return found
 
     def append_titles(self, titles: DataFrame) -> None:
         """Add titles to the stored ones. The summaries no longer describe them, and leave the load."""
         rows = _with_subset(titles.select(*self.table(TITLES).columns))
-        self._record({TITLES: self._schemas()[TITLES]})
+        self._record(_Manifest({TITLES: self._recorded().schemas[TITLES]}))
         datasets.write_partitioned(rows, self.folder, TITLES, _SUBSET, mode="append")
 
     def replace_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Add or replace derived tables in the current load, and return them as read back."""
-        others = {name: schema for name, schema in self._schemas().items() if name not in builders}
-        self._record(others)
+        before = self._recorded()
+        others = {name: schema for name, schema in before.schemas.items() if name not in builders}
+        self._record(_Manifest(others, before.origin))
         stored = datasets.write_datasets(self.spark, builders, self.folder)
-        self._record(others | {name: rows.schema for name, rows in stored.items()})
+        self._record(_Manifest(others | {name: rows.schema.json() for name, rows in stored.items()}, before.origin))
         return stored
 
+    def origin(self) -> str | None:
+        """What the stored titles were made from, if their load said so."""
+        return self._recorded().origin
+
     def table_names(self) -> list[str]:
         """The tables of the current load."""
-        names = list(self._schemas())
+        names = list(self._recorded().schemas)
         return sorted([*names, *SUBSETS] if TITLES in names else names)
 
     def table(self, name: str) -> DataFrame:
         """A table of the current load. Reading a subset touches only its own files."""
         dataset = TITLES if name in SUBSETS else name
-        schema = self._schemas().get(dataset)
+        schema = self._recorded().schemas.get(dataset)
         if schema is None:
             raise TableNotLoadedError(f"table {name} is not part of the current load in {self.folder}")
-        rows = datasets.read_dataset(self.spark, self.folder, dataset, schema)
+        rows = datasets.read_dataset(self.spark, self.folder, dataset, StructType.fromJson(json.loads(schema)))
         if name in SUBSETS:
             rows = rows.where(F.col(_SUBSET) == name)
         return rows.drop(_SUBSET) if dataset == TITLES else rows
@@ -91,15 +108,12 @@ class Warehouse:
             for name in self.table_names()
         )
 
-    def _schemas(self) -> dict[str, StructType]:
-        if not filesystem.exists(self.spark, self._manifest):
-            return {}
-        listed = json.loads(filesystem.read_text(self.spark, self._manifest) or "{}")
-        return {name: StructType.fromJson(schema) for name, schema in listed.items()}
+    def _recorded(self) -> _Manifest:
+        text = filesystem.read_text(self.spark, self._manifest) if filesystem.exists(self.spark, self._manifest) else ""
+        return _Manifest(**json.loads(text)) if text else _Manifest()
 
-    def _record(self, schemas: Mapping[str, StructType]) -> None:
-        listed = {name: schema.jsonValue() for name, schema in schemas.items()}
-        filesystem.write_text(self.spark, self._manifest, json.dumps(listed))
+    def _record(self, manifest: _Manifest) -> None:
+        filesystem.write_text(self.spark, self._manifest, json.dumps(asdict(manifest)))
 
 
 def _with_subset(titles: DataFrame) -> DataFrame:
