@@ -4,6 +4,7 @@ import csv
 import json
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -134,11 +135,12 @@ def test_json_lines_are_judged_like_a_strict_parser(spark):
     assert dict(zip(texts, statuses, strict=True)) == {text: "ok" if is_object(text) else "malformed" for text in texts}
 
 
-def test_scratch_tables_live_in_the_checkpoint_folder_and_remove_only_themselves(spark, tmp_path):
-    (tmp_path / "other").mkdir()
-    with session_settings(spark, {scratch.CHECKPOINT_SETTING: tmp_path}):
-        table = scratch.ScratchTable(frame(spark, [("abc",), (None,)], "text string"), "test")
+def test_scratch_tables_live_in_the_checkpoint_folder_and_remove_only_themselves(spark):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    (shared / "other").mkdir()
+    before = set(shared.iterdir())
+    table = scratch.ScratchTable(frame(spark, [("abc",), (None,)], "text string"), "test")
     assert (table.count, table.size_bytes) == (2, 2 * scratch.BYTES_PER_FIELD + 3)
-    assert all(str(tmp_path) in path for path in table.rows.inputFiles())
+    assert all(str(shared) in path for path in table.rows.inputFiles())
     table.drop()
-    assert [path.name for path in tmp_path.iterdir()] == ["other"]
+    assert set(shared.iterdir()) == before

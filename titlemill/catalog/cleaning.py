@@ -57,7 +57,8 @@ def add_calendar_parts(rows: DataFrame) -> DataFrame:
 def add_content_age(rows: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Add the years from release to ``as_of_year`` (by default this year), at least 0."""
     year = date.today().year if as_of_year is None else as_of_year
-    return rows.withColumn("content_age", F.expr(f"if(release_year > {year:d}, 0, try_subtract({year:d}, release_year))"))
+    age = F.expr(f"if(release_year > {year:d}, 0, try_subtract({year:d}, release_year))")
+    return rows.withColumn("content_age", age)
 
 
 def add_duration_category(rows: DataFrame, other_label: str | None = UNKNOWN) -> DataFrame:
@@ -91,3 +92,12 @@ def clean_titles(raw: DataFrame, as_of_year: int | None = None, keep: Sequence[s
     """
     titles = raw.transform(standardize).transform(drop_repeated_ids).transform(enrich, as_of_year)
     return titles.selectExpr(*[quoted(name) for name in (*TITLE_COLUMNS, *keep)])
+
+
+def clean_titles_by_date(raw: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """The cleaned catalog in order of added date, undated titles first.
+
+    Ordering by id as well lets Spark cut a crowded day among tasks. Derived columns follow the sort.
+    """
+    dated = raw.transform(standardize).transform(drop_repeated_ids).transform(parse_date_added)
+    return enrich(dated.orderBy("date_added", "show_id"), as_of_year).select(*TITLE_COLUMNS)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 
 from titlemill.catalog import analyses, dashboard, quality
-from titlemill.catalog.cleaning import clean_titles
+from titlemill.catalog.cleaning import clean_titles, clean_titles_by_date
 from titlemill.catalog.summaries import SUMMARIES
 from titlemill.operators.frames import literal_rows
 from titlemill.operators.profiling import describe_columns
@@ -40,7 +40,7 @@ def export_cleaned(raw: DataFrame, folder: str, as_of_year: int | None = None) -
     The part files of ``titles``, taken by name, hold the rows in order of added date, undated ones first.
     """
     written = Observation()
-    ordered = clean_titles(raw, as_of_year).orderBy("date_added", "show_id")
+    ordered = clean_titles_by_date(raw, as_of_year)
     titles = write_dataset(ordered.observe(written, *quality.output_audit_measures()), folder, "titles", "csv")
     log.info("exported %(rows_out)d titles, %(null_dates)d of them undated", written.get)
     output_audit = literal_rows(raw.sparkSession, [written.get], "rows_out bigint, null_dates bigint")
@@ -61,8 +61,7 @@ def load_warehouse(
     Returns the tables' row counts as read back. If a load of the same ``origin`` stopped after the
     main table, that table is kept, since it is nearly all of the work.
     """
-    unfinished = not set(SUMMARIES) <= set(warehouse.table_names())
-    if origin is not None and unfinished and warehouse.origin() == origin:
+    if origin is not None and warehouse.missing_tables() and warehouse.origin() == origin:
         log.info("resuming the load in %s after its main table", warehouse.folder)
     else:
         warehouse.replace_titles(clean_titles(raw, as_of_year), origin)

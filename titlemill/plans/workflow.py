@@ -73,7 +73,9 @@ def restart_drill(spark: SparkSession, data_dir: str, output: str | None = None)
 
     _require_success(CatalogRun(spark, earlier).run(["load_warehouse"]))
     from_load_on = ["load_warehouse", "analysis_export", "dashboard_build"]
-    CatalogRun(spark, settings, _InterruptedWarehouse(spark, run.warehouse.folder)).run(from_load_on)
+    stopped = CatalogRun(spark, settings, _InterruptedWarehouse(spark, run.warehouse.folder)).run(from_load_on)
+    if [(outcome.step_name, outcome.status) for outcome in stopped] != [("load_warehouse", FAIL)]:
+        raise RuntimeError(f"the interrupted run did not stop at its load: {stopped}")
     _require_success(run.run(from_load_on))
 
     dated = run.warehouse.table(TITLES).dropna(subset="added_year")

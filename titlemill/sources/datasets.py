@@ -22,6 +22,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Left to its default for the last option, the parser drops NUL characters from quoted fields.
+CSV_READING = {**CSV_DIALECT, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+
 # Values of these columns rarely repeat, and trying to build dictionaries of them costs a quarter of a write.
 _FREE_TEXT = ("show_id", "title", "director", "cast", "description")
 PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _FREE_TEXT}
@@ -50,7 +53,7 @@ def read_dataset(
     reader = spark.read.schema(schema).format(file_format)
     if file_format == "csv":
         # With the default null marker Spark would read "" as null too. No field equals this one.
-        reader = reader.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+        reader = reader.options(**CSV_READING, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.load(_dataset_path(folder, name))
 
 

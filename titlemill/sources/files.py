@@ -10,7 +10,7 @@ from titlemill.functions.text import standard_name
 from titlemill.operators.frames import normalize_columns
 from titlemill.schema import INGEST_SEQ, RAW_COLUMNS, RAW_SCHEMA, RECORD_COLUMNS, require_columns, struct_of
 from titlemill.sources import filesystem
-from titlemill.sources.datasets import CSV_DIALECT
+from titlemill.sources.datasets import CSV_READING
 
 EXPORT_FORMATS = ("parquet", "csv", "json")
 
@@ -27,7 +27,7 @@ def read_export(spark: SparkSession, path: str, file_format: str = "parquet", mu
     if file_format == "parquet":
         rows = spark.read.parquet(path)
     elif file_format == "csv":
-        rows = spark.read.options(**CSV_DIALECT).csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+        rows = spark.read.options(**CSV_READING).csv(path, multiLine=multi_line, enforceSchema=False)
     elif file_format == "json":
         rows = spark.read.json(path, struct_of(**dict.fromkeys(RAW_COLUMNS, StringType())), mode="FAILFAST")
     else:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +20,14 @@ log = logging.getLogger(__name__)
 
 TITLES = "titles"
 SUBSETS = {"movies": MOVIE, "tv_shows": TV_SHOW}
+SUMMARY_TABLES = (
+    "summary_by_year",
+    "summary_by_country",
+    "summary_by_rating",
+    "summary_by_genre",
+    "summary_top_directors",
+)
+STANDARD_TABLES = (TITLES, *SUBSETS, *SUMMARY_TABLES)
 
 _SUBSET = "subset"
 
@@ -52,7 +60,7 @@ class Warehouse:
         """
         written = Observation()
         rows = _with_subset(titles).observe(written, F.count("*").alias("rows"))
-        self._record(_Manifest())
+        self._withdraw(self.table_names())
         stored = datasets.write_partitioned(rows, self.folder, TITLES, _SUBSET)
         sent, found = written.get["rows"], stored.count()
         if sent != found:
@@ -64,18 +72,22 @@ class Warehouse:
     def append_titles(self, titles: DataFrame) -> None:
         """Add titles to the stored ones. The summaries no longer describe them, and leave the load."""
         rows = _with_subset(titles.select(*self.table(TITLES).columns))
+        self._drop_views(self.table_names())
         self._record(_Manifest({TITLES: self._recorded().schemas[TITLES]}))
         datasets.write_partitioned(rows, self.folder, TITLES, _SUBSET, mode="append")
 
     def replace_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Add or replace derived tables in the current load, and return them as read back."""
-        before = self._recorded()
-        others = {name: schema for name, schema in before.schemas.items() if name not in builders}
-        self._record(_Manifest(others, before.origin))
+        rest = self._withdraw(builders)
         stored = datasets.write_datasets(self.spark, builders, self.folder)
-        self._record(_Manifest(others | {name: rows.schema.json() for name, rows in stored.items()}, before.origin))
+        self._record(_Manifest(rest.schemas | {name: rows.schema.json() for name, rows in stored.items()}, rest.origin))
         return stored
 
+    def missing_tables(self) -> list[str]:
+        """The standard tables that the current load lacks; none once a load has finished."""
+        loaded = self.table_names()
+        return [name for name in STANDARD_TABLES if name not in loaded]
+
     def origin(self) -> str | None:
         """What the stored titles were made from, if their load said so."""
         return self._recorded().origin
@@ -97,7 +109,8 @@ class Warehouse:
         return rows.drop(_SUBSET) if dataset == TITLES else rows
 
     def register_views(self) -> None:
-        """Make every table available to this session's SQL under its name."""
+        """Make the tables of the current load, and none of an earlier one, available to this session's SQL."""
+        self._drop_views(self.missing_tables())
         for name in self.table_names():
             self.table(name).createOrReplaceTempView(name)
 
@@ -108,9 +121,24 @@ class Warehouse:
             for name in self.table_names()
         )
 
+    def _withdraw(self, names: Collection[str]) -> _Manifest:
+        """Take tables out of the load before their files change. Returns what remains of it."""
+        self._drop_views(names)
+        before = self._recorded()
+        schemas = {name: schema for name, schema in before.schemas.items() if name not in names}
+        rest = _Manifest(schemas, before.origin if TITLES in schemas else None)
+        self._record(rest)
+        return rest
+
+    def _drop_views(self, names: Collection[str]) -> None:
+        for name in names:
+            self.spark.catalog.dropTempView(name)
+
     def _recorded(self) -> _Manifest:
-        text = filesystem.read_text(self.spark, self._manifest) if filesystem.exists(self.spark, self._manifest) else ""
-        return _Manifest(**json.loads(text)) if text else _Manifest()
+        if not filesystem.exists(self.spark, self._manifest):
+            return _Manifest()
+        # A job that is killed while it writes the manifest leaves the file empty.
+        return _Manifest(**json.loads(filesystem.read_text(self.spark, self._manifest) or "{}"))
 
     def _record(self, manifest: _Manifest) -> None:
         filesystem.write_text(self.spark, self._manifest, json.dumps(asdict(manifest)))
