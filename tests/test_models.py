@@ -40,7 +40,7 @@ def test_runtime_model_beats_the_mean(spark, medium_data):
     assert all(1 <= row.predicted_minutes <= 999 for row in proposed.rows.collect())
 
 
-@pytest.mark.parametrize(("propose", "learned"), zip(MODELS, ["PG", "Drama", pytest.approx(90)], strict=True))
+@pytest.mark.parametrize(("propose", "learned"), list(zip(MODELS, ["PG", "Drama", pytest.approx(90)], strict=True)))
 def test_held_out_titles_teach_nothing(spark, propose, learned):
     seen = {"type": "Movie", "rating": "PG", "listed_in": "Drama", "duration": "90 min", "description": "tears"}
     held_out = {"type": "Movie", "rating": "R", "listed_in": "War", "duration": "200 min", "description": "tanks"}
@@ -66,7 +66,7 @@ def test_segments_recover_planted_kinds_of_titles(spark):
     film = {"type": "Movie", "rating": "R", "listed_in": "War", "country": "Peru", "duration": "150 min"}
     show = {"type": "TV Show", "rating": "TV-Y", "listed_in": "Kids", "country": "Chad", "duration": "2 Seasons"}
     titles = titles_of(spark, [film | {"release_year": 1980}] * 30 + [show | {"release_year": 2024}] * 10)
-    described = segments.describe_segments(segments.assign_segments(titles, segments=2)).collect()
+    described = segments.Segmentation(titles, segments=2).describe().collect()
     assert [tuple(row) for row in described] == [
         (1, "Movie / War / Peru / R", 30, 75.0, "Movie", "War", "Peru", "R", 45.0, 150.0, None),
         (2, "TV Show / Kids / Chad / TV-Y", 10, 25.0, "TV Show", "Kids", "Chad", "TV-Y", 1.0, None, 2.0),
@@ -75,7 +75,12 @@ def test_segments_recover_planted_kinds_of_titles(spark):
 
 @pytest.mark.parametrize("size", [0, 1])
 def test_segments_of_next_to_nothing(spark, size):
-    assert segments.describe_segments(segments.assign_segments(titles_of(spark, [{}] * size))).count() == size
+    assert segments.Segmentation(titles_of(spark, [{}] * size)).describe().count() == size
+
+
+def test_titles_with_the_same_traits_form_one_segment(spark):
+    titles = titles_of(spark, [{"listed_in": "War, Kids"}, {"listed_in": "Kids,War"}] * 3)
+    assert [row.titles for row in segments.Segmentation(titles).describe().collect()] == [6]
 
 
 def test_segments_cover_the_delivered_catalog(spark, small_data):

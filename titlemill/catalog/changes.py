@@ -54,16 +54,24 @@ def summary_changes(prior: DataFrame, current: DataFrame) -> DataFrame:
 def title_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Every version of each title with its period of validity: the exported record, then each real change.
 
-    Records are compared by fingerprint, so long texts stay out of the sort.
+    Only titles that have messages are put in order. Records compare by fingerprint, so long texts
+    stay out of every shuffle.
     """
     shown = ["show_id", "title", "rating", fingerprint(*RECORD_COLUMNS).alias("content")]
-    exported = cleaning.standardize(raw).dropna(subset="show_id").select(INGEST_SEQ, *shown)
     messages = cleaning.standardize(feed).dropna(subset=["show_id", "changed_at"])
-    records = (
-        cleaning.drop_repeated_ids(exported)
-        .drop(INGEST_SEQ)
-        .unionByName(messages.select("changed_at", "message_id", *shown).distinct(), allowMissingColumns=True)
-    )
+    exported = cleaning.standardize(raw).dropna(subset="show_id").select(INGEST_SEQ, *shown)
+    titles = cleaning.drop_repeated_ids(exported).join(messages.groupBy("show_id").count(), "show_id", "left")
+    has_messages = F.col("count").isNotNull()
+
+    edited = titles.where(has_messages).drop(INGEST_SEQ, "count")
+    edits = messages.select("changed_at", "message_id", *shown).distinct()
+    versions = _versions(edited.unionByName(edits, allowMissingColumns=True))
+    untouched = titles.where(~has_messages).select("show_id", F.lit(1).alias("version"), "title", "rating")
+    return versions.unionByName(untouched, allowMissingColumns=True)
+
+
+def _versions(records: DataFrame) -> DataFrame:
+    """The records whose ``content`` differs from the one before, each valid until the next such record."""
     timelines = OrderedGroups(records, "show_id", ["changed_at", "message_id"])
     compared = timelines.with_neighbours(timelines.rows, "content")
     openers = compared.where(~F.col("content").eqNullSafe(F.col("previous"))).select(*timelines.rows.columns)

@@ -7,6 +7,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from titlemill.catalog import cleaning
 from titlemill.catalog.measures import count_by_type, is_credited, title_key
@@ -34,6 +35,10 @@ PREVIEW_ROWS = 3
 def preview(raw: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of an export in input order, untouched but for their column names."""
     check_limit(limit)
+    if isinstance(raw.schema[INGEST_SEQ].dataType, IntegralType):
+        # With a bound from the position column alone, the scan of all columns skips nearly every row group.
+        leading = raw.select(INGEST_SEQ).orderBy(INGEST_SEQ).limit(limit)
+        raw = raw.where(F.col(INGEST_SEQ) <= leading.agg(F.max(INGEST_SEQ)).scalar())
     return normalize_columns(raw.orderBy(INGEST_SEQ).limit(limit))
 
 

@@ -7,19 +7,18 @@ and the model is scored on those beside the simplest possible guess.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.catalog.measures import with_length
 from titlemill.functions.durations import MAX_MINUTES, MIN_MINUTES
 from titlemill.functions.text import list_entries, words
+from titlemill.learning.estimators import Classifier, Regressor
 from titlemill.learning.traits import trait, traits
-from titlemill.operators.ranking import largest_first
+from titlemill.operators.joins import lookup
 from titlemill.schema import INGEST_SEQ, MOVIE, NOT_RATED
 from titlemill.sources.scratch import ScratchTable
 
@@ -29,9 +28,7 @@ TRAIN = "train"
 TEST = "test"
 HOLD_OUT_EVERY = 5
 
-# These fix the size of a model, however large the catalog. Rarer labels are stray values, and are
-# never proposed.
-MAX_CLASSES = 64
+# These fix the size of each model, however large the catalog.
 WORD_FEATURES = 2**15
 TRAIT_FEATURES = 2**13
 REGRESSION_FEATURES = 256
@@ -57,63 +54,66 @@ class Proposals:
 
 
 def propose_ratings(titles: DataFrame) -> Proposals:
-    """Predict the audience rating from type and main genre, with naive Bayes."""
+    """Predict the audience rating from type and main genre."""
     known = F.when(~F.col("rating").isin("", NOT_RATED), F.col("rating"))
-    with_genre = titles.withColumn("genre", F.get(list_entries("listed_in"), 0))
-    tokens = F.array(trait("type"), trait("genre"), trait("type", "genre"))
-    return _classify(_examples(with_genre, known, tokens, "unrated"), "rating", TRAIT_FEATURES)
+    inputs = {"type": _or_empty(F.col("type")), "genre": _or_empty(_main_genre())}
+    examples = _examples(titles, known, inputs, "unrated")
+    tokens = F.array(trait("type", "type"), trait("genre", "genre"), trait("type+genre", "type", "genre"))
+    model = Classifier(_train(examples).groupBy("known", *inputs).count(), tokens, TRAIT_FEATURES)
+    return _with_accuracy(_predict_each_case_once(examples, list(inputs), model), "rating", model)
 
 
 def propose_main_genres(titles: DataFrame) -> Proposals:
-    """Predict the first-listed genre from all words of the description, with naive Bayes."""
-    known = F.get(list_entries("listed_in"), 0)
-    tokens = F.array_distinct(words("description"))
-    return _classify(_examples(titles, known, tokens, "unlisted"), "main_genre", WORD_FEATURES)
+    """Predict the first-listed genre from all words of the description."""
+    examples = _examples(titles, _main_genre(), {"words": F.array_distinct(words("description"))}, "unlisted")
+    model = Classifier(_train(examples).withColumn("count", F.lit(1)), F.col("words"), WORD_FEATURES)
+    return _with_accuracy(model.predict(examples), "main_genre", model)
 
 
 def propose_runtimes(titles: DataFrame) -> Proposals:
-    """Predict the minutes of each film from its genres and rating, with ridge regression."""
-    films = with_length(titles.where(F.col("type") == MOVIE), "minutes").withColumn("genres", list_entries("listed_in"))
-    tokens = F.concat(F.array(trait("genre"), trait("rating")), traits("genres"))
-    examples = _examples(films.withColumn("genre", F.get("genres", 0)), F.col("minutes"), tokens, "unknown")
-    train = examples.where(F.col("split") == TRAIN)
-    mean_minutes = train.agg(F.avg("known")).first()[0]
-    usual = F.lit(mean_minutes).cast("double")
-    if mean_minutes is None:
-        predicted = examples.withColumn("predicted", usual)
-    else:
-        vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=REGRESSION_FEATURES).fit(train)
-        regression = LinearRegression(labelCol="known", regParam=0.01, solver="normal", standardization=False)
-        model = regression.fit(vectorizer.transform(train))
-        plausible = F.least(F.greatest("prediction", F.lit(MIN_MINUTES)), F.lit(MAX_MINUTES))
-        predicted = model.transform(vectorizer.transform(examples)).withColumn("predicted", plausible)
-    error, baseline_error = F.abs(F.col("known") - F.col("predicted")), F.abs(F.col("known") - usual)
+    """Predict the minutes of each film from its genres and rating."""
+    films = with_length(titles.where(F.col("type") == MOVIE), "minutes")
+    inputs = {name: _or_empty(F.col(name)) for name in ("rating", "listed_in")}
+    examples = _examples(films, F.col("minutes"), inputs, "unknown")
+    tokens = F.concat(
+        F.array(trait("genre", _main_genre()), trait("rating", "rating")), traits("genres", list_entries("listed_in"))
+    )
+    cases = _train(examples).groupBy(*inputs).agg(F.avg("known").alias("known"), F.count("*").alias("count"))
+    model = Regressor(cases, tokens, REGRESSION_FEATURES, MIN_MINUTES, MAX_MINUTES)
+    predicted = _predict_each_case_once(examples, list(inputs), model)
+    error, baseline_error = F.abs(F.col("known") - F.col("predicted")), F.abs(F.col("known") - model.usual)
     return _scored(predicted, "minutes", "mean_absolute_error", error, baseline_error)
 
 
-def _examples(titles: DataFrame, known: Column, tokens: Column, unknown_split: str) -> DataFrame:
-    """``show_id``, ``known``, ``tokens`` and ``split``, stored because learning takes several passes."""
+def _main_genre() -> Column:
+    return F.get(list_entries("listed_in"), 0)
+
+
+def _or_empty(text: Column) -> Column:
+    return F.coalesce(text, F.lit(""))
+
+
+def _examples(titles: DataFrame, known: Column, inputs: Mapping[str, Column], unknown_split: str) -> DataFrame:
+    """``show_id``, ``known``, ``split`` and the inputs, stored so that the export is cleaned only once."""
     held_out = F.pmod(INGEST_SEQ, F.lit(HOLD_OUT_EVERY)) == 0
-    split = F.when(F.col("known").isNull(), unknown_split).when(held_out, TEST).otherwise(TRAIN).alias("split")
-    examples = titles.withColumn("known", known).select("show_id", "known", tokens.alias("tokens"), split)
+    split = F.when(F.col("known").isNull(), unknown_split).when(held_out, TEST).otherwise(TRAIN)
+    examples = titles.withColumns({"known": known, **inputs}).select("show_id", "known", split.alias("split"), *inputs)
     return ScratchTable(examples, "examples").rows
 
 
-def _classify(examples: DataFrame, target: str, features: int) -> Proposals:
-    train = examples.where(F.col("split") == TRAIN)
-    commonest = largest_first(train.groupBy("known").count(), "count", "known", MAX_CLASSES)
-    classes = [row.known for row in commonest.collect()]
-    names = F.lit(classes).cast("array<string>")
-    if classes:
-        labelled = train.withColumn("label", F.array_position(names, F.col("known")) - 1).where("label >= 0")
-        vectorizer = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
-        model = NaiveBayes(smoothing=0.01, rawPredictionCol="", probabilityCol="").fit(vectorizer.transform(labelled))
-        chosen = model.transform(vectorizer.transform(examples))
-    else:
-        chosen = examples.withColumn("prediction", F.lit(0))
-    predicted = chosen.withColumn("predicted", F.get(names, F.col("prediction").cast("int")))
+def _train(examples: DataFrame) -> DataFrame:
+    return examples.where(F.col("split") == TRAIN)
+
+
+def _predict_each_case_once(examples: DataFrame, inputs: Sequence[str], model: Classifier | Regressor) -> DataFrame:
+    """For non-null inputs that repeat a great deal, looking an answer up is cheaper than asking the model."""
+    answers = ScratchTable(model.predict(examples.select(*inputs).distinct()), "answers")
+    return lookup(examples, answers, inputs, "show_id")
+
+
+def _with_accuracy(predicted: DataFrame, target: str, model: Classifier) -> Proposals:
     known = F.col("known")
-    return _scored(predicted, target, "accuracy", known == F.col("predicted"), known == F.get(names, 0))
+    return _scored(predicted, target, "accuracy", known == F.col("predicted"), known == model.usual)
 
 
 def _scored(predicted: DataFrame, target: str, metric: str, score: Column, baseline: Column) -> Proposals:

@@ -1,16 +1,18 @@
-"""Column values as tokens for a model. A token names its column, so equal values of two columns differ."""
+"""Column values as tokens for a model. A token names its kind, so equal values of two kinds differ."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from titlemill.functions.columns import ColumnOrName
 
-def trait(*columns: str) -> Column:
-    """One token for the combined values of the columns. Missing values give a token too."""
-    return F.concat_ws("|", F.lit("+".join(columns)), *columns)
 
+def trait(kind: str, *values: ColumnOrName) -> Column:
+    """One token for the combined values. Missing values give a token too."""
+    return F.concat_ws("|", F.lit(kind), *values)
 
-def traits(array_column: str) -> Column:
+
+def traits(kind: str, entries: ColumnOrName) -> Column:
     """One token per entry of an array."""
-    return F.transform(array_column, lambda entry: F.concat_ws("|", F.lit(array_column), entry))
+    return F.transform(entries, lambda entry: trait(kind, entry))

@@ -20,7 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.joins import lookup, salted_join, spread
@@ -34,7 +34,7 @@ LABEL_RUN = 4
 # Rare members are compared in buckets of about this many of their items, which bounds a task's memory.
 SEATS_PER_BUCKET = 8_000
 
-_CANDIDATE_SCHEMA = "id string, other_id string, similarity double"
+_CANDIDATE_SCHEMA = "id string, found array<struct<similarity double, other_id string>>"
 
 
 def most_similar(items: DataFrame, limit: int) -> DataFrame:
@@ -56,10 +56,16 @@ def most_similar(items: DataFrame, limit: int) -> DataFrame:
     candidates = _through_rare(rare_seats, math.ceil((stored.measures["seats"] or 1) / SEATS_PER_BUCKET), limit)
     if popular.count:
         candidates = candidates.unionByName(_through_popular(popular_seats, limit))
-    # A dense rank gives a pair that was found twice one position, so repeats need no shuffle of their own.
-    position = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id"))
-    best = candidates.select("id", "other_id", position.alias("position"), "similarity")
-    return best.where(F.col("position") <= limit).distinct()
+    return _best_found(candidates, limit)
+
+
+def _best_found(candidates: DataFrame, limit: int) -> DataFrame:
+    """Merge the short lists ``found`` for each item, whose number depends only on the item's own tags."""
+    best_first = F.sort_array(F.flatten(F.collect_list("found")), asc=False)
+    merged = spread(candidates, "id").groupBy("id").agg(best_first.alias("found"))
+    each_once = F.filter("found", lambda partner, index: ~partner.eqNullSafe(F.get("found", index - 1)))
+    best = merged.select("id", F.posexplode(F.slice(each_once, 1, limit)).alias("index", "partner"))
+    return best.selectExpr("id", "partner.other_id", "index + 1 AS position", "partner.similarity")
 
 
 def _through_rare(seats: DataFrame, buckets: int, limit: int) -> DataFrame:
@@ -98,15 +104,20 @@ def _through_rare(seats: DataFrame, buckets: int, limit: int) -> DataFrame:
         similarity = shared / (np.repeat(sizes, peers) + sizes[other] - shared)
         similarity[first_cell + np.arange(len(member)) - first_peer] = 0
 
-        found = []
-        for _ in range(limit):
+        scores = np.empty((len(member), limit))
+        partners = np.empty((len(member), limit), dtype=np.int64)
+        for place in range(limit):
             best = np.maximum.reduceat(similarity, first_cell)
             ties = np.flatnonzero(similarity == np.repeat(best, peers))
             chosen = ties[np.searchsorted(ties, first_cell)]
-            pairs = pa.table({"id": bucket["id"], "other_id": bucket["id"].take(other[chosen]), "similarity": best})
-            found.append(pairs.filter(best > 0))
+            scores[:, place], partners[:, place] = best, other[chosen]
             similarity[chosen] = 0
-        return pa.concat_tables(found)
+
+        ids, is_partner = bucket["id"].combine_chunks(), scores > 0
+        fields = [scores[is_partner], ids.take(partners[is_partner])]
+        found = pa.StructArray.from_arrays(fields, ["similarity", "other_id"])
+        offsets = np.r_[0, np.cumsum(is_partner.sum(axis=1))]
+        return pa.table({"id": ids, "found": pa.ListArray.from_arrays(offsets, found)})
 
     bucketed = seats.select("member", "id", "tags", F.pmod(F.xxhash64("member"), F.lit(buckets)).alias("bucket"))
     return spread(bucketed, "bucket").groupBy("bucket").applyInArrow(compare, _CANDIDATE_SCHEMA)
@@ -122,11 +133,19 @@ def _through_popular(seats: DataFrame, limit: int) -> DataFrame:
     key = ["subset", "star"]
     # One more than the limit, since an item may find itself.
     smallest = top_per_group(holders, key, [F.size("tags"), "id"], limit + 1)
-    partners = smallest.selectExpr(*key, "id AS other_id", "tags AS other_tags")
-    overlaps = salted_join(holders, partners, key, "id").selectExpr(
-        "id", "other_id", "size(array_intersect(tags, other_tags)) AS shared", "size(tags) + size(other_tags) AS total"
-    )
-    return overlaps.where("id != other_id").selectExpr("id", "other_id", "shared / (total - shared) AS similarity")
+    shortlists = smallest.groupBy(*key).agg(F.collect_list(F.struct("id", "tags")).alias("shortlist"))
+
+    def scored(other: Column) -> Column:
+        overlap = F.size(F.array_intersect("tags", other["tags"]))
+        return F.struct(overlap.alias("shared"), F.size(other["tags"]).alias("size"), other["id"].alias("id"))
+
+    def as_partner(other: Column) -> Column:
+        similarity = other["shared"] / (F.size("tags") + other["size"] - other["shared"])
+        return F.struct(similarity.alias("similarity"), other["id"].alias("other_id"))
+
+    others = F.filter("shortlist", lambda other: other["id"] != F.col("id"))
+    matched = salted_join(holders, shortlists.where(F.size("shortlist") > 1), key, "id")
+    return matched.select("id", F.transform(F.transform(others, scored), as_partner).alias("found"))
 
 
 def _subsets(rows: DataFrame, column: str, run: int, with_empty: bool) -> DataFrame:
