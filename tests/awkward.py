@@ -42,8 +42,8 @@ VALUES = {
 
 def record(chance: random.Random) -> dict:
     def names(pool: list[str]) -> str:
-        entries = [chance.choice(["", " ", NBSP, "\t"]) + chance.choice([*pool, ""]) for _ in range(chance.randint(1, 4))]
-        return ",".join(entries)
+        paddings, entries = ["", " ", NBSP, "\t"], [*pool, ""]
+        return ",".join(chance.choice(paddings) + chance.choice(entries) for _ in range(chance.randint(1, 4)))
 
     cells = {name: chance.choice(values) for name, values in VALUES.items()}
     cells["show_id"] = chance.choice(["s1", "S1", "s1 "] + [f"s{chance.randint(1, 160)}"] * 9)
@@ -77,7 +77,8 @@ def feed(records: list[dict], chance: random.Random) -> list[dict]:
 
 def csv_line(cells: list) -> str:
     text = io.StringIO()
-    csv.writer(text, lineterminator="").writerow(" ".join(cell.splitlines()) if isinstance(cell, str) else cell for cell in cells)
+    on_one_line = [" ".join(cell.splitlines()) if isinstance(cell, str) else cell for cell in cells]
+    csv.writer(text, lineterminator="").writerow(on_one_line)
     return text.getvalue()
 
 
@@ -108,14 +109,18 @@ def json_files(chance: random.Random) -> dict[str, list[str]]:
         "good.json": [json.dumps(record(chance), ensure_ascii=number % 2 == 0) for number in range(30)],
         "years.json": [f'{{"show_id": "y", "release_year": {year}}}' for year in years],
         "other.json": ["{}", ' {"DateAdded": 43531, "Show_Id": "x", "more": {"show_id": "y"}} '],
-        "broken.json": ["", "null", "[]", '[{"show_id": "s1"}]', "retrying", '{"show_id": "s', "{} {}", "{},{}", "{}]", "7"],
+        "broken.json": [
+            *("", "null", "[]", '[{"show_id": "s1"}]', "retrying"),
+            *('{"show_id": "s', "{} {}", "{},{}", "{}]", "7"),
+        ],
     }
 
 
 def as_lines(files: dict[str, list[str]]) -> list[dict]:
     """Files take turns, so that their lines interleave, and rows are stored backwards."""
     turns = sorted((place, name, text) for name, texts in files.items() for place, text in enumerate(texts))
-    return [{"line_seq": 3 * seq, "file_name": name, "line_text": text} for seq, (_, name, text) in enumerate(turns)][::-1]
+    rows = [{"line_seq": 3 * seq, "file_name": name, "line_text": text} for seq, (_, name, text) in enumerate(turns)]
+    return rows[::-1]
 
 
 def write_deliveries(folder: Path, seed: int = 7) -> None:

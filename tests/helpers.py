@@ -38,7 +38,8 @@ def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(arrow_table([dict(zip(schema.names, row, strict=True)) for row in rows], schema), schema)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(arrow_table(named, schema), schema)
 
 
 def numbered(records: Iterable[Mapping]) -> list[dict]:

@@ -19,7 +19,8 @@ few_examples = settings(max_examples=8, deadline=None, database=None)
 
 
 def applied(spark, function, texts):
-    return [row[0] for row in frame(spark, [(text,) for text in texts], "text string").select(function("text")).collect()]
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return [row[0] for row in rows.select(function("text")).collect()]
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +95,10 @@ def test_text_that_is_no_date(spark):
 
 
 @few_examples
-@given(days=st.lists(st.dates(date(1928, 1, 1), date(2173, 1, 1)), min_size=5), padding=st.text(WHITE_SPACE, max_size=3))
+@given(
+    days=st.lists(st.dates(date(1928, 1, 1), date(2173, 1, 1)), min_size=5),
+    padding=st.text(WHITE_SPACE, max_size=3),
+)
 def test_every_spelling_of_a_day_reads_back(spark, days, padding):
     def spellings(day):
         serial = (day - date(1899, 12, 30)) // timedelta(days=1)

@@ -12,6 +12,7 @@ from titlemill.catalog.summaries import SUMMARIES
 from titlemill.errors import JobError, TableNotLoadedError
 from titlemill.jobs import incremental, intake, sql, steps
 from titlemill.jobs.run import STEP_NAMES, CatalogRun, RunSettings
+from titlemill.jobs.verification import verify_warehouse
 from titlemill.plans import workflow
 from titlemill.schema import EXPORT_SCHEMA, TITLE_COLUMNS
 from titlemill.sources.warehouse import Warehouse
@@ -120,6 +121,25 @@ def test_a_vanished_type_leaves_no_titles_behind(spark, tmp_path):
     assert {row.type for row in warehouse.table("titles").collect()} == {"Movie", "", None}
 
 
+def test_verification_finds_repeated_ids_and_stale_summaries(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    titles = clean_titles(export_of(spark, RECORDS))
+    warehouse.replace_titles(titles.union(titles.where("show_id = 's1'")))
+    steps.load_summaries(warehouse)
+    warehouse.replace_tables({"summary_by_rating": lambda: SUMMARIES["summary_by_rating"](titles)})
+    faulty = verify_warehouse(warehouse).where("faulty_rows > 0")
+    assert_same_rows(rows_of(faulty), [("titles", 18, 1), ("summary_by_rating", 5, 2)])
+
+
+def test_another_session_reads_registered_tables_and_sees_later_loads(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace_titles(clean_titles(export_of(spark, OLD_RECORDS)))
+    warehouse.register_in_catalog("shared_reports")
+    warehouse.replace_titles(clean_titles(export_of(spark, RECORDS)))
+    movies = spark.newSession().table("shared_reports.movies")
+    assert (tuple(movies.columns), movies.count()) == (TITLE_COLUMNS, 9)
+
+
 def test_analysis_limits_apply_and_a_negative_one_writes_nothing(loaded, tmp_path):
     with pytest.raises(ValueError, match="limit"):
         steps.export_analyses(loaded, str(tmp_path), director_limit=-1)
@@ -231,6 +251,8 @@ def test_command_line(spark, source, tmp_path, capsys):
     statement = "SELECT show_id FROM titles WHERE release_year = :year AND rating = :rating"
     assert cli.main(["sql", f"{output}/warehouse", statement, "--param", "year=1990", "--param", "rating=R"]) == 0
     assert cli.main(["plan", "total_titles", str(tmp_path), "--save", output, "--format", "csv"]) == 0
+    assert cli.main(["verify", f"{output}/warehouse"]) == 0
+    assert cli.main(["register", f"{output}/warehouse", "command_line"]) == 0
     assert cli.main(["plans"]) == 0
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("FAIL  analysis_export", "17 rows", "s6|", "17|", "stream_edit_sessions"))

@@ -17,7 +17,9 @@ def by_split(proposed, split):
     return [(known, predicted) for _, own_split, known, predicted in proposed.rows.collect() if own_split == split]
 
 
-@pytest.mark.parametrize(("propose", "margin"), [(proposals.propose_ratings, 0.15), (proposals.propose_main_genres, 0.2)])
+@pytest.mark.parametrize(
+    ("propose", "margin"), [(proposals.propose_ratings, 0.15), (proposals.propose_main_genres, 0.2)]
+)
 def test_classifiers_beat_the_commonest_label(spark, medium_data, propose, margin):
     proposed = propose(inputs.numbered_titles(spark, medium_data))
     labels = Counter(known for known, _ in by_split(proposed, "train"))

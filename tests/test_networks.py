@@ -159,12 +159,28 @@ def test_similar_titles_are_the_true_best_by_either_search(spark, monkeypatch, r
         }
         for _ in range(300)
     ]
-    suggested, best = suggestions_and_best(titles_of(spark, [*records, *records[:9], {"show_id": None, "cast": "star"}]))
+    titles = titles_of(spark, [*records, *records[:9], {"show_id": None, "cast": "star"}])
+    suggested, best = suggestions_and_best(titles)
     assert suggested == best
 
 
+def test_similarities_stay_exact_when_long_lists_are_searched_in_runs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "RARE_MEMBER_ITEMS", 20)
+    chance = random.Random(8)
+    stars, genres = [f"star{number}" for number in range(14)], list("abcdefghij")
+    records = [
+        {
+            "cast": ",".join([*chance.sample(stars, chance.choice([1, 2, 3, 12])), f"p{chance.randint(0, 60)}"]),
+            "listed_in": ",".join(chance.sample(genres, chance.choice([0, 1, 2, 3, 9]))),
+        }
+        for _ in range(200)
+    ]
+    suggested, best = suggestions_and_best(titles_of(spark, records))
+    assert sum(map(sum, suggested.values())) >= 0.9 * sum(map(sum, best.values()))
+
+
 @pytest.mark.parametrize("rare_member_items", [8, similarity.RARE_MEMBER_ITEMS])
 def test_similar_titles_on_delivered_data(spark, medium_data, monkeypatch, rare_member_items):
     monkeypatch.setattr(similarity, "RARE_MEMBER_ITEMS", rare_member_items)
-    suggested, best = suggestions_and_best(inputs.titles(spark, medium_data))
+    suggested, best = suggestions_and_best(inputs.numbered_titles(spark, medium_data))
     assert sum(map(sum, suggested.values())) >= 0.98 * sum(map(sum, best.values()))

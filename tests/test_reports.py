@@ -35,7 +35,8 @@ def test_genre_summary_keeps_the_empty_genre(titles):
 
 def test_shares_come_largest_first(titles):
     assert rows_of(questions.type_share(titles)) == [("Movie", 9, 52.9), ("TV Show", 7, 41.2), ("Special", 1, 5.9)]
-    assert [row.rating for row in questions.rating_share(titles).collect()] == ["PG", "TV-MA", "R", "TV-14", "Not Rated"]
+    ratings = [row.rating for row in questions.rating_share(titles).collect()]
+    assert ratings == ["PG", "TV-MA", "R", "TV-14", "Not Rated"]
 
 
 def test_kpis_count_fill_labels_as_values(titles):
@@ -96,6 +97,13 @@ def test_whole_row_repeats_are_fewer_than_repeated_ids(spark):
     assert dict(rows_of(quality.cleaning_audit(raw)))["rows_removed"] == 3
 
 
+def test_spellings_differ_in_case_spacing_or_unicode_form_but_not_in_accents(spark):
+    usual, decomposed = "Zoé Ito", "Zoe\N{COMBINING ACUTE ACCENT} Ito"
+    titles = titles_of(spark, [{"cast": name} for name in (usual, usual, decomposed, "ZOÉ  ITO", "Zoe Ito")])
+    expected = [("cast", spelling, 1, usual, 2) for spelling in (decomposed, "ZOÉ  ITO")]
+    assert_same_rows(rows_of(quality.spelling_variants(titles)), expected)
+
+
 def test_profile_takes_any_schema(spark):
     rows = [
         (float("nan"), "Unknown", "x" * 100, date(2020, 1, 1), [1], None),

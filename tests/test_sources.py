@@ -50,7 +50,8 @@ def test_a_dataset_name_cannot_point_elsewhere(spark, tmp_path, name):
 
 
 def test_a_failing_dataset_is_named(spark, tmp_path):
-    builders = {"fine": lambda: spark.range(1), "broken": lambda: spark.range(1).selectExpr("string(raise_error('no'))")}
+    one_row = spark.range(1)
+    builders = {"fine": lambda: one_row, "broken": lambda: one_row.selectExpr("string(raise_error('no'))")}
     with pytest.raises(JobError, match="dataset broken failed"):
         write_datasets(spark, builders, str(tmp_path))
 

@@ -7,24 +7,28 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from titlemill.jobs.incremental import RunningCounts
 from titlemill.plans import inputs, streams
 from titlemill.schema import FEED_SCHEMA
 from titlemill.sources import versioned
 from titlemill.sources.tables import read_table_stream
+from titlemill.sources.versioned import VersionedTable
 from titlemill.streaming.ingest import JsonIngest
 from titlemill.streaming.monitors import DailyQuality, EditSessions
 
 from . import awkward
 from .helpers import assert_matches_sql, message, rows_of, session_settings, write_table
 
-FEED_PLANS = [
-    streams.stream_clean_titles,
-    streams.stream_added_per_year,
-    streams.stream_live_summary,
-    streams.stream_new_titles,
-    streams.stream_daily_quality,
-    streams.stream_trending_genres,
-    streams.stream_edit_sessions,
+# Each feed job with a commit after which it can crash.
+CRASHES = [
+    (streams.stream_clean_titles, VersionedTable, "commit_changes"),
+    (streams.stream_added_per_year, VersionedTable, "commit_changes"),
+    (streams.stream_added_per_year, RunningCounts, "apply"),
+    (streams.stream_live_summary, VersionedTable, "commit_changes"),
+    (streams.stream_new_titles, VersionedTable, "commit_changes"),
+    (streams.stream_daily_quality, VersionedTable, "commit_changes"),
+    (streams.stream_trending_genres, RunningCounts, "apply"),
+    (streams.stream_edit_sessions, VersionedTable, "commit_changes"),
 ]
 
 
@@ -51,16 +55,18 @@ class Arrivals:
         pq.write_table(self._parts.pop(), self._landing / f"part-{len(self._parts)}.parquet")
 
 
-@pytest.mark.parametrize("plan", FEED_PLANS, ids=lambda plan: plan.__name__)
-def test_feed_job_survives_shuffled_batches_a_crash_and_compaction(spark, tmp_path, monkeypatch, plan):
+@pytest.mark.parametrize(("plan", "table_class", "commit_name"), CRASHES)
+def test_feed_job_survives_shuffled_batches_a_crash_and_compaction(
+    spark, tmp_path, monkeypatch, plan, table_class, commit_name
+):
     arrivals = Arrivals(tmp_path, "title_feed")
-    commit_changes = versioned.VersionedTable.commit_changes
+    commit = getattr(table_class, commit_name)
 
     def catch_up():
         return plan(spark, arrivals.data_dir, str(tmp_path / "output"))
 
     def crash_after_commit(table, rows, version):
-        commit_changes(table, rows, version)
+        commit(table, rows, version)
         raise OSError("stopped between the table's commit and the stream's")
 
     monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
@@ -68,7 +74,7 @@ def test_feed_job_survives_shuffled_batches_a_crash_and_compaction(spark, tmp_pa
     catch_up()
     arrivals.land_next()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped between"):
-        patch.setattr(versioned.VersionedTable, "commit_changes", crash_after_commit)
+        patch.setattr(table_class, commit_name, crash_after_commit)
         catch_up()
     arrivals.land_next()
     assert_matches_sql(catch_up(), plan, arrivals.data_dir)
@@ -111,7 +117,7 @@ def test_a_stream_without_input_has_an_empty_result(spark, tmp_path):
 
 
 def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, tmp_path):
-    table = versioned.VersionedTable(spark, str(tmp_path), "id long, note string", ["id"])
+    table = VersionedTable(spark, str(tmp_path), "id long, note string", ["id"])
     table.commit_snapshot(spark.range(2).selectExpr("id", "'old' AS note"), 0)
     with pytest.raises(Exception, match="lost"):
         table.commit_changes(spark.range(2).selectExpr("id", "if(id = 0, 'half', raise_error('lost')) AS note"), 1)

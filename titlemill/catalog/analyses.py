@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,18 +19,38 @@ FIRST_CHARTED_YEAR = 2008
 COUNTRY_LIMIT = 10
 DIRECTOR_LIMIT = 15
 
-# How each exported dataset appears in the index, as SQL expressions:
-# its label, its count, its percentage, and the section and number that order its rows.
-_INDEX_COLUMNS = {
-    "KPI_Summary": ("NULL", "total_titles", "NULL", "NULL", "0"),
-    "Content_Type": ("content_type", "total", "percentage", "NULL", "-total"),
-    "Top_Countries": ("country", "total_titles", "NULL", "NULL", "-total_titles"),
-    "Content_Per_Year": ("added_year", "total_added", "NULL", "NULL", "added_year"),
-    "Ratings": ("rating", "count", "pct", "NULL", "-count"),
-    "Top_Directors": ("director", "titles_count", "NULL", "NULL", "-titles_count"),
-    "Top_Genres": ("genre", "count", "NULL", "NULL", "-count"),
-    "Monthly_Additions": ("added_month_name", "total_added", "NULL", "NULL", "added_month"),
-    "Duration_Categories": ("duration_category", "count", "NULL", "type", "-count"),
+
+class _IndexEntry(NamedTuple):
+    """How the rows of an exported dataset appear in the index, as SQL expressions over them."""
+
+    label: str
+    titles: str
+    pct: str = "NULL"
+    section: str = "NULL"
+    order: str | None = None
+
+    def columns(self) -> list[str]:
+        """Within a ``section``, rows follow ``order`` if there is one, and else run from most titles down."""
+        order = self.order or f"-{self.titles}"
+        return [
+            f"string({self.label}) AS label",
+            f"{self.titles} AS titles",
+            f"double({self.pct}) AS pct",
+            f"string({self.section}) AS section",
+            f"bigint({order}) AS number",
+        ]
+
+
+_INDEX = {
+    "KPI_Summary": _IndexEntry(label="NULL", titles="total_titles"),
+    "Content_Type": _IndexEntry(label="content_type", titles="total", pct="percentage"),
+    "Top_Countries": _IndexEntry(label="country", titles="total_titles"),
+    "Content_Per_Year": _IndexEntry(label="added_year", titles="total_added", order="added_year"),
+    "Ratings": _IndexEntry(label="rating", titles="count", pct="pct"),
+    "Top_Directors": _IndexEntry(label="director", titles="titles_count"),
+    "Top_Genres": _IndexEntry(label="genre", titles="count"),
+    "Monthly_Additions": _IndexEntry(label="added_month_name", titles="total_added", order="added_month"),
+    "Duration_Categories": _IndexEntry(label="duration_category", titles="count", section="type"),
 }
 
 
@@ -87,15 +108,6 @@ def standard_analyses(
 
 def export_index(exported: Mapping[str, DataFrame]) -> DataFrame:
     """Every row of the exported analyses in one shape: dataset, position, label, titles and pct."""
-    entries = {
-        name: exported[name].selectExpr(
-            f"string({label}) AS label",
-            f"{count} AS titles",
-            f"double({share}) AS pct",
-            f"string({section}) AS section",
-            f"bigint({number}) AS number",
-        )
-        for name, (label, count, share, section, number) in _INDEX_COLUMNS.items()
-    }
+    entries = {name: exported[name].selectExpr(*entry.columns()) for name, entry in _INDEX.items()}
     position = F.row_number().over(Window.partitionBy("dataset").orderBy("section", "number", "label"))
     return union_labelled(entries, "dataset").select("dataset", position.alias("position"), "label", "titles", "pct")

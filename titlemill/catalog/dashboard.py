@@ -109,9 +109,12 @@ def panel_points(tables: Mapping[str, DataFrame]) -> DataFrame:
             values = [F.col(column).alias(label) for label, column in series.items()]
             order = category if name == "per_year" else "-value"
             long_form = tables[name].unpivot(category, values, "series", "value")
-            points[name] = long_form.selectExpr("series", f"string({category}) AS category", "value", f"{order} AS number")
+            points[name] = long_form.selectExpr(
+                "series", f"string({category}) AS category", "value", f"{order} AS number"
+            )
     position = F.row_number().over(Window.partitionBy("dataset", "series").orderBy("number", "category"))
-    return union_labelled(points, "dataset").select("dataset", "series", position.alias("position"), "category", "value")
+    placed = union_labelled(points, "dataset").withColumn("position", position)
+    return placed.select("dataset", "series", "position", "category", "value")
 
 
 def chart_series(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from titlemill.functions.text import list_entries
 from titlemill.operators.itemsets import frequent_sets
 from titlemill.operators.similarity import most_similar
+from titlemill.schema import INGEST_SEQ
 from titlemill.sources.scratch import ScratchTable
 
 
@@ -39,8 +40,14 @@ def genre_bundles(titles: DataFrame, one_in: int = 500, min_titles: int = 2) ->
 
 
 def similar_titles(titles: DataFrame, limit: int = 5) -> DataFrame:
-    """For each title, those with a cast member in common that share most of its cast and genres."""
+    """For each title, those with a cast member in common that share most of its cast and genres.
+
+    The titles need their ``ingest_seq``.
+    """
     items = titles.dropna(subset="show_id").select(
-        F.col("show_id").alias("id"), list_entries("cast").alias("members"), list_entries("listed_in").alias("labels")
+        F.col("show_id").alias("id"),
+        F.col(INGEST_SEQ).alias("number"),
+        list_entries("cast").alias("members"),
+        list_entries("listed_in").alias("labels"),
     )
     return most_similar(items, limit).toDF("show_id", "similar_show_id", "position", "similarity")

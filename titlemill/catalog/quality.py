@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 from titlemill.catalog import cleaning
 from titlemill.catalog.measures import count_by_type, is_credited, title_key
 from titlemill.functions.dates import date_shape, parse_date
-from titlemill.functions.text import fold_name, leading_integer, names_where, trim
+from titlemill.functions.text import leading_integer, list_entries, names_where, single_spaced, trim
 from titlemill.operators import profiling
 from titlemill.operators.frames import normalize_columns, union_all, where_present
 from titlemill.operators.joins import lookup, salted_join
@@ -20,6 +20,7 @@ from titlemill.operators.ranking import check_limit
 from titlemill.schema import (
     FILL_LABELS,
     INGEST_SEQ,
+    LIST_COLUMNS,
     MOVIE,
     NOT_AVAILABLE,
     RAW_COLUMNS,
@@ -173,7 +174,7 @@ def relisted_titles(titles: DataFrame) -> DataFrame:
     """Titles that share name, type and release year with another id. The titles need their ``ingest_seq``."""
     work = ["name", "type", "release_year"]
     identified = titles.dropna(subset=["show_id", "type", "release_year"])
-    named = identified.select("show_id", INGEST_SEQ, "type", "release_year", fold_name("title").alias("name"))
+    named = identified.withColumn("name", F.lower(single_spaced("title"))).select("show_id", INGEST_SEQ, *work)
     listings = ScratchTable(where_present(named, "name").where(F.col("name") != ""), "listings").rows
     works = listings.groupBy(*work).agg(
         F.min_by("show_id", INGEST_SEQ).alias("first_show_id"), F.count("*").alias("listings")
@@ -182,6 +183,27 @@ def relisted_titles(titles: DataFrame) -> DataFrame:
     return lookup(listings, relisted, work, "show_id").select("show_id", "first_show_id", "listings")
 
 
+def spelling_variants(titles: DataFrame) -> DataFrame:
+    """Codes and names that reports count apart although they differ only in case, spacing or Unicode form.
+
+    One row per ``field`` and rarer ``spelling``, with its ``titles`` and the commonest spelling as
+    ``usual_spelling``. Letters with different accents stay different.
+    """
+    entries = {name: F.array(name) for name in ("type", "rating")} | {name: list_entries(name) for name in LIST_COLUMNS}
+    lists = titles.withColumns(entries).unpivot([], list(entries), "field", "spellings")
+    counts = lists.select("field", F.explode("spellings").alias("spelling")).groupBy("field", "spelling").count()
+    name = F.collate(single_spaced("spelling"), "UNICODE_CI")
+    spellings = ScratchTable(counts.dropna(), "spellings").rows.withColumn("name", name)
+
+    commonest = F.min(F.struct((-F.col("count")).alias("rank"), "spelling"))
+    names = spellings.groupBy("field", "name").agg(commonest.alias("usual"), F.count("*").alias("spellings"))
+    varied = ScratchTable(names.where(F.col("spellings") > 1), "varied")
+    matched = lookup(spellings, varied, ["field", "name"], "spelling").where("spelling != usual.spelling")
+    return matched.selectExpr(
+        "field", "spelling", "count AS titles", "usual.spelling AS usual_spelling", "-usual.rank AS usual_titles"
+    )
+
+
 def fill_country_from_director(titles: DataFrame) -> DataFrame:
     """For each title without a country, the one most often credited on its director's other titles."""
     credits = titles.select("show_id", "director", F.when(is_credited("country"), F.col("country")).alias("country"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from titlemill.jobs import sql
 from titlemill.jobs.run import PASS, STEP_NAMES, CatalogRun, RunSettings
+from titlemill.jobs.verification import verify_warehouse
 from titlemill.plans.inputs import AS_OF_YEAR_SETTING, DEFAULT_AS_OF_YEAR
 from titlemill.plans.listing import all_plans
 from titlemill.session import create_session
@@ -46,19 +47,29 @@ def _run(arguments: argparse.Namespace) -> int:
 
 
 def _sql(arguments: argparse.Namespace) -> int:
-    warehouse = Warehouse(create_session(arguments.master), arguments.warehouse)
-    _deliver(sql.run_sql(warehouse, arguments.statement, dict(arguments.param)), "result", arguments)
+    _deliver(sql.run_sql(_warehouse(arguments), arguments.statement, dict(arguments.param)), "result", arguments)
     return 0
 
 
 def _script(arguments: argparse.Namespace) -> int:
-    warehouse = Warehouse(create_session(arguments.master), arguments.warehouse)
     script = arguments.file.read_text(encoding="utf-8") if arguments.file else sql.business_script()
-    for result in sql.run_script(warehouse, script, arguments.output, arguments.format):
+    for result in sql.run_script(_warehouse(arguments), script, arguments.output, arguments.format):
         result.show(arguments.rows, truncate=40)
     return 0
 
 
+def _verify(arguments: argparse.Namespace) -> int:
+    findings = verify_warehouse(_warehouse(arguments)).collect()
+    for table in findings:
+        print(f"{table.table_name:<24}{table.row_count:>16,} rows{table.faulty_rows:>16,} faulty")
+    return 1 if any(table.faulty_rows for table in findings) else 0
+
+
+def _register(arguments: argparse.Namespace) -> int:
+    _warehouse(arguments).register_in_catalog(arguments.database)
+    return 0
+
+
 def _plan(arguments: argparse.Namespace) -> int:
     spark = create_session(arguments.master)
     if arguments.as_of_year is not None:
@@ -76,6 +87,10 @@ def _list_plans(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(create_session(arguments.master), arguments.warehouse)
+
+
 def _deliver(result: DataFrame, name: str, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result = write_dataset(result, arguments.save, name, arguments.format)
@@ -93,8 +108,9 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master; leave out under spark-submit")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; leave out under spark-submit")
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--format", choices=FORMATS, default="parquet", help="format of written reports")
     showing = argparse.ArgumentParser(add_help=False, parents=[common])
     showing.add_argument("--rows", type=int, default=20, help="rows of a result to print")
@@ -104,13 +120,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="titlemill", description="Profile, clean, store and analyse a title catalog.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    run = commands.add_parser("run", parents=[common], help="turn a raw export into tables, analyses and dashboard data")
+    run = commands.add_parser("run", parents=[common], help="turn a raw export into tables and reports")
     run.add_argument("source", help="file, folder or pattern of the raw export")
     run.add_argument("output", help="folder for all outputs and the run log")
     run.add_argument("--source-format", choices=EXPORT_FORMATS, default="parquet")
     run.add_argument("--multi-line", action="store_true", help="CSV fields may hold line breaks")
     run.add_argument("--step", choices=STEP_NAMES, action="append", help="run only this step; may be repeated")
-    run.add_argument("--as-of-year", type=int, help="year from which ages are measured (default: this year)")
+    run.add_argument("--as-of-year", type=int, help="year that ages count from (default: this year)")
     run.set_defaults(command=_run)
 
     query = commands.add_parser("sql", parents=[saving], help="run one SQL statement over a warehouse")
@@ -125,11 +141,20 @@ def _parser() -> argparse.ArgumentParser:
     script.add_argument("--file", type=Path, help="the script (default: the twelve business questions)")
     script.set_defaults(command=_script)
 
+    verify = commands.add_parser("verify", parents=[session], help="check that the tables of a warehouse agree")
+    verify.add_argument("warehouse")
+    verify.set_defaults(command=_verify)
+
+    register = commands.add_parser("register", parents=[session], help="publish a warehouse in the Spark catalog")
+    register.add_argument("warehouse")
+    register.add_argument("database")
+    register.set_defaults(command=_register)
+
     plan = commands.add_parser("plan", parents=[saving], help="run a named report or job on a folder of deliveries")
     plan.add_argument("name", choices=all_plans(), metavar="name")
     plan.add_argument("data", help="folder of the delivered tables")
     plan.add_argument("--output", help="folder for the tables that the plan stores")
-    plan.add_argument("--as-of-year", type=int, help=f"year from which ages are measured (default: {DEFAULT_AS_OF_YEAR})")
+    plan.add_argument("--as-of-year", type=int, help=f"year that ages count from (default: {DEFAULT_AS_OF_YEAR})")
     plan.set_defaults(command=_plan)
 
     commands.add_parser("plans", help="list the named reports and jobs").set_defaults(command=_list_plans)

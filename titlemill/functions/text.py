@@ -27,9 +27,9 @@ def trim(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def fold_name(text: ColumnOrName) -> Column:
-    """A name in lower case with single spaces, so that spellings of it compare equal."""
-    return F.regexp_replace(F.lower(trim(text)), r"(?U)\s+", " ")
+def single_spaced(text: ColumnOrName) -> Column:
+    """The text trimmed, with every run of Unicode white space made one space."""
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
 def words(text: ColumnOrName) -> Column:

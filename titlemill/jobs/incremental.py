@@ -81,6 +81,11 @@ class RunningCounts:
         """The current counts. No group has a count of zero."""
         return self.table.read()
 
+    def has_applied(self, version: int) -> bool:
+        """Whether the counts include this version."""
+        latest = self.table.latest_version()
+        return latest is not None and latest >= version
+
     def apply(self, signed_changes: DataFrame, version: int) -> DataFrame:
         """Add the changes, unless this version has been applied. Returns the counts of that version."""
         return self.table.commit_snapshot(add_counts(self.read(), signed_changes, self.keys), version)

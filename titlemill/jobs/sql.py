@@ -10,11 +10,27 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from titlemill.errors import JobError
+from titlemill.operators.frames import union_all
 from titlemill.sources.datasets import write_dataset
 from titlemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The column that counts titles in each statement of the business script. The ninth has none.
+COUNTED_COLUMNS = {
+    1: "total_titles",
+    2: "total",
+    3: "total_titles",
+    4: "total_added",
+    5: "total",
+    6: "titles_directed",
+    7: "total_added",
+    8: "count",
+    10: "titles_released",
+    11: "total_titles",
+    12: "total_added",
+}
+
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"'(?:\\.|[^'\\])*'" + r'|"(?:\\.|[^"\\])*"' + r"|`[^`]*`"
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
@@ -60,3 +76,13 @@ def run_script(warehouse: Warehouse, script: str, folder: str, file_format: str
             raise JobError(f"statement {number}", error) from error
         results.append(result)
     return results
+
+
+def control_totals(results: Sequence[DataFrame], counted: Mapping[int, str] = COUNTED_COLUMNS) -> DataFrame:
+    """Per statement of a script: its number of rows and the sum of its ``counted`` column, to reconcile them."""
+
+    def totals(number: int, result: DataFrame) -> DataFrame:
+        titles = f"coalesce(sum({counted[number]}), 0)" if number in counted else "bigint(NULL)"
+        return result.selectExpr(f"{number} AS statement_no", "count(*) AS row_count", f"{titles} AS titles_counted")
+
+    return union_all(totals(number, result) for number, result in enumerate(results, start=1))

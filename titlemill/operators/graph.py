@@ -6,16 +6,15 @@ little recomputation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators import pairs
 from titlemill.operators.frames import union_all
 from titlemill.operators.joins import broadcast_if_small, fits_broadcast, lookup, spread
+from titlemill.operators.kernels import connect_in_chunks
 from titlemill.sources.scratch import BYTES_PER_FIELD, Measured, ScratchTable
 
 # A task joins up this many edges at a time, which bounds its memory.
@@ -119,37 +118,8 @@ def _local_leaders(edges: DataFrame, seed: Column) -> DataFrame:
 
     This is to contraction what a partial aggregate is to a sum: it looks past direct neighbours at no shuffle.
     """
-    chunk_size = EDGES_PER_CHUNK
-
-    def join_up(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-        ranks = np.empty_like(nodes)
-        ranks[ends] = np.concatenate([rank_a, rank_b])
-        by_rank = np.argsort(ranks)
-        nodes, (one, other) = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
-
-        root = np.arange(len(nodes))
-        while len(one):
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while not np.array_equal(jumped := root[root], root):
-                root = jumped
-            one, other = root[one], root[other]
-            one, other = one[one != other], other[one != other]
-        return pa.record_batch({"node": nodes, "leader": nodes[root]})
-
-    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= chunk_size:
-                yield join_up(chunk)
-                chunk = []
-        if chunk:
-            yield join_up(chunk)
-
     ranked = edges.select("a", "b", F.xxhash64(seed, "a").alias("rank_a"), F.xxhash64(seed, "b").alias("rank_b"))
-    return ranked.mapInArrow(in_chunks, "node long, leader long")
+    return ranked.mapInArrow(partial(connect_in_chunks, chunk_size=EDGES_PER_CHUNK), "node long, leader long")
 
 
 def _follow(merges: list[ScratchTable]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from titlemill.operators.frames import union_all
 from titlemill.operators.joins import lookup
-from titlemill.sources.scratch import Measured, ScratchTable
+from titlemill.sources.scratch import ScratchTable
 
 
 def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
@@ -30,12 +30,11 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     while True:
         candidates = ScratchTable(_extend(growing), "candidates").rows
         counts = candidates.groupBy("key", "chosen").agg(F.sum("count").alias("count"))
-        level = ScratchTable(counts.where(F.col("count") >= min_count), "sets", key_bytes=F.sum(F.octet_length("key")))
+        level = ScratchTable(counts.where(F.col("count") >= min_count), "sets")
         levels.append(level.rows)
         if level.count == 0:
             return union_all(levels).selectExpr("chosen.item AS items", "count", "chosen.own AS item_counts")
-        keys = Measured(level.rows.select("key"), level.measures["key_bytes"])
-        growing = lookup(candidates, keys, ["key"], "basket", "left_semi")
+        growing = lookup(candidates, level.select("key"), ["key"], "basket", "left_semi")
 
 
 def _extend(sets: DataFrame) -> DataFrame:

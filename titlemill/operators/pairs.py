@@ -108,9 +108,10 @@ def repeated_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> Da
     """
     length = F.size("members")
     stored = ScratchTable(lists, "lists", longest=F.max(length))
-    heads = stored.rows.where(length.between(2, LONG_LIST)).selectExpr("*", "explode(sequence(1, size(members) - 1)) AS i")
     on_short_lists = (
-        heads.selectExpr("*", "explode(sequence(0, i - 1)) AS j")
+        stored.rows.where(length.between(2, LONG_LIST))
+        .selectExpr("*", "explode(sequence(1, size(members) - 1)) AS i")
+        .selectExpr("*", "explode(sequence(0, i - 1)) AS j")
         .groupBy(F.expr("least(members[i], members[j]) AS a"), F.expr("greatest(members[i], members[j]) AS b"))
         .agg(*_pair_counts(is_marked(F.expr("roles[i]"), F.expr("roles[j]"))))
     )

@@ -19,6 +19,7 @@ from titlemill.sources.scratch import ScratchTable
 
 # A distinct-count sketch has 2**15 buckets, for a standard error of 0.6 percent.
 SKETCH_BITS = 15
+SKETCH_MERGERS = 1024
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -77,16 +78,23 @@ def column_profile(rows: DataFrame, placeholder: str = UNKNOWN) -> DataFrame:
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, the non-null cells and a HyperLogLog estimate of their distinct values.
 
-    Tasks exchange fixed-size sketches in place of values.
+    Tasks exchange fixed-size sketches in place of values. They are merged in two steps, so that no
+    task receives one from every split of a large table.
     """
 
-    def measure(field: StructField) -> list[Column]:
+    def summarise(field: StructField) -> Column:
         cell = _cell(field)
         # Hashing first lets the sketch take any type, and keeps it from ignoring empty text.
         sketch = F.hll_sketch_agg(F.when(cell.isNotNull(), F.xxhash64(cell)), SKETCH_BITS)
-        return [F.count(cell).alias("non_null_count"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")]
+        return F.struct(F.count(cell).alias("cells"), sketch.alias("sketch")).alias(field.name)
+
+    def merge(field: StructField) -> list[Column]:
+        summary = F.col(quoted(field.name))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(summary["sketch"]))
+        return [F.zeroifnull(F.sum(summary["cells"])).alias("non_null_count"), estimate.alias("distinct_estimate")]
 
-    return _per_column(rows, measure)
+    mergers = rows.groupBy((F.spark_partition_id() % SKETCH_MERGERS).alias("_merger"))
+    return _per_column(mergers.agg(*map(summarise, rows.schema)).drop("_merger"), merge)
 
 
 def duplicate_count(rows: DataFrame) -> DataFrame:

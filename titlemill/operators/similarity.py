@@ -17,13 +17,14 @@ stay exact, but a partner that stands out only across runs can be missed.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.joins import lookup, salted_join, spread
+from titlemill.operators.kernels import best_partners, compare_peers
 from titlemill.operators.ranking import top_per_group
 from titlemill.sources.scratch import ScratchTable
 
@@ -31,127 +32,98 @@ RARE_MEMBER_ITEMS = 256
 MEMBER_RUN = 5
 LABEL_RUN = 4
 
-# Rare members are compared in buckets of about this many of their items, which bounds a task's memory.
-SEATS_PER_BUCKET = 8_000
+# Python gets buckets of about this many rows, which bounds a task's memory.
+SEATS_PER_BUCKET = 4_000
 
-_CANDIDATE_SCHEMA = "id string, found array<struct<similarity double, other_id string>>"
+_OFFER_SCHEMA = "id string, number bigint, partners array<bigint>, scores array<double>"
+_CHOICE_SCHEMA = "id string, number bigint, position int, similarity double"
 
 
 def most_similar(items: DataFrame, limit: int) -> DataFrame:
     """Up to ``limit`` neighbours per item: ``id``, ``other_id``, ``position`` from 1 and ``similarity``.
 
-    ``items`` has a unique text ``id`` and arrays of distinct ``members`` and ``labels``.
+    ``items`` has a unique text ``id``, a unique ``number`` that stands for it as a partner, and arrays
+    of distinct ``members`` and ``labels``.
     """
     stored = ScratchTable(items, "items", seats=F.sum(F.size("members")))
     counts = stored.rows.select(F.explode("members").alias("member")).groupBy("member").count()
     popular = ScratchTable(counts.where(F.col("count") > RARE_MEMBER_ITEMS), "popular")
     seats = (
-        stored.rows.selectExpr("id", "members", "sort_array(transform(labels, x -> xxhash64('label', x))) AS labels")
-        .selectExpr("*", "concat(transform(members, x -> xxhash64(x)), labels) AS tags")
-        .selectExpr("id", "tags", "labels", "explode(members) AS member")
+        stored.rows.withColumn("labels", F.expr("sort_array(transform(labels, x -> xxhash64('label', x)))"))
+        .withColumn("tags", F.expr("concat(transform(members, x -> xxhash64(x)), labels)"))
+        .select("id", "number", "tags", "labels", F.explode("members").alias("member"))
     )
-    rare_seats = lookup(seats, popular, ["member"], "id", "left_anti", key_counts=popular.rows)
-    popular_seats = lookup(seats, popular, ["member"], "id", "left_semi", key_counts=popular.rows)
 
-    candidates = _through_rare(rare_seats, math.ceil((stored.measures["seats"] or 1) / SEATS_PER_BUCKET), limit)
+    offer_count = stored.measures["seats"] or 0
+    rare_seats = lookup(seats.drop("labels"), popular, ["member"], "id", "left_anti", key_counts=popular.rows)
+    offers = _in_buckets(rare_seats, "member", offer_count, lambda bucket: compare_peers(bucket, limit), _OFFER_SCHEMA)
     if popular.count:
-        candidates = candidates.unionByName(_through_popular(popular_seats, limit))
-    return _best_found(candidates, limit)
-
-
-def _best_found(candidates: DataFrame, limit: int) -> DataFrame:
-    """Merge the short lists ``found`` for each item, whose number depends only on the item's own tags."""
-    best_first = F.sort_array(F.flatten(F.collect_list("found")), asc=False)
-    merged = spread(candidates, "id").groupBy("id").agg(best_first.alias("found"))
-    each_once = F.filter("found", lambda partner, index: ~partner.eqNullSafe(F.get("found", index - 1)))
-    best = merged.select("id", F.posexplode(F.slice(each_once, 1, limit)).alias("index", "partner"))
-    return best.selectExpr("id", "partner.other_id", "index + 1 AS position", "partner.similarity")
-
-
-def _through_rare(seats: DataFrame, buckets: int, limit: int) -> DataFrame:
-    """For each item and rare member of it, the ``limit`` most similar other items with that member."""
-
-    def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each of the sorted keys, where its run of equal keys starts and how long that is."""
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        lengths = np.diff(np.r_[starts, len(keys)])
-        return np.repeat(starts, lengths), np.repeat(lengths, lengths)
-
-    def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The ranges of the given starts and lengths, end to end."""
-        return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-    def compare(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by([("member", "ascending"), ("id", "ascending")])
-        member = bucket["member"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-        tags = bucket["tags"].combine_chunks()
-        sizes = tags.value_lengths().to_numpy()
-
-        # Each seat has a stretch of cells, one for every seat with the same member.
-        first_peer, peers = runs(member)
-        first_cell = np.cumsum(peers) - peers
-        other = ranges(first_peer, peers)
-
-        # Two seats of one member gain a point in their cell for every tag that both hold.
-        codes = tags.flatten().dictionary_encode().indices.to_numpy()
-        holder = np.repeat(np.arange(len(member)), sizes)
-        keys = member[holder] * len(codes) + codes
-        by_key = np.argsort(keys)
-        holder = holder[by_key]
-        first_holder, holders = runs(keys[by_key])
-        cells = np.repeat((first_cell - first_peer)[holder], holders) + holder[ranges(first_holder, holders)]
-        shared = np.bincount(cells, minlength=len(other))
-        similarity = shared / (np.repeat(sizes, peers) + sizes[other] - shared)
-        similarity[first_cell + np.arange(len(member)) - first_peer] = 0
-
-        scores = np.empty((len(member), limit))
-        partners = np.empty((len(member), limit), dtype=np.int64)
-        for place in range(limit):
-            best = np.maximum.reduceat(similarity, first_cell)
-            ties = np.flatnonzero(similarity == np.repeat(best, peers))
-            chosen = ties[np.searchsorted(ties, first_cell)]
-            scores[:, place], partners[:, place] = best, other[chosen]
-            similarity[chosen] = 0
-
-        ids, is_partner = bucket["id"].combine_chunks(), scores > 0
-        fields = [scores[is_partner], ids.take(partners[is_partner])]
-        found = pa.StructArray.from_arrays(fields, ["similarity", "other_id"])
-        offsets = np.r_[0, np.cumsum(is_partner.sum(axis=1))]
-        return pa.table({"id": ids, "found": pa.ListArray.from_arrays(offsets, found)})
-
-    bucketed = seats.select("member", "id", "tags", F.pmod(F.xxhash64("member"), F.lit(buckets)).alias("bucket"))
-    return spread(bucketed, "bucket").groupBy("bucket").applyInArrow(compare, _CANDIDATE_SCHEMA)
-
-
-def _through_popular(seats: DataFrame, limit: int) -> DataFrame:
-    """For each item and subset of its popular members and labels, the smallest other items that hold it."""
+        popular_seats = lookup(seats, popular, ["member"], "id", "left_semi", key_counts=popular.rows)
+        holders = ScratchTable(_subsets_held(popular_seats), "subsets")
+        offers = offers.unionByName(_smallest_other_holders(holders.rows, limit))
+        offer_count += holders.count
+
+    chosen = _in_buckets(offers, "id", offer_count, lambda bucket: best_partners(bucket, limit), _CHOICE_SCHEMA)
+    ids = stored.select("number", "id").renamed("number", "other_id")
+    return lookup(chosen, ids, ["number"], "id").select("id", "other_id", "position", "similarity")
+
+
+def _in_buckets(rows: DataFrame, key: str, size: int, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``step`` to about ``size`` rows, many whole groups of a ``key`` at a time. No group may be large."""
+    buckets = max(math.ceil(size / SEATS_PER_BUCKET), 1)
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return spread(bucketed, "bucket").groupBy("bucket").applyInArrow(step, schema)
+
+
+def _subsets_held(popular_seats: DataFrame) -> DataFrame:
+    """One row per item and ``subset`` of its popular members and labels, with the subset's ``width``.
+
+    ``in_runs`` marks an item with lists so long that only the subsets within each run are taken.
+    """
     stars = F.sort_array(F.collect_list(F.xxhash64("member")))
-    starred = spread(seats, "id").groupBy("id", "tags", "labels").agg(stars.alias("stars"))
-    subsets = _subsets(_subsets(starred, "stars", MEMBER_RUN, with_empty=False), "labels", LABEL_RUN, with_empty=True)
-    keyed = subsets.selectExpr("stars[0] AS star", "xxhash64(stars, labels) AS subset", "id", "tags")
-    holders = ScratchTable(keyed, "subsets").rows
-    key = ["subset", "star"]
-    # One more than the limit, since an item may find itself.
-    smallest = top_per_group(holders, key, [F.size("tags"), "id"], limit + 1)
-    shortlists = smallest.groupBy(*key).agg(F.collect_list(F.struct("id", "tags")).alias("shortlist"))
+    starred = spread(popular_seats, "number").groupBy("number", "id", "tags", "labels").agg(stars.alias("stars"))
+    marked = starred.withColumn("in_runs", (F.size("stars") > MEMBER_RUN) | (F.size("labels") > LABEL_RUN))
+    with_stars, chosen_stars = _subsets(marked, "stars", MEMBER_RUN, with_empty=False)
+    subsets, chosen_labels = _subsets(with_stars, "labels", LABEL_RUN, with_empty=True)
+    return subsets.select(
+        F.xxhash64(*chosen_stars, *chosen_labels).alias("subset"),
+        F.coalesce(*chosen_stars).alias("star"),
+        (F.bit_count("stars_mask") + F.bit_count("labels_mask")).alias("width"),
+        *("id", "number", "tags", "in_runs"),
+    )
+
+
+def _subsets(rows: DataFrame, column: str, run: int, with_empty: bool) -> tuple[DataFrame, list[Column]]:
+    """A row for every subset of each ``run`` entries of an array, and those entries, null where left out."""
+    start, mask = f"{column}_start", f"{column}_mask"
+    runs = rows.withColumn(start, F.expr(f"explode(sequence(0, greatest(size({column}) - 1, 0), {run}))"))
+    last_mask = f"shiftleft(1, least(size({column}) - {start}, {run})) - 1"
+    subsets = runs.withColumn(mask, F.expr(f"explode(sequence({0 if with_empty else 1}, {last_mask}))"))
+    return subsets, [F.expr(f"if(bit_get({mask}, {bit}) = 1, {column}[{start} + {bit}], NULL)") for bit in range(run)]
 
-    def scored(other: Column) -> Column:
-        overlap = F.size(F.array_intersect("tags", other["tags"]))
-        return F.struct(overlap.alias("shared"), F.size(other["tags"]).alias("size"), other["id"].alias("id"))
 
-    def as_partner(other: Column) -> Column:
-        similarity = other["shared"] / (F.size("tags") + other["size"] - other["shared"])
-        return F.struct(similarity.alias("similarity"), other["id"].alias("other_id"))
+def _smallest_other_holders(holders: DataFrame, limit: int) -> DataFrame:
+    """For each item and subset, the smallest other items that hold it, as ``partners`` and ``scores``.
 
-    others = F.filter("shortlist", lambda other: other["id"] != F.col("id"))
-    matched = salted_join(holders, shortlists.where(F.size("shortlist") > 1), key, "id")
-    return matched.select("id", F.transform(F.transform(others, scored), as_partner).alias("found"))
+    Where all subsets are taken, a score counts only the subset as shared. That is too low for a pair that
+    shares more, but such a pair also meets at the larger subset or under a rare member, and its highest
+    score is the one kept.
+    """
+    key = ["subset", "star"]
+    size = F.size("tags")
+    # One more than the limit, since an item may find itself.
+    shortlists = (
+        top_per_group(holders.withColumn("size", size), key, ["size", "number"], limit + 1)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("number", "tags", "size")).alias("list"), F.max("in_runs").alias("any_in_runs"))
+        .where(F.size("list") > 1)
+        .selectExpr(*key, "any_in_runs", "list.number AS partners", "list.size AS sizes", "list.tags AS their_tags")
+    )
 
+    def jaccard(shared: Column, other_size: Column) -> Column:
+        return shared / (size + other_size - shared)
 
-def _subsets(rows: DataFrame, column: str, run: int, with_empty: bool) -> DataFrame:
-    """Replace an array by every subset of each of its runs of ``run`` entries."""
-    starts = F.expr(f"explode(sequence(1, greatest(size({column}), 1), {run}))")
-    runs = rows.withColumn("_start", starts).withColumn(column, F.slice(column, "_start", run))
-    masks = F.expr(f"explode(sequence({0 if with_empty else 1}, shiftleft(1, size({column})) - 1))")
-    chosen = F.expr(f"filter({column}, (entry, index) -> bit_get(_mask, index) = 1)")
-    return runs.withColumn("_mask", masks).withColumn(column, chosen).drop("_start", "_mask")
+    in_full = F.transform("their_tags", lambda tags: jaccard(F.size(F.array_intersect("tags", tags)), F.size(tags)))
+    by_subset = F.transform("sizes", lambda other_size: jaccard(F.col("width"), other_size))
+    scores = F.when(F.col("in_runs") | F.col("any_in_runs"), in_full).otherwise(by_subset)
+    return salted_join(holders, shortlists, key, "number").select("id", "number", "partners", scores.alias("scores"))

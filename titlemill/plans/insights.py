@@ -90,7 +90,7 @@ def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five related titles for each title, by shared cast and genres."""
-    return discovery.similar_titles(inputs.titles(spark, data_dir))
+    return discovery.similar_titles(inputs.numbered_titles(spark, data_dir))
 
 
 def genre_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,11 @@ def relisted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.relisted_titles(inputs.numbered_titles(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare spellings of types, ratings, people, countries and genres, each with the usual one."""
+    return quality.spelling_variants(inputs.titles(spark, data_dir))
+
+
 def profile_tables(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = OTHER_TABLES) -> DataFrame:
     """Rows, repeats, nulls, placeholders and distinct values for every column of tables of any schema."""
     profiles = {name: profiling.table_profile(read_table(spark, inputs.table_path(data_dir, name))) for name in tables}

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT *, count(*) OVER (PARTITION BY ingest_seq) > 1 AS shared, count(*) OVER (PARTITION BY entry, rating) AS rated_alike
+    SELECT *, count(*) OVER (PARTITION BY ingest_seq) > 1 AS shared,
+        count(*) OVER (PARTITION BY entry, rating) AS rated_alike
     FROM links WHERE field = 'country'
 ), directors AS (
     SELECT listed.entry, count(DISTINCT links.entry) AS n

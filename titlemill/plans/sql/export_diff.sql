@@ -1,5 +1,6 @@
 SELECT coalesce(old.show_id, new.show_id) AS show_id,
-    CASE WHEN old.ingest_seq IS NULL THEN 'added' WHEN new.ingest_seq IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    CASE WHEN old.ingest_seq IS NULL THEN 'added'
+        WHEN new.ingest_seq IS NULL THEN 'removed' ELSE 'changed' END AS change,
     CASE WHEN change = 'changed' THEN concat_ws(',',
         if(old.type IS DISTINCT FROM new.type, 'type', NULL),
         if(old.title IS DISTINCT FROM new.title, 'title', NULL),

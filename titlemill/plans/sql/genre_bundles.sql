@@ -1,5 +1,6 @@
 WITH RECURSIVE listed AS (
-    SELECT ingest_seq, entry, count(DISTINCT ingest_seq) OVER () AS total, count(*) OVER (PARTITION BY entry) / total AS own
+    SELECT ingest_seq, entry, count(DISTINCT ingest_seq) OVER () AS total,
+        count(*) OVER (PARTITION BY entry) / total AS own
     FROM links WHERE field = 'listed_in'
 ), subsets (ingest_seq, genres, genre_count, highest, total, by_chance) AS (
     SELECT ingest_seq, entry, 1, entry, total, own FROM listed

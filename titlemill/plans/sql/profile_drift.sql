@@ -6,7 +6,8 @@ WITH shares AS (
     GROUP BY column_name, cell
 )
 SELECT column_name,
-    sum(if(cell <> 'Unknown', 0, old)) AS prior_missing_share, sum(if(cell <> 'Unknown', 0, new)) AS current_missing_share,
+    sum(if(cell <> 'Unknown', 0, old)) AS prior_missing_share,
+    sum(if(cell <> 'Unknown', 0, new)) AS current_missing_share,
     count(cell) FILTER (old = 0) AS new_values, count(cell) FILTER (new = 0) AS lost_values,
     sum(abs(old - new)) / 2 AS distance
 FROM column_names LEFT JOIN shares USING (column_name)

@@ -7,7 +7,8 @@ SELECT line_seq, file_name,
     list_transform(
         ['show_id', 'type', 'title', 'director', 'cast', 'country', 'date_added', 'release_year', 'rating',
             'duration', 'listed_in', 'description'],
-        lambda name: nullif(replace(regexp_replace(fields[list_position(names, name)], '^"|"$', '', 'g'), '""', '"'), '')
+        lambda name:
+            nullif(replace(regexp_replace(fields[list_position(names, name)], '^"|"$', '', 'g'), '""', '"'), '')
     ) AS texts
 FROM (
     SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS fields

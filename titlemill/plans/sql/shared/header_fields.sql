@@ -12,7 +12,8 @@ FROM (
         FROM (
             SELECT file_name, generate_subscripts(names, 1)::INT AS position, unnest(names) AS raw_name
             FROM (
-                SELECT file_name, string_split(translate(arg_min(line_text, line_seq), chr(65279) || '"', ''), ',') AS names
+                SELECT file_name,
+                    string_split(translate(arg_min(line_text, line_seq), chr(65279) || '"', ''), ',') AS names
                 FROM title_csv_lines GROUP BY file_name
             )
         )

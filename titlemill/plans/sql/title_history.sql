@@ -8,7 +8,8 @@ WITH records AS (
     WHERE show_id IS NOT NULL
 ), openers AS (
     SELECT * FROM records
-    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY show_id ORDER BY changed_at NULLS FIRST, message_id)
+    QUALIFY content
+        IS DISTINCT FROM lag(content) OVER (PARTITION BY show_id ORDER BY changed_at NULLS FIRST, message_id)
 )
 SELECT show_id, (row_number() OVER timeline)::INT AS version, message_id, changed_at AS valid_from,
     lead(changed_at) OVER timeline AS valid_to, title, rating

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.catalog import analyses, discovery, summaries
-from titlemill.jobs import sql, steps
-from titlemill.operators.frames import union_all, union_labelled
+from titlemill.jobs import sql, steps, verification
+from titlemill.operators.frames import union_labelled
 from titlemill.plans import inputs
 from titlemill.schema import LIST_COLUMNS
 from titlemill.sources.datasets import write_dataset, write_datasets
@@ -25,12 +25,6 @@ RECENT_FILMS_BY_RATING = """
 """
 RECENT_FILMS_PARAMETERS = {"first_year": 2015}
 
-# The column that counts titles in each statement of the business script. The ninth has none.
-_COUNTED_COLUMNS = (
-    *("total_titles", "total", "total_titles", "total_added", "total", "titles_directed"),
-    *("total_added", "count", None, "titles_released", "total_titles", "total_added"),
-)
-
 
 def write_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cleaned catalog as CSV in no particular order, which saves a sort; returns it as read back."""
@@ -116,6 +110,11 @@ def export_bundle(spark: SparkSession, data_dir: str, output: str | None = None)
     return union_labelled(sizes, "dataset")
 
 
+def verify_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the warehouse and check that ids are unique and that subsets and summaries agree with the titles."""
+    return verification.verify_warehouse(_with_all_tables(spark, data_dir, output))
+
+
 def run_sql(
     spark: SparkSession,
     data_dir: str,
@@ -124,25 +123,14 @@ def run_sql(
     parameters: Mapping[str, object] = RECENT_FILMS_PARAMETERS,
 ) -> DataFrame:
     """Load the warehouse and run one SQL statement over it, with bound parameters."""
-    warehouse = _with_titles(spark, data_dir, output)
-    steps.load_summaries(warehouse)
-    return sql.run_sql(warehouse, statement, parameters)
+    return sql.run_sql(_with_all_tables(spark, data_dir, output), statement, parameters)
 
 
 def business_sql_script(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the warehouse and run the twelve business questions as SQL; returns control totals per result."""
     folder = inputs.output_folder(spark, output)
-    warehouse = _with_titles(spark, data_dir, folder)
-    steps.load_summaries(warehouse)
-    results = sql.run_script(warehouse, sql.business_script(), f"{folder}/business_questions")
-    return union_all(
-        result.selectExpr(
-            f"{number} AS statement_no",
-            "count(*) AS row_count",
-            f"coalesce(sum({counted}), 0) AS titles_counted" if counted else "bigint(NULL) AS titles_counted",
-        )
-        for number, (result, counted) in enumerate(zip(results, _COUNTED_COLUMNS, strict=True), start=1)
-    )
+    warehouse = _with_all_tables(spark, data_dir, folder)
+    return sql.control_totals(sql.run_script(warehouse, sql.business_script(), f"{folder}/business_questions"))
 
 
 def _with_titles(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
@@ -151,6 +139,12 @@ def _with_titles(spark: SparkSession, data_dir: str, output: str | None) -> Ware
     return warehouse
 
 
+def _with_all_tables(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
+    warehouse = _with_titles(spark, data_dir, output)
+    steps.load_summaries(warehouse)
+    return warehouse
+
+
 def _publish_summary(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:
     """One summary straight from the export, which reads only the columns that it needs."""
     builder = partial(summaries.SUMMARIES[name], inputs.titles(spark, data_dir))

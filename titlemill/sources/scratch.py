@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -68,19 +69,25 @@ class ScratchTable(Measured):
     """Rows written to a fresh folder and read back, which cuts their lineage and measures them.
 
     ``count``, ``size_bytes`` and the aggregates given as keywords (``measures``) are taken during the
-    write, at no extra pass. Tables with array or map columns are not sized.
+    write, at no extra pass. Array and map columns are not sized.
     """
 
     def __init__(self, rows: DataFrame, label: str, **measures: Column):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, label)
         observation = Observation()
-        measures = {"_count": F.count("*"), "_bytes": F.expr(_total_bytes(rows.schema)), **measures}
+        sizes = F.expr(f"array({', '.join(_total_bytes(field.dataType, quoted(field.name)) for field in rows.schema)})")
+        measures = {"_count": F.count("*"), "_sizes": sizes, **measures}
         observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
         observed.write.mode("append").option("parquet.enable.dictionary", False).parquet(self._folder)
         self.measures = dict(observation.get)
         self.count: int = self.measures.pop("_count")
-        super().__init__(self._spark.read.schema(rows.schema).parquet(self._folder), self.measures.pop("_bytes"))
+        self._column_bytes = dict(zip(rows.columns, self.measures.pop("_sizes"), strict=True))
+        super().__init__(self._spark.read.schema(rows.schema).parquet(self._folder), self._size_of(rows.columns))
+
+    def select(self, *names: str) -> Measured:
+        """Some of the columns, with the size of those alone."""
+        return Measured(self.rows.select(*names), self._size_of(names))
 
     def drop(self) -> None:
         """Remove the folder that this table made, once nothing will read ``rows`` again."""
@@ -88,12 +95,16 @@ class ScratchTable(Measured):
         fs.delete(location, True)
         fs.cancelDeleteOnExit(location)
 
+    def _size_of(self, names: Sequence[str]) -> int | None:
+        sizes = [self._column_bytes[name] for name in names]
+        return None if None in sizes else sum(sizes)
+
 
-def _total_bytes(data_type: DataType, path: tuple[str, ...] = ()) -> str:
-    """A SQL aggregate for the size of the values at ``path``, which is null if they cannot be sized."""
+def _total_bytes(data_type: DataType, column: str) -> str:
+    """A SQL aggregate for the size of a column's values, which is null if they cannot be sized."""
     if isinstance(data_type, StructType):
-        return " + ".join(_total_bytes(field.dataType, (*path, quoted(field.name))) for field in data_type)
+        return " + ".join(_total_bytes(field.dataType, f"{column}.{quoted(field.name)}") for field in data_type)
     fixed_part = f"count(*) * {BYTES_PER_FIELD}"
     if isinstance(data_type, StringType | BinaryType):
-        return f"{fixed_part} + coalesce(sum(octet_length({'.'.join(path)})), 0)"
+        return f"{fixed_part} + coalesce(sum(octet_length({column})), 0)"
     return fixed_part if isinstance(data_type, AtomicType) else "bigint(NULL)"

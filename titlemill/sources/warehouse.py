@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from titlemill.errors import TableNotLoadedError
+from titlemill.functions.columns import quoted
 from titlemill.operators.frames import union_all
 from titlemill.schema import MOVIE, TV_SHOW
 from titlemill.sources import datasets, filesystem
@@ -114,6 +115,21 @@ class Warehouse:
         for name in self.table_names():
             self.table(name).createOrReplaceTempView(name)
 
+    def register_in_catalog(self, database: str) -> None:
+        """Make the tables available to every session that shares the catalog, as views in ``database``.
+
+        The views read whatever files are stored, so they follow later loads, but do not check the manifest.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        fs, location = filesystem.hadoop_path(self.spark, self.folder)
+        folder = fs.makeQualified(location).toString()
+        for name in self.table_names():
+            columns = ", ".join(map(quoted, self.table(name).columns))
+            files = quoted(f"{folder}/{TITLES if name in SUBSETS else name}")
+            condition = f"{_SUBSET} = '{name}'" if name in SUBSETS else "true"
+            view = f"{quoted(database)}.{name}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{files} WHERE {condition}")
+
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of every table, as read back."""
         return union_all(

@@ -16,8 +16,11 @@ from titlemill.catalog import cleaning
 from titlemill.catalog.quality import placeholder_cells
 from titlemill.functions.dates import parse_date
 from titlemill.functions.text import list_entries
+from titlemill.jobs.incremental import RunningCounts
 from titlemill.operators.frames import normalize_columns
+from titlemill.operators.joins import broadcast_if_small
 from titlemill.operators.ranking import top_per_group
+from titlemill.sources.scratch import ScratchTable
 from titlemill.sources.versioned import VersionedTable
 from titlemill.streaming.job import StreamJob
 
@@ -41,8 +44,7 @@ class AggregateJob(StreamJob):
 
     def _store(self, groups: DataFrame, batch_id: int) -> None:
         if not self.table.commit_changes(groups, batch_id):
-            # A replayed batch is stored already, but must still be computed for the state to advance.
-            groups.write.format("noop").mode("append").save()
+            _advance_state(groups)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._aggregate(stream).writeStream.outputMode("update").foreachBatch(self._store)
@@ -65,8 +67,12 @@ class NewTitles(AggregateJob):
         return ids.select("show_id", "first.*", "messages")
 
     def _store(self, groups: DataFrame, batch_id: int) -> None:
-        # Joining after the aggregate leaves one row per id on both sides, however hot an id is.
-        super()._store(groups.join(self._known_ids, "show_id", "left_anti"), batch_id)
+        # After the aggregate an id has one row, however hot it is. While the changed ids are few,
+        # they filter the catalog as it is scanned, and the catalog is not shuffled.
+        changed = ScratchTable(groups, "changed-ids")
+        known = self._known_ids.join(broadcast_if_small(changed.select("show_id")), "show_id", "left_semi")
+        self.table.commit_changes(changed.rows.join(known, "show_id", "left_anti"), batch_id)
+        changed.drop()
 
 
 class DailyQuality(AggregateJob):
@@ -98,28 +104,47 @@ class DailyQuality(AggregateJob):
         )
 
 
-class TrendingGenres(AggregateJob):
-    """Ranks genres by their distinct changed titles, over four weeks that start every Thursday."""
+class TrendingGenres(StreamJob):
+    """Ranks genres by their distinct changed titles, over four weeks that start every Thursday.
 
-    SCHEMA = "window_start date, genre string, titles bigint"
-    KEYS = ("window_start", "genre")
-    WINDOW_WEEKS = 4
+    The stream's state knows which titles each window has seen under each genre, and every batch adds
+    the new ones to stored counts.
+    """
+
+    # Spark counts windows from 1970-01-01, which was a Thursday.
+    WINDOW = "28 days"
+    SLIDE = "7 days"
     GENRES_SHOWN = 5
 
-    def _aggregate(self, feed: DataFrame) -> DataFrame:
-        next_start = F.next_day(F.col("changed_at").cast("date"), "Thursday")
-        starts = F.array(*[F.date_sub(next_start, 7 * weeks) for weeks in range(1, self.WINDOW_WEEKS + 1)])
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.counts = RunningCounts(spark, f"{folder}/counts", "window_start date, genre string")
+
+    def result(self) -> DataFrame:
+        leading = top_per_group(self.counts.read(), ["window_start"], [F.desc("count"), "genre"], self.GENRES_SHOWN)
+        return leading.select("window_start", "position", "genre", F.col("count").alias("titles"))
+
+    def _first_sightings(self, feed: DataFrame) -> DataFrame:
+        """Unlike ``dropDuplicates`` on a stream, an aggregate combines a hot title's messages before the shuffle."""
         sightings = (
             cleaning.standardize(feed)
             .dropna(subset=["show_id", "changed_at"])
-            .withColumn("genre", F.explode(list_entries("listed_in")))
-            .select(F.explode(starts).alias("window_start"), "genre", "show_id")
+            .select("show_id", "changed_at", F.explode(list_entries("listed_in")).alias("genre"))
+            .withColumn("batch_time", F.current_timestamp())
         )
-        return sightings.dropDuplicates().groupBy(*self.KEYS).agg(F.count("*").alias("titles"))
+        in_one_batch = F.min("batch_time") == F.max("batch_time")
+        window = F.window("changed_at", self.WINDOW, self.SLIDE)
+        seen = sightings.groupBy(window.start.cast("date").alias("window_start"), "genre", "show_id")
+        return seen.agg(in_one_batch.alias("is_new")).where("is_new")
 
-    def result(self) -> DataFrame:
-        leading = top_per_group(self.table.read(), ["window_start"], [F.desc("titles"), "genre"], self.GENRES_SHOWN)
-        return leading.select("window_start", "position", "genre", "titles")
+    def _count(self, sightings: DataFrame, batch_id: int) -> None:
+        if self.counts.has_applied(batch_id):
+            _advance_state(sightings)
+        else:
+            self.counts.apply(sightings.groupBy(*self.counts.keys).count(), batch_id)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._first_sightings(stream).writeStream.outputMode("update").foreachBatch(self._count)
 
 
 class EditSessions(AggregateJob):
@@ -163,3 +188,8 @@ class EditSessions(AggregateJob):
 def _each_once(messages: DataFrame) -> DataFrame:
     """Delivery is at least once, so drop the copies, within a batch and across batches."""
     return messages.dropDuplicates(["message_id"])
+
+
+def _advance_state(replayed: DataFrame) -> None:
+    """A replayed batch is stored already, but must still be computed for the stream's state to include it."""
+    replayed.write.format("noop").mode("append").save()
