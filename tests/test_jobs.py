@@ -4,9 +4,11 @@ import csv
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
 
 from titlemill import cli
 from titlemill.catalog import changes, questions
+from titlemill.catalog.audit import cleaning_audit
 from titlemill.catalog.cleaning import clean_titles
 from titlemill.catalog.summaries import SUMMARIES
 from titlemill.errors import JobError, TableNotLoadedError
@@ -112,6 +114,20 @@ def test_csv_export_is_in_date_order_across_files(spark, tmp_path):
     assert [audit[name] for name in ("rows_in", "rows_out", "rows_removed", "null_dates")] == [20, 17, 3, 3]
 
 
+def test_audit_is_exact_even_if_the_input_was_observed_twice(spark, tmp_path, monkeypatch):
+    class AfterLostExecutor(Observation):
+        @property
+        def get(self):
+            counts = super().get
+            return {name: 2 * count for name, count in counts.items()} if "rows_in" in counts else counts
+
+    raw = export_of(spark, RECORDS)
+    expected = rows_of(cleaning_audit(raw))
+    for observation in (Observation, AfterLostExecutor):
+        monkeypatch.setattr(steps, "Observation", observation)
+        assert_same_rows(rows_of(steps.export_cleaned(raw, str(tmp_path))["audit"]), expected)
+
+
 def test_a_vanished_type_leaves_no_titles_behind(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):

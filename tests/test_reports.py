@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from titlemill.catalog import dashboard, quality, questions, summaries, trends
+from titlemill.catalog import audit, dashboard, quality, questions, summaries, trends
 from titlemill.operators import profiling
 from titlemill.plans import insights, inspection
 from titlemill.plans.cross_check import with_shared_tables
@@ -94,7 +94,7 @@ def test_forecast_from_a_single_year_is_flat(spark):
 def test_whole_row_repeats_are_fewer_than_repeated_ids(spark):
     raw = export_of(spark, RECORDS)
     assert rows_of(profiling.duplicate_rows(raw, "ingest_seq", "show_id")) == [(17, "s1", 1, 2)]
-    assert dict(rows_of(quality.cleaning_audit(raw)))["rows_removed"] == 3
+    assert dict(rows_of(audit.cleaning_audit(raw)))["rows_removed"] == 3
 
 
 def test_spellings_differ_in_case_spacing_or_unicode_form_but_not_in_accents(spark):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from titlemill.catalog.profile import export_profile
 from titlemill.operators import joins
 from titlemill.operators.ordering import OrderedGroups, number_rows
 from titlemill.plans import business, deliveries, inputs, preparation
@@ -51,6 +52,11 @@ def test_filtering_on_the_added_year_parses_each_date_once(spark, small_data):
     assert physical_plan(business.analysis_per_year(spark, small_data)).count("MMMM d, yyyy") == 1
 
 
+def test_the_profile_reads_long_texts_once(spark, small_data):
+    scans = re.findall(r"ReadSchema: (\S+)", physical_plan(export_profile(inputs.export(spark, small_data))))
+    assert sum("description" in columns for columns in scans) == 1
+
+
 def test_comparing_exports_shuffles_each_once(spark, small_data):
     assert physical_plan(deliveries.export_diff(spark, small_data)).count("Exchange") == 2
 

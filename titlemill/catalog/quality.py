@@ -1,135 +1,19 @@
-"""What is wrong with a raw export, and what cleaning does about it."""
+"""Faults that cleaning leaves or hides, and proposals for mending them."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from titlemill.catalog import cleaning
-from titlemill.catalog.measures import count_by_type, is_credited, title_key
-from titlemill.functions.dates import date_shape, parse_date
-from titlemill.functions.text import leading_integer, list_entries, names_where, single_spaced, trim
-from titlemill.operators import profiling
-from titlemill.operators.frames import normalize_columns, union_all, where_present
+from titlemill.catalog.measures import is_credited, title_key
+from titlemill.functions.dates import parse_date
+from titlemill.functions.text import leading_integer, list_entries, names_where, single_spaced
+from titlemill.operators.frames import where_present
 from titlemill.operators.joins import lookup, salted_join
-from titlemill.operators.ranking import check_limit
-from titlemill.schema import (
-    FILL_LABELS,
-    INGEST_SEQ,
-    LIST_COLUMNS,
-    MOVIE,
-    NOT_AVAILABLE,
-    RAW_COLUMNS,
-    RECORD_COLUMNS,
-    TV_SHOW,
-    UNKNOWN,
-)
+from titlemill.schema import INGEST_SEQ, LIST_COLUMNS, MOVIE, NOT_AVAILABLE, RAW_COLUMNS, TV_SHOW, UNKNOWN
 from titlemill.sources.scratch import ScratchTable
 
-PREVIEW_ROWS = 3
-
-
-def preview(raw: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of an export in input order, untouched but for their column names."""
-    check_limit(limit)
-    if isinstance(raw.schema[INGEST_SEQ].dataType, IntegralType):
-        # With a bound from the position column alone, the scan of all columns skips nearly every row group.
-        leading = raw.select(INGEST_SEQ).orderBy(INGEST_SEQ).limit(limit)
-        raw = raw.where(F.col(INGEST_SEQ) <= leading.agg(F.max(INGEST_SEQ)).scalar())
-    return normalize_columns(raw.orderBy(INGEST_SEQ).limit(limit))
-
-
-def type_counts(raw: DataFrame) -> DataFrame:
-    """One row: the films and series among the raw rows."""
-    return raw.agg(*count_by_type("movies_count", "tvshows_count"))
-
-
-def export_profile(raw: DataFrame) -> DataFrame:
-    """The profile of an uncleaned export, as rows of ``metric``, ``subject`` and ``value``."""
-    records = raw.select(*RAW_COLUMNS)
-    whole_table = F.lit("table")
-    size = profiling.duplicate_count(records).withColumn("total_columns", F.lit(len(RAW_COLUMNS)))
-    reports = [
-        size.withColumn("subject", whole_table),
-        type_counts(records).withColumn("subject", whole_table),
-        profiling.column_profile(records).drop("total_rows").withColumnRenamed("column_name", "subject"),
-        profiling.numeric_range(records, "release_year").withColumn("subject", F.lit("release_year")),
-        records.groupBy("type").count().dropna().toDF("subject", "type_count"),
-        records.groupBy("rating").count().dropna().toDF("subject", "rating_count"),
-    ]
-    metrics = union_all(report.unpivot("subject", None, "metric", "value") for report in reports)
-    return metrics.select("metric", "subject", F.col("value").cast("double"))
-
-
-def placeholder_cells() -> Column:
-    """The number of cells that hold the placeholder, in a record with standard column names."""
-    texts = [name for name in RECORD_COLUMNS if name != "release_year"]
-    return reduce(add, [F.col(name).eqNullSafe(UNKNOWN).cast("int") for name in texts])
-
-
-def input_audit(raw: DataFrame) -> DataFrame:
-    """One row: what cleaning finds to replace and fill, counted before repeated ids are removed."""
-    records = normalize_columns(raw).withColumn("_placeholders", placeholder_cells())
-    rows = F.count("*")
-    missing = {name: rows - F.count(name) for name in RECORD_COLUMNS}
-    return cleaning.standardize(records).agg(
-        rows.alias("rows_in"),
-        F.coalesce(F.sum("_placeholders"), F.lit(0)).alias("unknown_replaced"),
-        reduce(add, missing.values()).alias("null_cells"),
-        *[missing[name].alias(f"filled_{name}") for name in FILL_LABELS],
-    )
-
-
-def output_audit_measures() -> list[Column]:
-    """Aggregates over cleaned titles that complete the audit."""
-    rows = F.count("*")
-    return [rows.alias("rows_out"), (rows - F.count("date_added")).alias("null_dates")]
-
-
-def cleaning_audit(raw: DataFrame, output_audit: DataFrame | None = None) -> DataFrame:
-    """What cleaning changes, as rows of ``metric`` and ``value``.
-
-    A job that took ``output_audit_measures`` while writing the titles passes that row, to save cleaning twice.
-    """
-    if output_audit is None:
-        output_audit = cleaning.clean_titles(raw).agg(*output_audit_measures())
-    both = input_audit(raw).withColumn("after", output_audit.select(F.struct("*")).scalar())
-    figures = both.select("*", "after.*").drop("after")
-    figures = figures.withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
-    return figures.unpivot([], None, "metric", "value")
-
-
-def cleaned_summary(titles: DataFrame) -> DataFrame:
-    """One row: the size of the cleaned catalog, its films and series, and the range of added dates."""
-    return titles.agg(
-        F.count("*").alias("total_records"),
-        F.lit(len(titles.columns)).alias("total_columns"),
-        *count_by_type(),
-        F.min("date_added").alias("first_date"),
-        F.max("date_added").alias("last_date"),
-    )
-
-
-def date_format_audit(raw: DataFrame) -> DataFrame:
-    """Rows, distinct texts and date range per spelling of the added date. Each text is parsed once."""
-    text = F.col("date_added")
-    texts = normalize_columns(raw).groupBy(text).count().withColumn("day", parse_date("date_added"))
-    form = (
-        F.when(text.isNull() | (text == UNKNOWN) | (trim(text) == ""), "missing")
-        .when(F.col("day").isNull(), "unreadable")
-        .otherwise(date_shape("date_added"))
-    )
-    return texts.groupBy(form.alias("form")).agg(
-        F.sum("count").alias("row_count"),
-        F.count(text).alias("distinct_texts"),
-        F.min("day").alias("first_date"),
-        F.max("day").alias("last_date"),
-    )
-
 
 def repeated_id_conflicts(raw: DataFrame) -> DataFrame:
     """Per repeated id: the row that cleaning keeps, how many it drops, and where they disagree.
@@ -139,9 +23,7 @@ def repeated_id_conflicts(raw: DataFrame) -> DataFrame:
     compared = [name for name in RAW_COLUMNS if name != "show_id"]
     repeats = cleaning.placeholders_to_null(_with_kept_row(raw, "inner"), columns=RAW_COLUMNS)
     versions = repeats.groupBy("show_id", "kept_seq", *compared).count()
-    differs = {
-        name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in compared
-    }
+    differs = {name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in compared}
     return versions.groupBy("show_id", "kept_seq").agg(
         (F.sum("count") - 1).alias("dropped_rows"),
         F.count("*").alias("versions"),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# From this many bytes on, a digest is cheaper to shuffle than the text it stands for.
+LONG_TEXT = 256
 _DIGEST_LENGTH = 64
 
 
@@ -23,9 +25,10 @@ def quoted(name: str) -> str:
 def shorten(text: Column) -> Column:
     """A stand-in for comparing text: short text itself, and the SHA-256 digest of all of a long one.
 
-    Text stays only if it is shorter than a digest, so the two kinds cannot be confused.
+    Text of just the length of a digest is digested too, so the two kinds cannot be confused.
     """
-    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+    length = F.octet_length(text)
+    return F.when((length < LONG_TEXT) & (length != _DIGEST_LENGTH), text).otherwise(F.sha2(text, 256))
 
 
 def fingerprint(*columns: ColumnOrName) -> Column:

@@ -8,12 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
-from titlemill.catalog import analyses, dashboard, quality
+from titlemill.catalog import analyses, audit, dashboard, profile
 from titlemill.catalog.cleaning import clean_titles, clean_titles_by_date
 from titlemill.catalog.summaries import SUMMARIES
-from titlemill.operators.frames import literal_rows
+from titlemill.operators.frames import literal_rows, normalize_columns
 from titlemill.operators.profiling import describe_columns
-from titlemill.schema import INGEST_SEQ, RAW_SCHEMA, conform
+from titlemill.schema import INGEST_SEQ, RAW_SCHEMA, RECORD_COLUMNS, conform, require_columns
 from titlemill.sources.datasets import write_dataset, write_datasets
 from titlemill.sources.warehouse import TITLES, Warehouse
 
@@ -27,9 +27,9 @@ def publish_profile(raw: DataFrame, folder: str, file_format: str = "parquet") -
     records = conform(raw, RAW_SCHEMA)
     log.info("profiling the columns %s", records.schema.simpleString())
     builders = {
-        "metrics": partial(quality.export_profile, raw),
+        "metrics": partial(profile.export_profile, raw),
         "columns": partial(describe_columns, records),
-        "preview": lambda: quality.preview(raw).drop(INGEST_SEQ),
+        "preview": lambda: profile.preview(raw).drop(INGEST_SEQ),
     }
     return write_datasets(raw.sparkSession, builders, folder, file_format)
 
@@ -38,13 +38,18 @@ def export_cleaned(raw: DataFrame, folder: str, as_of_year: int | None = None) -
     """Write the cleaned catalog (``titles``) and what cleaning changed (``audit``) as CSV.
 
     The part files of ``titles``, taken by name, hold the rows in order of added date, undated ones first.
+    The audit is counted as the rows pass, so it takes no second reading of the export.
     """
-    written = Observation()
-    ordered = clean_titles_by_date(raw, as_of_year)
-    titles = write_dataset(ordered.observe(written, *quality.output_audit_measures()), folder, "titles", "csv")
-    log.info("exported %(rows_out)d titles, %(null_dates)d of them undated", written.get)
-    output_audit = literal_rows(raw.sparkSession, [written.get], "rows_out bigint, null_dates bigint")
-    return {"titles": titles, "audit": write_dataset(quality.cleaning_audit(raw, output_audit), folder, "audit", "csv")}
+    records = normalize_columns(raw)
+    require_columns(records, RECORD_COLUMNS)
+    read, written = Observation(), Observation()
+    ordered = clean_titles_by_date(records.observe(read, *audit.input_measures()), as_of_year)
+    titles = write_dataset(ordered.observe(written, *audit.output_measures()), folder, "titles", "csv")
+
+    counts = _checked_input_counts(records, read) | written.get
+    log.info("exported the cleaned titles: %s", counts)
+    measured = literal_rows(raw.sparkSession, [counts], ", ".join(f"{name} bigint" for name in counts))
+    return {"titles": titles, "audit": write_dataset(audit.as_metrics(measured), folder, "audit", "csv")}
 
 
 def load_summaries(warehouse: Warehouse, names: Iterable[str] = tuple(SUMMARIES)) -> dict[str, DataFrame]:
@@ -92,3 +97,11 @@ def publish_dashboard(warehouse: Warehouse, folder: str, file_format: str = "par
         "chart_series": partial(dashboard.chart_series, panels),
     }
     return panels | write_datasets(warehouse.spark, derived, folder, file_format)
+
+
+def _checked_input_counts(records: DataFrame, read: Observation) -> dict[str, int]:
+    """Rows that are read again after the loss of an executor are observed twice. Then count afresh."""
+    rows_in = records.count()
+    if rows_in and read.get["rows_in"] == rows_in:
+        return read.get
+    return records.agg(*audit.input_measures()).first().asDict()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.catalog import quality
+from titlemill.catalog import audit, profile, quality
 from titlemill.operators import profiling
 from titlemill.operators.frames import union_labelled
 from titlemill.plans import inputs
@@ -47,7 +47,7 @@ def approx_profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three rows of the raw export."""
-    return quality.preview(inputs.export(spark, data_dir))
+    return profile.preview(inputs.export(spark, data_dir))
 
 
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def profile_numeric_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films and series in the raw export, repeats included."""
-    return quality.type_counts(inputs.export(spark, data_dir))
+    return profile.type_counts(inputs.export(spark, data_dir))
 
 
 def profile_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of the added date, and how many values cannot be read."""
-    return quality.date_format_audit(inputs.export(spark, data_dir))
+    return audit.date_format_audit(inputs.export(spark, data_dir))
 
 
 def repeated_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.catalog import cleaning, quality
+from titlemill.catalog import audit, cleaning, quality
 from titlemill.operators import frames
 from titlemill.operators.ordering import number_rows
 from titlemill.plans import inputs
@@ -67,12 +67,12 @@ def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning changes: placeholders replaced, cells filled, rows removed and dates left missing."""
-    return quality.cleaning_audit(inputs.export(spark, data_dir))
+    return audit.cleaning_audit(inputs.export(spark, data_dir))
 
 
 def cleaned_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog in one row: size, films, series and the range of added dates."""
-    return quality.cleaned_summary(inputs.titles(spark, data_dir))
+    return audit.cleaned_summary(inputs.titles(spark, data_dir))
 
 
 def fill_country_from_director(spark: SparkSession, data_dir: str) -> DataFrame:

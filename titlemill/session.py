@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression takes longer than many small queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept late messages without limit, so their state outgrows the heap in time.

@@ -11,6 +11,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, so that it means the same in any session."""
+    fs, location = hadoop_path(spark, path)
+    return fs.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path, or anything that it matches as a glob pattern, exists."""
     fs, location = hadoop_path(spark, path)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from titlemill.errors import TableNotLoadedError
 from titlemill.functions.columns import quoted
-from titlemill.operators.frames import union_all
+from titlemill.operators.frames import union_labelled
 from titlemill.schema import MOVIE, TV_SHOW
 from titlemill.sources import datasets, filesystem
 
@@ -35,11 +35,14 @@ _SUBSET = "subset"
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The complete tables of the current load, each with its schema as JSON."""
+    """The complete datasets of the current load, each with its schema as JSON."""
 
     schemas: dict[str, str] = field(default_factory=dict)
     origin: str | None = None
 
+    def table_names(self) -> list[str]:
+        return sorted([*self.schemas, *SUBSETS] if TITLES in self.schemas else self.schemas)
+
 
 class Warehouse:
     """Parquet tables under one folder.
@@ -84,36 +87,43 @@ class Warehouse:
         self._record(_Manifest(rest.schemas | {name: rows.schema.json() for name, rows in stored.items()}, rest.origin))
         return stored
 
-    def missing_tables(self) -> list[str]:
-        """The standard tables that the current load lacks; none once a load has finished."""
-        loaded = self.table_names()
-        return [name for name in STANDARD_TABLES if name not in loaded]
-
     def origin(self) -> str | None:
         """What the stored titles were made from, if their load said so."""
         return self._recorded().origin
 
     def table_names(self) -> list[str]:
         """The tables of the current load."""
-        names = list(self._recorded().schemas)
-        return sorted([*names, *SUBSETS] if TITLES in names else names)
+        return self._recorded().table_names()
+
+    def missing_tables(self) -> list[str]:
+        """The standard tables that the current load lacks; none once a load has finished."""
+        loaded = self.table_names()
+        return [name for name in STANDARD_TABLES if name not in loaded]
 
     def table(self, name: str) -> DataFrame:
         """A table of the current load. Reading a subset touches only its own files."""
-        dataset = TITLES if name in SUBSETS else name
-        schema = self._recorded().schemas.get(dataset)
-        if schema is None:
+        manifest = self._recorded()
+        if name not in manifest.table_names():
             raise TableNotLoadedError(f"table {name} is not part of the current load in {self.folder}")
-        rows = datasets.read_dataset(self.spark, self.folder, dataset, StructType.fromJson(json.loads(schema)))
-        if name in SUBSETS:
-            rows = rows.where(F.col(_SUBSET) == name)
-        return rows.drop(_SUBSET) if dataset == TITLES else rows
+        return self._tables_in(manifest, _dataset_of(name))[name]
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All tables of the current load by name. The title tables share one listing of their files."""
+        manifest, tables = self._recorded(), {}
+        for dataset in manifest.schemas:
+            tables |= self._tables_in(manifest, dataset)
+        return tables
+
+    def row_counts(self) -> DataFrame:
+        """``table_name`` and ``row_count`` of every table, as read back."""
+        counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in self.tables().items()}
+        return union_labelled(counts, "table_name")
 
     def register_views(self) -> None:
         """Make the tables of the current load, and none of an earlier one, available to this session's SQL."""
         self._drop_views(self.missing_tables())
-        for name in self.table_names():
-            self.table(name).createOrReplaceTempView(name)
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
 
     def register_in_catalog(self, database: str) -> None:
         """Make the tables available to every session that shares the catalog, as views in ``database``.
@@ -121,21 +131,20 @@ class Warehouse:
         The views read whatever files are stored, so they follow later loads, but do not check the manifest.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        fs, location = filesystem.hadoop_path(self.spark, self.folder)
-        folder = fs.makeQualified(location).toString()
-        for name in self.table_names():
-            columns = ", ".join(map(quoted, self.table(name).columns))
-            files = quoted(f"{folder}/{TITLES if name in SUBSETS else name}")
+        folder = filesystem.qualified(self.spark, self.folder)
+        for name, rows in self.tables().items():
+            view, files = f"{quoted(database)}.{name}", quoted(f"{folder}/{_dataset_of(name)}")
+            columns = ", ".join(map(quoted, rows.columns))
             condition = f"{_SUBSET} = '{name}'" if name in SUBSETS else "true"
-            view = f"{quoted(database)}.{name}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{files} WHERE {condition}")
 
-    def row_counts(self) -> DataFrame:
-        """``table_name`` and ``row_count`` of every table, as read back."""
-        return union_all(
-            self.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name in self.table_names()
-        )
+    def _tables_in(self, manifest: _Manifest, dataset: str) -> dict[str, DataFrame]:
+        schema = StructType.fromJson(json.loads(manifest.schemas[dataset]))
+        rows = datasets.read_dataset(self.spark, self.folder, dataset, schema)
+        if dataset != TITLES:
+            return {dataset: rows}
+        parts = {TITLES: rows} | {name: rows.where(f"{_SUBSET} = '{name}'") for name in SUBSETS}
+        return {name: part.drop(_SUBSET) for name, part in parts.items()}
 
     def _withdraw(self, names: Collection[str]) -> _Manifest:
         """Take tables out of the load before their files change. Returns what remains of it."""
@@ -143,7 +152,8 @@ class Warehouse:
         before = self._recorded()
         schemas = {name: schema for name, schema in before.schemas.items() if name not in names}
         rest = _Manifest(schemas, before.origin if TITLES in schemas else None)
-        self._record(rest)
+        if rest != before:
+            self._record(rest)
         return rest
 
     def _drop_views(self, names: Collection[str]) -> None:
@@ -151,7 +161,7 @@ class Warehouse:
             self.spark.catalog.dropTempView(name)
 
     def _recorded(self) -> _Manifest:
-        if not filesystem.exists(self.spark, self._manifest):
+        if not filesystem.is_file(self.spark, self._manifest):
             return _Manifest()
         # A job that is killed while it writes the manifest leaves the file empty.
         return _Manifest(**json.loads(filesystem.read_text(self.spark, self._manifest) or "{}"))
@@ -160,6 +170,10 @@ class Warehouse:
         filesystem.write_text(self.spark, self._manifest, json.dumps(asdict(manifest)))
 
 
+def _dataset_of(table: str) -> str:
+    return TITLES if table in SUBSETS else table
+
+
 def _with_subset(titles: DataFrame) -> DataFrame:
     """Partitioning by ``type`` itself would turn empty text into null and give each stray type a folder."""
     named = [F.when(F.col("type") == content_type, name) for name, content_type in SUBSETS.items()]

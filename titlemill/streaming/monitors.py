@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from titlemill.catalog import cleaning
-from titlemill.catalog.quality import placeholder_cells
+from titlemill.catalog.audit import placeholder_cells
 from titlemill.functions.dates import parse_date
 from titlemill.functions.text import list_entries
 from titlemill.jobs.incremental import RunningCounts
