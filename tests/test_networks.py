@@ -96,6 +96,8 @@ def test_a_cast_of_thirty_thousand_is_never_paired_up(spark):
     casts = [",".join(f"p{number}" for number in range(size)), "p1, p2, guest"]
     titles = titles_of(spark, [{"cast": cast} for cast in casts])
     assert rows_of(people.frequent_collaborators(titles)) == [("p1", "p2", 2, 0)]
+    alike = [(one, other, 1, 2 / (size + 1)) for one, other in (("s1", "s2"), ("s2", "s1"))]
+    assert_same_rows(rows_of(discovery.similar_titles(titles)), alike)
     ranked = people.influence(titles, iterations=1)
     assert dict(rows_of(ranked.groupBy("collaborators").count())) == {2: 1, size: 2, size - 1: size - 2}
     assert ranked.agg(F.sum("score")).first()[0] == pytest.approx(1)
@@ -146,8 +148,9 @@ def suggestions_and_best(titles):
     return suggested, best
 
 
-@pytest.mark.parametrize("rare_member_items", [1, 12, 1000])
-def test_similar_titles_are_the_true_best_by_either_search(spark, monkeypatch, rare_member_items):
+@pytest.mark.parametrize(("rare_member_items", "long_item"), [(1, 500), (12, 500), (1000, 500), (12, 5), (1000, 0)])
+def test_similar_titles_are_the_true_best_by_any_search(spark, monkeypatch, rare_member_items, long_item):
+    monkeypatch.setattr(similarity, "LONG_ITEM", long_item)
     monkeypatch.setattr(similarity, "RARE_MEMBER_ITEMS", rare_member_items)
     monkeypatch.setattr(similarity, "SEATS_PER_BUCKET", 100)
     chance = random.Random(6)

@@ -12,9 +12,11 @@ from titlemill.catalog.measures import title_key
 from titlemill.functions.columns import fingerprint
 from titlemill.functions.dates import parse_date
 from titlemill.functions.text import names_where, split_list
+from titlemill.operators.joins import lookup
 from titlemill.operators.ordering import OrderedGroups
 from titlemill.operators.ranking import keep_first
 from titlemill.schema import INGEST_SEQ, NOT_AVAILABLE, RECORD_COLUMNS
+from titlemill.sources.scratch import ScratchTable
 
 SUMMARY_KEYS = ("summary", "label")
 
@@ -60,13 +62,16 @@ def title_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
     shown = ["show_id", "title", "rating", fingerprint(*RECORD_COLUMNS).alias("content")]
     messages = cleaning.standardize(feed).dropna(subset=["show_id", "changed_at"])
     exported = cleaning.standardize(raw).dropna(subset="show_id").select(INGEST_SEQ, *shown)
-    titles = cleaning.drop_repeated_ids(exported).join(messages.groupBy("show_id").count(), "show_id", "left")
-    has_messages = F.col("count").isNotNull()
+    edited_ids = ScratchTable(messages.select("show_id").distinct(), "edited-ids")
+    rows_per_id = exported.groupBy("show_id").count()
+
+    def titles(how: str) -> DataFrame:
+        rows = lookup(exported, edited_ids, ["show_id"], INGEST_SEQ, how, rows_per_id)
+        return cleaning.drop_repeated_ids(rows).drop(INGEST_SEQ)
 
-    edited = titles.where(has_messages).drop(INGEST_SEQ, "count")
     edits = messages.select("changed_at", "message_id", *shown).distinct()
-    versions = _versions(edited.unionByName(edits, allowMissingColumns=True))
-    untouched = titles.where(~has_messages).select("show_id", F.lit(1).alias("version"), "title", "rating")
+    versions = _versions(titles("inner").unionByName(edits, allowMissingColumns=True))
+    untouched = titles("left_anti").select("show_id", F.lit(1).alias("version"), "title", "rating")
     return versions.unionByName(untouched, allowMissingColumns=True)
 
 

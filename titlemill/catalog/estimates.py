@@ -47,9 +47,13 @@ def runtime_quantiles(titles: DataFrame) -> DataFrame:
 
 
 def frequent_cast(titles: DataFrame, one_in: int = 500) -> DataFrame:
-    """Cast members who appear in at least one in ``one_in`` titles."""
+    """Cast members who appear in at least one in ``one_in`` titles, counted exactly.
+
+    Every title also credits a null person, so the same aggregate yields the number of titles as its largest count.
+    """
     with_total = F.array_append(list_entries("cast"), F.lit(None).cast("string"))
     counts = titles.select(F.explode(with_total).alias("person")).groupBy("person").count()
     total = counts.agg(F.max("count")).scalar()
+    # A separate null test would be pushed below the aggregate, and the total could no longer share it.
     frequent = F.when(F.col("person").isNotNull(), F.col("count")) * one_in >= total
     return counts.where(frequent).withColumnRenamed("count", "titles_estimate")

@@ -9,6 +9,7 @@ from titlemill.catalog.measures import titles_per_entry
 from titlemill.functions.text import names_where
 from titlemill.operators.frames import where_present
 from titlemill.operators.quantiles import accumulate, quantile
+from titlemill.sources.scratch import ScratchTable
 
 CUBE_DIMENSIONS = ("type", "rating", "added_year")
 
@@ -69,20 +70,16 @@ def genre_trend(titles: DataFrame) -> DataFrame:
 
     That earlier share is 0 if the genre was absent then, and null if nothing at all was added.
     """
-    lists = _lists_per_year(titles, "listed_in")
-    totals = lists.groupBy("added_year").agg(F.sum("count").alias("count"))
-    # A map with one entry per year.
-    total_in = totals.agg(F.map_from_entries(F.collect_list(F.struct("added_year", "count")))).scalar()
-    year = F.col("added_year")
-    year_before = Window.partitionBy("genre").orderBy(year).rangeBetween(-1, -1)
-    titles_before = F.coalesce(F.sum("titles").over(year_before), F.lit(0))
-    counts = titles_per_entry(lists, "listed_in", "genre", "added_year").withColumn("totals", total_in)
-    return counts.select(
-        "genre",
-        year,
-        "titles",
-        (F.col("titles") / F.try_element_at("totals", year)).alias("share"),
-        (titles_before / F.try_element_at("totals", year - 1)).alias("prev_share"),
+    lists = ScratchTable(_lists_per_year(titles, "listed_in"), "lists").rows
+    totals = lists.groupBy("added_year").agg(F.sum("count").alias("total"))
+    totals_before = totals.selectExpr("added_year + 1 AS added_year", "total AS total_before")
+    year_before = Window.partitionBy("genre").orderBy("added_year").rangeBetween(-1, -1)
+    return (
+        titles_per_entry(lists, "listed_in", "genre", "added_year")
+        .withColumn("before", F.zeroifnull(F.sum("titles").over(year_before)))
+        .join(totals, "added_year")
+        .join(totals_before, "added_year", "left")
+        .selectExpr("genre", "added_year", "titles", "titles / total AS share", "before / total_before AS prev_share")
     )
 
 
@@ -113,28 +110,20 @@ def country_growth_forecast(titles: DataFrame) -> DataFrame:
     The fit is the least-squares line of ln(1 + titles) over every year of the catalog. Empty years add
     nothing to its sums, and the spread of consecutive years has a closed form, so no year needs filling in.
     """
-    lists = _lists_per_year(titles, "country")
-    span = lists.agg(F.struct(F.min("added_year").alias("first"), F.max("added_year").alias("last"))).scalar()
-    first, last = F.col("span.first"), F.col("span.last")
-    years, middle = (last - first + 1).cast("double"), (first + last) / 2
+    year = F.col("added_year")
+    lists = ScratchTable(_lists_per_year(titles, "country"), "lists", first=F.min(year), last=F.max(year))
+    first, last = lists.measures["first"] or 0, lists.measures["last"] or 0
+    years, middle = last - first + 1, (first + last) / 2
+    spread = years * (years**2 - 1) / 12
+
     level = F.log1p("titles")
-    sums = (
-        titles_per_entry(lists, "country", "country", "added_year")
-        .withColumn("span", span)
-        .groupBy("country", "span")
-        .agg(
-            F.sum("titles").alias("titles"),
-            F.sum(level).alias("level_sum"),
-            F.sum((F.col("added_year") - middle) * level).alias("moment"),
-        )
-    )
-    slope = F.coalesce(F.try_divide("moment", years * (years * years - 1) / 12), F.lit(0.0))
-    next_level = F.col("level_sum") / years + slope * (last + 1 - middle)
-    return sums.select(
-        "country",
-        "titles",
+    slope = F.sum((year - middle) * level) / spread if spread else F.lit(0.0)
+    next_level = F.sum(level) / years + slope * (last + 1 - middle)
+    countries = titles_per_entry(lists.rows, "country", "country", "added_year").groupBy("country")
+    return countries.agg(
+        F.sum("titles").alias("titles"),
         F.exp(slope).alias("growth_factor"),
-        (last + 1).alias("forecast_year"),
+        F.lit(last + 1).alias("forecast_year"),
         F.greatest(F.expm1(next_level), F.lit(0.0)).alias("forecast_titles"),
     )
 

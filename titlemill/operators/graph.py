@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from titlemill.operators import pairs
 from titlemill.operators.frames import union_all
-from titlemill.operators.joins import broadcast_if_small, fits_broadcast, lookup, spread
+from titlemill.operators.joins import broadcast_if_small, fits_broadcast, lookup, salted_join, spread
 from titlemill.operators.kernels import connect_in_chunks
 from titlemill.sources.scratch import BYTES_PER_FIELD, Measured, ScratchTable
 
@@ -23,9 +23,6 @@ EDGES_PER_CHUNK = 2_000_000
 # A member's links are found in one part per this many groups, so that no task handles all of a hub's.
 GROUPS_PER_PART = 2048
 
-# At most this many members are split into parts, which bounds their broadcast.
-MAX_HUBS = 100_000
-
 # PageRank stores its scores after this many iterations.
 ITERATIONS_PER_CUT = 5
 
@@ -36,15 +33,16 @@ class Network:
     Iterations move numbers and not names. A member's ``node`` number is a hash of the name, so the groups
     are numbered without a join; the rare names that share a hash are found and hashed again.
 
-    ``nodes`` has ``name``, ``groups`` and ``node``. ``groups`` has ``group`` and the array ``nodes``.
+    ``nodes`` has ``name``, ``node``, the member's number of ``groups`` and of those that list it first
+    (``groups_led``). ``groups`` has ``group`` and the array ``nodes``.
     """
 
     def __init__(self, lists: DataFrame):
         stored = ScratchTable(lists, "lists", longest=F.max(F.size("names")))
         self.longest_group: int = stored.measures["longest"] or 0
-        counts = stored.rows.select(F.explode("names").alias("name")).groupBy("name").count()
-        members = ScratchTable(counts.toDF("name", "groups"), "members")
-        self.size: int = members.count
+        seats = stored.rows.select(F.posexplode("names").alias("place", "name")).groupBy("name")
+        counts = seats.agg(F.count("*").alias("groups"), F.count_if(F.col("place") == 0).alias("groups_led"))
+        members = ScratchTable(counts, "members")
 
         self._clashes: list[list[int]] = []
         while clashing := self._shared_numbers(members.rows):
@@ -76,14 +74,12 @@ def hash_name(name: Column, attempt: int) -> Column:
 
 
 def components(network: Network) -> DataFrame:
-    """Every member's ``name`` and ``component``, and the number of groups that it is first in (``groups_led``).
+    """Every member's ``name``, ``component`` and ``groups_led``, which adds up to the component's groups.
 
     Each group is a star with its first member in the middle, which connects the same members as all its pairs.
     """
-    spokes = ScratchTable(network.memberships().selectExpr("first AS a", "node AS b"), "spokes").rows
-    led = spokes.where("a = b").groupBy(F.col("a").alias("node")).count()
-    labelled = network.nodes.join(_contract(spokes), "node").join(led, "node", "left")
-    return labelled.selectExpr("name", "leader AS component", "coalesce(count, 0) AS groups_led")
+    leaders = _contract(network.memberships().selectExpr("first AS a", "node AS b"))
+    return network.nodes.join(leaders, "node").selectExpr("name", "leader AS component", "groups_led")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -94,31 +90,35 @@ def _contract(edges: DataFrame) -> DataFrame:
     again. Even for long chains the expected number of passes is logarithmic, each on a smaller graph.
     """
     merges: list[ScratchTable] = []
-    previous = None
-    while True:
-        seed = F.lit(len(merges))
-        lowest = F.min_by("leader", F.xxhash64(seed, "leader"))
-        merges.append(ScratchTable(_local_leaders(edges, seed).groupBy("node").agg(lowest.alias("leader")), "merges"))
-
-        renamed = edges
-        for end, other in (("a", "b"), ("b", "a")):
-            leaders = merges[-1].renamed(end, f"new_{end}")
-            renamed = lookup(renamed, leaders, [end], other, key_counts=edges.groupBy(end).count())
-        between = renamed.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        remaining = ScratchTable(between.distinct(), "edges")
-        if previous is not None:
-            previous.drop()
-        if remaining.count == 0:
-            return _follow(merges)
-        edges, previous = remaining.rows, remaining
-
-
-def _local_leaders(edges: DataFrame, seed: Column) -> DataFrame:
+    ties = ScratchTable(_local_leaders(edges, seed=0), "ties")
+    while ties.count:
+        lowest = F.min_by("leader", _rank("leader", seed=len(merges)))
+        merges.append(ScratchTable(ties.rows.groupBy("node").agg(lowest.alias("leader")), "merges"))
+        spent, ties = ties, ScratchTable(_local_leaders(_merged(ties.rows, merges[-1]), seed=len(merges)), "ties")
+        spent.drop()
+    return _follow(merges) if merges else ties.rows
+
+
+def _merged(ties: DataFrame, merges: ScratchTable) -> DataFrame:
+    """The distinct edges ``a``, ``b`` that remain of the ties once every node has its new name."""
+    renamed = ties
+    for end, other in (("node", "leader"), ("leader", "node")):
+        renamed = lookup(renamed, merges.renamed(end, f"new_{end}"), [end], other, key_counts=ties.groupBy(end).count())
+    between = renamed.where("new_node != new_leader")
+    return between.selectExpr("least(new_node, new_leader) AS a", "greatest(new_node, new_leader) AS b").distinct()
+
+
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the lowest node (``leader``) that the edges within one task connect it to.
 
-    This is to contraction what a partial aggregate is to a sum: it looks past direct neighbours at no shuffle.
+    This is to contraction what a partial aggregate is to a sum: at no shuffle it drops repeated edges
+    and looks past direct neighbours, and the ties that it leaves connect the same nodes.
     """
-    ranked = edges.select("a", "b", F.xxhash64(seed, "a").alias("rank_a"), F.xxhash64(seed, "b").alias("rank_b"))
+    ranked = edges.select("a", "b", _rank("a", seed).alias("rank_a"), _rank("b", seed).alias("rank_b"))
     return ranked.mapInArrow(partial(connect_in_chunks, chunk_size=EDGES_PER_CHUNK), "node long, leader long")
 
 
@@ -152,7 +152,7 @@ def distances(network: Network, origins: DataFrame) -> DataFrame:
             searchable, unpruned = _without(searchable, unpruned), []
 
     found = union_all(done.rows.select("node", F.lit(steps).alias("distance")) for steps, done in enumerate(levels))
-    return network.nodes.join(found, "node", "left").drop("node")
+    return network.nodes.join(found, "node", "left").select("name", "groups", "distance")
 
 
 def _next_level(memberships: DataFrame, levels: list[ScratchTable]) -> DataFrame:
@@ -178,27 +178,16 @@ def _without(memberships: ScratchTable, levels: list[ScratchTable]) -> ScratchTa
 
 def pagerank(network: Network, iterations: int, damping: float) -> DataFrame:
     """``name``, ``degree`` and PageRank ``score`` of every linked member. A link counts once, both ways."""
-    links, cohorts = _links(network)
-    degrees = links.selectExpr("node", "1L AS partners")
-    if cohorts:
-        everyone = cohorts.members.rows.selectExpr("member", "0 AS value")
-        degrees = degrees.union(cohorts.sum_over_partners(everyone).select("member", "partners"))
-    linked = ScratchTable(degrees.groupBy("node").agg(F.sum("partners").alias("degree")), "degrees")
-    link_counts = linked.rows.toDF("neighbour", "count")
-
-    even_share = 1 / max(linked.count, 1)
-    totals = [F.sum("partners").alias("degree"), (F.sum("value") * damping + (1 - damping) * even_share).alias("score")]
-    scores = linked.rows.withColumn("score", F.lit(even_share))
+    links = _Links(network)
+    even_share = 1 / max(links.degrees.count, 1)
+    score = F.sum("value") * damping + (1 - damping) * even_share
+    scores = links.degrees.rows.withColumn("score", F.lit(even_share))
     stored = None
     for iteration in range(1, iterations + 1):
-        shares = Measured(scores.selectExpr("node AS neighbour", "score / degree AS value"), linked.size_bytes)
-        inflow = lookup(links, shares, ["neighbour"], "node", key_counts=link_counts)
-        inflow = inflow.selectExpr("node", "value", "1L AS partners")
-        if cohorts:
-            inflow = inflow.union(cohorts.sum_over_partners(shares.rows.toDF("member", "value")))
-        scores = inflow.groupBy("node").agg(*totals)
+        inflow = links.pass_on(scores.selectExpr("node", "score / degree AS value"))
+        scores = inflow.groupBy("node").agg(F.sum("partners").alias("degree"), score.alias("score"))
         # Cohorts read the scores more than once, which would double the plan in every iteration.
-        if cohorts or iteration % ITERATIONS_PER_CUT == 0:
+        if links.cohorts or iteration % ITERATIONS_PER_CUT == 0:
             previous, stored = stored, ScratchTable(scores, "scores")
             scores = stored.rows
             if previous is not None:
@@ -206,29 +195,62 @@ def pagerank(network: Network, iterations: int, damping: float) -> DataFrame:
     return scores.join(network.nodes, "node").select("name", "degree", "score")
 
 
-def _links(network: Network) -> tuple[DataFrame, pairs.Cohorts | None]:
-    """Every link exactly once: in the cohorts of the long groups, or else as ``node``, ``neighbour`` both ways."""
-    is_short = F.size("nodes") <= pairs.LONG_LIST
-    if network.longest_group <= pairs.LONG_LIST:
-        return ScratchTable(_distinct_links(network.groups, network.nodes), "links").rows, None
-    long_groups = network.groups.where(~is_short)
-    cohorts = pairs.Cohorts(long_groups.selectExpr("`group`", "explode(nodes) AS member", "0 AS role"))
-    links = cohorts.annotate(_distinct_links(network.groups.where(is_short), network.nodes).toDF("a", "b"))
-    others = links.where("long_shared = 0").selectExpr("a AS node", "b AS neighbour")
-    return ScratchTable(others, "links").rows, cohorts
+class _Links:
+    """Every link exactly once: in the ``cohorts`` of the long groups, or else in the neighbour lists of its ends."""
+
+    def __init__(self, network: Network):
+        is_short = F.size("nodes") <= pairs.LONG_LIST
+        lists = _neighbour_lists(network.groups.where(is_short), network.nodes)
+        self.cohorts = None
+        if network.longest_group > pairs.LONG_LIST:
+            seats = network.groups.where(~is_short).selectExpr("`group`", "explode(nodes) AS member", "0 AS role")
+            self.cohorts = pairs.Cohorts(seats)
+            lists = _outside_cohorts(lists, self.cohorts)
+        self._lists = ScratchTable(lists, "neighbours").rows
+
+        partners = self._lists.selectExpr("node", "size(neighbours) AS partners").where("partners > 0")
+        if self.cohorts:
+            everyone = self.cohorts.members.rows.selectExpr("member", "0 AS value")
+            partners = partners.union(self.cohorts.sum_over_partners(everyone).select("member", "partners"))
+        self.degrees = ScratchTable(partners.groupBy("node").agg(F.sum("partners").alias("degree")), "degrees")
+
+    def pass_on(self, values: DataFrame) -> DataFrame:
+        """Send each linked ``node``'s ``value`` along its links. A row is what a node gets from some ``partners``."""
+        if fits_broadcast(values.sparkSession, self.degrees.size_bytes):
+            # Each node fetches from its neighbours, so its sum is complete before the shuffle.
+            links = self._lists.selectExpr("node", "explode_outer(neighbours) AS neighbour")
+            received = links.join(F.broadcast(values.toDF("neighbour", "value")), "neighbour")
+        else:
+            # Each node sends to its neighbours, so the join has a row per list and not per link.
+            link_counts = self.degrees.rows.toDF("node", "count")
+            loaded = salted_join(self._lists, values, ["node"], "part", key_counts=link_counts)
+            received = loaded.selectExpr("explode(neighbours) AS node", "value")
+        inflow = received.selectExpr("node", "value", "1L AS partners")
+        return inflow.union(self.cohorts.sum_over_partners(values.toDF("member", "value"))) if self.cohorts else inflow
+
+
+def _neighbour_lists(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The distinct ``neighbours`` that each ``node`` has in short groups, one list of bounded length per ``part``.
+
+    An ordinary member gathers its few groups whole. A hub's links lose their repeats before the
+    shuffle, and are dealt out among its parts by neighbour.
+    """
+    hubs = ScratchTable(nodes.where(F.col("groups") > GROUPS_PER_PART).selectExpr("node", "groups AS count"), "hubs")
+    seats = groups.select("group", "nodes", F.explode_outer("nodes").alias("node")).dropna(subset="node")
 
+    ordinary = spread(lookup(seats, hubs, ["node"], "group", "left_anti", hubs.rows), "node").groupBy("node")
+    everyone_met = F.array_distinct(F.flatten(F.collect_list("nodes")))
+    lists = ordinary.agg(F.lit(0).alias("part"), F.array_remove(everyone_met, F.col("node")).alias("neighbours"))
+    if hubs.count == 0:
+        return lists
 
-def _distinct_links(groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The links within short groups, those of one node side by side so that sums over them combine early.
+    hub_seats = lookup(seats, hubs, ["node"], "group", key_counts=hubs.rows)
+    links = hub_seats.select("node", "count", F.explode("nodes").alias("neighbour")).where("node != neighbour")
+    part = F.pmod("neighbour", F.ceil(F.col("count") / GROUPS_PER_PART)).alias("part")
+    return lists.union(links.distinct().groupBy("node", part).agg(F.collect_list("neighbour")))
 
-    A group travels to each member as one array and is unpacked there. For a hub it is dealt out
-    among the hub's parts by neighbour, so repeats of a link still meet in one task.
-    """
-    busiest = nodes.where(F.col("groups") > GROUPS_PER_PART).orderBy(F.desc("groups"), "node").limit(MAX_HUBS)
-    hubs = F.broadcast(busiest.select("node", F.ceil(F.col("groups") / GROUPS_PER_PART).alias("parts")))
-    seats = groups.selectExpr("explode_outer(nodes) AS node", "nodes").dropna().join(hubs, "node", "left")
-    pieces = seats.selectExpr("*", "explode_outer(if(parts > 1, nodes, NULL)) AS dealt").selectExpr(
-        "node", "coalesce(pmod(dealt, parts), 0) AS part", "if(parts > 1, array(dealt), nodes) AS nodes"
-    )
-    unpacked = spread(pieces, "node", "part").selectExpr("node", "part", "explode(nodes) AS neighbour")
-    return unpacked.where("node != neighbour").distinct().drop("part")
+
+def _outside_cohorts(lists: DataFrame, cohorts: pairs.Cohorts) -> DataFrame:
+    """The lists without the neighbours that a node also meets in a long group."""
+    links = cohorts.annotate(lists.selectExpr("node AS a", "part", "explode(neighbours) AS b")).where("long_shared = 0")
+    return links.groupBy(F.col("a").alias("node"), "part").agg(F.collect_list("b").alias("neighbours"))

@@ -1,10 +1,12 @@
 """Nearest neighbours by Jaccard similarity, among items that share a member.
 
-An item's tags are its members and its labels. Candidates come from two searches, and the work of
-both is proportional to the number of items:
+An item's tags are its members and its labels. Partners are offered by three searches, and the work of
+each is proportional to the number of tags:
 
 * A rare member is on at most ``RARE_MEMBER_ITEMS`` items. They are compared inside one task, and only
   the best few for each item leave it.
+* An item with more than ``LONG_ITEM`` tags is not copied to each of its members. What it shares with
+  the other items of its rare members is counted by joins.
 * Items that share only popular members are never paired up. Of all items that contain a given set of
   tags, the smallest are the most similar to any other item containing it. So each item looks up the
   few smallest holders of every subset of its popular members and labels.
@@ -23,16 +25,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from titlemill.operators.frames import union_all
 from titlemill.operators.joins import lookup, salted_join, spread
 from titlemill.operators.kernels import best_partners, compare_peers
 from titlemill.operators.ranking import top_per_group
 from titlemill.sources.scratch import ScratchTable
 
 RARE_MEMBER_ITEMS = 256
+LONG_ITEM = 512
 MEMBER_RUN = 5
 LABEL_RUN = 4
 
-# Python gets buckets of about this many rows, which bounds a task's memory.
+# A seat is an item under one of its members. Python gets buckets of about this many rows.
 SEATS_PER_BUCKET = 4_000
 
 _OFFER_SCHEMA = "id string, number bigint, partners array<bigint>, scores array<double>"
@@ -45,27 +49,40 @@ def most_similar(items: DataFrame, limit: int) -> DataFrame:
     ``items`` has a unique text ``id``, a unique ``number`` that stands for it as a partner, and arrays
     of distinct ``members`` and ``labels``.
     """
-    stored = ScratchTable(items, "items", seats=F.sum(F.size("members")))
+    labels = F.sort_array(F.transform("labels", lambda label: F.xxhash64(F.lit("label"), label)))
+    sized = items.withColumns({"labels": labels, "size": F.size("members") + F.size("labels")})
+    stored = ScratchTable(sized, "items", seats=F.sum(F.size("members")), longest=F.max("size"))
+    tagged = stored.rows.withColumn("tags", F.expr("concat(transform(members, member -> xxhash64(member)), labels)"))
     counts = stored.rows.select(F.explode("members").alias("member")).groupBy("member").count()
     popular = ScratchTable(counts.where(F.col("count") > RARE_MEMBER_ITEMS), "popular")
-    seats = (
-        stored.rows.withColumn("labels", F.expr("sort_array(transform(labels, x -> xxhash64('label', x)))"))
-        .withColumn("tags", F.expr("concat(transform(members, x -> xxhash64(x)), labels)"))
-        .select("id", "number", "tags", "labels", F.explode("members").alias("member"))
-    )
 
     offer_count = stored.measures["seats"] or 0
-    rare_seats = lookup(seats.drop("labels"), popular, ["member"], "id", "left_anti", key_counts=popular.rows)
-    offers = _in_buckets(rare_seats, "member", offer_count, lambda bucket: compare_peers(bucket, limit), _OFFER_SCHEMA)
+    seats = _seats(tagged.where(~_is_long()), popular, "left_anti", "id", "tags")
+    offers = [_in_buckets(seats, "member", offer_count, lambda bucket: compare_peers(bucket, limit), _OFFER_SCHEMA)]
+    if (stored.measures["longest"] or 0) > LONG_ITEM:
+        offers.append(_pairs_with_long_items(tagged, popular, limit))
     if popular.count:
-        popular_seats = lookup(seats, popular, ["member"], "id", "left_semi", key_counts=popular.rows)
-        holders = ScratchTable(_subsets_held(popular_seats), "subsets")
-        offers = offers.unionByName(_smallest_other_holders(holders.rows, limit))
+        holders = ScratchTable(_subsets_held(_seats(tagged, popular, "left_semi", "id", "size", "labels")), "subsets")
+        offers.append(_smallest_holders(holders.rows, limit))
         offer_count += holders.count
 
-    chosen = _in_buckets(offers, "id", offer_count, lambda bucket: best_partners(bucket, limit), _CHOICE_SCHEMA)
+    best = _in_buckets(union_all(offers), "id", offer_count, lambda lists: best_partners(lists, limit), _CHOICE_SCHEMA)
     ids = stored.select("number", "id").renamed("number", "other_id")
-    return lookup(chosen, ids, ["number"], "id").select("id", "other_id", "position", "similarity")
+    return lookup(best, ids, ["number"], "id").select("id", "other_id", "position", "similarity")
+
+
+def _is_long() -> Column:
+    return F.col("size") > LONG_ITEM
+
+
+def _jaccard(shared: Column, other_size: Column) -> Column:
+    return shared / (F.col("size") + other_size - shared)
+
+
+def _seats(items: DataFrame, popular: ScratchTable, how: str, *columns: str) -> DataFrame:
+    """The seats under popular members (``left_semi``) or under rare ones (``left_anti``)."""
+    seats = items.select("number", *columns, F.explode("members").alias("member"))
+    return lookup(seats, popular, ["member"], "number", how, key_counts=popular.rows)
 
 
 def _in_buckets(rows: DataFrame, key: str, size: int, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -75,21 +92,38 @@ def _in_buckets(rows: DataFrame, key: str, size: int, step: Callable[[pa.Table],
     return spread(bucketed, "bucket").groupBy("bucket").applyInArrow(step, schema)
 
 
+def _pairs_with_long_items(items: DataFrame, popular: ScratchTable, limit: int) -> DataFrame:
+    """Offers between a long item and each item that has a rare member in common with it, both ways."""
+    seats = _seats(items, popular, "left_anti", "size")
+    long_seats = seats.where(_is_long()).selectExpr("member", "number AS long_number")
+    pairs = seats.join(long_seats, "member").where("number != long_number").select("number", "long_number").distinct()
+
+    held = items.select("id", "number", "size", F.explode_outer("tags").alias("tag"))
+    held_by_long = held.where(_is_long()).toDF("long_id", "long_number", "long_size", "tag")
+    shared = pairs.join(held, "number").join(held_by_long, ["long_number", "tag"]).drop("tag")
+    scored = shared.groupBy(*shared.columns).agg(_jaccard(F.count("*"), F.col("long_size")).alias("score"))
+
+    ends = "stack(2, id, number, long_number, long_id, long_number, number) AS (id, number, partner)"
+    best = top_per_group(scored.selectExpr(ends, "score").distinct(), ["number"], [F.desc("score"), "partner"], limit)
+    return best.selectExpr("id", "number", "array(partner) AS partners", "array(score) AS scores")
+
+
 def _subsets_held(popular_seats: DataFrame) -> DataFrame:
-    """One row per item and ``subset`` of its popular members and labels, with the subset's ``width``.
+    """One row per item and ``subset`` of its ``common`` tags, which are its popular members and its labels.
 
     ``in_runs`` marks an item with lists so long that only the subsets within each run are taken.
     """
     stars = F.sort_array(F.collect_list(F.xxhash64("member")))
-    starred = spread(popular_seats, "number").groupBy("number", "id", "tags", "labels").agg(stars.alias("stars"))
-    marked = starred.withColumn("in_runs", (F.size("stars") > MEMBER_RUN) | (F.size("labels") > LABEL_RUN))
-    with_stars, chosen_stars = _subsets(marked, "stars", MEMBER_RUN, with_empty=False)
+    starred = spread(popular_seats, "number").groupBy("number", "id", "size", "labels").agg(stars.alias("stars"))
+    with_stars, chosen_stars = _subsets(starred, "stars", MEMBER_RUN, with_empty=False)
     subsets, chosen_labels = _subsets(with_stars, "labels", LABEL_RUN, with_empty=True)
     return subsets.select(
+        *("id", "number", "size"),
         F.xxhash64(*chosen_stars, *chosen_labels).alias("subset"),
         F.coalesce(*chosen_stars).alias("star"),
         (F.bit_count("stars_mask") + F.bit_count("labels_mask")).alias("width"),
-        *("id", "number", "tags", "in_runs"),
+        F.concat("stars", "labels").alias("common"),
+        ((F.size("stars") > MEMBER_RUN) | (F.size("labels") > LABEL_RUN)).alias("in_runs"),
     )
 
 
@@ -102,28 +136,25 @@ def _subsets(rows: DataFrame, column: str, run: int, with_empty: bool) -> tuple[
     return subsets, [F.expr(f"if(bit_get({mask}, {bit}) = 1, {column}[{start} + {bit}], NULL)") for bit in range(run)]
 
 
-def _smallest_other_holders(holders: DataFrame, limit: int) -> DataFrame:
-    """For each item and subset, the smallest other items that hold it, as ``partners`` and ``scores``.
+def _smallest_holders(holders: DataFrame, limit: int) -> DataFrame:
+    """Offers, to each holder of a subset, of the smallest items that hold it.
 
     Where all subsets are taken, a score counts only the subset as shared. That is too low for a pair that
     shares more, but such a pair also meets at the larger subset or under a rare member, and its highest
     score is the one kept.
     """
     key = ["subset", "star"]
-    size = F.size("tags")
     # One more than the limit, since an item may find itself.
     shortlists = (
-        top_per_group(holders.withColumn("size", size), key, ["size", "number"], limit + 1)
+        top_per_group(holders, key, ["size", "number"], limit + 1)
         .groupBy(*key)
-        .agg(F.collect_list(F.struct("number", "tags", "size")).alias("list"), F.max("in_runs").alias("any_in_runs"))
+        .agg(F.collect_list(F.struct("number", "size", "common")).alias("list"), F.max("in_runs").alias("any_in_runs"))
         .where(F.size("list") > 1)
-        .selectExpr(*key, "any_in_runs", "list.number AS partners", "list.size AS sizes", "list.tags AS their_tags")
+        .selectExpr(*key, "any_in_runs", "list.number AS partners", "list.size AS sizes", "list.common AS commons")
     )
-
-    def jaccard(shared: Column, other_size: Column) -> Column:
-        return shared / (size + other_size - shared)
-
-    in_full = F.transform("their_tags", lambda tags: jaccard(F.size(F.array_intersect("tags", tags)), F.size(tags)))
-    by_subset = F.transform("sizes", lambda other_size: jaccard(F.col("width"), other_size))
+    in_full = F.zip_with(
+        "commons", "sizes", lambda common, size: _jaccard(F.size(F.array_intersect("common", common)), size)
+    )
+    by_subset = F.transform("sizes", lambda size: _jaccard(F.col("width"), size))
     scores = F.when(F.col("in_runs") | F.col("any_in_runs"), in_full).otherwise(by_subset)
     return salted_join(holders, shortlists, key, "number").select("id", "number", "partners", scores.alias("scores"))
