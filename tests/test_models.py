@@ -70,8 +70,8 @@ def test_segments_recover_planted_kinds_of_titles(spark):
     titles = titles_of(spark, [film | {"release_year": 1980}] * 30 + [show | {"release_year": 2024}] * 10)
     described = segments.Segmentation(titles, segments=2).describe().collect()
     assert [tuple(row) for row in described] == [
-        (1, "Movie / War / Peru / R", 30, 75.0, "Movie", "War", "Peru", "R", 45.0, 150.0, None),
-        (2, "TV Show / Kids / Chad / TV-Y", 10, 25.0, "TV Show", "Kids", "Chad", "TV-Y", 1.0, None, 2.0),
+        (1, "Epic / Movie / Peru", 30, 75.0, "Movie", "War", "Peru", "R", 45.0, 150.0, None),
+        (2, "Chad / Kids / Short Series", 10, 25.0, "TV Show", "Kids", "Chad", "TV-Y", 1.0, None, 2.0),
     ]
 
 
@@ -88,4 +88,5 @@ def test_titles_with_the_same_traits_form_one_segment(spark):
 def test_segments_cover_the_delivered_catalog(spark, small_data):
     described = models.catalog_segments(spark, small_data).collect()
     assert [row.segment for row in described] == list(range(1, segments.SEGMENTS + 1))
+    assert len({row.label for row in described}) == segments.SEGMENTS
     assert sum(row.titles for row in described) == inputs.titles(spark, small_data).count()

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.columns import ColumnOrName
 
+_SEPARATOR = "|"
+
 
 def trait(kind: str, *values: ColumnOrName) -> Column:
     """One token for the combined values. Missing values give a token too."""
-    return F.concat_ws("|", F.lit(kind), *values)
+    return F.concat_ws(_SEPARATOR, F.lit(kind), *values)
 
 
 def traits(kind: str, entries: ColumnOrName) -> Column:
     """One token per entry of an array."""
     return F.transform(entries, lambda entry: trait(kind, entry))
+
+
+def kind_of(token: str) -> str:
+    """The kind that a token was made with."""
+    return token.partition(_SEPARATOR)[0]
