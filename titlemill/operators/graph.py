@@ -20,7 +20,7 @@ from titlemill.sources.scratch import BYTES_PER_FIELD, Measured, ScratchTable
 # A task joins up this many edges at a time, which bounds its memory.
 EDGES_PER_CHUNK = 2_000_000
 
-# A member's links are found in one part per this many groups, so that no task handles all of a hub's.
+# A member of more groups than this is a hub, and its links are kept in one part per this many groups.
 GROUPS_PER_PART = 2048
 
 # PageRank stores its scores after this many iterations.
@@ -147,6 +147,7 @@ def distances(network: Network, origins: DataFrame) -> DataFrame:
     while levels[-1].count:
         unpruned.append(levels[-1])
         levels.append(level(network.nodes.join(_next_level(searchable.rows, levels), "node", "left_semi")))
+        # Shed the members already searched whenever that halves a large table, so that late levels read little.
         spent = sum(done.measures["memberships"] for done in unpruned)
         if 2 * spent > searchable.count and not fits_broadcast(origins.sparkSession, searchable.size_bytes):
             searchable, unpruned = _without(searchable, unpruned), []

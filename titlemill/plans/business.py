@@ -19,9 +19,9 @@ def type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.type_share(inputs.titles(spark, data_dir))
 
 
-def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten commonest country credits, with their films and series."""
-    return questions.top_countries(inputs.titles(spark, data_dir))
+def top_countries(spark: SparkSession, data_dir: str, limit: int = analyses.COUNTRY_LIMIT) -> DataFrame:
+    """The commonest country credits, with their films and series."""
+    return questions.top_countries(inputs.titles(spark, data_dir), limit)
 
 
 def added_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,9 +51,10 @@ def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each type and each rating occurs in the raw export."""
+    """How often each type and rating occurs in the raw export, and each length band among the cleaned titles."""
     records = _records(spark, data_dir)
-    return union_labelled({name: profiling.value_counts(records, name) for name in ("type", "rating")}, "column_name")
+    sources = {"type": records, "rating": records, "duration_category": inputs.titles(spark, data_dir)}
+    return union_labelled({name: profiling.value_counts(rows, name) for name, rows in sources.items()}, "column_name")
 
 
 def profile_numeric_range(spark: SparkSession, data_dir: str) -> DataFrame:
