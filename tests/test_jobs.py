@@ -267,6 +267,9 @@ def test_command_line(spark, source, tmp_path, capsys):
     statement = "SELECT show_id FROM titles WHERE release_year = :year AND rating = :rating"
     assert cli.main(["sql", f"{output}/warehouse", statement, "--param", "year=1990", "--param", "rating=R"]) == 0
     assert cli.main(["plan", "total_titles", str(tmp_path), "--save", output, "--format", "csv"]) == 0
+    assert cli.main(["plan", "top_countries", str(tmp_path), "--option", "limit=2", "--save", output]) == 0
+    assert spark.read.parquet(f"{output}/top_countries_result").count() == 2
+    assert cli.main(["run", str(source), output, "--step", "analysis_export", "--director-limit", "-1"]) == 1
     assert cli.main(["verify", f"{output}/warehouse"]) == 0
     assert cli.main(["register", f"{output}/warehouse", "command_line"]) == 0
     assert cli.main(["plans"]) == 0

@@ -14,7 +14,7 @@ from titlemill.schema import EXPORT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, RECORD_COLU
 from titlemill.sources import lines, scratch
 from titlemill.sources.datasets import FORMATS, write_dataset, write_datasets
 from titlemill.sources.files import read_export, read_lines
-from titlemill.sources.tables import read_table
+from titlemill.sources.tables import read_table, read_table_stream
 
 from .helpers import assert_same_rows, export_of, frame, rows_of, session_settings, write_table
 
@@ -66,6 +66,8 @@ def test_missing_input_column_or_type_fails_clearly(spark, tmp_path):
         read_export(spark, str(tmp_path / "narrow"))
     with pytest.raises(SchemaError, match="release_year is string, not int"):
         read_table(spark, str(tmp_path / "mistyped"), EXPORT_SCHEMA)
+    with pytest.raises(SchemaError, match="lacks the column.* cast"):
+        read_table_stream(spark, str(tmp_path / "narrow"), EXPORT_SCHEMA)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])

@@ -38,6 +38,8 @@ def _run(arguments: argparse.Namespace) -> int:
         multi_line=arguments.multi_line,
         report_format=arguments.format,
         as_of_year=arguments.as_of_year,
+        country_limit=arguments.country_limit,
+        director_limit=arguments.director_limit,
     )
     outcomes = CatalogRun(create_session(arguments.master), settings).run(arguments.step or STEP_NAMES)
     for outcome in outcomes:
@@ -75,9 +77,10 @@ def _plan(arguments: argparse.Namespace) -> int:
     if arguments.as_of_year is not None:
         spark.conf.set(AS_OF_YEAR_SETTING, arguments.as_of_year)
     plan = all_plans()[arguments.name]
-    stores = "output" in inspect.signature(plan).parameters
-    result = plan(spark, arguments.data, output=arguments.output) if stores else plan(spark, arguments.data)
-    _deliver(result, f"{arguments.name}_result", arguments)
+    options = dict(arguments.option)
+    if "output" in inspect.signature(plan).parameters:
+        options["output"] = arguments.output
+    _deliver(plan(spark, arguments.data, **options), f"{arguments.name}_result", arguments)
     return 0
 
 
@@ -127,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--multi-line", action="store_true", help="CSV fields may hold line breaks")
     run.add_argument("--step", choices=STEP_NAMES, action="append", help="run only this step; may be repeated")
     run.add_argument("--as-of-year", type=int, help="year that ages count from (default: this year)")
+    run.add_argument("--country-limit", type=int, default=RunSettings.country_limit, help="countries in the analysis")
+    run.add_argument("--director-limit", type=int, default=RunSettings.director_limit, help="directors in the analysis")
     run.set_defaults(command=_run)
 
     query = commands.add_parser("sql", parents=[saving], help="run one SQL statement over a warehouse")
@@ -154,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("name", choices=all_plans(), metavar="name")
     plan.add_argument("data", help="folder of the delivered tables")
     plan.add_argument("--output", help="folder for the tables that the plan stores")
+    plan.add_argument("--option", type=_parameter, action="append", default=[], help="NAME=VALUE, such as limit=5")
     plan.add_argument("--as-of-year", type=int, help=f"year that ages count from (default: {DEFAULT_AS_OF_YEAR})")
     plan.set_defaults(command=_plan)
 

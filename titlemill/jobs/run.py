@@ -13,6 +13,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlemill.catalog.analyses import COUNTRY_LIMIT, DIRECTOR_LIMIT
 from titlemill.jobs import steps
 from titlemill.sources import filesystem
 from titlemill.sources.files import input_signature, read_export
@@ -39,6 +40,8 @@ class RunSettings:
     multi_line: bool = False
     report_format: str = "parquet"
     as_of_year: int | None = None
+    country_limit: int | None = COUNTRY_LIMIT
+    director_limit: int | None = DIRECTOR_LIMIT
 
 
 @dataclass(frozen=True)
@@ -86,14 +89,17 @@ class CatalogRun:
         return self.spark.read.json(self._folder("run_log"), _LOG_SCHEMA)
 
     def ingest_and_profile(self) -> int:
+        """Publish the profile of the export. Returns its number of rows."""
         published = steps.publish_profile(self._raw(), self._folder("profile"), self.settings.report_format)
         return _metric(published["metrics"], "total_rows")
 
     def clean_and_export(self) -> int:
+        """Write the cleaned CSV and its audit. Returns the number of titles written."""
         exported = steps.export_cleaned(self._raw(), self._folder("cleaned"), self.settings.as_of_year)
         return _metric(exported["audit"], "rows_out")
 
     def load_warehouse(self) -> int:
+        """Replace the warehouse tables, or finish a load of the same input. Returns the number of titles stored."""
         raw, year = self._raw(), self.settings.as_of_year or date.today().year
         origin = f"{input_signature(self.spark, self.settings.source)}, read by {self.settings} as of {year}"
         row_counts = dict(steps.load_warehouse(raw, self.warehouse, year, origin).collect())
@@ -101,10 +107,14 @@ class CatalogRun:
         return row_counts[TITLES]
 
     def analysis_export(self) -> int:
-        exported = steps.export_analyses(self.warehouse, self._folder("analysis"), self.settings.report_format)
+        """Export the standard analyses. Returns the number of titles that they count."""
+        settings, folder = self.settings, self._folder("analysis")
+        limits = {"country_limit": settings.country_limit, "director_limit": settings.director_limit}
+        exported = steps.export_analyses(self.warehouse, folder, settings.report_format, **limits)
         return exported["KPI_Summary"].first().total_titles
 
     def dashboard_build(self) -> int:
+        """Publish the dashboard's data. Returns the number of titles that it shows."""
         published = steps.publish_dashboard(self.warehouse, self._folder("dashboard"), self.settings.report_format)
         return published["kpis"].first().total_titles
 

@@ -24,10 +24,14 @@ def read_table_stream(
 ) -> DataFrame:
     """The Parquet files that land in a folder, or a single file, as a stream.
 
-    A batch takes whole files up to ``batch_bytes``, and at least one.
+    A batch takes whole files up to ``batch_bytes``, and at least one. If files have landed already, their
+    schema is checked first, because a stream would read a missing column as null.
     """
     filesystem.require_input(spark, path)
-    if filesystem.is_file(spark, path):
+    is_file = filesystem.is_file(spark, path)
+    if is_file or filesystem.exists(spark, f"{path}/*.parquet"):
+        read_table(spark, path, declared)
+    if is_file:
         # A file stream takes a folder or a glob pattern, so spell the file as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(declared).option("maxBytesPerTrigger", batch_bytes).parquet(path)
