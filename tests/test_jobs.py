@@ -19,6 +19,7 @@ from titlemill.plans import workflow
 from titlemill.schema import EXPORT_SCHEMA, TITLE_COLUMNS
 from titlemill.sources.warehouse import Warehouse
 
+from . import awkward
 from .helpers import (
     AS_OF_YEAR,
     assert_same_rows,
@@ -38,7 +39,7 @@ OLD_RECORDS = [{"type": "TV Show", "DateAdded": "2001-01-01", "listed_in": "Gone
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
-    steps.load_warehouse(export_of(spark, RECORDS), warehouse, AS_OF_YEAR)
+    steps.load_warehouse(clean_titles(export_of(spark, RECORDS), AS_OF_YEAR), warehouse)
     return warehouse
 
 
@@ -72,6 +73,17 @@ def test_full_run_delivers_every_output(spark, source, tmp_path):
     assert folder_names(output / "dashboard") > {"kpi_cards", "chart_series", "top_genres", "top_directors"}
 
 
+def test_a_run_cleans_once_and_stores_the_same_titles_as_a_direct_load(spark, tmp_path, monkeypatch):
+    awkward.write_deliveries(tmp_path)
+    settings = RunSettings(str(tmp_path / "raw_titles.parquet"), str(tmp_path / "output"), as_of_year=AS_OF_YEAR)
+    monkeypatch.setattr("titlemill.jobs.run.clean_titles", out_of_order)
+    run = CatalogRun(spark, settings)
+    assert [outcome.status for outcome in run.run(["clean_and_export", "load_warehouse"])] == ["PASS", "PASS"]
+    stored, direct = run.warehouse.table("titles"), clean_titles(spark.read.parquet(settings.source), AS_OF_YEAR)
+    assert stored.dtypes == direct.dtypes
+    assert_same_rows(rows_of(stored), rows_of(direct))
+
+
 def test_a_missing_input_fails_the_first_step_and_no_other_runs(spark, tmp_path):
     run = CatalogRun(spark, RunSettings(str(tmp_path / "absent"), str(tmp_path / "output")))
     [outcome] = run.run()
@@ -84,7 +96,7 @@ def test_a_missing_input_fails_the_first_step_and_no_other_runs(spark, tmp_path)
 @pytest.mark.parametrize("export_changes_meanwhile", [False, True])
 def test_an_interrupted_load_serves_nothing_stale_and_resumes(spark, source, monkeypatch, export_changes_meanwhile):
     run = CatalogRun(spark, RunSettings(str(source), str(source.parent / "output")))
-    steps.load_warehouse(export_of(spark, OLD_RECORDS), run.warehouse)
+    steps.load_warehouse(clean_titles(export_of(spark, OLD_RECORDS)), run.warehouse)
     with monkeypatch.context() as patch:
         patch.setattr(steps, "load_summaries", out_of_order)
         outcomes = run.run(["load_warehouse", "analysis_export"])

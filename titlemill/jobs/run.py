@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.catalog.analyses import COUNTRY_LIMIT, DIRECTOR_LIMIT
+from titlemill.catalog.cleaning import clean_titles
 from titlemill.jobs import steps
 from titlemill.sources import filesystem
 from titlemill.sources.files import input_signature, read_export
@@ -61,12 +62,14 @@ class CatalogRun:
     """Runs the steps in order and stops at the first failure.
 
     Every step replaces its whole output, so a failed or interrupted run is repaired by starting it again.
+    A run cleans the export once: if it has written the cleaned CSV, it loads the warehouse from that.
     """
 
     def __init__(self, spark: SparkSession, settings: RunSettings, warehouse: Warehouse | None = None):
         self.spark = spark
         self.settings = settings
         self.warehouse = warehouse or Warehouse(spark, self._folder("warehouse"))
+        self._exported_titles: DataFrame | None = None
 
     def run(self, step_names: Collection[str] = STEP_NAMES) -> list[StepOutcome]:
         """Run the named steps, and add the outcome of each to the run log as soon as it is known."""
@@ -74,6 +77,7 @@ class CatalogRun:
         if unknown:
             raise ValueError(f"no such step: {', '.join(sorted(unknown))}")
         run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        self._exported_titles = None
         outcomes = []
         for number, name in enumerate(STEP_NAMES, start=1):
             if name in step_names:
@@ -96,13 +100,15 @@ class CatalogRun:
     def clean_and_export(self) -> int:
         """Write the cleaned CSV and its audit. Returns the number of titles written."""
         exported = steps.export_cleaned(self._raw(), self._folder("cleaned"), self.settings.as_of_year)
+        self._exported_titles = exported["titles"]
         return _metric(exported["audit"], "rows_out")
 
     def load_warehouse(self) -> int:
         """Replace the warehouse tables, or finish a load of the same input. Returns the number of titles stored."""
-        raw, year = self._raw(), self.settings.as_of_year or date.today().year
+        year = self.settings.as_of_year or date.today().year
+        titles = clean_titles(self._raw(), year) if self._exported_titles is None else self._exported_titles
         origin = f"{input_signature(self.spark, self.settings.source)}, read by {self.settings} as of {year}"
-        row_counts = dict(steps.load_warehouse(raw, self.warehouse, year, origin).collect())
+        row_counts = dict(steps.load_warehouse(titles, self.warehouse, origin).collect())
         log.info("rows per table: %s", row_counts)
         return row_counts[TITLES]
 

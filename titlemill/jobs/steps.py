@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 
 from titlemill.catalog import analyses, audit, dashboard, profile
-from titlemill.catalog.cleaning import clean_titles, clean_titles_by_date
+from titlemill.catalog.cleaning import clean_titles_by_date
 from titlemill.catalog.summaries import SUMMARIES
 from titlemill.operators.frames import literal_rows, normalize_columns
 from titlemill.operators.profiling import describe_columns
@@ -58,10 +58,8 @@ def load_summaries(warehouse: Warehouse, names: Iterable[str] = tuple(SUMMARIES)
     return warehouse.replace_tables({name: partial(SUMMARIES[name], titles) for name in names})
 
 
-def load_warehouse(
-    raw: DataFrame, warehouse: Warehouse, as_of_year: int | None = None, origin: str | None = None
-) -> DataFrame:
-    """Clean an export once, replace all eight tables with it, and make them available to SQL.
+def load_warehouse(titles: DataFrame, warehouse: Warehouse, origin: str | None = None) -> DataFrame:
+    """Replace all eight tables from cleaned titles, which are computed once, and make them available to SQL.
 
     Returns the tables' row counts as read back. If a load of the same ``origin`` stopped after the
     main table, that table is kept, since it is nearly all of the work.
@@ -69,7 +67,7 @@ def load_warehouse(
     if origin is not None and warehouse.missing_tables() and warehouse.origin() == origin:
         log.info("resuming the load in %s after its main table", warehouse.folder)
     else:
-        warehouse.replace_titles(clean_titles(raw, as_of_year), origin)
+        warehouse.replace_titles(titles, origin)
     load_summaries(warehouse)
     warehouse.register_views()
     return warehouse.row_counts()

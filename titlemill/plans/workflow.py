@@ -29,8 +29,7 @@ def clean_and_export(spark: SparkSession, data_dir: str, output: str | None = No
 
 def load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the eight warehouse tables; returns their row counts as read back."""
-    raw = inputs.export(spark, data_dir)
-    return steps.load_warehouse(raw, inputs.warehouse(spark, output), inputs.as_of_year(spark))
+    return steps.load_warehouse(inputs.titles(spark, data_dir), inputs.warehouse(spark, output))
 
 
 def analysis_export(
