@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from titlemill.catalog import countries, discovery, people
 from titlemill.functions.text import list_entries
-from titlemill.operators import graph, joins, pairs, similarity
+from titlemill.operators import graph, joins, kernels, pairs, similarity
 from titlemill.plans import inputs
 
 from .helpers import assert_same_rows, rows_of, session_settings, titles_of
@@ -49,6 +49,7 @@ def titles(request, spark, monkeypatch):
     settings = {}
     if request.param == "as large data":
         monkeypatch.setattr(pairs, "LONG_LIST", 5)
+        monkeypatch.setattr(pairs, "TINY_LIST", 2)
         monkeypatch.setattr(graph, "GROUPS_PER_PART", 4)
         monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 20)
         monkeypatch.setattr(graph, "hash_name", lambda name, attempt: F.xxhash64(F.lit(attempt), name) % 400)
@@ -103,6 +104,20 @@ def test_a_cast_of_thirty_thousand_is_never_paired_up(spark):
     assert ranked.agg(F.sum("score")).first()[0] == pytest.approx(1)
 
 
+def test_many_titles_with_one_large_cast_cost_no_more_than_a_few(spark):
+    copies, size = 3000, 200
+    cast = ",".join(f"p{number:03d}" for number in range(size))
+    titles = titles_of(spark, [{"cast": "p000, p001"}, *[{"director": "p000", "cast": cast}] * copies])
+
+    together = people.frequent_collaborators(titles).groupBy("shared_titles", "directed_titles").count()
+    undirected_pairs = (size - 1) * (size - 2) // 2
+    expected = [(copies + 1, copies, 1), (copies, copies, size - 2), (copies, 0, undirected_pairs)]
+    assert_same_rows(rows_of(together), expected)
+    assert_same_rows(rows_of(people.influence(titles, iterations=1).drop("person")), [(size - 1, 1 / size)] * size)
+    suggestions = discovery.similar_titles(titles).where("show_id != similar_show_id").groupBy("similarity").count()
+    assert_same_rows(rows_of(suggestions), [(1.0, 5 * copies), (2 / size, 5)])
+
+
 def test_a_long_chain_is_one_group(spark):
     links = random.Random(1).sample(range(2000), 2000)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
@@ -150,7 +165,9 @@ def suggestions_and_best(titles):
 
 @pytest.mark.parametrize(("rare_member_items", "long_item"), [(1, 500), (12, 500), (1000, 500), (12, 5), (1000, 0)])
 def test_similar_titles_are_the_true_best_by_any_search(spark, monkeypatch, rare_member_items, long_item):
+    monkeypatch.setattr(similarity, "MANY_COPIES", 8)
     monkeypatch.setattr(similarity, "LONG_ITEM", long_item)
+    monkeypatch.setattr(kernels, "TAGS_PER_STEP", 50)
     monkeypatch.setattr(similarity, "RARE_MEMBER_ITEMS", rare_member_items)
     monkeypatch.setattr(similarity, "SEATS_PER_BUCKET", 100)
     chance = random.Random(6)
@@ -162,7 +179,7 @@ def test_similar_titles_are_the_true_best_by_any_search(spark, monkeypatch, rare
         }
         for _ in range(300)
     ]
-    titles = titles_of(spark, [*records, *records[:9], {"show_id": None, "cast": "star"}])
+    titles = titles_of(spark, [*records, *records[:9], *records[:3] * 9, {"show_id": None, "cast": "star"}])
     suggested, best = suggestions_and_best(titles)
     assert suggested == best
 

@@ -34,7 +34,7 @@ class Network:
     are numbered without a join; the rare names that share a hash are found and hashed again.
 
     ``nodes`` has ``name``, ``node``, the member's number of ``groups`` and of those that list it first
-    (``groups_led``). ``groups`` has ``group`` and the array ``nodes``.
+    (``groups_led``).
     """
 
     def __init__(self, lists: DataFrame):
@@ -48,7 +48,6 @@ class Network:
         while clashing := self._shared_numbers(members.rows):
             self._clashes.append(clashing)
         self.nodes = members.rows.withColumn("node", self._number(F.col("name")))
-        self.groups = stored.rows.select("group", F.transform("names", self._number).alias("nodes"))
         self._lists = stored.rows
 
     def memberships(self) -> DataFrame:
@@ -56,6 +55,17 @@ class Network:
         seats = self._lists.select("group", F.get("names", 0).alias("first"), F.explode("names").alias("node"))
         return seats.withColumns({name: self._number(F.col(name)) for name in ("first", "node")})
 
+    def short_groups(self) -> DataFrame:
+        """``group`` and its array of ``nodes`` where these are few enough to pair up. Copies may be left out."""
+        return self._numbered(pairs.merge_copies(self._lists.where(F.size("names") <= pairs.LONG_LIST), "names"))
+
+    def long_groups(self) -> DataFrame:
+        """``group`` and its array of ``nodes`` for all other groups."""
+        return self._numbered(self._lists.where(F.size("names") > pairs.LONG_LIST))
+
+    def _numbered(self, lists: DataFrame) -> DataFrame:
+        return lists.select("group", F.transform("names", self._number).alias("nodes"))
+
     def _number(self, name: Column) -> Column:
         number = hash_name(name, 0)
         for attempt, clashing in enumerate(self._clashes, start=1):
@@ -200,11 +210,10 @@ class _Links:
     """Every link exactly once: in the ``cohorts`` of the long groups, or else in the neighbour lists of its ends."""
 
     def __init__(self, network: Network):
-        is_short = F.size("nodes") <= pairs.LONG_LIST
-        lists = _neighbour_lists(network.groups.where(is_short), network.nodes)
+        lists = _neighbour_lists(network.short_groups(), network.nodes)
         self.cohorts = None
         if network.longest_group > pairs.LONG_LIST:
-            seats = network.groups.where(~is_short).selectExpr("`group`", "explode(nodes) AS member", "0 AS role")
+            seats = network.long_groups().selectExpr("`group`", "explode(nodes) AS member", "0 AS role")
             self.cohorts = pairs.Cohorts(seats)
             lists = _outside_cohorts(lists, self.cohorts)
         self._lists = ScratchTable(lists, "neighbours").rows

@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Tags are matched with their other holders this many at a time, however alike the seats are.
+TAGS_PER_STEP = 40_000
+
 
 def connect_in_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     """``connect`` for about ``chunk_size`` edges at a time."""
@@ -64,8 +67,8 @@ def compare_peers(seats: pa.Table, limit: int) -> pa.Table:
     cell_base = first_cell - first_peer
     peer = _ranges(first_peer, peers)
 
-    one, other = _holders_of_one_tag(member, tags)
-    shared = np.bincount(cell_base[one] + other, minlength=len(peer))
+    matches = _holders_of_one_tag(member, tags)
+    shared = sum(np.bincount(cell_base[one] + other, minlength=len(peer)) for one, other in matches)
     similarity = shared / (np.repeat(sizes, peers) + sizes[peer] - shared)
     similarity[cell_base + np.arange(len(seats))] = 0
 
@@ -98,7 +101,7 @@ def best_partners(lists: pa.Table, limit: int) -> pa.Table:
     return pa.table(columns, names=["id", "number", "position", "similarity"])
 
 
-def _holders_of_one_tag(member: np.ndarray, tags: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def _holders_of_one_tag(member: np.ndarray, tags: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Two seats of one member, once for every tag that both hold."""
     codes = _codes(tags.flatten())
     seat = np.repeat(np.arange(len(member)), tags.value_lengths().to_numpy())
@@ -106,7 +109,9 @@ def _holders_of_one_tag(member: np.ndarray, tags: pa.ListArray) -> tuple[np.ndar
     by_key = np.argsort(keys)
     seat = seat[by_key]
     first_holder, holders = _runs(keys[by_key])
-    return np.repeat(seat, holders), seat[_ranges(first_holder, holders)]
+    for start in range(0, len(seat), TAGS_PER_STEP):
+        step = slice(start, start + TAGS_PER_STEP)
+        yield np.repeat(seat[step], holders[step]), seat[_ranges(first_holder[step], holders[step])]
 
 
 def _take_largest(

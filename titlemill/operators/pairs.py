@@ -16,10 +16,21 @@ from titlemill.sources.scratch import ScratchTable
 
 LONG_LIST = 256
 
+# Up to this length, pairing a list costs less than a shuffle to find its copies.
+TINY_LIST = 16
+
 # Tells from two members' roles on a list whether that list is of special interest. Must be symmetric.
 RoleTest = Callable[[Column, Column], Column]
 
 
+def merge_copies(lists: DataFrame, members: str, *other_arrays: str) -> DataFrame:
+    """Make equal lists one, under their lowest ``group`` and with their number of ``copies``. Tiny lists stay."""
+    is_tiny = F.size(members) <= TINY_LIST
+    equal = lists.where(~is_tiny).groupBy(members, *other_arrays)
+    merged = equal.agg(F.min("group").alias("group"), F.count("*").alias("copies"))
+    return lists.where(is_tiny).withColumn("copies", F.lit(1)).unionByName(spread(merged, "group"))
+
+
 def tiled_pairs(lists: DataFrame, column: str) -> DataFrame:
     """Replace an array of distinct entries by its pairs ``a < b``, for when every pair is a result.
 
@@ -64,7 +75,7 @@ class Cohorts:
         one_way = (
             pairs.union(seats.select("seat", "seat"))
             .groupBy(F.col("a.cohort").alias("cohort_a"), F.col("b.cohort").alias("cohort_b"))
-            .agg(*_pair_counts(is_marked(F.col("a.role"), F.col("b.role"))))
+            .agg(*_pair_counts(is_marked(F.col("a.role"), F.col("b.role")), F.lit(1)))
         )
         both_ways = F.array_distinct(F.array(F.array("cohort_a", "cohort_b"), F.array("cohort_b", "cohort_a")))
         overlaps = one_way.withColumn("ends", F.explode(both_ways))
@@ -109,11 +120,11 @@ def repeated_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> Da
     length = F.size("members")
     stored = ScratchTable(lists, "lists", longest=F.max(length))
     on_short_lists = (
-        stored.rows.where(length.between(2, LONG_LIST))
+        merge_copies(stored.rows.where(length.between(2, LONG_LIST)), "members", "roles")
         .selectExpr("*", "explode(sequence(1, size(members) - 1)) AS i")
         .selectExpr("*", "explode(sequence(0, i - 1)) AS j")
         .groupBy(F.expr("least(members[i], members[j]) AS a"), F.expr("greatest(members[i], members[j]) AS b"))
-        .agg(*_pair_counts(is_marked(F.expr("roles[i]"), F.expr("roles[j]"))))
+        .agg(*_pair_counts(is_marked(F.expr("roles[i]"), F.expr("roles[j]")), F.col("copies")))
     )
     if (stored.measures["longest"] or 0) <= LONG_LIST:
         return on_short_lists.where(F.col("shared") >= min_shared)
@@ -127,5 +138,5 @@ def repeated_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> Da
     return candidates.groupBy("a", "b").agg(F.max("shared").alias("shared"), F.max("marked").alias("marked"))
 
 
-def _pair_counts(marked: Column) -> list[Column]:
-    return [F.count("*").alias("shared"), F.count_if(marked).alias("marked")]
+def _pair_counts(marked: Column, lists: Column) -> list[Column]:
+    return [F.sum(lists).alias("shared"), F.sum(F.when(marked, lists).otherwise(0)).alias("marked")]

@@ -1,7 +1,7 @@
 """Nearest neighbours by Jaccard similarity, among items that share a member.
 
-An item's tags are its members and its labels. Partners are offered by three searches, and the work of
-each is proportional to the number of tags:
+An item's tags are its members and its labels. Many items with the same tags are each other's best partners,
+and only a few of them enter the search. It has three parts, whose work is proportional to the number of tags:
 
 * A rare member is on at most ``RARE_MEMBER_ITEMS`` items. They are compared inside one task, and only
   the best few for each item leave it.
@@ -31,6 +31,7 @@ from titlemill.operators.kernels import best_partners, compare_peers
 from titlemill.operators.ranking import top_per_group
 from titlemill.sources.scratch import ScratchTable
 
+MANY_COPIES = 64
 RARE_MEMBER_ITEMS = 256
 LONG_ITEM = 512
 MEMBER_RUN = 5
@@ -49,16 +50,15 @@ def most_similar(items: DataFrame, limit: int) -> DataFrame:
     ``items`` has a unique text ``id``, a unique ``number`` that stands for it as a partner, and arrays
     of distinct ``members`` and ``labels``.
     """
-    labels = F.sort_array(F.transform("labels", lambda label: F.xxhash64(F.lit("label"), label)))
-    sized = items.withColumns({"labels": labels, "size": F.size("members") + F.size("labels")})
-    stored = ScratchTable(sized, "items", seats=F.sum(F.size("members")), longest=F.max("size"))
-    tagged = stored.rows.withColumn("tags", F.expr("concat(transform(members, member -> xxhash64(member)), labels)"))
-    counts = stored.rows.select(F.explode("members").alias("member")).groupBy("member").count()
+    stored = ScratchTable(_described(items), "items", seats=F.sum(F.size("members")), longest=F.max("size"))
+    searched, offers = _set_copies_aside(stored.rows.where(F.size("members") > 0), limit)
+    tagged = searched.withColumn("tags", F.expr("concat(transform(members, member -> xxhash64(member)), labels)"))
+    counts = searched.select(F.explode("members").alias("member")).groupBy("member").count()
     popular = ScratchTable(counts.where(F.col("count") > RARE_MEMBER_ITEMS), "popular")
 
     offer_count = stored.measures["seats"] or 0
     seats = _seats(tagged.where(~_is_long()), popular, "left_anti", "id", "tags")
-    offers = [_in_buckets(seats, "member", offer_count, lambda bucket: compare_peers(bucket, limit), _OFFER_SCHEMA)]
+    offers.append(_in_buckets(seats, "member", offer_count, lambda bucket: compare_peers(bucket, limit), _OFFER_SCHEMA))
     if (stored.measures["longest"] or 0) > LONG_ITEM:
         offers.append(_pairs_with_long_items(tagged, popular, limit))
     if popular.count:
@@ -71,6 +71,31 @@ def most_similar(items: DataFrame, limit: int) -> DataFrame:
     return lookup(best, ids, ["number"], "id").select("id", "other_id", "position", "similarity")
 
 
+def _described(items: DataFrame) -> DataFrame:
+    """Hash the labels, and add the ``size`` of each item and a 128-bit ``signature`` of its tags."""
+    labels = F.sort_array(F.transform("labels", lambda label: F.xxhash64(F.lit("label"), label)))
+    signature = F.struct(*[F.xxhash64(F.lit(half), "members", "labels").alias(half) for half in ("high", "low")])
+    in_order = items.withColumns({"members": F.sort_array("members"), "labels": labels})
+    return in_order.withColumns({"size": F.size("members") + F.size("labels"), "signature": signature})
+
+
+def _set_copies_aside(items: DataFrame, limit: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The items to search, and the offers to those that have many copies.
+
+    One more than ``limit`` of each such set stay in the search, so that other items can still find enough.
+    """
+    key = ["signature"]
+    crowded = ScratchTable(items.groupBy(key).count().where(F.col("count") > MANY_COPIES), "crowded")
+    if crowded.count == 0:
+        return items, []
+    copies, others = (lookup(items, crowded, key, "number", how, crowded.rows) for how in ("left_semi", "left_anti"))
+    first_copies = ScratchTable(top_per_group(copies, key, ["number"], limit + 1).drop("position"), "first-copies").rows
+    partners = first_copies.groupBy(key).agg(F.collect_list("number").alias("partners"))
+    matched = salted_join(copies, partners, key, "number", key_counts=crowded.rows)
+    offers = matched.selectExpr("id", "number", "partners", "array_repeat(1D, size(partners)) AS scores")
+    return others.unionByName(first_copies), [offers]
+
+
 def _is_long() -> Column:
     return F.col("size") > LONG_ITEM
 
