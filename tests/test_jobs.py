@@ -17,6 +17,7 @@ from titlemill.jobs.run import STEP_NAMES, CatalogRun, RunSettings
 from titlemill.jobs.verification import verify_warehouse
 from titlemill.plans import workflow
 from titlemill.schema import EXPORT_SCHEMA, TITLE_COLUMNS
+from titlemill.session import temporary_settings
 from titlemill.sources.warehouse import Warehouse
 
 from . import awkward
@@ -28,7 +29,6 @@ from .helpers import (
     message,
     numbered,
     rows_of,
-    session_settings,
     write_table,
 )
 from .worked_example import RECORDS
@@ -116,7 +116,7 @@ def test_an_interrupted_load_serves_nothing_stale_and_resumes(spark, source, mon
 
 
 def test_csv_export_is_in_date_order_across_files(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         exported = steps.export_cleaned(export_of(spark, RECORDS), str(tmp_path), AS_OF_YEAR)
     parts = [list(csv.reader(path.read_text().splitlines())) for path in sorted((tmp_path / "titles").glob("part-*"))]
     assert len(parts) > 1 and all(part[0] == list(TITLE_COLUMNS) for part in parts)
@@ -142,7 +142,7 @@ def test_audit_is_exact_even_if_the_input_was_observed_twice(spark, tmp_path, mo
 
 def test_a_vanished_type_leaves_no_titles_behind(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for records in (OLD_RECORDS, [{"type": "Movie"}, {"type": ""}, {"type": None}]):
             warehouse.replace_titles(clean_titles(export_of(spark, records)))
     assert dict(rows_of(warehouse.row_counts())) == {"titles": 3, "movies": 1, "tv_shows": 0}

@@ -11,8 +11,9 @@ from titlemill.catalog import countries, discovery, people
 from titlemill.functions.text import list_entries
 from titlemill.operators import graph, joins, kernels, pairs, similarity
 from titlemill.plans import inputs
+from titlemill.session import temporary_settings
 
-from .helpers import assert_same_rows, rows_of, session_settings, titles_of
+from .helpers import assert_same_rows, rows_of, titles_of
 
 
 def made_up_credits():
@@ -54,7 +55,7 @@ def titles(request, spark, monkeypatch):
         monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 20)
         monkeypatch.setattr(graph, "hash_name", lambda name, attempt: F.xxhash64(F.lit(attempt), name) % 400)
         settings = {joins.BROADCAST_SETTING: -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 10}
-    with session_settings(spark, settings):
+    with temporary_settings(spark, settings):
         yield titles_of(spark, [{"director": ",".join(names), "cast": ",".join(cast)} for names, cast in CREDITS])
 
 
@@ -120,7 +121,7 @@ def test_many_titles_with_one_large_cast_cost_no_more_than_a_few(spark):
 
 def test_a_long_chain_is_one_group(spark):
     links = random.Random(1).sample(range(2000), 2000)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         groups = people.collaboration_groups(titles_of(spark, [{"cast": f"p{link}, p{link + 1}"} for link in links]))
         assert rows_of(groups.groupBy(*groups.columns[1:]).count()) == [("p0", 2001, 2000, 2001)]
 

@@ -10,10 +10,11 @@ from titlemill.catalog.profile import export_profile
 from titlemill.operators import joins
 from titlemill.operators.ordering import OrderedGroups, number_rows
 from titlemill.plans import business, deliveries, inputs, preparation
+from titlemill.session import temporary_settings
 from titlemill.sources.scratch import Measured, ScratchTable
 from titlemill.sources.warehouse import Warehouse
 
-from .helpers import assert_same_rows, physical_plan, rows_of, session_settings
+from .helpers import assert_same_rows, physical_plan, rows_of
 
 ROWS = 6000
 
@@ -21,7 +22,7 @@ ROWS = 6000
 @pytest.fixture(autouse=True)
 def planned_as_for_large_data(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with session_settings(spark, settings):
+    with temporary_settings(spark, settings):
         yield
 
 
@@ -89,7 +90,7 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark, skewed):
     table = ScratchTable(skewed.select("key").distinct(), "keys")
     assert not is_salted(table)
     assert is_salted(Measured(table.rows, None))
-    with session_settings(spark, {joins.BROADCAST_SETTING: table.size_bytes - 1}):
+    with temporary_settings(spark, {joins.BROADCAST_SETTING: table.size_bytes - 1}):
         assert is_salted(table)
 
 

@@ -11,12 +11,13 @@ import pytest
 from titlemill.catalog.cleaning import clean_titles
 from titlemill.errors import JobError, SchemaError
 from titlemill.schema import EXPORT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, RECORD_COLUMNS
+from titlemill.session import temporary_settings
 from titlemill.sources import lines, scratch
 from titlemill.sources.datasets import FORMATS, write_dataset, write_datasets
 from titlemill.sources.files import read_export, read_lines
 from titlemill.sources.tables import read_table, read_table_stream
 
-from .helpers import assert_same_rows, export_of, frame, rows_of, session_settings, write_table
+from .helpers import assert_same_rows, export_of, frame, rows_of, write_table
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -84,7 +85,7 @@ def test_the_earliest_row_wins_across_files_and_splits(spark, tmp_path, file_for
                 writer = csv.DictWriter(file, RAW_COLUMNS)
                 writer.writeheader()
                 writer.writerows(records)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 0}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 0}):
         titles = clean_titles(read_export(spark, str(tmp_path), file_format))
         kept = rows_of(titles.select("show_id", "title", "release_year"))
     assert_same_rows(kept, [(f"s{row}", f"a{row}", 2000) for row in range(700)])

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from titlemill.jobs.incremental import RunningCounts
 from titlemill.plans import inputs, streams
 from titlemill.schema import FEED_SCHEMA
+from titlemill.session import temporary_settings
 from titlemill.sources import versioned
 from titlemill.sources.tables import read_table_stream
 from titlemill.sources.versioned import VersionedTable
@@ -17,7 +18,7 @@ from titlemill.streaming.ingest import JsonIngest
 from titlemill.streaming.monitors import DailyQuality, EditSessions
 
 from . import awkward
-from .helpers import assert_matches_sql, message, rows_of, session_settings, write_table
+from .helpers import assert_matches_sql, message, rows_of, write_table
 
 # Each feed job with a commit after which it can crash.
 CRASHES = [
@@ -34,7 +35,7 @@ CRASHES = [
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
 

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlemill.session import shuffle_partitions
 from titlemill.sources.scratch import Measured
 
 # The session setting for the largest measured size, in bytes, at which a table is broadcast.
 BROADCAST_SETTING = "spark.titlemill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024**2
+DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
 # A key is split into parts of about this many rows, up to MAX_SALTS parts.
 ROWS_PER_SALT = 20_000
@@ -92,4 +93,4 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)

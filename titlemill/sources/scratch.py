@@ -12,13 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from titlemill.functions.columns import quoted
+from titlemill.session import temporary_settings
 from titlemill.sources.filesystem import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, nothing reads the shuffles that made them. Without this setting their files stay
+# until the next garbage collection, and a long iteration holds the shuffles of all its steps at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # What a value takes in memory apart from its text, with room for padding and null flags.
 BYTES_PER_FIELD = 16
 
@@ -69,9 +74,11 @@ class ScratchTable(Measured):
     """Rows written to a fresh folder and read back, which cuts their lineage and measures them.
 
     ``count``, ``size_bytes`` and the aggregates given as keywords (``measures``) are taken during the
-    write, at no extra pass. Array and map columns are not sized.
+    write, at no extra pass. Map columns are not sized.
     """
 
+    _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
     def __init__(self, rows: DataFrame, label: str, **measures: Column):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, label)
@@ -79,7 +86,8 @@ class ScratchTable(Measured):
         sizes = F.expr(f"array({', '.join(_total_bytes(field.dataType, quoted(field.name)) for field in rows.schema)})")
         measures = {"_count": F.count("*"), "_sizes": sizes, **measures}
         observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
-        observed.write.mode("append").option("parquet.enable.dictionary", False).parquet(self._folder)
+        with temporary_settings(self._spark, _RELEASE_SHUFFLES):
+            observed.write.mode("append").options(**self._WRITE_OPTIONS).parquet(self._folder)
         self.measures = dict(observation.get)
         self.count: int = self.measures.pop("_count")
         self._column_bytes = dict(zip(rows.columns, self.measures.pop("_sizes"), strict=True))
@@ -100,11 +108,35 @@ class ScratchTable(Measured):
         return None if None in sizes else sum(sizes)
 
 
+class BlobTable(ScratchTable):
+    """A scratch table whose rows may take megabytes each. Small row groups keep few of them in memory."""
+
+    _WRITE_OPTIONS = {
+        **ScratchTable._WRITE_OPTIONS,
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+        "parquet.block.size": str(4 * 1024**2),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "8",
+        "parquet.column.statistics.enabled": "false",
+    }
+
+
 def _total_bytes(data_type: DataType, column: str) -> str:
     """A SQL aggregate for the size of a column's values, which is null if they cannot be sized."""
+    size = _value_bytes(data_type, column)
+    return "bigint(NULL)" if size is None else f"coalesce(sum({size}), 0)"
+
+
+def _value_bytes(data_type: DataType, value: str) -> str | None:
+    """A SQL expression for the size of one value, or None if it cannot be sized."""
     if isinstance(data_type, StructType):
-        return " + ".join(_total_bytes(field.dataType, f"{column}.{quoted(field.name)}") for field in data_type)
-    fixed_part = f"count(*) * {BYTES_PER_FIELD}"
+        fields = [_value_bytes(field.dataType, f"{value}.{quoted(field.name)}") for field in data_type]
+        return None if None in fields else " + ".join(fields)
+    if isinstance(data_type, ArrayType):
+        element = _value_bytes(data_type.elementType, "element")
+        total = f"aggregate({value}, 0L, (total, element) -> total + {element})"
+        return element and f"{BYTES_PER_FIELD}L + coalesce({total}, 0)"
     if isinstance(data_type, StringType | BinaryType):
-        return f"{fixed_part} + coalesce(sum(octet_length({column})), 0)"
-    return fixed_part if isinstance(data_type, AtomicType) else "bigint(NULL)"
+        return f"{BYTES_PER_FIELD}L + coalesce(octet_length({value}), 0)"
+    return f"{BYTES_PER_FIELD}L" if isinstance(data_type, AtomicType) else None
