@@ -58,6 +58,27 @@ def test_nothing_is_predicted_without_train_titles(spark, propose, size):
     assert (proposed.quality.test_titles, proposed.quality.score) == (0, None)
 
 
+def test_every_one_of_hundreds_of_labels_can_be_proposed(spark):
+    kinds = [{"listed_in": f"genre{n}", "rating": f"code{n}", "description": f"the story of topic{n}"} for n in range(401)]
+    titles = titles_of(spark, kinds * 5)
+    assert [propose(titles).quality.score for propose in MODELS[:2]] == [1.0, 1.0]
+
+
+def test_a_rare_genre_moves_a_runtime_estimate(spark):
+    usual = [{"type": "Movie", "listed_in": f"genre{number}", "duration": "90 min"} for number in range(301)] * 5
+    rare = {"type": "Movie", "listed_in": "Saga"}
+    proposed = proposals.propose_runtimes(titles_of(spark, [rare | {"duration": "400 min"}, *usual, rare]))
+    assert by_split(proposed, "unknown")[0][1] > 120
+
+
+def test_a_rare_country_changes_a_point(spark):
+    others = [f"array('x') AS {kind}" for kind in segments.WEIGHTS if kind != "country"]
+    profiles = spark.range(301).selectExpr(*others, "if(id = 300, array(), array(concat('land', id))) AS country")
+    *with_country, without = [row.point for row in segments.as_points(profiles).collect()]
+    distances = [point.squared_distance(without) for point in with_country]
+    assert distances == pytest.approx([segments.WEIGHTS["country"] ** 2] * 300)
+
+
 def test_quality_report_covers_the_three_models(spark, small_data):
     report = models.model_quality(spark, small_data).collect()
     assert [row.target for row in report] == ["rating", "main_genre", "minutes"]

@@ -1,63 +1,67 @@
-"""Models of fixed size that learn the column ``known`` from an array of text tokens.
+"""Models that learn the column ``known`` from an array of text tokens. No token and no label is left out.
 
-Training rows carry a ``count``, so equal examples can be summed up before MLlib sees them. Each model
-also offers the guess that needs no tokens (``usual``), and predicts null if it had nothing to learn from.
+Training rows carry a ``count``, so equal examples can be summed up first. Each model also offers the guess
+that needs no tokens (``usual``), and predicts null if it had nothing to learn from.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemill.operators.ranking import largest_first
+from titlemill.operators.joins import lookup, spread
 from titlemill.sources.scratch import ScratchTable
 
-# Labels beyond this many of the commonest are stray values, and are never proposed.
-MAX_CLASSES = 64
-
-
-def commonest(rows: DataFrame, value: Column, limit: int) -> list[str]:
-    """At most ``limit`` values, those with the highest total ``count``."""
-    totals = rows.select(value.alias("value"), "count").groupBy("value").agg(F.sum("count").alias("count"))
-    return [row.value for row in largest_first(totals, "count", "value", limit).collect()]
-
-
-def fit_vectorizer(rows: DataFrame, size: int) -> CountVectorizerModel:
-    """Turns ``tokens`` into ``features``, with a place for each of the ``size`` commonest tokens."""
-    vocabulary = commonest(rows, F.explode("tokens"), size)
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="tokens", outputCol="features")
+# What naive Bayes adds to the count of every token under every label.
+SMOOTHING = 0.01
 
 
 class Classifier:
-    """Naive Bayes over hashed tokens, which learns in a single pass."""
+    """Multinomial naive Bayes, kept as a table with a row for each token and label that were seen together.
 
-    def __init__(self, train: DataFrame, tokens: Column, features: int):
-        classes = commonest(train, F.col("known"), MAX_CLASSES)
-        self._classes = F.lit(classes).cast("array<string>")
+    A label's score is its prior, the cost of as many unseen tokens as the case has, and the evidence that each
+    token seen with it adds. So the labels that share a token with a case compete for it, and a case that
+    shares none gets the commonest label.
+    """
+
+    def __init__(self, train: DataFrame, tokens: Column):
         self._tokens = tokens
-        self._hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
-        self.usual = F.get(self._classes, 0)
+        # A null token stands for the example itself, so one pass counts tokens and examples.
+        seen = train.select("known", "count", F.explode(F.array_append(tokens, F.lit(None).cast("string"))).alias("token"))
+        is_example, count = F.col("token").isNull(), F.col("count")
+        counts = ScratchTable(
+            seen.groupBy("known", "token").agg(F.sum("count").alias("count")),
+            "token-counts",
+            usual=F.min(F.when(is_example, F.struct((-count).alias("rank"), "known")))["known"],
+        )
+        self.usual = F.lit(counts.measures["usual"]).cast("string")
 
-        labelled = train.withColumn("label", F.array_position(self._classes, F.col("known")) - 1).where("label >= 0")
-        bayes = NaiveBayes(smoothing=0.01, weightCol="count", rawPredictionCol="", probabilityCol="")
-        self._model = bayes.fit(self._with_features(labelled)) if classes else None
+        vocabulary = counts.rows.select("token").distinct().count()
+        mass = F.sum(F.when(is_example, 0).otherwise(count)) + SMOOTHING * vocabulary
+        labels = counts.rows.groupBy("known").agg(
+            F.log(F.sum(F.when(is_example, count))).alias("prior"), F.log(SMOOTHING / mass).alias("unseen")
+        )
+        weighed = lookup(counts.rows.where(~is_example), ScratchTable(labels, "labels"), ["known"], "token")
+        evidence = F.log1p(count / SMOOTHING).alias("evidence")
+        self._model = ScratchTable(weighed.select("token", "known", "prior", "unseen", evidence), "evidence")
+        counts.drop()
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the likeliest label as ``predicted``."""
-        if self._model is None:
-            return rows.withColumn("predicted", self.usual)
-        label = F.get(self._classes, F.col("prediction").cast("int"))
-        return self._model.transform(self._with_features(rows)).select(*rows.columns, label.alias("predicted"))
-
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        return self._hashing.transform(rows.withColumn("tokens", self._tokens))
+        """Add the likeliest label as ``predicted``. Each distinct set of tokens is scored once."""
+        cased = ScratchTable(rows.withColumn("tokens", self._tokens).withColumn("case", F.xxhash64("tokens")), "cases")
+        cases = spread(cased.rows.select("case", "tokens").distinct(), "case")
+        asked = cases.select("case", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+        score = F.first(F.col("prior") + F.col("size") * F.col("unseen")) + F.sum("evidence")
+        scored = lookup(asked, self._model, ["token"], "case").groupBy("case", "known").agg((-score).alias("rank"))
+        best = scored.groupBy("case").agg(F.min(F.struct("rank", "known"))["known"].alias("predicted"))
+        answered = lookup(cased.rows, ScratchTable(best, "answers"), ["case"], rows.columns[0], "left")
+        return answered.select(*rows.columns, F.coalesce("predicted", self.usual).alias("predicted"))
 
 
 class Regressor:
-    """Ridge regression over the commonest tokens, solved from sums that take a single pass."""
+    """Ridge regression over all tokens, hashed into a vector of fixed size."""
 
     def __init__(self, train: DataFrame, tokens: Column, features: int, lowest: float, highest: float):
         self._tokens = tokens
@@ -66,16 +70,14 @@ class Regressor:
         cases = ScratchTable(train.withColumn("tokens", tokens), "cases", mean=mean)
         self.usual = F.lit(cases.measures["mean"]).cast("double")
 
-        self._vectorizer = fit_vectorizer(cases.rows, features)
-        ridge = LinearRegression(
-            labelCol="known", weightCol="count", regParam=0.01, solver="normal", standardization=False
-        )
-        self._model = ridge.fit(self._vectorizer.transform(cases.rows)) if cases.count else None
+        self._hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
+        ridge = LinearRegression(labelCol="known", weightCol="count", regParam=0.01, standardization=False, maxIter=25)
+        self._model = ridge.fit(self._hashing.transform(cases.rows)) if cases.count else None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the estimate, kept between the lowest and highest allowed value, as ``predicted``."""
         if self._model is None:
             return rows.withColumn("predicted", self.usual)
-        estimated = self._model.transform(self._vectorizer.transform(rows.withColumn("tokens", self._tokens)))
+        estimated = self._model.transform(self._hashing.transform(rows.withColumn("tokens", self._tokens)))
         bounded = F.least(F.greatest("prediction", F.lit(self._lowest)), F.lit(self._highest))
         return estimated.select(*rows.columns, bounded.alias("predicted"))

@@ -28,10 +28,8 @@ TRAIN = "train"
 TEST = "test"
 HOLD_OUT_EVERY = 5
 
-# These fix the size of each model, however large the catalog.
-WORD_FEATURES = 2**15
-TRAIT_FEATURES = 2**13
-REGRESSION_FEATURES = 256
+# Tokens are hashed into this many features, which fixes the size of the regression however large the catalog.
+REGRESSION_FEATURES = 2**14
 
 
 @dataclass(frozen=True)
@@ -54,19 +52,20 @@ class Proposals:
 
 
 def propose_ratings(titles: DataFrame) -> Proposals:
-    """Predict the audience rating from type and main genre."""
+    """Predict the audience rating from the type, the main genre and all other genres."""
     known = F.when(~F.col("rating").isin("", NOT_RATED), F.col("rating"))
-    inputs = {"type": _or_empty(F.col("type")), "genre": _or_empty(_main_genre())}
+    inputs = {name: _or_empty(F.col(name)) for name in ("type", "listed_in")}
     examples = _examples(titles, known, inputs, "unrated")
-    tokens = F.array(trait("type", "type"), trait("genre", "genre"), trait("type+genre", "type", "genre"))
-    model = Classifier(_train(examples).groupBy("known", *inputs).count(), tokens, TRAIT_FEATURES)
-    return _with_accuracy(_predict_each_case_once(examples, list(inputs), model), "rating", model)
+    main = F.array(trait("type", "type"), trait("genre", _main_genre()), trait("type+genre", "type", _main_genre()))
+    tokens = F.concat(main, traits("genres", list_entries("listed_in")))
+    model = Classifier(_train(examples).groupBy("known", *inputs).count(), tokens)
+    return _with_accuracy(model.predict(examples), "rating", model)
 
 
 def propose_main_genres(titles: DataFrame) -> Proposals:
     """Predict the first-listed genre from all words of the description."""
     examples = _examples(titles, _main_genre(), {"words": F.array_distinct(words("description"))}, "unlisted")
-    model = Classifier(_train(examples).withColumn("count", F.lit(1)), F.col("words"), WORD_FEATURES)
+    model = Classifier(_train(examples).withColumn("count", F.lit(1)), F.col("words"))
     return _with_accuracy(model.predict(examples), "main_genre", model)
 
 
@@ -105,7 +104,7 @@ def _train(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("split") == TRAIN)
 
 
-def _predict_each_case_once(examples: DataFrame, inputs: Sequence[str], model: Classifier | Regressor) -> DataFrame:
+def _predict_each_case_once(examples: DataFrame, inputs: Sequence[str], model: Regressor) -> DataFrame:
     """For non-null inputs that repeat a great deal, looking an answer up is cheaper than asking the model."""
     answers = ScratchTable(model.predict(examples.select(*inputs).distinct()), "answers")
     return lookup(examples, answers, inputs, "show_id")

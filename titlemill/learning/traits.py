@@ -18,8 +18,3 @@ def trait(kind: str, *values: ColumnOrName) -> Column:
 def traits(kind: str, entries: ColumnOrName) -> Column:
     """One token per entry of an array."""
     return F.transform(entries, lambda entry: trait(kind, entry))
-
-
-def kind_of(token: str) -> str:
-    """The kind that a token was made with."""
-    return token.partition(_SEPARATOR)[0]
