@@ -51,6 +51,9 @@ def titles(request, spark, monkeypatch):
     if request.param == "as large data":
         monkeypatch.setattr(pairs, "LONG_LIST", 5)
         monkeypatch.setattr(pairs, "TINY_LIST", 2)
+        monkeypatch.setattr(pairs, "HUB_LISTS", 3)
+        monkeypatch.setattr(graph, "SINGLE_LEVELS", 3)
+        monkeypatch.setattr(graph, "BLOCK_MEMBERSHIPS", 6)
         monkeypatch.setattr(graph, "GROUPS_PER_PART", 4)
         monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 20)
         monkeypatch.setattr(graph, "hash_name", lambda name, attempt: F.xxhash64(F.lit(attempt), name) % 400)
@@ -126,6 +129,27 @@ def test_a_long_chain_is_one_group(spark):
         assert rows_of(groups.groupBy(*groups.columns[1:]).count()) == [("p0", 2001, 2000, 2001)]
 
 
+def test_a_chain_of_a_thousand_titles_is_measured_in_a_few_passes(spark, monkeypatch):
+    passes, next_level = [], graph._next_level
+    monkeypatch.setattr(graph, "_next_level", lambda *arguments: passes.append(1) or next_level(*arguments))
+    links = random.Random(2).sample(range(1000), 1000)
+    titles = titles_of(spark, [{"cast": "p0"}] * 2 + [{"cast": f"p{link}, p{link + 1}"} for link in links])
+    distances = people.collaboration_distance(titles).select("person", "distance")
+    assert dict(rows_of(distances)) == {f"p{step}": step for step in range(1001)}
+    assert len(passes) == graph.SINGLE_LEVELS
+
+
+def test_long_lists_that_cross_only_once_pair_nobody(spark):
+    side = 300
+    grid = spark.range(side * side).selectExpr(f"explode(array(id div {side}, -1 - id % {side})) AS `group`", "id AS member", "0 AS role")
+    cohorts = pairs.Cohorts(grid)
+    assert cohorts.overlaps.count == side * side
+    assert cohorts.pairs(2).isEmpty()
+    sums = cohorts.sum_over_partners(spark.range(side * side).selectExpr("id AS member", "id AS value"))
+    row_and_column = f"member div {side} * {side**2} + member % {side} * {side} + {sum(range(side)) * (side + 1)} - 2 * member"
+    assert rows_of(sums.selectExpr("partners", f"value = {row_and_column}").distinct()) == [(2 * side - 2, True)]
+
+
 def test_coproductions_of_a_list_that_spans_several_tiles(spark, monkeypatch):
     monkeypatch.setattr(pairs, "LONG_LIST", 3)
     names = list("hgfedcba")
@@ -185,7 +209,17 @@ def test_similar_titles_are_the_true_best_by_any_search(spark, monkeypatch, rare
     assert suggested == best
 
 
-def test_similarities_stay_exact_when_long_lists_are_searched_in_runs(spark, monkeypatch):
+def test_twins_with_many_genres_under_one_actor_are_found(spark):
+    chance = random.Random(9)
+    sets = [",".join(chance.sample("abcdefghijklmnopqrst", 10)) for _ in range(500)]
+    titles = titles_of(spark, [{"cast": "star", "listed_in": genres} for genres in sets * 6])
+    assert rows_of(discovery.similar_titles(titles).groupBy("similarity").count()) == [(1.0, 5 * 3000)]
+
+    suggested, best = suggestions_and_best(titles_of(spark, [{"cast": "star", "listed_in": genres} for genres in sets]))
+    assert sum(map(sum, suggested.values())) >= 0.98 * sum(map(sum, best.values()))
+
+
+def test_similarities_stay_exact_when_long_lists_are_searched_by_bands(spark, monkeypatch):
     monkeypatch.setattr(similarity, "RARE_MEMBER_ITEMS", 20)
     chance = random.Random(8)
     stars, genres = [f"star{number}" for number in range(14)], list("abcdefghij")

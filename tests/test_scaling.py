@@ -94,6 +94,13 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark, skewed):
         assert is_salted(table)
 
 
+def test_the_fixed_side_of_a_repeated_join_is_not_shuffled_again(spark, skewed):
+    table = spark.range(1).selectExpr("concat('k', id + 5, '-hot') AS key", "1 AS mark")
+    joined = joins.SaltedRows(skewed, ["key"], "id").join(table)
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 1
+    assert joined.count() == skewed.where("key = 'k5-hot'").count()
+
+
 def test_rows_are_numbered_in_order_by_many_tasks(skewed):
     order = ["value", "key", "id"]
     numbered = number_rows(skewed, order, "index")

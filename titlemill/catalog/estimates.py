@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from titlemill.catalog.measures import with_length
 from titlemill.functions.text import list_entries
 from titlemill.operators.frames import where_present
-from titlemill.operators.profiling import SKETCH_BITS
+from titlemill.operators.profiling import SKETCH_BITS, SKETCH_MERGERS
 from titlemill.operators.quantiles import accumulate, quantile
 from titlemill.schema import MOVIE
 
@@ -20,10 +20,12 @@ def people_by_year(titles: DataFrame) -> DataFrame:
     """
     people = F.posexplode_outer(list_entries("director", "cast")).alias("index", "person")
     credits = where_present(titles, "added_year").select("added_year", people)
-    years = credits.groupBy("added_year").agg(
+    # In two steps, so that no task receives a sketch from every split of a large table.
+    parts = credits.groupBy("added_year", F.spark_partition_id() % SKETCH_MERGERS).agg(
         F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("titles"),
         F.hll_sketch_agg("person", SKETCH_BITS).alias("sketch"),
     )
+    years = parts.groupBy("added_year").agg(F.sum("titles").alias("titles"), F.hll_union_agg("sketch").alias("sketch"))
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("added_year"))
     return years.select(
         "added_year",

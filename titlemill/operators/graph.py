@@ -6,20 +6,26 @@ little recomputation.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemill.operators import pairs
 from titlemill.operators.frames import union_all
-from titlemill.operators.joins import broadcast_if_small, fits_broadcast, lookup, salted_join, spread
-from titlemill.operators.kernels import connect_in_chunks
+from titlemill.operators.joins import SaltedRows, broadcast_if_small, fits_broadcast, lookup, spread
+from titlemill.operators.kernels import connect_in_chunks, search_block
 from titlemill.sources.scratch import BYTES_PER_FIELD, Measured, ScratchTable
 
 # A task joins up this many edges at a time, which bounds its memory.
 EDGES_PER_CHUNK = 2_000_000
 
+# A search takes this many levels a pass each, which covers all of a network but its long thin ends. Those are cut
+# into blocks of about this many memberships, and a pass then crosses a whole block.
+SINGLE_LEVELS = 10
+BLOCK_MEMBERSHIPS = 500_000
+
 # A member of more groups than this is a hub, and its links are kept in one part per this many groups.
 GROUPS_PER_PART = 2048
 
@@ -88,12 +94,12 @@ def components(network: Network) -> DataFrame:
 
     Each group is a star with its first member in the middle, which connects the same members as all its pairs.
     """
-    leaders = _contract(network.memberships().selectExpr("first AS a", "node AS b"))
+    leaders = _follow(_contract(network.memberships().selectExpr("first AS a", "node AS b")))
     return network.nodes.join(leaders, "node").selectExpr("name", "leader AS component", "groups_led")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """A ``leader`` for each ``node`` of the edges ``a``, ``b``, equal exactly for connected nodes.
+def _contract(edges: DataFrame) -> list[ScratchTable]:
+    """Renamings from ``node`` to ``leader`` that, one after another, give connected nodes of edges ``a``, ``b`` one name.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the lowest
     node, under a fresh hash, that it is known to be connected to, and the merged graph is contracted
@@ -106,7 +112,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         merges.append(ScratchTable(ties.rows.groupBy("node").agg(lowest.alias("leader")), "merges"))
         spent, ties = ties, ScratchTable(_local_leaders(_merged(ties.rows, merges[-1]), seed=len(merges)), "ties")
         spent.drop()
-    return _follow(merges) if merges else ties.rows
+    return merges or [ties]
 
 
 def _merged(ties: DataFrame, merges: ScratchTable) -> DataFrame:
@@ -154,7 +160,7 @@ def distances(network: Network, origins: DataFrame) -> DataFrame:
     searchable = ScratchTable(network.memberships().select("group", "node"), "memberships")
     levels = [level(origins)]
     unpruned: list[ScratchTable] = []
-    while levels[-1].count:
+    while levels[-1].count and len(levels) <= SINGLE_LEVELS:
         unpruned.append(levels[-1])
         levels.append(level(network.nodes.join(_next_level(searchable.rows, levels), "node", "left_semi")))
         # Shed the members already searched whenever that halves a large table, so that late levels read little.
@@ -163,9 +169,39 @@ def distances(network: Network, origins: DataFrame) -> DataFrame:
             searchable, unpruned = _without(searchable, unpruned), []
 
     found = union_all(done.rows.select("node", F.lit(steps).alias("distance")) for steps, done in enumerate(levels))
+    if levels[-1].count:
+        frontier = levels[-1].rows.select("node", F.lit(len(levels) - 1).alias("distance"))
+        beyond = _search_by_blocks(_in_blocks(_without(searchable, unpruned) if unpruned else searchable), frontier)
+        found = found.unionByName(beyond.where(F.col("distance") >= len(levels)))
     return network.nodes.join(found, "node", "left").select("name", "groups", "distance")
 
 
+def _in_blocks(memberships: ScratchTable) -> DataFrame:
+    """The memberships with a ``block``. Groups are ordered as contraction merges them, so neighbours stay together."""
+    starred = memberships.rows.withColumn("step_0", F.min("node").over(Window.partitionBy("group")))
+    merges = _contract(starred.selectExpr("step_0 AS a", "node AS b"))
+    for step, merge in enumerate(merges):
+        renaming = merge.renamed(f"step_{step}", f"step_{step + 1}")
+        starred = ScratchTable(lookup(starred, renaming, [f"step_{step}"], "group"), "paths").rows
+    path = [f"step_{step}" for step in range(len(merges), -1, -1)]
+    cut = starred.repartitionByRange(math.ceil(memberships.count / BLOCK_MEMBERSHIPS), *path, "group")
+    return ScratchTable(cut.select("group", "node", F.spark_partition_id().alias("block")), "blocks").rows
+
+
+def _search_by_blocks(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Search every block in which a ``node`` has come nearer, until none does. Returns each reached node's ``distance``."""
+    known = nearer = ScratchTable(frontier, "distances")
+    while nearer.count:
+        touched = lookup(memberships, nearer, ["node"], "group", "left_semi").select("block").distinct()
+        active = memberships.join(broadcast_if_small(ScratchTable(touched, "touched")), "block")
+        blocks = lookup(active, known, ["node"], "group", "left").groupBy("block")
+        nearer = ScratchTable(blocks.applyInArrow(search_block, "node long, distance int"), "nearer")
+        shortest = known.rows.union(nearer.rows).groupBy("node").agg(F.min("distance").alias("distance"))
+        spent, known = known, ScratchTable(shortest, "distances")
+        spent.drop()
+    return known.rows
+
+
 def _next_level(memberships: DataFrame, levels: list[ScratchTable]) -> DataFrame:
     """The nodes one link beyond the last level."""
     frontier = levels[-1]
@@ -223,18 +259,19 @@ class _Links:
             everyone = self.cohorts.members.rows.selectExpr("member", "0 AS value")
             partners = partners.union(self.cohorts.sum_over_partners(everyone).select("member", "partners"))
         self.degrees = ScratchTable(partners.groupBy("node").agg(F.sum("partners").alias("degree")), "degrees")
+        self._senders = None
+        if not fits_broadcast(lists.sparkSession, self.degrees.size_bytes):
+            self._senders = SaltedRows(self._lists, ["node"], "part", self.degrees.rows.toDF("node", "count"))
 
     def pass_on(self, values: DataFrame) -> DataFrame:
         """Send each linked ``node``'s ``value`` along its links. A row is what a node gets from some ``partners``."""
-        if fits_broadcast(values.sparkSession, self.degrees.size_bytes):
+        if self._senders is None:
             # Each node fetches from its neighbours, so its sum is complete before the shuffle.
             links = self._lists.selectExpr("node", "explode_outer(neighbours) AS neighbour")
             received = links.join(F.broadcast(values.toDF("neighbour", "value")), "neighbour")
         else:
             # Each node sends to its neighbours, so the join has a row per list and not per link.
-            link_counts = self.degrees.rows.toDF("node", "count")
-            loaded = salted_join(self._lists, values, ["node"], "part", key_counts=link_counts)
-            received = loaded.selectExpr("explode(neighbours) AS node", "value")
+            received = self._senders.join(values).selectExpr("explode(neighbours) AS node", "value")
         inflow = received.selectExpr("node", "value", "1L AS partners")
         return inflow.union(self.cohorts.sum_over_partners(values.toDF("member", "value"))) if self.cohorts else inflow
 

@@ -26,15 +26,18 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     ordered = kept.agg(F.sort_array(F.collect_list(F.struct("item", "own"))).alias("rest"))
 
     growing = _extend(ordered.withColumn("chosen", F.slice("rest", 1, 0)))
-    levels = []
+    levels, spent = [], None
     while True:
-        candidates = ScratchTable(_extend(growing), "candidates").rows
-        counts = candidates.groupBy("key", "chosen").agg(F.sum("count").alias("count"))
+        candidates = ScratchTable(_extend(growing), "candidates")
+        if spent:
+            spent.drop()
+        spent = candidates
+        counts = candidates.rows.groupBy("key", "chosen").agg(F.sum("count").alias("count"))
         level = ScratchTable(counts.where(F.col("count") >= min_count), "sets")
         levels.append(level.rows)
         if level.count == 0:
             return union_all(levels).selectExpr("chosen.item AS items", "count", "chosen.own AS item_counts")
-        growing = lookup(candidates, level.select("key"), ["key"], "basket", "left_semi")
+        growing = lookup(candidates.rows, level.select("key"), ["key"], "basket", "left_semi")
 
 
 def _extend(sets: DataFrame) -> DataFrame:

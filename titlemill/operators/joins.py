@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.session import shuffle_partitions
-from titlemill.sources.scratch import Measured
+from titlemill.session import shuffle_partitions, temporary_settings
+from titlemill.sources.scratch import Measured, ScratchTable, checkpoint
 
 # The session setting for the largest measured size, in bytes, at which a table is broadcast.
 BROADCAST_SETTING = "spark.titlemill.broadcastBytes"
@@ -56,22 +56,49 @@ def salted_join(
     way, and ``table`` repeats that key for every part. ``how`` is inner, left, left_semi or left_anti.
     Pass ``key_counts`` (the keys and their ``count`` in ``rows``) if it is at hand, to save a pass.
     """
-    keys = list(keys)
-    if key_counts is None:
-        key_counts = rows.groupBy(*keys).count()
-    hot = F.broadcast(
+    hot = _hot_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts, keys, rows_per_salt)
+    return _dealt(rows, hot, keys, spread_by).join(_repeated(table, hot, keys), [*keys, "_salt"], how).drop("_salt")
+
+
+class SaltedRows:
+    """The fixed side of a ``salted_join`` that an iteration repeats. It is salted, shuffled and sorted only once."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, key_counts: DataFrame | None = None):
+        self._keys = list(keys)
+        key_counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
+        self._hot = ScratchTable(_hot_keys(key_counts, keys, ROWS_PER_SALT), "hot-keys").rows
+        # A checkpoint remembers its partitioning only if its plan is not adaptive.
+        with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            dealt = spread(_dealt(rows, self._hot, keys, spread_by), *keys, "_salt")
+            self._rows = checkpoint(dealt.sortWithinPartitions(*keys, "_salt"))
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """The inner join with ``table``, which alone is shuffled."""
+        repeated = _repeated(table, self._hot, self._keys)
+        return self._rows.hint("merge").join(repeated, [*self._keys, "_salt"]).drop("_salt")
+
+
+def _hot_keys(key_counts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    return (
         key_counts.where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .groupBy(F.xxhash64(*keys).alias("_hot"))
         .agg(F.least(F.ceil(F.max("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
     )
-    is_hot = F.xxhash64(*keys) == F.col("_hot")
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = table.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = dealt.drop("_hot", "_salts").join(repeated.drop("_hot", "_salts"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot"), "left")
+    return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    return _salted(rows, hot, keys, F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1))))
+
+
+def _repeated(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _salted(table, hot, keys, F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
 
 
 def lookup(

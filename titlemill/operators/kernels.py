@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +53,24 @@ def connect(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "leader": nodes[root]})
 
 
+def search_block(memberships: pa.Table) -> pa.Table:
+    """Each ``node`` that one block's groups bring nearer than its known ``distance``, with its new distance."""
+    groups_of, nodes_of, known = defaultdict(list), defaultdict(list), {}
+    for group, node, distance in zip(*(memberships[name].to_pylist() for name in ("group", "node", "distance"))):
+        groups_of[node].append(group)
+        nodes_of[group].append(node)
+        if distance is not None:
+            known[node] = distance
+    nearer, queue = {}, sorted((distance, node) for node, distance in known.items())
+    while queue:
+        distance, node = heapq.heappop(queue)
+        for other in (other for group in groups_of.pop(node, ()) for other in nodes_of.pop(group, ())):
+            if distance + 1 < known.get(other, sys.maxsize):
+                known[other] = nearer[other] = distance + 1
+                heapq.heappush(queue, (distance + 1, other))
+    return pa.table({"node": pa.array(list(nearer), pa.int64()), "distance": pa.array(nearer.values(), pa.int32())})
+
+
 def compare_peers(seats: pa.Table, limit: int) -> pa.Table:
     """For each seat, the most similar seats of the same ``member``, as the lists ``partners`` and ``scores``.
 

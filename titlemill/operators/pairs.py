@@ -7,11 +7,13 @@ proportional to the number of entries. Longer lists are handled exactly through
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemill.operators.joins import lookup, salted_join, spread
+from titlemill.operators.frames import union_all
+from titlemill.operators.joins import SaltedRows, lookup, salted_join, spread
 from titlemill.sources.scratch import ScratchTable
 
 LONG_LIST = 256
@@ -19,9 +21,14 @@ LONG_LIST = 256
 # Up to this length, pairing a list costs less than a shuffle to find its copies.
 TINY_LIST = 16
 
+# A cohort on more long lists than this is a hub. It has too many pairs of lists, and meets its partners directly.
+HUB_LISTS = 32
+
 # Tells from two members' roles on a list whether that list is of special interest. Must be symmetric.
 RoleTest = Callable[[Column, Column], Column]
 
+_MEETING = ("group", "cohort_a", "role_a", "cohort_b", "role_b")
+
 
 def merge_copies(lists: DataFrame, members: str, *other_arrays: str) -> DataFrame:
     """Make equal lists one, under their lowest ``group`` and with their number of ``copies``. Tiny lists stay."""
@@ -58,25 +65,24 @@ class Cohorts:
     Members of one cohort are interchangeable, so what two members share on long lists follows from
     their two cohorts. A list of 50,000 names that overlaps no other is one cohort, not a billion pairs.
 
-    The input has ``group``, ``member`` and ``role``. ``members`` maps each member to its ``cohort``.
-    ``overlaps`` has, for cohorts that meet, in both directions and each with itself, the number of
-    lists ``shared`` and of those ``marked`` by the role test.
+    The input has ``group``, ``member`` and ``role``. ``members`` maps each member to its ``cohort`` and its number of
+    ``lists``. ``overlaps`` has only the cohorts that meet on several lists, in both directions and each with itself,
+    with the number of lists ``shared`` and of those ``marked`` by the role test. They are found inside the
+    intersections of two lists, so cohorts that meet just once are never paired, unless one is a hub.
     """
 
     def __init__(self, memberships: DataFrame, is_marked: RoleTest = lambda a, b: F.lit(False)):
         # Two independent 64-bit digests of the member's lists, which need neither an order nor an array.
         digests = [F.bit_xor(F.xxhash64(F.lit(seed), "group", "role")) for seed in (1, 2)]
-        cohorts = memberships.groupBy("member").agg(F.concat_ws(":", *digests).alias("cohort"))
+        cohorts = memberships.groupBy("member").agg(F.concat_ws(":", *digests).alias("cohort"), F.count("*").alias("lists"))
         self.members = ScratchTable(cohorts, "cohorts")
+        seated = lookup(memberships, self.members, ["member"], "group").select("group", "cohort", "role", "lists")
+        self._seats = ScratchTable(seated.distinct(), "seats").rows
+        self._counts = _pair_counts(is_marked(F.col("role_a"), F.col("role_b")), F.lit(1))
 
-        seated = lookup(memberships, self.members, ["member"], "group").select("group", "cohort", "role").distinct()
-        seats = ScratchTable(seated, "seats").rows.select("group", F.struct("cohort", "role").alias("seat"))
-        pairs = tiled_pairs(seats.groupBy("group").agg(F.collect_list("seat").alias("seats")), "seats").select("a", "b")
-        one_way = (
-            pairs.union(seats.select("seat", "seat"))
-            .groupBy(F.col("a.cohort").alias("cohort_a"), F.col("b.cohort").alias("cohort_b"))
-            .agg(*_pair_counts(is_marked(F.col("a.role"), F.col("b.role")), F.lit(1)))
-        )
+        own = self._seats.select("group", "cohort", "role", "cohort", "role").toDF(*_MEETING)
+        meetings = union_all([own, self._meetings_in_intersections(), self._meetings_with_hubs()])
+        one_way = meetings.groupBy("cohort_a", "cohort_b").agg(*self._counts).where("shared > 1")
         both_ways = F.array_distinct(F.array(F.array("cohort_a", "cohort_b"), F.array("cohort_b", "cohort_a")))
         overlaps = one_way.withColumn("ends", F.explode(both_ways))
         self.overlaps = ScratchTable(
@@ -84,32 +90,79 @@ class Cohorts:
         )
 
     def annotate(self, pairs: DataFrame) -> DataFrame:
-        """Add ``long_shared`` and ``long_marked`` to member pairs ``a``, ``b``; 0 if no long list has both."""
+        """Add ``long_shared`` and ``long_marked`` to member pairs ``a``, ``b``; 0 if no long list has both.
+
+        The lists of the member who has fewer are looked up among those of the other.
+        """
         annotated = pairs
         for end, other in (("a", "b"), ("b", "a")):
-            cohorts = self.members.renamed(end, f"cohort_{end}")
+            cohorts = self.members.renamed(end, f"cohort_{end}", f"lists_{end}")
             annotated = lookup(ScratchTable(annotated, "pairs").rows, cohorts, [end], other, "left")
         ends = ["cohort_a", "cohort_b"]
-        annotated = ScratchTable(annotated.withColumn("_pair", F.xxhash64("a", "b")), "pairs").rows
-        matched = lookup(annotated, self.overlaps.renamed(*ends, "long_shared", "long_marked"), ends, "_pair", "left")
+        fewer_first = {end: F.expr(f"if(lists_a > lists_b, {other}, {end})") for end, other in (ends, ends[::-1])}
+        keyed = annotated.withColumns({**fewer_first, "_pair": F.xxhash64("a", "b")}).drop("lists_a", "lists_b")
+        annotated = ScratchTable(keyed, "pairs").rows
+
+        asked = salted_join(annotated.select(ends).dropna().distinct(), self._seats_as("a"), ["cohort_a"], "cohort_b")
+        met = asked.join(self._seats_as("b"), ["group", "cohort_b"]).groupBy(ends).agg(*self._counts)
+        shared = ScratchTable(met, "shared").renamed(*ends, "long_shared", "long_marked")
+        matched = lookup(annotated, shared, ends, "_pair", "left")
         return matched.drop(*ends, "_pair").fillna(0, ["long_shared", "long_marked"])
 
     def pairs(self, min_shared: int) -> DataFrame:
-        """The member pairs ``a < b`` with at least ``min_shared`` long lists in common, and no others."""
+        """The member pairs ``a < b`` with at least ``min_shared`` long lists in common, which is two or more."""
         pairs = self.overlaps.rows.where(F.col("shared") >= min_shared)
         for end in ("a", "b"):
-            members = self.members.rows.toDF(end, f"cohort_{end}")
+            members = self.members.rows.drop("lists").toDF(end, f"cohort_{end}")
             pairs = salted_join(spread(members, end), pairs, [f"cohort_{end}"], end, rows_per_salt=LONG_LIST)
         return pairs.where("a < b").select("a", "b", "shared", "marked")
 
     def sum_over_partners(self, values: DataFrame) -> DataFrame:
-        """Per ``member``: the summed ``value`` and the number of the ``partners`` that it meets on long lists."""
+        """Per ``member``: the summed ``value`` and the number of the ``partners`` that it meets on long lists.
+
+        Each list's sum goes to all its members. What that counts twice is taken back, by way of the overlaps.
+        """
+        by_cohort, by_list, overlaps = self._fixed_sides
+        sums = [F.sum("total").alias("total"), F.sum("size").alias("size")]
         own = values.join(self.members.rows, "member")
-        totals = own.groupBy("cohort").agg(F.sum("value"), F.count("*")).toDF("cohort_b", "total", "size")
-        met = salted_join(self.overlaps.rows, totals, ["cohort_b"], "cohort_a")
-        reach = met.groupBy("cohort_a").agg(F.sum("total"), F.sum("size")).toDF("cohort", "total", "size")
+        totals = own.groupBy("cohort").agg(F.sum("value").alias("total"), F.count("*").alias("size"))
+        from_lists = by_list.join(by_cohort.join(totals).groupBy("group").agg(*sums)).select("cohort", "total", "size")
+        surplus = overlaps.join(totals).selectExpr("cohort_a", "(1 - shared) * total", "(1 - shared) * size")
         # A cohort is no larger than one list, so this join has no hot key.
-        return own.join(reach, "cohort").selectExpr("member", "total - value AS value", "size - 1 AS partners")
+        reach = own.join(from_lists.union(surplus).groupBy("cohort").agg(*sums), "cohort")
+        return reach.selectExpr("member", "total - value AS value", "size - 1 AS partners")
+
+    @cached_property
+    def _fixed_sides(self) -> tuple[SaltedRows, SaltedRows, SaltedRows]:
+        seats = self._seats.select("group", "cohort")
+        overlaps = self.overlaps.rows.selectExpr("cohort_a", "cohort_b AS cohort", "shared")
+        return (
+            SaltedRows(seats, ["cohort"], "group"),
+            SaltedRows(seats, ["group"], "cohort"),
+            SaltedRows(overlaps, ["cohort"], "cohort_a"),
+        )
+
+    def _seats_as(self, end: str) -> DataFrame:
+        return self._seats.toDF("group", f"cohort_{end}", f"role_{end}", f"lists_{end}")
+
+    def _meetings_in_intersections(self) -> DataFrame:
+        """Each list on which two ordinary cohorts meet, if they meet on another too."""
+        ordinary = self._seats.where(F.col("lists").between(2, HUB_LISTS))
+        places = ordinary.groupBy("cohort").agg(F.collect_list(F.struct("group", "role")).alias("places"))
+        two_places = places.withColumn("one", F.explode("places")).withColumn("other", F.explode("places"))
+        intersections = (
+            two_places.where("one < other")
+            .groupBy(F.array("one.group", "other.group").alias("groups"))
+            .agg(F.collect_list(F.struct("cohort", F.array("one.role", "other.role").alias("roles"))).alias("seats"))
+        )
+        paired = tiled_pairs(intersections, "seats").select("a", "b", F.posexplode("groups").alias("side", "group"))
+        return paired.selectExpr("`group`", "a.cohort", "a.roles[side]", "b.cohort", "b.roles[side]").toDF(*_MEETING).distinct()
+
+    def _meetings_with_hubs(self) -> DataFrame:
+        hubs = self._seats_as("a").where(F.col("lists_a") > HUB_LISTS)
+        others = self._seats_as("b").where("lists_b > 1")
+        met = salted_join(others, hubs, ["group"], "cohort_b", rows_per_salt=LONG_LIST)
+        return met.where((F.col("lists_b") <= HUB_LISTS) | (F.col("cohort_a") < F.col("cohort_b"))).select(*_MEETING)
 
 
 def repeated_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> DataFrame:
@@ -117,6 +170,8 @@ def repeated_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> Da
 
     ``lists`` has a unique ``group``, the array of its distinct ``members``, and the array of their ``roles``.
     """
+    if min_shared < 2:
+        raise ValueError(f"a repeated pair shares at least two lists, not {min_shared}")
     length = F.size("members")
     stored = ScratchTable(lists, "lists", longest=F.max(length))
     on_short_lists = (

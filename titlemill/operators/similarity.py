@@ -11,9 +11,10 @@ and only a few of them enter the search. It has three parts, whose work is propo
   tags, the smallest are the most similar to any other item containing it. So each item looks up the
   few smallest holders of every subset of its popular members and labels.
 
-The result is the true best for every item when none has more than ``MEMBER_RUN`` popular members or
-``LABEL_RUN`` labels. Longer lists are searched run by run: every tag still takes part and similarities
-stay exact, but a partner that stands out only across runs can be missed.
+The result is the true best for every item when none is wide, with more than ``FEW_MEMBERS`` popular members or
+``FEW_LABELS`` labels. A wide item has too many subsets to list. It looks up MinHash bands over all its popular
+members and labels instead, from single tags up to the whole set. Equal items always meet, the more similar
+ones the more surely, and similarities stay exact.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ from titlemill.sources.scratch import ScratchTable
 MANY_COPIES = 64
 RARE_MEMBER_ITEMS = 256
 LONG_ITEM = 512
-MEMBER_RUN = 5
-LABEL_RUN = 4
+FEW_MEMBERS = 5
+FEW_LABELS = 4
+
+# A wide item orders its tags by this many hash functions, and takes the first tags of each order as a band.
+HASH_ORDERS = 16
+BAND_WIDTHS = (1, 2, 3, 4, 5, 6, 8, 11, 16, 32)
 
 # A seat is an item under one of its members. Python gets buckets of about this many rows.
 SEATS_PER_BUCKET = 4_000
@@ -136,29 +141,40 @@ def _pairs_with_long_items(items: DataFrame, popular: ScratchTable, limit: int)
 def _subsets_held(popular_seats: DataFrame) -> DataFrame:
     """One row per item and ``subset`` of its ``common`` tags, which are its popular members and its labels.
 
-    ``in_runs`` marks an item with lists so long that only the subsets within each run are taken.
+    A ``wide`` item holds its bands, and any other every subset with a member.
     """
     stars = F.sort_array(F.collect_list(F.xxhash64("member")))
     starred = spread(popular_seats, "number").groupBy("number", "id", "size", "labels").agg(stars.alias("stars"))
-    with_stars, chosen_stars = _subsets(starred, "stars", MEMBER_RUN, with_empty=False)
-    subsets, chosen_labels = _subsets(with_stars, "labels", LABEL_RUN, with_empty=True)
-    return subsets.select(
-        *("id", "number", "size"),
-        F.xxhash64(*chosen_stars, *chosen_labels).alias("subset"),
-        F.coalesce(*chosen_stars).alias("star"),
-        (F.bit_count("stars_mask") + F.bit_count("labels_mask")).alias("width"),
-        F.concat("stars", "labels").alias("common"),
-        ((F.size("stars") > MEMBER_RUN) | (F.size("labels") > LABEL_RUN)).alias("in_runs"),
+    is_wide = (F.size("stars") > FEW_MEMBERS) | (F.size("labels") > FEW_LABELS)
+    items = starred.withColumns({"common": F.concat("stars", "labels"), "wide": is_wide})
+    held = items.withColumn("chosen", F.explode(F.when(F.col("wide"), _bands()).otherwise(_subsets())))
+    return held.select(
+        *("id", "number", "size", "common", "wide"),
+        F.xxhash64("chosen").alias("subset"),
+        F.col("chosen")[0].alias("star"),
+        F.size("chosen").alias("width"),
     )
 
 
-def _subsets(rows: DataFrame, column: str, run: int, with_empty: bool) -> tuple[DataFrame, list[Column]]:
-    """A row for every subset of each ``run`` entries of an array, and those entries, null where left out."""
-    start, mask = f"{column}_start", f"{column}_mask"
-    runs = rows.withColumn(start, F.expr(f"explode(sequence(0, greatest(size({column}) - 1, 0), {run}))"))
-    last_mask = f"shiftleft(1, least(size({column}) - {start}, {run})) - 1"
-    subsets = runs.withColumn(mask, F.expr(f"explode(sequence({0 if with_empty else 1}, {last_mask}))"))
-    return subsets, [F.expr(f"if(bit_get({mask}, {bit}) = 1, {column}[{start} + {bit}], NULL)") for bit in range(run)]
+def _subsets() -> Column:
+    """Every subset of ``common`` that has one of the ``stars``, which come first in it."""
+    masks = F.expr("filter(sequence(1, shiftleft(1, size(common)) - 1), mask -> mask % shiftleft(1, size(stars)) > 0)")
+    return F.transform(masks, lambda mask: F.filter("common", lambda _, place: F.bit_get(mask, place) == 1))
+
+
+def _bands() -> Column:
+    """The whole of ``common``, each star alone, and under each hash order the first star with the first few tags."""
+
+    def bands_of(order: Column) -> Column:
+        def in_order(tags: str) -> Column:
+            ranked = F.transform(tags, lambda tag: F.struct(F.xxhash64(order, tag), tag.alias("tag")))
+            return F.sort_array(ranked)["tag"]
+
+        leading = F.array_union(F.slice(in_order("stars"), 1, 1), in_order("common"))
+        return F.transform(F.lit(list(BAND_WIDTHS)), lambda width: F.array_intersect("common", F.slice(leading, 1, width)))
+
+    hashed = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(HASH_ORDERS)), bands_of))
+    return F.array_distinct(F.concat(F.array("common"), F.transform("stars", lambda star: F.array(star)), hashed))
 
 
 def _smallest_holders(holders: DataFrame, limit: int) -> DataFrame:
@@ -171,15 +187,15 @@ def _smallest_holders(holders: DataFrame, limit: int) -> DataFrame:
     key = ["subset", "star"]
     # One more than the limit, since an item may find itself.
     shortlists = (
-        top_per_group(holders, key, ["size", "number"], limit + 1)
+        top_per_group(holders, key, ["size", F.xxhash64("subset", "number")], limit + 1)
         .groupBy(*key)
-        .agg(F.collect_list(F.struct("number", "size", "common")).alias("list"), F.max("in_runs").alias("any_in_runs"))
+        .agg(F.collect_list(F.struct("number", "size", "common")).alias("list"), F.max("wide").alias("any_wide"))
         .where(F.size("list") > 1)
-        .selectExpr(*key, "any_in_runs", "list.number AS partners", "list.size AS sizes", "list.common AS commons")
+        .selectExpr(*key, "any_wide", "list.number AS partners", "list.size AS sizes", "list.common AS commons")
     )
     in_full = F.zip_with(
         "commons", "sizes", lambda common, size: _jaccard(F.size(F.array_intersect("common", common)), size)
     )
     by_subset = F.transform("sizes", lambda size: _jaccard(F.col("width"), size))
-    scores = F.when(F.col("in_runs") | F.col("any_in_runs"), in_full).otherwise(by_subset)
+    scores = F.when(F.col("wide") | F.col("any_wide"), in_full).otherwise(by_subset)
     return salted_join(holders, shortlists, key, "number").select("id", "number", "partners", scores.alias("scores"))
