@@ -32,10 +32,10 @@ def figures(rows):
 @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=40).map(bytes), min_size=1, max_size=6))
 def test_a_transform_sorts_its_suffixes_and_can_be_read_back(passages):
     offsets = arrays.offsets_of([len(passage) for passage in passages])
-    rows = bwt.Rows(bwt.transform(np.frombuffer(b"".join(passages), dtype=np.uint8), offsets))
+    rows = bwt.Rows(bwt.transform(np.frombuffer(b"".join(passages), dtype=np.uint8), offsets, prefix=9)[0])
     suffixes = [(passages[number][len(passages[number]) - left :], number) for number, left in zip(*rows.places())]
     assert suffixes == sorted((text[i:], number) for number, text in enumerate(passages) for i in range(len(text) + 1))
-    assert [suffixes[row] for row in rows.ahead(5)] == [(suffix[5:], number) for suffix, number in suffixes]
+    assert [suffixes[row] for row in rows.ahead(np.arange(len(suffixes)), 5)] == [(suffix[5:], number) for suffix, number in suffixes]
     words = [int(word).to_bytes(8) if whole else None for word, whole in zip(*rows.leading_words())]
     assert words == [suffix[:8] if len(suffix) >= 8 else None for suffix, _ in suffixes]
 
@@ -52,7 +52,7 @@ def test_repeats_across_many_shards_equal_brute_force(spark):
     rng.shuffle(texts)
     docs = [*enumerate(texts), (900, ascii_text[600:660]), (901, ascii_text[660:720]), (902, ascii_text[600:720])]
     docs += docs[:20]
-    rows = remove_repeated_strings(documents(spark, [*docs, (None, source)]), shard_bytes=8000, range_entries=2000).collect()
+    rows = remove_repeated_strings(documents(spark, [*docs, (None, source)]), shard_bytes=1500).collect()
     assert len(rows) == len(docs) + 1
     assert figures(rows) == brute_force(docs, 100) | {None: (len(source.encode()), 0, [], source.encode())}
     assert all(row.text in (None, row.kept_bytes.decode(errors="replace")) for row in rows)
@@ -62,7 +62,7 @@ def test_repeats_across_many_shards_equal_brute_force(spark):
 def test_short_repeats_in_two_letters_without_broadcasts(spark, no_broadcasts):
     rng = random.Random(4)
     docs = [(number, "".join(rng.choices("ab", k=rng.randrange(90)))) for number in range(40)]
-    rows = remove_repeated_strings(documents(spark, docs), min_bytes=13, shard_bytes=600, range_entries=300).collect()
+    rows = remove_repeated_strings(documents(spark, docs), min_bytes=13, shard_bytes=100).collect()
     assert figures(rows) == brute_force(docs, 13)
 
 

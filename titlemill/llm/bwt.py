@@ -2,6 +2,7 @@
 
 A row is a suffix, in sorted order. Every passage ends in a marker of its own below all bytes, so with m
 passages, rows 0 to m - 1 are their ends. A transform holds the symbol before each row: a byte plus 1, or 0.
+A position counts the shard's bytes and markers from its start.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ import numpy as np
 
 from titlemill.llm.arrays import run_heads
 
-SYMBOL = np.dtype("<u2")
-
 # The bytes that fit one number, and so need no merge to be compared across shards.
 WORD_BYTES = 8
 
@@ -25,65 +24,76 @@ def doubling_steps(start: int, goal: int) -> Iterator[int]:
         start *= 2
 
 
-def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The transform of the passages that ``offsets`` cut from ``data``."""
+def transform(data: np.ndarray, offsets: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray]:
+    """The transform of the passages that ``offsets`` cut from ``data``, in the smallest type that holds it.
+
+    Also flags the positions that have a common prefix of ``prefix`` bytes with an earlier position.
+    """
     passages = len(offsets) - 1
     symbols = np.insert(data.astype(np.int64) + passages, offsets[1:], np.arange(passages))
-    return np.maximum(symbols - passages + 1, 0).astype(SYMBOL)[_suffix_array(symbols) - 1]
+    order, repeats = _sort_suffixes(symbols, prefix)
+    stored = np.maximum(symbols - passages + 1, 0)
+    return stored.astype(np.min_scalar_type(stored.max())).take(order - 1), repeats
 
 
-def _suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Suffix starts in sorted order, by prefix doubling on those still tied. The last symbol must be unique."""
+def _sort_suffixes(symbols: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array, by prefix doubling on the suffixes still tied, and all but the first of each tie at ``prefix``."""
     size, bits = len(symbols), int(symbols.max()).bit_length()
-    depth = 63 // bits
+    depth = min(63 // bits, prefix)
     padded, keys = np.pad(symbols, (0, depth)), np.zeros(size, dtype=np.int64)
     for ahead in range(depth):
-        keys = keys << bits | padded[ahead : ahead + size]
-    order, ranks = np.empty(size, dtype=np.int32), np.empty(size, dtype=np.int32)
-    rows = suffixes = np.arange(size, dtype=np.int32)
+        keys <<= bits
+        keys |= padded[ahead : ahead + size]
+    order, ranks, repeats = np.empty(size, dtype=np.intp), np.empty(size, dtype=np.int32), np.zeros(size, dtype=bool)
+    rows = suffixes = np.arange(size)
     while len(rows):
         by_key = np.argsort(keys)
-        suffixes, heads = suffixes[by_key], run_heads(keys[by_key])
-        order[rows] = suffixes
-        ranks[suffixes] = np.maximum.accumulate(rows * heads)
-        tied = ~(heads & np.append(heads[1:], True))
-        rows, suffixes = rows[tied], suffixes[tied]
-        keys = ranks[suffixes].astype(np.int64) << 32 | ranks[suffixes + depth]
-        depth *= 2
-    return order
+        suffixes, heads = suffixes.take(by_key), run_heads(keys.take(by_key))
+        first_rows = np.maximum.accumulate(rows * heads)
+        order[rows], ranks[suffixes] = suffixes, first_rows
+        if depth == prefix:
+            repeats[suffixes] = True
+            repeats[np.minimum.reduceat(suffixes, np.flatnonzero(heads))] = False
+        tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
+        rows, suffixes = rows.take(tied), suffixes.take(tied)
+        step = min(depth, prefix - depth) if depth < prefix else depth
+        keys, depth = first_rows.take(tied) << 32 | ranks.take(suffixes + step), depth + step
+    return order, repeats
 
 
 class Rows:
     """Steps through the text of a transform without spelling it out."""
 
     def __init__(self, symbols: np.ndarray):
-        self.passages = int(np.count_nonzero(symbols == 0))
+        self._passages = int(np.count_nonzero(symbols == 0))
         # Equal symbols keep their order between the last column and the first, so sorting inverts the LF mapping.
-        self._next = np.argsort(symbols, kind="stable").astype(np.int32)
-        self._first = symbols[self._next]
-        self._next[: self.passages] = np.arange(self.passages)
-
-    def ahead(self, distance: int) -> np.ndarray:
-        """For each row, the row that starts ``distance`` bytes later, or else the end of its passage."""
-        reached, stride = np.arange(len(self._next), dtype=np.int32), self._next
-        while distance:
+        self._next = np.argsort(symbols, kind="stable")
+        self._first = symbols.take(self._next)
+        self._next[: self._passages] = np.arange(self._passages)
+
+    def ahead(self, rows: np.ndarray, distance: int) -> np.ndarray:
+        """For each of the rows, the row that starts ``distance`` bytes later, or else the end of its passage."""
+        stride = self._next
+        while distance and len(rows):
             if distance % 2:
-                reached = stride[reached]
+                rows = stride.take(rows)
             distance //= 2
             if distance:
-                stride = stride[stride]
-        return reached
+                stride = stride.take(stride)
+        return rows
 
     def leading_words(self) -> tuple[np.ndarray, np.ndarray]:
         """Each row's first ``WORD_BYTES`` bytes as a number, and whether it has that many."""
         words, whole, stride = (self._first - 1).astype(np.uint8).astype(np.uint64), self._first > 0, self._next
         for step in doubling_steps(1, WORD_BYTES):
-            words, whole, stride = words << np.uint64(8 * step) | words[stride], whole[stride], stride[stride]
+            words, whole = words << np.uint64(8 * step) | words.take(stride), whole.take(stride)
+            stride = stride.take(stride)
         return words, whole
 
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """Each row's passage, and the number of bytes from its start to the end of that passage."""
         reached, remaining = self._next, (self._first > 0).astype(np.int32)
-        while reached.max() >= self.passages:
-            reached, remaining = reached[reached], remaining + remaining[reached]
+        while reached.max() >= self._passages:
+            remaining += remaining.take(reached)
+            reached = reached.take(reached)
         return reached, remaining

@@ -4,195 +4,228 @@ The method is that of Holt and McMillan (2014), with common prefixes as in Egidi
 for depth h, the rows of all shards are interleaved in the order of their first h bytes, and fall into blocks with
 a common prefix of at least h. A row's place in its block follows from the block of a later row of the same text,
 which the transform gives. A shard's rows never change their order, and no suffix is sorted or compared again.
+A block with the rows of only one shard is settled, since that shard knows its own common prefixes, and takes no
+part in later passes. The blocks left at the full depth are the intervals that repeat across shards.
 
-Three things fit this to a cluster. A pass is a shuffle, so it looks up to h bytes ahead instead of one. The interleave
-is never in one place: each shard holds the block numbers of its own rows, and tasks merge ranges of blocks. And a
-shard speaks for all its rows in a block at once, so a frequent passage costs one entry per shard. A block of one
-row is settled and takes no part in later passes. The blocks left at the full depth are the repeated intervals.
+Three things fit this to a cluster. A pass is a shuffle, so it looks up to h bytes ahead instead of one. The
+interleave is never in one place: each shard holds the block numbers of its own rows, and tasks merge ranges of
+blocks. And one entry speaks for all of a shard's rows in a block, so a frequent passage costs one entry per shard.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from titlemill.llm import arrays, bwt
 from titlemill.operators.joins import spread
+from titlemill.session import shuffle_partitions
 from titlemill.sources.scratch import BlobTable
 
-SHARD_BYTES = 2**20
+# Small shards stay in the processor's cache, and large ones send longer runs to each range. So unless it is
+# given, their size grows with the root of the total, within these bounds.
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 2**16, 2**21
 
-# A task merges a range of about this many entries. Beyond MAX_RANGES, which bounds the sample of range
-# borders that is collected, ranges grow instead.
-RANGE_ENTRIES = 2**18
+# This bounds the sample of range borders that is collected. Beyond it, ranges grow instead.
 MAX_RANGES = 2**20
 _SAMPLES_PER_RANGE = 4
 
-# A run of one shard's rows in the same block, whose rows ahead share a block too. The key is both block numbers.
-_ENTRY = np.dtype([("key", "S16"), ("several_rows", "?")])
+# An entry is the block numbers of a run of rows and of the rows ahead of them, as big-endian bytes that sort alike.
+# In the last pass, the number of the run's earliest passage follows, so that the first entry of a block is its earliest.
+_NUMBER = np.dtype(">u8")
+_KEY = np.dtype(f"S{2 * _NUMBER.itemsize}")
 
-# The answer for an entry: twice its new block's number within the range, plus 1 in the block's earliest shard.
+# The answer to an entry: twice its new block's number within the range, plus 1 for the block's first entry.
 _ANSWER = np.dtype("<u4")
 _SETTLED = 0
 
-_PASS_COLUMNS = "unsettled binary, heads binary, entries binary, samples binary"
+# What a stored shard keeps throughout, and what it holds for the pass at hand.
+_LASTING = ("shard", "places", "size", "transform", "repeats")
+_PASS_COLUMNS = "asking binary, heads binary, entries binary, samples binary, positions binary"
 
 
-def repeated_spans(
-    passages: DataFrame,
-    total_bytes: int,
-    min_bytes: int,
-    shard_bytes: int = SHARD_BYTES,
-    range_entries: int = RANGE_ENTRIES,
-) -> DataFrame:
+def repeated_spans(passages: DataFrame, total_bytes: int, min_bytes: int, shard_bytes: int | None = None) -> DataFrame:
     """The spans (``doc``, ``start``, ``end``) covered by strings of ``min_bytes`` that also start earlier.
 
-    ``passages`` has those three columns and the ``bytes`` between them, ``total_bytes`` in all. Earlier means in a
-    smaller ``doc`` or at a smaller place in the same one. No string's place may lie in two passages.
+    ``passages`` has those three columns and the ``bytes`` between them, ``total_bytes`` in all. No string's place may
+    lie in two passages. Earlier means in a smaller ``doc`` or at a smaller place in the same one. Passages with the
+    same ``anchor`` share a shard where they fit, which settles most blocks in the first pass.
     """
+    shard_bytes = shard_bytes or min(max(16 * math.isqrt(total_bytes), MIN_SHARD_BYTES), MAX_SHARD_BYTES)
     steps = list(bwt.doubling_steps(bwt.WORD_BYTES, min_bytes)) or [0]
-    place_type = passages.select("doc", "start", "end").schema.simpleString()
-    schema = f"shard long, places array<{place_type}>, transform binary, {_PASS_COLUMNS}"
 
-    def stored(shards: DataFrame) -> BlobTable:
-        return BlobTable(shards, "interleave", entries=F.sum(F.octet_length("entries")) / _ENTRY.itemsize)
-
-    def sample_stride(entries: float) -> int:
-        return math.ceil(max(range_entries, entries / MAX_RANGES) / _SAMPLES_PER_RANGE)
-
-    in_order = passages.repartitionByRange(math.ceil(total_bytes / shard_bytes) or 1, "doc", "start")
-    numbered = in_order.sortWithinPartitions("doc", "start").select(
-        F.monotonically_increasing_id().alias("number"), F.struct("doc", "start", "end").alias("place"), "bytes"
-    )
-    shards = stored(numbered.mapInArrow(_transformer(shard_bytes, steps[0], sample_stride(total_bytes)), schema))
-    for step in steps[1:]:
-        answers = _merge(shards.rows)
-        refine = _refiner(step, sample_stride(shards.measures["entries"] or 0))
-        refined = stored(_by_shard(shards.rows, answers.rows).applyInArrow(refine, schema))
+    def next_pass(most_entries: int) -> _Pass:
+        range_entries = max(2 * shard_bytes, most_entries // MAX_RANGES)
+        return _Pass(steps.pop(0), not steps, math.ceil(range_entries / _SAMPLES_PER_RANGE), min_bytes, shard_bytes)
+
+    place = F.struct(F.monotonically_increasing_id().alias("number"), "doc", "start", "end")
+    numbered = BlobTable(passages.orderBy("doc", "start").select(place.alias("place"), "anchor", "bytes"), "numbered")
+    shard_count = math.ceil(total_bytes / shard_bytes) or 1
+    tasks = max(min(shard_count, shuffle_partitions(passages.sparkSession)), shard_count // 64)
+    alike = numbered.rows.repartitionByRange(tasks, "anchor", "place.number").sortWithinPartitions("anchor", "place.number")
+    places = numbered.rows.schema["place"].dataType.simpleString()
+    schema = f"shard long, places array<{places}>, size long, transform binary, repeats binary, {_PASS_COLUMNS}"
+
+    current = next_pass(total_bytes)
+    shards = _stored(alike.mapInArrow(current.transform, schema))
+    numbered.drop()
+    answers = _merge(shards.rows, current)
+    while steps:
+        current = next_pass(shards.measures["entries"] or 0)
+        refined = _stored(_by_shard(shards.rows, answers.rows).applyInArrow(current.refiner(), schema))
         answers.drop()
         shards.drop()
-        shards = refined
-    finished = _by_shard(shards.rows, _merge(shards.rows).rows)
-    return finished.applyInArrow(lambda shard, answers: _later_occurrences(shard, answers, min_bytes), place_type)
+        shards, answers = refined, _merge(refined.rows, current)
+    finished = _by_shard(shards.rows.drop("transform"), answers.rows)
+    spans = passages.select("doc", "start", "end").schema.simpleString()
+    return finished.applyInArrow(lambda shard, answered: _later_occurrences(shard, answered, min_bytes), spans)
 
 
-def _merge(shards: DataFrame) -> BlobTable:
-    """Interleave the shards' entries range by range, and store the ``answers`` per ``shard`` and ``range``."""
-    samples = shards.select("samples").where(F.octet_length("samples") > 0).toArrow()["samples"]
-    borders = np.unique(np.sort(arrays.from_blobs(samples, "S16")[0])[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
+def _stored(shards: DataFrame) -> BlobTable:
+    return BlobTable(shards, "interleave", entries=F.ceil(F.sum(F.octet_length("entries")) / _KEY.itemsize))
 
-    def cut_into_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, blob in zip(batch["shard"], batch["entries"], strict=True):
-                entries = np.frombuffer(blob.as_buffer(), dtype=_ENTRY)
-                ranges = np.cumsum(np.bincount(np.searchsorted(entries["key"], borders), minlength=len(entries)))
-                starts = np.flatnonzero(arrays.run_heads(ranges[: len(entries)]))
-                runs = arrays.to_blobs(entries, np.append(starts, len(entries)))
-                yield pa.record_batch({"range": ranges[starts], "shard": pa.repeat(shard, len(starts)), "run": runs})
 
-    runs = shards.select("shard", "entries").mapInArrow(cut_into_ranges, "range long, shard long, run binary")
-    merged = spread(runs, "range").groupBy("range").applyInArrow(_merge_range, "range long, shard long, answers binary")
+def _merge(shards: DataFrame, current: _Pass) -> BlobTable:
+    """Interleave the shards' entries range by range, and store the ``answers`` per ``shard`` and ``range``."""
+    samples = shards.select("samples").where(F.octet_length("samples") > 0).toArrow()["samples"]
+    borders = np.unique(np.sort(arrays.from_blobs(samples, _KEY)[0])[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
+    runs = shards.select("shard", "entries").mapInArrow(
+        lambda batches: current.cut_into_ranges(batches, borders), "range long, shard long, run binary"
+    )
+    ranges = spread(runs, "range").groupBy("range")
+    merged = ranges.applyInArrow(lambda rows: current.merge_range(rows), "range long, shard long, answers binary")
     return BlobTable(merged, "answers")
 
 
-def _merge_range(runs: pa.Table) -> pa.Table:
-    runs = runs.sort_by("shard")
-    entries, offsets = arrays.from_blobs(runs["run"], _ENTRY)
-    # NumPy's stable sort finds the shards' sorted runs and merges them, earlier shards first among equals.
-    interleave = np.argsort(entries["key"], kind="stable")
-    heads = arrays.run_heads(entries["key"][interleave])
-    alone = heads & np.append(heads[1:], True) & ~entries["several_rows"][interleave]
-    answers = np.empty(len(entries), dtype=_ANSWER)
-    answers[interleave] = np.where(alone, _SETTLED, 2 * np.cumsum(heads & ~alone) + heads)
-    return runs.drop_columns("run").append_column("answers", arrays.to_blobs(answers, offsets))
-
-
-def _by_shard(shards: DataFrame, answers: DataFrame):
+def _by_shard(shards: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
     left, right = (spread(side, "shard").groupBy("shard") for side in (shards.drop("entries", "samples"), answers))
     return left.cogroup(right)
 
 
-def _transformer(shard_bytes: int, step: int, stride: int):
-    """The task that cuts ordered passages into shards, transforms them and prepares the first pass."""
-
-    def build(passages: pa.Table) -> pa.RecordBatch:
-        symbols = bwt.transform(*arrays.bytes_of(passages["bytes"]))
-        rows, number = bwt.Rows(symbols), passages["number"][0].as_py()
-        places = pa.ListArray.from_arrays([0, len(passages)], passages["place"].combine_chunks())
-        asked = _next_pass(number, rows, *rows.leading_words(), step, stride)
-        return pa.record_batch({"shard": [number], "places": places, "transform": [symbols.tobytes()], **asked})
-
-    def build_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in arrays.pieces(batch["bytes"], shard_bytes * 5 // 4):
-                yield build(pa.table(batch[piece]))
-
-    return build_all
+@dataclass(frozen=True)
+class _Pass:
+    """What tasks do for the pass that goes ``step`` bytes deeper."""
 
+    step: int
+    is_last: bool
+    sample_stride: int
+    min_bytes: int
+    shard_bytes: int
 
-def _refiner(step: int, stride: int):
-    """The task that takes a shard's answers and prepares its next pass."""
+    @property
+    def entry(self) -> np.dtype:
+        return np.dtype(f"S{_KEY.itemsize + self.is_last * _NUMBER.itemsize}")
 
-    def refine(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        blocks, unsettled, _ = _blocks(shard, answers)
-        asked = _next_pass(shard["shard"][0].as_py(), _rows(shard), blocks, unsettled, step, stride)
-        return pa.table({**{name: shard[name] for name in ("shard", "places", "transform")}, **asked})
+    def transform(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut passages into shards, transform these, and make their entries for this pass as the first."""
+        for batch in batches:
+            for piece in arrays.pieces(batch["bytes"], self.shard_bytes):
+                passages = batch[piece].take(np.argsort(batch["place"].field("number")[piece]))
+                places = passages["place"]
+                symbols, repeats = bwt.transform(*arrays.bytes_of(passages["bytes"]), self.min_bytes)
+                rows = bwt.Rows(symbols)
+                yield pa.record_batch(
+                    {
+                        "shard": places.field("number")[:1],
+                        "places": pa.ListArray.from_arrays([0, len(places)], places),
+                        "size": [len(symbols)],
+                        "transform": [symbols.tobytes()],
+                        "repeats": [np.packbits(repeats).tobytes()],
+                        **self._entries(places, rows, *rows.leading_words()),
+                    }
+                )
+
+    def refiner(self):
+        """The function that makes a shard's entries for this pass from the answers to the one before."""
+
+        def refine(shard: pa.Table, answers: pa.Table) -> pa.Table:
+            stored, size = arrays.bytes_of(shard["transform"])[0], shard["size"][0].as_py()
+            rows = bwt.Rows(stored.view(f"u{len(stored) // size}"))
+            asked = np.flatnonzero(_flags(shard["asking"], size))
+            blocks = np.zeros(size, dtype=np.uint64)
+            blocks[asked] = (_in_order(answers) // 2)[np.cumsum(_flags(shard["heads"], len(asked))) - 1]
+            entries = self._entries(shard["places"][0].values, rows, blocks, blocks != _SETTLED)
+            return pa.table({**{name: shard[name] for name in _LASTING}, **entries})
+
+        return refine
+
+    def _entries(self, places: pa.Array, rows: bwt.Rows, blocks: np.ndarray, unsettled: np.ndarray) -> dict[str, list]:
+        """A shard's entries in order, and which rows each stands for. A row is settled if the row ahead is."""
+        asking = np.flatnonzero(unsettled)
+        ahead = rows.ahead(asking, self.step)
+        asking, ahead = asking[unsettled[ahead]], ahead[unsettled[ahead]]
+        heads = arrays.run_heads(blocks[asking], blocks[ahead])
+        numbers, positions = [blocks[asking[heads]], blocks[ahead[heads]]], np.empty(0, dtype=np.int64)
+        if self.is_last and len(asking):
+            passage, remaining = (column[asking] for column in rows.places())
+            runs = np.flatnonzero(heads)
+            positions = np.minimum.reduceat(_offsets(places)[passage + 1] - 1 - remaining, runs)
+            numbers.append(places.field("number").to_numpy()[np.minimum.reduceat(passage, runs)].astype(np.uint64))
+        entries = np.column_stack(numbers).astype(_NUMBER)
+        first_sample = np.random.default_rng([places.field("number")[0].as_py(), self.step]).integers(self.sample_stride)
+        parts = {
+            "asking": np.packbits(np.bincount(asking, minlength=len(blocks)) > 0),
+            "heads": np.packbits(heads),
+            "entries": entries,
+            "samples": entries[first_sample :: self.sample_stride, :2],
+            "positions": positions,
+        }
+        return {name: [part.tobytes()] for name, part in parts.items()}
+
+    def cut_into_ranges(self, batches: Iterator[pa.RecordBatch], borders: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A row for each shard's run of entries between two borders."""
+        for batch in batches:
+            for shard, blob in zip(batch["shard"], batch["entries"], strict=True):
+                entries = np.frombuffer(blob.as_buffer(), dtype=self.entry)
+                ranges = np.cumsum(np.bincount(np.searchsorted(entries, borders), minlength=len(entries)))
+                starts = np.flatnonzero(arrays.run_heads(ranges[: len(entries)]))
+                runs = arrays.to_blobs(entries, np.append(starts, len(entries)))
+                yield pa.record_batch({"range": ranges[starts], "shard": pa.repeat(shard, len(starts)), "run": runs})
 
-    return refine
+    def merge_range(self, runs: pa.Table) -> pa.Table:
+        """Interleave the runs of one range, and answer each entry with its block."""
+        entries, offsets = arrays.from_blobs(runs["run"], self.entry)
+        # NumPy's stable sort finds the shards' sorted runs and merges them.
+        interleave = np.argsort(entries, kind="stable")
+        heads = arrays.run_heads(*entries.view(np.uint64).reshape(len(entries), -1).take(interleave, axis=0).T[:2])
+        alone = heads & np.append(heads[1:], True)
+        answers = np.empty(len(entries), dtype=_ANSWER)
+        answers[interleave] = np.where(alone, _SETTLED, 2 * np.cumsum(heads & ~alone) + heads)
+        return runs.drop_columns("run").append_column("answers", arrays.to_blobs(answers, offsets))
 
 
-def _next_pass(
-    shard: int, rows: bwt.Rows, blocks: np.ndarray, unsettled: np.ndarray, step: int, stride: int
-) -> dict[str, list[bytes]]:
-    """A shard's entries for the pass that goes ``step`` bytes deeper, in order, and which rows each stands for."""
-    ahead = rows.ahead(step)
-    unsettled = unsettled & unsettled[ahead]
-    own, later = blocks[unsettled], blocks[ahead[unsettled]]
-    heads = arrays.run_heads(own, later)
-    entries = np.empty(np.count_nonzero(heads), dtype=_ENTRY)
-    entries["key"] = np.column_stack([own[heads], later[heads]]).astype(">u8").view("S16").ravel()
-    entries["several_rows"] = np.diff(np.flatnonzero(heads), append=len(heads)) > 1
-    samples = entries["key"][np.random.default_rng([shard, step]).integers(stride) :: stride]
-    parts = {"unsettled": np.packbits(unsettled), "heads": np.packbits(heads), "entries": entries, "samples": samples}
-    return {name: [part.tobytes()] for name, part in parts.items()}
+def _flags(packed: pa.ChunkedArray, count: int) -> np.ndarray:
+    return np.unpackbits(arrays.bytes_of(packed)[0], count=count).view(bool)
 
 
-def _rows(shard: pa.Table) -> bwt.Rows:
-    return bwt.Rows(arrays.from_blobs(shard["transform"], bwt.SYMBOL)[0])
+def _offsets(places: pa.Array) -> np.ndarray:
+    """The position at which each passage of a shard starts."""
+    return arrays.offsets_of(places.field("end").to_numpy() - places.field("start").to_numpy() + 1)
 
 
-def _blocks(shard: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per row after a pass: its block's number, whether it is unsettled, and whether no earlier shard shares the block."""
-    size = len(shard["transform"][0].as_buffer()) // bwt.SYMBOL.itemsize
-    asked = np.flatnonzero(np.unpackbits(arrays.bytes_of(shard["unsettled"])[0], count=size))
-    entry_of = np.cumsum(np.unpackbits(arrays.bytes_of(shard["heads"])[0], count=len(asked)), dtype=np.int64) - 1
+def _in_order(answers: pa.Table) -> np.ndarray:
+    """A shard's answers in the order of its entries, with the range in the high bits of those not settled."""
     answers = answers.sort_by("range")
     codes, offsets = arrays.from_blobs(answers["answers"], _ANSWER)
     ranges = np.repeat(answers["range"].to_numpy().astype(np.uint64), np.diff(offsets))
-    numbers = np.zeros(size, dtype=np.uint64)
-    numbers[asked] = np.where(codes == _SETTLED, codes, ranges << np.uint64(32) | codes)[entry_of]
-    return numbers >> np.uint64(1), numbers != _SETTLED, numbers % 2 == 1
+    return np.where(codes == _SETTLED, codes, ranges << np.uint64(32) | codes)
 
 
 def _later_occurrences(shard: pa.Table, answers: pa.Table, min_bytes: int) -> pa.Table:
-    """The spans of a shard's rows in repeated intervals, except for the earliest row of each interval."""
-    blocks, repeated, earliest_shard = _blocks(shard, answers)
+    """The spans of a shard's strings that start earlier in the same shard or in another."""
+    later, codes = _flags(shard["repeats"], shard["size"][0].as_py()), _in_order(answers)
+    later[arrays.from_blobs(shard["positions"], np.int64)[0][(codes != _SETTLED) & (codes % 2 == 0)]] = True
+    first, beyond = np.flatnonzero(np.diff(later, prepend=False, append=False)).reshape(-1, 2).T
     places = shard["places"][0].values
-    starts, ends = places.field("start").to_numpy(), places.field("end").to_numpy()
-    offsets = arrays.offsets_of(ends - starts)
-    passage, remaining = (column[repeated] for column in _rows(shard).places())
-    positions = offsets[passage + 1] - remaining
-    heads = arrays.run_heads(blocks[repeated])
-    first_here = np.minimum.reduceat(positions, np.flatnonzero(heads))[np.cumsum(heads) - 1]
-    later = np.sort(positions[~earliest_shard[repeated] | (positions > first_here)])
-
-    runs = np.flatnonzero(arrays.run_heads(later - np.arange(len(later))))
-    passage = np.searchsorted(offsets, later[runs], side="right") - 1
-    start = later[runs] - offsets[passage] + starts[passage]
-    end = start + np.diff(runs, append=len(later)) - 1 + min_bytes
-    return pa.table({"doc": places.field("doc").take(passage), "start": start.astype(np.int32), "end": end.astype(np.int32)})
+    offsets = _offsets(places)
+    passage = np.searchsorted(offsets, first, side="right") - 1
+    start = first - offsets[passage] + places.field("start").to_numpy()[passage]
+    spans = {"start": start.astype(np.int32), "end": (start + beyond - first - 1 + min_bytes).astype(np.int32)}
+    return pa.table({"doc": places.field("doc").take(passage), **spans})

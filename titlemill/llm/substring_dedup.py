@@ -1,9 +1,9 @@
 """Exact removal of long strings that occur earlier in the corpus, by merged Burrows-Wheeler transforms.
 
 Suffix structures take many times the space of their text, so two lossless steps choose what is indexed. Text that
-provably holds no repeat is left out (``winnowing``), and of texts or passages that are equal throughout, only the first
-goes in. The passages are cut into shards in corpus order and transformed, and the shards are merged
-(``interleave``), which finds the repeated intervals and their earliest rows.
+provably holds no repeat is left out (``winnowing``), and of documents that are equal throughout, only the first
+goes in. The passages that remain are cut into shards and transformed, and the shards are merged (``interleave``),
+which finds the repeated intervals and their earliest rows.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from titlemill.llm import interleave, spans
 from titlemill.llm.bwt import WORD_BYTES
 from titlemill.llm.rows import annotate, document_key
 from titlemill.llm.winnowing import repeatable_spans
-from titlemill.operators.frames import union_all
 from titlemill.operators.joins import broadcast_if_small
+from titlemill.operators.ranking import keep_first
 from titlemill.sources.scratch import BlobTable, ScratchTable
 
 MIN_BYTES = 100
@@ -28,8 +28,7 @@ _STARTS_PER_PASSAGE = 20
 def remove_repeated_strings(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
-    shard_bytes: int = interleave.SHARD_BYTES,
-    range_entries: int = interleave.RANGE_ENTRIES,
+    shard_bytes: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -49,17 +48,18 @@ def remove_repeated_strings(
     long_enough = docs.where(F.col(id_column).isNotNull() & (F.octet_length(text) >= min_bytes))
     texts = long_enough.select(key.alias("doc"), text.alias("text"))
 
-    whole = texts.select("doc", F.lit(0).alias("start"), F.octet_length("text").alias("end"), F.unhex(F.sha2("text", 256)).alias("bytes"))
-    digests = ScratchTable(whole, "digests", total=F.sum("end"))
-    copied_texts = ScratchTable(_later_copies(digests.rows, _first_copies(digests.rows)), "copies")
-    originals = texts.join(broadcast_if_small(copied_texts.select("doc")), "doc", "left_anti")
-
-    passages = BlobTable(_repeatable_passages(originals, digests.measures["total"] or 0, min_bytes), "passages")
-    distinct = BlobTable(_first_copies(passages.rows), "distinct", total=F.sum(F.octet_length("bytes")))
-    repeats = interleave.repeated_spans(distinct.rows, distinct.measures["total"] or 0, min_bytes, shard_bytes, range_entries)
-    found = union_all([repeats, _later_copies(passages.rows, distinct.rows), copied_texts.rows])
-    removals = ScratchTable(spans.merge_spans(found, "doc"), "removals")
-    for table in (digests, copied_texts, passages, distinct):
+    sized = texts.select("doc", F.octet_length("text").alias("end"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = ScratchTable(sized, "digests", total=F.sum("end"))
+    firsts = digests.rows.groupBy("digest").agg(F.min("doc").alias("doc"))
+    later = digests.rows.join(firsts, "doc", "left_anti").select("doc", F.lit(0).alias("start"), "end")
+    copies = ScratchTable(later, "copies")
+    originals = texts.join(broadcast_if_small(copies.select("doc")), "doc", "left_anti")
+
+    repeatable = _repeatable_passages(originals, digests.measures["total"] or 0, min_bytes)
+    passages = BlobTable(repeatable, "passages", total=F.sum(F.octet_length("bytes")))
+    repeats = interleave.repeated_spans(passages.rows, passages.measures["total"] or 0, min_bytes, shard_bytes)
+    removals = ScratchTable(spans.merge_spans(repeats.unionByName(copies.rows), "doc"), "removals")
+    for table in (digests, copies, passages):
         table.drop()
 
     def columns(found: Column) -> dict[str, Column]:
@@ -76,26 +76,19 @@ def remove_repeated_strings(
     return annotate(docs, key, removals, columns)
 
 
-def _first_copies(passages: DataFrame) -> DataFrame:
-    first = passages.groupBy("bytes").agg(F.min(F.struct("doc", "start", "end")).alias("first"))
-    return first.select("first.*", "bytes")
-
-
-def _later_copies(passages: DataFrame, firsts: DataFrame) -> DataFrame:
-    return passages.drop("bytes").join(firsts.select("doc", "start"), ["doc", "start"], "left_anti")
-
-
 def _repeatable_passages(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
-    """Passages (``doc``, ``start``, ``end``, ``bytes``) of bounded length that hold each repeatable window once."""
+    """Passages of bounded length that hold each repeatable window once, even if its row is repeated."""
     keyed = texts.withColumn("key", F.xxhash64("doc"))
-    repeatable = ScratchTable(spans.merge_spans(repeatable_spans(keyed.drop("doc"), total_bytes, window), "key"), "spans")
+    by_text = repeatable_spans(keyed.drop("doc"), total_bytes, window).groupBy("key")
+    repeatable = ScratchTable(by_text.agg(F.collect_list(F.struct("start", "end", "anchor")).alias("spans")), "spans")
     matched = keyed.join(broadcast_if_small(repeatable), "key").select("doc", "spans", F.col("text").cast("binary"))
     stride = _STARTS_PER_PASSAGE * window
     start, end = F.col("start"), F.least("end", F.octet_length("text"))
     stretches = matched.select("doc", "text", F.inline("spans")).withColumn("end", end).where(end - start >= window)
     cut = stretches.withColumn("start", F.explode(F.sequence(start, end - window, F.lit(stride))))
     cut = cut.withColumn("end", F.least(end, start + (stride + window - 1)))
-    return cut.select("doc", "start", "end", F.substr("text", start + 1, end - start).alias("bytes"))
+    passages = cut.select("doc", "start", "end", "anchor", F.substr("text", start + 1, end - start).alias("bytes"))
+    return keep_first(passages, ["doc", "start"], ["end"])
 
 
 def _without_bytes(text: Column, removed: Column) -> Column:

@@ -21,8 +21,8 @@ from titlemill.session import shuffle_partitions
 # An anchor, and the span of the consecutive windows that chose it in the text with that key.
 _ANCHOR = np.dtype([("hash", "<u8"), ("key", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
-# In place of the hash of an anchor that is known to repeat, and so need not meet its equals.
-_REPEATED = 0
+# The lowest bit of a hash marks an anchor that is known to repeat, and so need not meet its equals.
+_REPEATED = np.uint64(1)
 
 # Anchors that a task holds at once, on either side of the shuffle.
 _PART_ANCHORS = 2**18
@@ -32,7 +32,10 @@ _SWEEP_WINDOWS = 2**15
 
 
 def repeatable_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
-    """Spans (``key``, ``start``, ``end``) of ``texts`` (``key``, ``text``) that hold every repeated ``window`` of bytes."""
+    """Disjoint spans of ``texts`` (``key``, ``text``) that hold every repeated ``window`` of bytes.
+
+    A span has its text's ``key``, its ``start`` and ``end``, and the least hash of its anchors as ``anchor``.
+    """
     parts = max(math.ceil(4 * total_bytes / window / _PART_ANCHORS), shuffle_partitions(texts.sparkSession))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,13 +46,14 @@ def repeatable_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFra
                 held.append(_anchors(data, offsets, keys, first, window))
                 count += len(held[-1])
                 if count >= _PART_ANCHORS:
-                    yield _pack(np.concatenate(held), parts)
+                    yield _by_hash(np.concatenate(held), parts)
                     held, count = [], 0
         if held:
-            yield _pack(np.concatenate(held), parts)
+            yield _by_hash(np.concatenate(held), parts)
 
-    dealt = texts.mapInArrow(deal, "part long, anchors binary")
-    return dealt.groupBy("part").applyInArrow(_repeated, "key long, start int, end int")
+    packed = "part long, anchors binary"
+    repeated = texts.mapInArrow(deal, packed).groupBy("part").applyInArrow(lambda part: _repeated(part, parts), packed)
+    return repeated.groupBy("part").applyInArrow(_joined_spans, "key long, start int, end int, anchor long")
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, first: int, window: int) -> np.ndarray:
@@ -69,29 +73,52 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, first: int
 
     text = np.searchsorted(offsets, first + places, side="right") - 1
     anchors = np.empty(len(starts), dtype=_ANCHOR)
-    anchors["hash"], anchors["key"] = hashes[places], keys[text]
+    anchors["hash"], anchors["key"] = hashes[places] & ~_REPEATED, keys[text]
     anchors["start"] = np.maximum(first + starts - offsets[text], 0)
     ends = first + np.append(starts[1:], len(least)) + window - 1
     anchors["end"] = np.minimum(ends, offsets[text + 1]) - offsets[text]
     return anchors[anchors["end"] - anchors["start"] >= window]
 
 
-def _pack(anchors: np.ndarray, parts: int) -> pa.RecordBatch:
-    """A row per part. Two of a kind go to the part of their hash, and any more are dealt out evenly."""
+def _by_hash(anchors: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Two anchors of a kind go to the part of their hash, and any more are dealt out evenly."""
     anchors = anchors.take(np.argsort(anchors["hash"]))
-    part = ((anchors["hash"] >> np.uint64(16)) % np.uint64(parts)).astype(np.int64)
+    part = (anchors["hash"] >> np.uint64(16)).astype(np.int64)
     surplus = np.flatnonzero(anchors["hash"][2:] == anchors["hash"][:-2]) + 2
-    anchors["hash"][surplus], part[surplus] = _REPEATED, (part[surplus] + surplus) % parts
+    anchors["hash"][surplus] |= _REPEATED
+    part[surplus] += surplus
+    return _packed(anchors, part % parts)
+
+
+def _packed(anchors: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
     by_part = np.argsort(part)
     starts = np.flatnonzero(arrays.run_heads(part[by_part]))
-    packed = arrays.to_blobs(anchors.take(by_part), np.append(starts, len(anchors)))
-    return pa.record_batch({"part": part[by_part[starts]], "anchors": packed})
+    blobs = arrays.to_blobs(anchors.take(by_part), np.append(starts, len(anchors)))
+    return pa.record_batch({"part": part[by_part[starts]], "anchors": blobs})
 
 
-def _repeated(part: pa.Table) -> pa.Table:
+def _repeated(part: pa.Table, parts: int) -> pa.Table:
+    """The anchors of a part that are not alone, dealt out again by their text."""
     anchors = arrays.from_blobs(part["anchors"], _ANCHOR)[0]
     by_hash = np.argsort(anchors["hash"])
     hashes = anchors["hash"][by_hash]
     heads = arrays.run_heads(hashes)
-    found = anchors.take(by_hash[~(heads & np.append(heads[1:], True)) | (hashes == _REPEATED)])
-    return pa.table({name: np.ascontiguousarray(found[name]) for name in ("key", "start", "end")})
+    found = anchors.take(by_hash[~(heads & np.append(heads[1:], True)) | (hashes & _REPEATED != 0)])
+    return pa.table(_packed(found, found["key"] % parts))
+
+
+def _joined_spans(part: pa.Table) -> pa.Table:
+    anchors = arrays.from_blobs(part["anchors"], _ANCHOR)[0]
+    text = pa.array(anchors["key"]).dictionary_encode().indices.to_numpy().astype(np.int64) << 32
+    in_order = np.argsort(text | anchors["start"])
+    anchors, text = anchors.take(in_order), text[in_order]
+    reached = np.maximum.accumulate(text | anchors["end"])
+    first = np.flatnonzero(np.append(True, (text | anchors["start"])[1:] > reached[:-1]))
+    return pa.table(
+        {
+            "key": anchors["key"][first],
+            "start": anchors["start"][first],
+            "end": np.maximum.reduceat(anchors["end"], first),
+            "anchor": np.minimum.reduceat(anchors["hash"] | _REPEATED, first).view(np.int64),
+        }
+    )
