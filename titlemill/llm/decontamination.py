@@ -118,4 +118,4 @@ def _verified_hits(texts: DataFrame, known: ScratchTable) -> DataFrame:
     )
     probable = lookup(windows, known.select("hash"), ["hash"], "doc", "left_semi")
     spelled = probable.select("doc", "start", (F.col("start") + width).alias("end"), F.concat_ws(" ", "words").alias("wording"))
-    return lookup(spelled, known.select("wording", "item_ids"), ["wording"], "doc").drop("wording")
+    return lookup(spelled.distinct(), known.select("wording", "item_ids"), ["wording"], "doc").drop("wording")

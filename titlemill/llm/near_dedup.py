@@ -22,6 +22,7 @@ from titlemill.llm.components import connected_components
 from titlemill.llm.rows import annotate, document_key, spare_name
 from titlemill.llm.shingles import SKETCH_TYPES, MinHash
 from titlemill.operators.joins import broadcast_if_small, lookup, spread
+from titlemill.operators.ranking import keep_first
 from titlemill.sources.scratch import BlobTable, ScratchTable
 
 # Either side of a tile holds about this many shingles, and a small set counts as if it had the least number.
@@ -101,6 +102,8 @@ class NearDuplicates:
         wanted = ScratchTable(nodes.select("doc", "node").join(members.rows, "node", "left_semi"), "candidates")
         texts = self._texts.join(broadcast_if_small(wanted), "doc").drop("doc")
         sets = BlobTable(self._sketch(texts, ["bands", "signature", "shingles"]), "sets")
+        if sets.count > wanted.count:
+            sets = BlobTable(keep_first(sets.rows, ["node"], ["signature"]), "sets")
 
         others = members.rows.where(F.col("node") != F.col("pivot"))
         leaders = connected_components(self._compare(_seats_at_pivots(members.rows), sets.rows))
