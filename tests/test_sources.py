@@ -9,7 +9,9 @@ from pathlib import Path
 import pytest
 
 from titlemill.catalog.cleaning import clean_titles
+from titlemill.catalog.discovery import similar_titles
 from titlemill.errors import JobError, SchemaError
+from titlemill.learning.proposals import propose_ratings
 from titlemill.schema import EXPORT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, RECORD_COLUMNS
 from titlemill.session import temporary_settings
 from titlemill.sources import lines, scratch
@@ -67,6 +69,8 @@ def test_missing_input_column_or_type_fails_clearly(spark, tmp_path):
         read_export(spark, str(tmp_path / "narrow"))
     with pytest.raises(SchemaError, match="release_year is string, not int"):
         read_table(spark, str(tmp_path / "mistyped"), EXPORT_SCHEMA)
+    with pytest.raises(SchemaError, match="release_year is string, not int"):
+        read_export(spark, str(tmp_path / "mistyped"))
     with pytest.raises(SchemaError, match="lacks the column.* cast"):
         read_table_stream(spark, str(tmp_path / "narrow"), EXPORT_SCHEMA)
 
@@ -79,7 +83,7 @@ def test_the_earliest_row_wins_across_files_and_splits(spark, tmp_path, file_for
         if file_format == "parquet":
             write_table(path, records, RAW_SCHEMA)
         elif file_format == "json":
-            path.write_text("".join(json.dumps(record) + "\n" for record in records))
+            path.write_text("".join(json.dumps(dict.fromkeys(RAW_COLUMNS) | record) + "\n" for record in records))
         else:
             with path.open("w") as file:
                 writer = csv.DictWriter(file, RAW_COLUMNS)
@@ -91,6 +95,32 @@ def test_the_earliest_row_wins_across_files_and_splits(spark, tmp_path, file_for
     assert_same_rows(kept, [(f"s{row}", f"a{row}", 2000) for row in range(700)])
 
 
+def test_json_without_the_columns_or_with_colliding_ones_is_refused(spark, tmp_path):
+    (tmp_path / "other.json").write_text('{"foo": 1}\n{"foo": 2}\n')
+    with pytest.raises(SchemaError, match="lacks the column.* show_id"):
+        read_export(spark, str(tmp_path / "other.json"), "json")
+    (tmp_path / "twice.json").write_text(json.dumps(dict.fromkeys([*RAW_COLUMNS, "date_added"], "x")))
+    with pytest.raises(SchemaError, match="collide"):
+        read_export(spark, str(tmp_path / "twice.json"), "json")
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+def test_any_spelling_of_the_date_and_position_columns_is_read(spark, tmp_path, file_format):
+    record = dict.fromkeys(RAW_COLUMNS, "x") | {"release_year": 2000}
+    raw = export_of(spark, [record | {"ingest_seq": seq, "DateAdded": f"2019-03-{seq:02d}"} for seq in (10, 9)])
+    write_dataset(raw.withColumnsRenamed({"DateAdded": "Date Added", "ingest_seq": "IngestSeq"}), str(tmp_path), "export", file_format)
+    titles = clean_titles(read_export(spark, str(tmp_path / "export"), file_format))
+    assert rows_of(titles.selectExpr("string(date_added)")) == [("2019-03-09",)]
+
+
+def test_models_and_suggestions_take_a_plain_csv_export(spark, tmp_path):
+    path = tmp_path / "plain export.csv"
+    path.write_text(HEADER + "".join(f"\ns{number},Movie,,,Ada,,,1999,PG,90 min,Drama," for number in range(6)))
+    titles = clean_titles(read_export(spark, str(path), "csv"), keep=["ingest_seq"])
+    assert [row.predicted_rating for row in propose_ratings(titles).rows.collect()] == ["PG"] * 6
+    assert similar_titles(titles).count() == 6 * 5
+
+
 def test_text_files_with_different_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\ns1,Movie,,,,,,1999,,,,\n")
     (tmp_path / "b.csv").write_text(",".join(reversed(RECORD_COLUMNS)) + "\r\n,,,,2001,,,,,,TV Show,s2\r\ncut,off\r\n")

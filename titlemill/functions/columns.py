@@ -11,6 +11,12 @@ ColumnOrName = Column | str
 LONG_TEXT = 256
 _DIGEST_LENGTH = 64
 
+# Left to itself, JSON keeps only the milliseconds of a time.
+_FULL_PRECISION = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -36,4 +42,4 @@ def fingerprint(*columns: ColumnOrName) -> Column:
 
     Nulls equal each other and differ from empty text.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), _FULL_PRECISION), 256))

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from titlemill.functions.text import standard_name
 from titlemill.operators.frames import normalize_columns
-from titlemill.schema import INGEST_SEQ, RAW_COLUMNS, RAW_SCHEMA, RECORD_COLUMNS, require_columns, struct_of
+from titlemill.operators.joins import lookup
+from titlemill.schema import EXPORT_SCHEMA, INGEST_SEQ, RAW_COLUMNS, RECORD_COLUMNS, conform, require_columns
 from titlemill.sources import filesystem
 from titlemill.sources.datasets import CSV_READING
+from titlemill.sources.scratch import ScratchTable
+
+# A position holds the rank of the file above this many bits for the place in the file.
+_PLACE_BITS = 40
+
+# Spark's increasing ids count the rows of a task in this many low bits.
+_TASK_ROW_BITS = 33
 
 EXPORT_FORMATS = ("parquet", "csv", "json")
 
@@ -18,8 +26,9 @@ EXPORT_FORMATS = ("parquet", "csv", "json")
 def read_export(spark: SparkSession, path: str, file_format: str = "parquet", multi_line: bool = False) -> DataFrame:
     """A raw export as ``ingest_seq`` and the twelve declared columns.
 
-    Parquet and CSV columns are found under any spelling of their names, and a year that is no number
-    becomes null. Without an ``ingest_seq`` of their own, rows order by file path and place in the file.
+    Columns are found under any spelling of their names; a missing or colliding one is an error. In JSON a
+    column is missing if no record has its key. Parquet must have the declared types, and in text a year that is no
+    number becomes null. Without an ``ingest_seq`` of their own, rows order by file path and place in the file.
     ``multi_line`` allows line breaks in CSV fields, at the price of one task per file. A broken record
     fails the read; to set such records aside instead, use ``read_lines`` and the line parsers.
     """
@@ -29,25 +38,22 @@ def read_export(spark: SparkSession, path: str, file_format: str = "parquet", mu
     elif file_format == "csv":
         rows = spark.read.options(**CSV_READING).csv(path, multiLine=multi_line, enforceSchema=False)
     elif file_format == "json":
-        rows = spark.read.json(path, struct_of(**dict.fromkeys(RAW_COLUMNS, StringType())), mode="FAILFAST")
+        rows = spark.read.json(path, primitivesAsString=True, mode="FAILFAST")
     else:
         raise ValueError(f"the format must be one of {', '.join(EXPORT_FORMATS)}, not {file_format!r}")
 
-    if INGEST_SEQ not in rows.columns:
-        rows = rows.withColumn(INGEST_SEQ, _input_order(file_format))
-    elif isinstance(rows.schema[INGEST_SEQ].dataType, StringType):
-        rows = rows.withColumn(INGEST_SEQ, F.col(INGEST_SEQ).cast("long"))
-    return _as_declared(normalize_columns(rows), path)
+    records = normalize_columns(rows)
+    require_columns(records, RECORD_COLUMNS, path)
+    if INGEST_SEQ not in records.columns:
+        records = _with_position(records, path, file_format, INGEST_SEQ)
+    return _as_declared(records, file_format, path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as rows of ``line_seq``, ``file_name`` and ``line_text``, for the line parsers."""
     filesystem.require_input(spark, path)
-    return spark.read.text(path).select(
-        _input_order("text").alias("line_seq"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    lines = _with_position(spark.read.text(path), path, "text", "line_seq")
+    return lines.selectExpr("line_seq", "_file AS file_name", "value AS line_text")
 
 
 def input_signature(spark: SparkSession, path: str) -> str:
@@ -56,18 +62,27 @@ def input_signature(spark: SparkSession, path: str) -> str:
     return files.selectExpr("concat(count(*), ':', bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
-def _input_order(file_format: str) -> Column:
-    """A value that sorts like the input. Text has no row index, but each split is read front to back."""
-    row = F.col("_metadata.row_index") if file_format == "parquet" else F.monotonically_increasing_id()
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", row.alias("row"))
+def _with_position(rows: DataFrame, path: str, file_format: str, name: str) -> DataFrame:
+    """Add each row's ``_file``, and a number that sorts like the input.
 
-
-def _as_declared(rows: DataFrame, path: str) -> DataFrame:
-    require_columns(rows, RECORD_COLUMNS, path)
-    if isinstance(rows.schema["date_added"].dataType, TimestampType | TimestampNTZType):
-        rows = rows.withColumn("date_added", F.col("date_added").cast("date"))
-    declared = [
-        f"try_cast(`{standard_name(field.name)}` AS {field.dataType.simpleString()}) AS `{field.name}`"
-        for field in RAW_SCHEMA
-    ]
-    return rows.selectExpr(INGEST_SEQ, *declared)
+    Text has no row index. But a split is read front to back, has fewer rows than bytes, and shares its
+    task with others only if it is the last of its file. So its start plus the rows before it will do.
+    """
+    file = F.col("_metadata.file_path")
+    listed = rows.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    rank = F.row_number().over(Window.orderBy("_file")).cast("long")
+    files = ScratchTable(listed.select(file.alias("_file")).withColumn("_base", (rank - 1) * 2**_PLACE_BITS), "files")
+    in_text = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**_TASK_ROW_BITS
+    place = F.col("_metadata.row_index") if file_format == "parquet" else in_text
+    placed = lookup(rows.withColumns({"_file": file, name: place}), files, ["_file"], name)
+    return placed.withColumn(name, F.col("_base") + F.col(name)).drop("_base")
+
+
+def _as_declared(records: DataFrame, file_format: str, path: str) -> DataFrame:
+    conversions = {INGEST_SEQ: F.col(INGEST_SEQ).cast("long")}
+    if isinstance(records.schema["date_added"].dataType, DateType | TimestampType | TimestampNTZType):
+        conversions["date_added"] = F.col("date_added").cast("date").cast("string")
+    if file_format != "parquet" or isinstance(records.schema["release_year"].dataType, IntegralType):
+        conversions["release_year"] = F.col("release_year").try_cast("int")
+    declared = records.withColumns(conversions).select(INGEST_SEQ, *RECORD_COLUMNS).toDF(INGEST_SEQ, *RAW_COLUMNS)
+    return conform(declared, EXPORT_SCHEMA, path)
