@@ -2,6 +2,7 @@
 
 import csv
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import Observation
@@ -14,11 +15,11 @@ from titlemill.catalog.summaries import SUMMARIES
 from titlemill.errors import JobError, TableNotLoadedError
 from titlemill.jobs import incremental, intake, sql, steps
 from titlemill.jobs.run import STEP_NAMES, CatalogRun, RunSettings
-from titlemill.jobs.verification import verify_warehouse
+from titlemill.jobs.verification import table_contents, verify_warehouse
 from titlemill.plans import workflow
-from titlemill.schema import EXPORT_SCHEMA, TITLE_COLUMNS
+from titlemill.schema import EXPORT_SCHEMA, RAW_COLUMNS, TITLE_COLUMNS
 from titlemill.session import temporary_settings
-from titlemill.sources.warehouse import Warehouse
+from titlemill.sources.warehouse import STANDARD_TABLES, Warehouse
 
 from . import awkward
 from .helpers import (
@@ -67,8 +68,9 @@ def test_full_run_delivers_every_output(spark, source, tmp_path):
     assert [row.title_rows for row in report] == [20, 17, 17, 17, 17]
     assert all(row.seconds >= 0 for row in report)
     assert folder_names(output / "profile") == {"columns", "metrics", "preview"}
-    assert folder_names(output / "cleaned") == {"titles", "audit"}
-    assert folder_names(output / "warehouse") == {"titles", *SUMMARIES}
+    assert folder_names(output / "cleaned") == {"titles", "audit", "summary", "length_bands"}
+    assert Warehouse(spark, str(output / "warehouse")).table_names() == sorted(STANDARD_TABLES)
+    assert folder_names(output / "growth") == {"yearly_growth"}
     assert len(folder_names(output / "analysis")) == 9
     assert folder_names(output / "dashboard") > {"kpi_cards", "chart_series", "top_genres", "top_directors"}
 
@@ -94,27 +96,67 @@ def test_a_missing_input_fails_the_first_step_and_no_other_runs(spark, tmp_path)
 
 
 @pytest.mark.parametrize("export_changes_meanwhile", [False, True])
-def test_an_interrupted_load_serves_nothing_stale_and_resumes(spark, source, monkeypatch, export_changes_meanwhile):
+def test_an_interrupted_load_serves_the_old_tables_and_resumes(spark, source, monkeypatch, export_changes_meanwhile):
     run = CatalogRun(spark, RunSettings(str(source), str(source.parent / "output")))
     steps.load_warehouse(clean_titles(export_of(spark, OLD_RECORDS)), run.warehouse)
+    before = rows_of(table_contents(run.warehouse))
     with monkeypatch.context() as patch:
         patch.setattr(steps, "load_summaries", out_of_order)
         outcomes = run.run(["load_warehouse", "analysis_export"])
     assert [(outcome.step_name, outcome.status) for outcome in outcomes] == [("load_warehouse", "FAIL")]
-    with pytest.raises(TableNotLoadedError):
-        run.warehouse.table("summary_by_year")
-    with pytest.raises(AnalysisException, match="summary_by_year"):
-        sql.run_sql(run.warehouse, "SELECT * FROM summary_by_year")
+    assert_same_rows(rows_of(table_contents(run.warehouse)), before)
+    assert rows_of(sql.run_sql(run.warehouse, "SELECT added_year FROM summary_by_year")) == [(2001,)]
 
-    title_files = run.warehouse.table("titles").inputFiles()
+    written = {path.as_uri() for path in (source.parent / "output").rglob("*.parquet")}
     if export_changes_meanwhile:
         write_table(source, numbered(RECORDS[:2]), EXPORT_SCHEMA)
     [outcome] = run.run(["load_warehouse"])
     assert outcome.title_rows == (2 if export_changes_meanwhile else 17)
-    assert (set(run.warehouse.table("titles").inputFiles()) != set(title_files)) == export_changes_meanwhile
+    reused = {file.replace("=", "%3D") for file in run.warehouse.table("titles").inputFiles()} <= written
+    assert reused != export_changes_meanwhile
     assert run.warehouse.table("summary_by_year").where("added_year = 2001").isEmpty()
 
 
+def test_a_restarted_run_delivers_what_an_uninterrupted_one_does(spark, source, tmp_path):
+    write_table(tmp_path / "prior_titles.parquet", numbered(OLD_RECORDS), EXPORT_SCHEMA)
+
+    def delivered(plan):
+        output = tmp_path / plan.__name__
+        plan(spark, str(tmp_path), str(output))
+        rows = [("warehouse", row) for row in rows_of(table_contents(Warehouse(spark, str(output / "warehouse"))))]
+        for path in output.glob("*/*/part-*"):
+            content = path.read_text().splitlines()[1:] if path.suffix == ".csv" else pq.read_table(path).to_pylist()
+            rows += [(str(path.parent.relative_to(output)), row) for row in content]
+        return rows
+
+    restarted = delivered(workflow.restart_drill)
+    assert {"profile/metrics", "cleaned/titles", "dashboard/kpis"} <= {name for name, _ in restarted}
+    assert_same_rows(restarted, delivered(workflow.full_run))
+
+
+def test_a_reload_from_a_broken_file_leaves_the_tables_readable(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text(",".join(RAW_COLUMNS) + "\ns1,Movie,cut off\n")
+    run = CatalogRun(spark, RunSettings(str(tmp_path / "cut.csv"), str(tmp_path), "csv"))
+    with pytest.raises(TableNotLoadedError):
+        run.warehouse.table("titles")
+    before = rows_of(steps.load_warehouse(clean_titles(export_of(spark, RECORDS)), run.warehouse))
+    assert run.run(["load_warehouse"])[0].status == "FAIL"
+    assert_same_rows(rows_of(run.warehouse.row_counts()), before)
+
+
+def test_an_upsert_reaches_sql_summaries_and_dashboard_and_can_be_repeated(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    steps.load_warehouse(clean_titles(export_of(spark, [{"type": "Movie", "rating": "R"}] * 2)), warehouse)
+    newer = feed_of(spark, [message(1, "s1", "2021-11-02", type="TV Show", rating="PG"), message(2, "s9", "2021-11-02")])
+    older = feed_of(spark, [message(3, "s1", "2021-11-01", rating="stale")])
+    assert [incremental.upsert_titles(messages, warehouse) for messages in (newer, newer, older)] == [2, 0, 0]
+    assert rows_of(sql.run_sql(warehouse, "SELECT show_id, rating FROM tv_shows")) == [("s1", "PG")]
+    ratings = steps.publish_dashboard(warehouse, str(tmp_path / "dashboard"))["ratings"]
+    assert dict(rows_of(ratings)) == {"R": 1, "PG": 1, "Not Rated": 1}
+    assert verify_warehouse(warehouse).where("faulty_rows > 0").isEmpty()
+    assert len(warehouse.unused_folders()) == 2
+
+
 def test_csv_export_is_in_date_order_across_files(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         exported = steps.export_cleaned(export_of(spark, RECORDS), str(tmp_path), AS_OF_YEAR)
@@ -251,6 +293,7 @@ def test_appending_twice_adds_nothing_and_changes_no_stored_title(spark, tmp_pat
         incremental.append_new_titles(raw, name, warehouse)
     stored = rows_of(warehouse.table("titles").select("show_id", "title", "source"))
     assert_same_rows(stored, [("s1", "old", "old"), (None, "old", "old"), ("s2", "old", "old"), ("s3", "new", "new")])
+    assert rows_of(warehouse.table("summary_by_rating")) == [("Not Rated", 4)]
 
 
 def test_merging_is_repeatable_and_an_older_change_never_wins(spark, tmp_path):
@@ -284,6 +327,7 @@ def test_command_line(spark, source, tmp_path, capsys):
     assert cli.main(["run", str(source), output, "--step", "analysis_export", "--director-limit", "-1"]) == 1
     assert cli.main(["verify", f"{output}/warehouse"]) == 0
     assert cli.main(["register", f"{output}/warehouse", "command_line"]) == 0
+    assert cli.main(["plan", "load_warehouse", str(tmp_path)]) == 2
     assert cli.main(["plans"]) == 0
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("FAIL  analysis_export", "17 rows", "s6|", "17|", "stream_edit_sessions"))

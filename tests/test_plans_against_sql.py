@@ -55,4 +55,5 @@ def test_only_plans_without_a_fixed_result_lack_sql():
     assert set(all_plans()) - set(STATED) == {
         *("full_run", "approx_profile_cardinality", "approx_people_by_year", "similar_titles", "catalog_segments"),
         *("predict_missing_rating", "predict_main_genre", "predict_missing_runtime", "model_quality"),
+        "compact_catalog",
     }

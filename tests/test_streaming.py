@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from titlemill.jobs.compaction import compact
 from titlemill.jobs.incremental import RunningCounts
 from titlemill.plans import inputs, streams
 from titlemill.schema import FEED_SCHEMA
@@ -18,7 +19,7 @@ from titlemill.streaming.ingest import JsonIngest
 from titlemill.streaming.monitors import DailyQuality, EditSessions
 
 from . import awkward
-from .helpers import assert_matches_sql, message, rows_of, write_table
+from .helpers import assert_matches_sql, message, physical_plan, rows_of, write_table
 
 # Each feed job with a commit after which it can crash.
 CRASHES = [
@@ -28,6 +29,7 @@ CRASHES = [
     (streams.stream_live_summary, VersionedTable, "commit_changes"),
     (streams.stream_new_titles, VersionedTable, "commit_changes"),
     (streams.stream_daily_quality, VersionedTable, "commit_changes"),
+    (streams.stream_trending_genres, VersionedTable, "commit_changes"),
     (streams.stream_trending_genres, RunningCounts, "apply"),
     (streams.stream_edit_sessions, VersionedTable, "commit_changes"),
 ]
@@ -57,7 +59,7 @@ class Arrivals:
 
 
 @pytest.mark.parametrize(("plan", "table_class", "commit_name"), CRASHES)
-def test_feed_job_survives_shuffled_batches_a_crash_and_compaction(
+def test_feed_job_survives_shuffled_batches_a_crash_and_folding(
     spark, tmp_path, monkeypatch, plan, table_class, commit_name
 ):
     arrivals = Arrivals(tmp_path, "title_feed")
@@ -70,7 +72,7 @@ def test_feed_job_survives_shuffled_batches_a_crash_and_compaction(
         commit(table, rows, version)
         raise OSError("stopped between the table's commit and the stream's")
 
-    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(versioned, "FOLD_AFTER", 2)
     arrivals.land_next()
     catch_up()
     arrivals.land_next()
@@ -125,3 +127,36 @@ def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, tmp
     assert dict(rows_of(table.read())) == {0: "old", 1: "old"}
     assert table.commit_changes(spark.range(1, 3).selectExpr("id", "'new' AS note"), 1)
     assert dict(rows_of(table.read())) == {0: "old", 1: "new", 2: "new"}
+
+
+def test_small_batches_leave_the_snapshot_alone_until_it_is_compacted(spark, tmp_path):
+    def table():
+        return VersionedTable(spark, str(tmp_path), "id long, note long", ["id"])
+
+    first_snapshot = set(table().commit_snapshot(spark.range(100).selectExpr("id", "0 AS note"), 0).inputFiles())
+    feeder = table()
+    for version in range(1, 41):
+        feeder.commit_changes(spark.range(0, 1, 1, 1).selectExpr(f"{version % 30} AS id", f"{version} AS note"), version)
+    expected = dict.fromkeys(range(100), 0) | {version % 30: version for version in range(1, 41)}
+    assert dict(rows_of(feeder.read())) == expected
+    assert first_snapshot < set(feeder.read().inputFiles()) and len(feeder.read().inputFiles()) <= len(first_snapshot) + 5
+
+    found = feeder.lookup(spark.range(5, 200, 50))
+    assert dict(rows_of(found)) == {5: 35, 55: 0}
+    assert "PushedFilters: [In(_key_hash" in physical_plan(found)
+
+    before, after = compact(feeder).collect()
+    assert before[1:3] == after[1:3] and after.files < before.files
+    assert dict(rows_of(table().read())) == expected
+    left = {path.name for path in tmp_path.iterdir()}
+    assert left == {"_committed", "snapshot_0_0_0", "changes_40_40_0", "snapshot_40_40_0"}
+
+
+def test_compacting_the_live_catalog_changes_no_title_and_the_stream_goes_on(spark, tmp_path):
+    arrivals, output = Arrivals(tmp_path, "title_feed"), str(tmp_path / "output")
+    arrivals.land_next()
+    before, after = streams.compact_catalog(spark, arrivals.data_dir, output).collect()
+    assert before[1:3] == after[1:3] and after.files < before.files
+    arrivals.land_next()
+    summary = streams.stream_live_summary(spark, arrivals.data_dir, output)
+    assert_matches_sql(summary, streams.stream_live_summary, arrivals.data_dir)

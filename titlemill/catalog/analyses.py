@@ -86,23 +86,24 @@ def top_directors(titles: DataFrame, limit: int | None = DIRECTOR_LIMIT) -> Data
 
 def standard_analyses(
     titles: DataFrame,
+    tally: DataFrame,
     genre_summary: DataFrame,
     country_limit: int | None = COUNTRY_LIMIT,
     director_limit: int | None = DIRECTOR_LIMIT,
 ) -> dict[str, Callable[[], DataFrame]]:
-    """A builder for each analysis, by the name of its dataset."""
+    """A builder for each analysis, by the name of its dataset. Five of them need only the ``tally`` of the titles."""
     check_limit(country_limit)
     check_limit(director_limit)
     return {
         "KPI_Summary": partial(kpis, titles),
-        "Content_Type": partial(content_type, titles),
+        "Content_Type": partial(content_type, tally),
         "Top_Countries": partial(questions.top_countries, titles, country_limit),
-        "Content_Per_Year": partial(per_year, titles),
-        "Ratings": partial(ratings, titles),
+        "Content_Per_Year": partial(per_year, tally),
+        "Ratings": partial(ratings, tally),
         "Top_Directors": partial(top_directors, titles, director_limit),
         "Top_Genres": partial(questions.top_genres, genre_summary),
-        "Monthly_Additions": partial(questions.added_per_month, titles),
-        "Duration_Categories": partial(questions.duration_mix, titles),
+        "Monthly_Additions": partial(questions.added_per_month, tally),
+        "Duration_Categories": partial(questions.duration_mix, tally),
     }
 
 

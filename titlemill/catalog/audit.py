@@ -50,15 +50,20 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     return as_metrics(both.select("*", "after.*").drop("after"))
 
 
-def cleaned_summary(titles: DataFrame) -> DataFrame:
-    """One row: the size of the cleaned catalog, its films and series, and the range of added dates."""
-    return titles.agg(
+def summary_measures(titles: DataFrame) -> list[Column]:
+    """Aggregates: the size of the cleaned catalog, its films and series, and the range of added dates."""
+    return [
         F.count("*").alias("total_records"),
         F.lit(len(titles.columns)).alias("total_columns"),
         *count_by_type(),
         F.min("date_added").alias("first_date"),
         F.max("date_added").alias("last_date"),
-    )
+    ]
+
+
+def cleaned_summary(titles: DataFrame) -> DataFrame:
+    """One row of the ``summary_measures``."""
+    return titles.agg(*summary_measures(titles))
 
 
 def date_format_audit(raw: DataFrame) -> DataFrame:

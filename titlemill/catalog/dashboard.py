@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemill.catalog import analyses, questions, summaries
+from titlemill.catalog.measures import count_titles
 from titlemill.operators.frames import union_labelled
 from titlemill.operators.ranking import largest_first
 
@@ -43,7 +44,7 @@ def kpis(titles: DataFrame) -> DataFrame:
 
 def content_type(titles: DataFrame) -> DataFrame:
     """Titles per type."""
-    return largest_first(titles.groupBy("type").count(), "count", "type")
+    return largest_first(titles.groupBy("type").agg(count_titles(titles).alias("count")), "count", "type")
 
 
 def top_countries(titles: DataFrame) -> DataFrame:
@@ -72,14 +73,14 @@ def top_genres(genre_summary: DataFrame) -> DataFrame:
     return questions.top_genres(genre_summary, PANEL_LIMIT)
 
 
-def panels(titles: DataFrame, genre_summary: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """A builder for each table that needs the catalog itself. Cards and charts derive from these."""
+def panels(titles: DataFrame, tally: DataFrame, genre_summary: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """A builder for each table that needs the titles or their tally. Cards and charts derive from these."""
     return {
         "kpis": partial(kpis, titles),
-        "content_type": partial(content_type, titles),
+        "content_type": partial(content_type, tally),
         "top_countries": partial(top_countries, titles),
-        "per_year": partial(per_year, titles),
-        "ratings": partial(ratings, titles),
+        "per_year": partial(per_year, tally),
+        "ratings": partial(ratings, tally),
         "top_directors": partial(top_directors, titles),
         "top_genres": partial(top_genres, genre_summary),
     }

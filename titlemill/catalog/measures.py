@@ -9,6 +9,19 @@ from titlemill.functions.durations import plausible_length
 from titlemill.functions.text import leading_integer, list_entries
 from titlemill.schema import MOVIE, NOT_AVAILABLE, TV_SHOW, UNKNOWN
 
+_TALLIED = "_titles"
+
+
+def tally(titles: DataFrame) -> DataFrame:
+    """The titles counted by all their codes. Reports by any of these take the tally in place of the titles."""
+    return titles.groupBy("type", "rating", "added_year", "added_month", "duration_category").agg(F.count("*").alias(_TALLIED))
+
+
+def count_titles(titles: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate: the number of titles, or of those that meet a condition, in the titles themselves or their tally."""
+    each = F.col(_TALLIED) if _TALLIED in titles.columns else F.lit(1)
+    return F.zeroifnull(F.sum(each if where is None else F.when(where, each)))
+
 
 def count_by_type(movies: str = "movies", tv_shows: str = "tv_shows") -> list[Column]:
     """Aggregates: the numbers of films and of series, under the given names."""

@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.catalog.measures import count_by_type, is_credited
+from titlemill.catalog.measures import count_by_type, count_titles, is_credited
 from titlemill.functions.dates import month_name
 from titlemill.functions.ratios import mean
 from titlemill.operators.frames import where_present
 from titlemill.operators.ranking import largest_first, percent_of_total
+from titlemill.schema import MOVIE, TV_SHOW
 
 
 def total_titles(titles: DataFrame) -> DataFrame:
@@ -59,20 +60,22 @@ def added_per_year(titles: DataFrame, first_year: int | None = None) -> DataFram
     dated = where_present(titles, "added_year")
     if first_year is not None:
         dated = dated.where(F.col("added_year") >= first_year)
-    counts = [F.count("*").alias("total_added"), *count_by_type("movies_added", "shows_added")]
+    conditions = {"total_added": None, "movies_added": F.col("type") == MOVIE, "shows_added": F.col("type") == TV_SHOW}
+    counts = [count_titles(titles, condition).alias(name) for name, condition in conditions.items()]
     return dated.groupBy("added_year").agg(*counts).orderBy("added_year")
 
 
 def added_per_month(titles: DataFrame) -> DataFrame:
     """Titles added in each calendar month, all years together."""
     months = where_present(titles, "added_month").groupBy("added_month")
-    counts = months.agg(month_name("added_month").alias("added_month_name"), F.count("*").alias("total_added"))
+    counts = months.agg(month_name("added_month").alias("added_month_name"), count_titles(titles).alias("total_added"))
     return counts.orderBy("added_month")
 
 
 def duration_mix(titles: DataFrame) -> DataFrame:
     """Titles per type and length band."""
-    return titles.groupBy("type", "duration_category").count().orderBy("type", F.desc("count"), "duration_category")
+    counts = titles.groupBy("type", "duration_category").agg(count_titles(titles).alias("count"))
+    return counts.orderBy("type", F.desc("count"), "duration_category")
 
 
 def age_by_type(titles: DataFrame) -> DataFrame:
@@ -122,5 +125,5 @@ def yearly_growth(year_summary: DataFrame, with_percent: bool = False) -> DataFr
 
 
 def _shares(titles: DataFrame, column: str, decimals: int) -> DataFrame:
-    counts = titles.groupBy(column).count().withColumn("share", percent_of_total("count", decimals))
-    return largest_first(counts, "count", column)
+    counts = titles.groupBy(column).agg(count_titles(titles).alias("count"))
+    return largest_first(counts.withColumn("share", percent_of_total(counts, "count", decimals)), "count", column)

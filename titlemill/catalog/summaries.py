@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlemill.catalog.measures import count_by_type
+from titlemill.catalog.measures import count_by_type, count_titles
 from titlemill.functions.text import split_list
 from titlemill.operators.frames import where_present
 from titlemill.operators.ranking import largest_first
@@ -30,7 +30,7 @@ def by_country(titles: DataFrame, limit: int | None = SUMMARY_LIMIT) -> DataFram
 
 def by_rating(titles: DataFrame, limit: int | None = None) -> DataFrame:
     """Titles per audience rating."""
-    return largest_first(titles.groupBy("rating").count(), "count", "rating", limit)
+    return largest_first(titles.groupBy("rating").agg(count_titles(titles).alias("count")), "count", "rating", limit)
 
 
 def by_genre(titles: DataFrame, limit: int | None = SUMMARY_LIMIT) -> DataFrame:

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -73,13 +74,15 @@ def _register(arguments: argparse.Namespace) -> int:
 
 
 def _plan(arguments: argparse.Namespace) -> int:
+    plan, options = all_plans()[arguments.name], dict(arguments.option)
+    if "output" in inspect.signature(plan).parameters:
+        if not arguments.output:
+            print(f"{arguments.name} stores tables; name their folder with --output", file=sys.stderr)
+            return 2
+        options["output"] = arguments.output
     spark = create_session(arguments.master)
     if arguments.as_of_year is not None:
         spark.conf.set(AS_OF_YEAR_SETTING, arguments.as_of_year)
-    plan = all_plans()[arguments.name]
-    options = dict(arguments.option)
-    if "output" in inspect.signature(plan).parameters:
-        options["output"] = arguments.output
     _deliver(plan(spark, arguments.data, **options), f"{arguments.name}_result", arguments)
     return 0
 

@@ -12,6 +12,13 @@ from titlemill.schema import MOVIE, TV_SHOW, UNKNOWN
 MIN_MINUTES = 1
 MAX_MINUTES = 999
 
+# Every band that ``length_category`` gives.
+LENGTH_CATEGORIES = (
+    *("Short Film", "Standard", "Long Film", "Epic"),
+    *("Mini-Series", "Short Series", "Medium Series", "Long-Running"),
+    UNKNOWN,
+)
+
 
 def length_category(content_type: str, length: str, other_label: str | None = UNKNOWN) -> Column:
     """The length band of a title, from the names of its type and length columns.

@@ -6,7 +6,7 @@ SELECT count(*) AS total_titles FROM titles;
 
 -- 2. How does it split into films, series and other types?
 WITH counts AS (SELECT type AS content_type, count(*) AS total FROM titles GROUP BY ALL)
-SELECT *, double(round(100.0 * total / sum(total) OVER (), 1)) AS percentage
+SELECT *, double(round(100.0 * total / (SELECT sum(total) FROM counts), 1)) AS percentage
 FROM counts ORDER BY total DESC, content_type;
 
 -- 3. Which country credits are commonest? A co-production is a credit of its own.
@@ -22,7 +22,7 @@ GROUP BY ALL ORDER BY added_year;
 
 -- 5. Which audience ratings are commonest?
 WITH counts AS (SELECT rating, count AS total FROM summary_by_rating)
-SELECT *, double(round(100.0 * total / sum(total) OVER (), 1)) AS pct
+SELECT *, double(round(100.0 * total / (SELECT sum(total) FROM counts), 1)) AS pct
 FROM counts ORDER BY total DESC, rating;
 
 -- 6. Which director credits have most titles, and of which types?

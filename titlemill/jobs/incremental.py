@@ -7,20 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from titlemill.catalog import changes, cleaning
+from titlemill.jobs.steps import load_summaries
+from titlemill.operators.frames import empty_frame
+from titlemill.operators.joins import broadcast_if_small
 from titlemill.operators.merging import Precedence, add_counts, winning_rows
 from titlemill.operators.ranking import keep_first
 from titlemill.schema import INGEST_SEQ, TITLE_COLUMNS, TITLE_SCHEMA, struct_of
+from titlemill.sources.scratch import ScratchTable
 from titlemill.sources.versioned import VersionedTable
 from titlemill.sources.warehouse import TITLES, Warehouse
 
 LATEST_CHANGE = Precedence(("changed_at", "message_id"), highest_wins=True)
 
+# The warehouse table that names, for every title which the feed has set, the message that did so.
+TITLE_CHANGES = "title_changes"
+_CHANGE_SCHEMA = struct_of(show_id=StringType(), action=StringType(), message_id=LongType(), changed_at=TimestampNTZType())
+
 
 def append_new_titles(raw: DataFrame, source: str, warehouse: Warehouse, as_of_year: int | None = None) -> None:
     """Add the titles of an export whose ids the warehouse lacks, noting their ``source`` and ``ingest_seq``.
 
     Stored ids enter the keep-first step as rows that precede all others, so one shuffle removes both
-    the export's own repeats and the titles already stored.
+    the export's own repeats and the titles already stored. The summaries are published with the new titles.
     """
     records = cleaning.standardize(raw)
     loaded = TITLES in warehouse.table_names()
@@ -28,10 +36,47 @@ def append_new_titles(raw: DataFrame, source: str, warehouse: Warehouse, as_of_y
         records = records.unionByName(warehouse.table(TITLES).select("show_id"), allowMissingColumns=True)
     new = keep_first(records, ["show_id"], [F.asc_nulls_first(INGEST_SEQ)]).where(F.col(INGEST_SEQ).isNotNull())
     titles = cleaning.enrich(new, as_of_year).select(*TITLE_COLUMNS, F.lit(source).alias("source"), INGEST_SEQ)
-    if loaded:
-        warehouse.append_titles(titles)
-    else:
-        warehouse.replace_titles(titles)
+    with warehouse.loading():
+        if loaded:
+            warehouse.append_titles(titles)
+        else:
+            warehouse.replace_titles(titles)
+        load_summaries(warehouse)
+    warehouse.register_views()
+
+
+def title_changes(warehouse: Warehouse) -> DataFrame:
+    """The ``action`` and message by which the feed last set each title since the warehouse was loaded."""
+    if TITLE_CHANGES in warehouse.table_names():
+        return warehouse.table(TITLE_CHANGES)
+    return empty_frame(warehouse.spark, _CHANGE_SCHEMA)
+
+
+def upsert_titles(messages: DataFrame, warehouse: Warehouse, as_of_year: int | None = None) -> int:
+    """Merge feed messages into the warehouse, the latest change winning. Returns the number of titles changed.
+
+    The main table is rewritten, and published together with its summaries. A change that arrives late never
+    overwrites a newer one, and messages that change nothing write nothing. For frequent merges use ``LiveCatalog``.
+    """
+    offered = cleaning.standardize(messages).dropna(subset="show_id")
+    titles, earlier = warehouse.table(TITLES), title_changes(warehouse)
+    winning = winning_rows(offered, earlier, "show_id", LATEST_CHANGE).drop("replaced")
+    winners = ScratchTable(cleaning.enrich(winning, as_of_year), "winners")
+    if winners.count:
+        ids = broadcast_if_small(winners.select("show_id"))
+        updated = titles.join(ids, "show_id", "left_semi").select("show_id", F.lit("updated").alias("action"))
+        changed = winners.rows.join(updated, "show_id", "left").fillna("inserted", "action")
+
+        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(ids, "show_id", "left_anti").unionByName(new.to(stored.schema))
+
+        with warehouse.loading():
+            warehouse.replace_titles(merged(titles, winners.rows))
+            warehouse.replace_tables({TITLE_CHANGES: lambda: merged(earlier, changed)})
+            load_summaries(warehouse)
+    winners.drop()
+    warehouse.register_views()
+    return winners.count
 
 
 class LiveCatalog:
@@ -56,15 +101,16 @@ class LiveCatalog:
 
     def initialize(self, raw: DataFrame) -> None:
         """Store a cleaned export as version 0, unless that is done already."""
-        titles = cleaning.clean_titles(raw, self._as_of_year)
-        self.table.commit_snapshot(titles.withColumn("action", F.lit("kept")), 0)
+        if self.table.latest_version() is None:
+            titles = cleaning.clean_titles(raw, self._as_of_year)
+            self.table.commit_snapshot(titles.withColumn("action", F.lit("kept")), 0)
 
     def merge(self, messages: DataFrame, version: int | None = None) -> DataFrame:
         """Apply feed messages as ``version``, by default the next. Returns the titles that it changed."""
         if version is None:
             version = (self.table.latest_version() or 0) + 1
         offered = cleaning.standardize(messages).dropna(subset="show_id")
-        winners = winning_rows(offered, self.table.read(), "show_id", LATEST_CHANGE, self.REMEMBERED)
+        winners = winning_rows(offered, self.table.lookup(offered), "show_id", LATEST_CHANGE, self.REMEMBERED)
         action = F.when(F.col("replaced").isNull(), "inserted").otherwise("updated")
         self.table.commit_changes(cleaning.enrich(winners, self._as_of_year).withColumn("action", action), version)
         return self.table.changes(version)

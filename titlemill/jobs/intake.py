@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.catalog import cleaning, quality
+from titlemill.jobs.steps import load_warehouse
 from titlemill.operators.frames import union_all
 from titlemill.schema import INGEST_SEQ, RECORD_COLUMNS, TITLE_COLUMNS
 from titlemill.sources import lines
 from titlemill.sources.quarantine import Screened, screen
 from titlemill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Reload:
+    """Whether an offered export was published, and its number of bad lines for each reason."""
+
+    published: bool
+    bad_lines: dict[str, int]
+
 
 def screen_export(raw: DataFrame, folder: str, as_of_year: int) -> Screened:
     """Store an export's rows, unchanged, as accepted or as quarantined with the rules they break."""
@@ -28,6 +42,24 @@ def screen_json(json_lines: DataFrame, folder: str) -> Screened:
     return screen(lines.parse_json(json_lines), lines.is_ok(), folder, "json_records")
 
 
+def reload_export(raw: DataFrame, warehouse: Warehouse, as_of_year: int | None = None) -> Reload:
+    """Replace all eight tables with a raw export. Its rows are records already, so it has no bad lines."""
+    load_warehouse(cleaning.clean_titles(raw, as_of_year), warehouse)
+    return Reload(published=True, bad_lines={})
+
+
+def reload_lines(
+    screened: Screened, warehouse: Warehouse, max_bad_lines: int = 0, as_of_year: int | None = None
+) -> Reload:
+    """Replace all eight tables with screened CSV or JSON lines, unless over ``max_bad_lines`` are in quarantine."""
+    bad_lines = dict(screened.quarantined.groupBy("status").count().collect())
+    if sum(bad_lines.values()) > max_bad_lines:
+        log.warning("refused an export, whose bad lines are in quarantine: %s", bad_lines)
+        return Reload(published=False, bad_lines=bad_lines)
+    reload_export(screened.accepted.withColumnRenamed("line_seq", INGEST_SEQ), warehouse, as_of_year)
+    return Reload(published=True, bad_lines=bad_lines)
+
+
 def load_mixed_sources(
     raw: DataFrame, csv: Screened, json: Screened, warehouse: Warehouse, as_of_year: int | None = None
 ) -> int:

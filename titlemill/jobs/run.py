@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,14 +63,16 @@ class CatalogRun:
     """Runs the steps in order and stops at the first failure.
 
     Every step replaces its whole output, so a failed or interrupted run is repaired by starting it again.
-    A run cleans the export once: if it has written the cleaned CSV, it loads the warehouse from that.
+    A run cleans the export once: the cleaned CSV and the warehouse are both made from that result.
     """
 
     def __init__(self, spark: SparkSession, settings: RunSettings, warehouse: Warehouse | None = None):
         self.spark = spark
         self.settings = settings
         self.warehouse = warehouse or Warehouse(spark, self._folder("warehouse"))
-        self._exported_titles: DataFrame | None = None
+        self._cleaned_titles: DataFrame | None = None
+        self._will_load = False
+        self._figures: dict[str, DataFrame] = {}
 
     def run(self, step_names: Collection[str] = STEP_NAMES) -> list[StepOutcome]:
         """Run the named steps, and add the outcome of each to the run log as soon as it is known."""
@@ -77,7 +80,7 @@ class CatalogRun:
         if unknown:
             raise ValueError(f"no such step: {', '.join(sorted(unknown))}")
         run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        self._exported_titles = None
+        self._cleaned_titles, self._will_load = None, "load_warehouse" in step_names
         outcomes = []
         for number, name in enumerate(STEP_NAMES, start=1):
             if name in step_names:
@@ -92,31 +95,46 @@ class CatalogRun:
         """The outcomes of all runs on this output. Run ids sort by starting time."""
         return self.spark.read.json(self._folder("run_log"), _LOG_SCHEMA)
 
+    def report(self) -> DataFrame:
+        """The closing summary, length bands and growth rates that a whole run has stored, by ``section`` and ``label``."""
+        summary, growth = self._figures["summary"], self._figures["growth"]
+        dates = ["first_date", "last_date"]
+        sections = [
+            ("summary", summary.drop(*dates).unpivot([], None, "label", "value")),
+            ("summary", summary.unpivot([], dates, "label", "day")),
+            ("length_bands", self._figures["length_bands"].toDF("label", "value")),
+            ("growth", growth.selectExpr("string(added_year) AS label", "total_added AS value", "yoy_pct AS growth_pct")),
+        ]
+        labelled = [rows.select(F.lit(section).alias("section"), "*") for section, rows in sections]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
     def ingest_and_profile(self) -> int:
         """Publish the profile of the export. Returns its number of rows."""
         published = steps.publish_profile(self._raw(), self._folder("profile"), self.settings.report_format)
         return _metric(published["metrics"], "total_rows")
 
     def clean_and_export(self) -> int:
-        """Write the cleaned CSV and its audit. Returns the number of titles written."""
-        exported = steps.export_cleaned(self._raw(), self._folder("cleaned"), self.settings.as_of_year)
-        self._exported_titles = exported["titles"]
+        """Write the cleaned CSV with its audit, summary and length bands. Returns the number of titles written."""
+        exported = steps.export_cleaned(self._raw(), self._folder("cleaned"), self.settings.as_of_year, self._will_load)
+        self._cleaned_titles = exported.pop("titles")
+        self._figures |= exported
         return _metric(exported["audit"], "rows_out")
 
     def load_warehouse(self) -> int:
         """Replace the warehouse tables, or finish a load of the same input. Returns the number of titles stored."""
         year = self.settings.as_of_year or date.today().year
-        titles = clean_titles(self._raw(), year) if self._exported_titles is None else self._exported_titles
+        titles = clean_titles(self._raw(), year) if self._cleaned_titles is None else self._cleaned_titles
         origin = f"{input_signature(self.spark, self.settings.source)}, read by {self.settings} as of {year}"
         row_counts = dict(steps.load_warehouse(titles, self.warehouse, origin).collect())
         log.info("rows per table: %s", row_counts)
         return row_counts[TITLES]
 
     def analysis_export(self) -> int:
-        """Export the standard analyses. Returns the number of titles that they count."""
+        """Export the standard analyses and the yearly growth. Returns the number of titles that they count."""
         settings, folder = self.settings, self._folder("analysis")
         limits = {"country_limit": settings.country_limit, "director_limit": settings.director_limit}
         exported = steps.export_analyses(self.warehouse, folder, settings.report_format, **limits)
+        self._figures["growth"] = steps.export_growth(self.warehouse, self._folder("growth"), settings.report_format)
         return exported["KPI_Summary"].first().total_titles
 
     def dashboard_build(self) -> int:

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from titlemill.catalog import analyses, audit, dashboard, profile
-from titlemill.catalog.cleaning import clean_titles_by_date
+from titlemill.catalog import analyses, audit, dashboard, profile, questions
+from titlemill.catalog.cleaning import clean_titles, clean_titles_by_date
+from titlemill.catalog.measures import tally
 from titlemill.catalog.summaries import SUMMARIES
+from titlemill.functions.durations import LENGTH_CATEGORIES
 from titlemill.operators.frames import literal_rows, normalize_columns
 from titlemill.operators.profiling import describe_columns
 from titlemill.schema import INGEST_SEQ, RAW_SCHEMA, RECORD_COLUMNS, conform, require_columns
 from titlemill.sources.datasets import write_dataset, write_datasets
+from titlemill.sources.scratch import ScratchTable
 from titlemill.sources.warehouse import TITLES, Warehouse
 
 log = logging.getLogger(__name__)
 
 GENRE_SUMMARY = "summary_by_genre"
 
+_SUMMARY_SCHEMA = "total_records long, total_columns int, movies long, tv_shows long, first_date date, last_date date"
+
 
 def publish_profile(raw: DataFrame, folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
     """Describe an uncleaned export in three datasets: ``metrics``, ``columns`` and ``preview``."""
@@ -34,22 +41,36 @@ def publish_profile(raw: DataFrame, folder: str, file_format: str = "parquet") -
     return write_datasets(raw.sparkSession, builders, folder, file_format)
 
 
-def export_cleaned(raw: DataFrame, folder: str, as_of_year: int | None = None) -> dict[str, DataFrame]:
-    """Write the cleaned catalog (``titles``) and what cleaning changed (``audit``) as CSV.
+def export_cleaned(
+    raw: DataFrame, folder: str, as_of_year: int | None = None, reusable: bool = False
+) -> dict[str, DataFrame]:
+    """Write the cleaned catalog (``titles``) as CSV, with its ``audit``, ``summary`` and ``length_bands``.
 
     The part files of ``titles``, taken by name, hold the rows in order of added date, undated ones first.
-    The audit is counted as the rows pass, so it takes no second reading of the export.
+    The figures are counted as the rows pass, so they take no second reading. If ``reusable``, the titles go
+    through Parquet in the shared folder, and are returned from there instead of from the CSV.
     """
     records = normalize_columns(raw)
     require_columns(records, RECORD_COLUMNS)
-    read, written = Observation(), Observation()
-    ordered = clean_titles_by_date(records.observe(read, *audit.input_measures()), as_of_year)
-    titles = write_dataset(ordered.observe(written, *audit.output_measures()), folder, "titles", "csv")
+    spark, read, written = raw.sparkSession, Observation(), Observation()
+    observed = records.observe(read, *audit.input_measures())
+    kept = ScratchTable(clean_titles(observed, as_of_year), "cleaned").rows if reusable else None
+    ordered = kept.orderBy("date_added", "show_id") if reusable else clean_titles_by_date(observed, as_of_year)
+
+    summary = F.to_json(F.struct(*audit.summary_measures(ordered))).alias("summary")
+    bands = [F.count(F.when(F.col("duration_category") == band, 1)).alias(band) for band in LENGTH_CATEGORIES]
+    titles = write_dataset(ordered.observe(written, *audit.output_measures(), summary, *bands), folder, "titles", "csv")
 
     counts = _checked_input_counts(records, read) | written.get
     log.info("exported the cleaned titles: %s", counts)
-    measured = literal_rows(raw.sparkSession, [counts], ", ".join(f"{name} bigint" for name in counts))
-    return {"titles": titles, "audit": write_dataset(audit.as_metrics(measured), folder, "audit", "csv")}
+    closing = json.loads(counts.pop("summary"))
+    filled = [{"duration_category": band, "count": count} for band in LENGTH_CATEGORIES if (count := counts.pop(band))]
+    builders = {
+        "audit": lambda: audit.as_metrics(literal_rows(spark, [counts], ", ".join(f"{name} long" for name in counts))),
+        "summary": partial(literal_rows, spark, [closing], _SUMMARY_SCHEMA),
+        "length_bands": partial(literal_rows, spark, filled, "duration_category string, count long"),
+    }
+    return {"titles": kept if reusable else titles, **write_datasets(spark, builders, folder, "csv")}
 
 
 def load_summaries(warehouse: Warehouse, names: Iterable[str] = tuple(SUMMARIES)) -> dict[str, DataFrame]:
@@ -61,14 +82,15 @@ def load_summaries(warehouse: Warehouse, names: Iterable[str] = tuple(SUMMARIES)
 def load_warehouse(titles: DataFrame, warehouse: Warehouse, origin: str | None = None) -> DataFrame:
     """Replace all eight tables from cleaned titles, which are computed once, and make them available to SQL.
 
-    Returns the tables' row counts as read back. If a load of the same ``origin`` stopped after the
-    main table, that table is kept, since it is nearly all of the work.
+    Returns the tables' row counts as read back. The previous tables stay readable until all eight are complete.
+    If a load of the same ``origin`` stopped after the main table, that table is kept, since it is nearly all of the work.
     """
-    if origin is not None and warehouse.missing_tables() and warehouse.origin() == origin:
-        log.info("resuming the load in %s after its main table", warehouse.folder)
-    else:
-        warehouse.replace_titles(titles, origin)
-    load_summaries(warehouse)
+    with warehouse.loading(origin):
+        if origin is not None and warehouse.origin() == origin:
+            log.info("resuming the load in %s after its main table", warehouse.folder)
+        else:
+            warehouse.replace_titles(titles, origin)
+        load_summaries(warehouse)
     warehouse.register_views()
     return warehouse.row_counts()
 
@@ -82,13 +104,20 @@ def export_analyses(
 ) -> dict[str, DataFrame]:
     """Answer the nine standard analyses from the warehouse and write each as a dataset."""
     titles, genres = warehouse.table(TITLES), warehouse.table(GENRE_SUMMARY)
-    builders = analyses.standard_analyses(titles, genres, country_limit, director_limit)
+    builders = analyses.standard_analyses(titles, ScratchTable(tally(titles), "tally").rows, genres, country_limit, director_limit)
     return write_datasets(warehouse.spark, builders, folder, file_format)
 
 
+def export_growth(warehouse: Warehouse, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Write ``yearly_growth``, each year's change in additions and its rate, from the yearly summary."""
+    growth = questions.yearly_growth(warehouse.table("summary_by_year"), with_percent=True)
+    return write_dataset(growth, folder, "yearly_growth", file_format)
+
+
 def publish_dashboard(warehouse: Warehouse, folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
     """Write the dashboard's panels and drill-down tables, then its ``kpi_cards`` and ``chart_series``."""
-    builders = dashboard.panels(warehouse.table(TITLES), warehouse.table(GENRE_SUMMARY))
+    titles = warehouse.table(TITLES)
+    builders = dashboard.panels(titles, ScratchTable(tally(titles), "tally").rows, warehouse.table(GENRE_SUMMARY))
     panels = write_datasets(warehouse.spark, builders, folder, file_format)
     derived = {
         "kpi_cards": partial(dashboard.kpi_cards, panels["kpis"]),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from titlemill.catalog.summaries import SUMMARIES
 from titlemill.operators.frames import union_labelled
-from titlemill.sources.warehouse import SUBSETS, TITLES, Warehouse
+from titlemill.sources.warehouse import STANDARD_TABLES, SUBSETS, TITLES, Warehouse
 
 
 def verify_warehouse(warehouse: Warehouse) -> DataFrame:
@@ -27,6 +27,25 @@ def verify_warehouse(warehouse: Warehouse) -> DataFrame:
     return union_labelled({name: rows.selectExpr(*totals) for name, rows in findings.items()}, "table_name")
 
 
+def table_contents(warehouse: Warehouse) -> DataFrame:
+    """The standard tables as ``table_name``, ``label`` and ``value``: a title table's size, and a summary's rows."""
+    tables = warehouse.tables()
+    sizes = {name: tables[name].selectExpr("string(NULL) AS label", "count(*) AS value") for name in (TITLES, *SUBSETS)}
+    for name in SUMMARIES:
+        label, value = tables[name].columns[:2]
+        sizes[name] = tables[name].select(F.col(label).cast("string").alias("label"), F.col(value).alias("value"))
+    return union_labelled(sizes, "table_name")
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Per standard table: ``table_name``, ``row_count``, and the ``titles_counted`` by those rows."""
+    tables, totals = warehouse.tables(), {}
+    for name in STANDARD_TABLES:
+        each = F.col(tables[name].columns[1]) if name in SUMMARIES else F.lit(1)
+        totals[name] = tables[name].agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(each)).alias("titles_counted"))
+    return union_labelled(totals, "table_name")
+
+
 def _differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """For each distinct row, how often it is ``stored`` and by how many that is ``faulty``."""
     is_stored = F.col("_side") == "stored"

@@ -25,15 +25,13 @@ def winning_rows(
 ) -> DataFrame:
     """The offered rows that change the table: the best of each key, if it is new or beats the stored row.
 
-    The added struct ``replaced`` holds the ``remembered`` columns of the beaten row, and is null for a
-    new key. A row never beats itself, so offering the same rows again yields nothing.
+    ``stored`` need hold only the offered keys. The added struct ``replaced`` has the ``remembered`` columns of the
+    beaten row, and is null for a new key. A row never beats itself, so offering the same rows again yields nothing.
     """
     direction = F.desc if precedence.highest_wins else F.asc
     best = keep_first(offered, [key], [direction(name) for name in precedence.columns])
     rank = F.struct(*precedence.columns)
-    # Narrowing to the offered keys first lets a small batch avoid shuffling the stored table.
-    contested = join_null_safe(stored, best.select(key), [key], "left_semi")
-    holders = contested.select(key, rank.alias("_held"), F.struct(*remembered).alias("replaced"))
+    holders = stored.select(key, rank.alias("_held"), F.struct(*remembered).alias("replaced"))
     held = F.col("_held")
     beats = rank > held if precedence.highest_wins else rank < held
     return join_null_safe(best, holders, [key], "left").where(held.isNull() | beats).drop("_held")

@@ -44,9 +44,6 @@ def keep_first(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Co
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def percent_of_total(count: str, decimals: int) -> Column:
-    """Each group's share of all groups, without a second scan.
-
-    The groups meet in one task, so this is for counts by a code such as a type or a rating.
-    """
-    return percent(count, F.sum(count).over(Window.partitionBy()), decimals)
+def percent_of_total(groups: DataFrame, count: str, decimals: int) -> Column:
+    """Each group's share of all ``groups``. The total is a scalar aggregate that reuses their shuffle."""
+    return percent(count, groups.agg(F.sum(count)).scalar(), decimals)

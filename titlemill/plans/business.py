@@ -64,9 +64,11 @@ def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.kpis(inputs.titles(spark, data_dir))
 
 
-def yearly_growth(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The change in additions from year to year, answered from the stored yearly summary."""
-    return questions.yearly_growth(storage.summary_by_year(spark, data_dir, output))
+def yearly_growth(
+    spark: SparkSession, data_dir: str, output: str | None = None, with_percent: bool = False
+) -> DataFrame:
+    """The change in additions from year to year, and its rate if asked, answered from the stored yearly summary."""
+    return questions.yearly_growth(storage.summary_by_year(spark, data_dir, output), with_percent)
 
 
 def analysis_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from titlemill.catalog import changes
-from titlemill.jobs import incremental, intake
+from titlemill.catalog import changes, headlines
+from titlemill.jobs import incremental, intake, steps, verification
+from titlemill.operators.frames import union_all, union_labelled
 from titlemill.plans import inputs
 from titlemill.sources.datasets import write_dataset
 from titlemill.sources.files import read_export
@@ -64,12 +66,55 @@ def append_new_titles(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def upsert_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the current export and merge the feed into it, each title's latest change winning."""
-    folder = inputs.output_folder(spark, output)
-    catalog = incremental.LiveCatalog(spark, f"{folder}/live_titles", inputs.as_of_year(spark))
-    catalog.initialize(inputs.export(spark, data_dir))
-    catalog.merge(inputs.feed(spark, data_dir))
-    return catalog.table.read().select("show_id", "action", "message_id", *_SHOWN)
+    """Load the current export and merge the feed into the warehouse, each title's latest change winning."""
+    warehouse = inputs.warehouse(spark, output)
+    steps.load_warehouse(inputs.titles(spark, data_dir), warehouse)
+    incremental.upsert_titles(inputs.feed(spark, data_dir), warehouse, inputs.as_of_year(spark))
+    merged = warehouse.table(TITLES).join(incremental.title_changes(warehouse), "show_id", "left")
+    return merged.fillna("kept", "action").select("show_id", "action", "message_id", *_SHOWN)
+
+
+def update_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the earlier export, append the current one, merge the feed and publish the dashboard.
+
+    Returns the contents of the eight tables as they stood after each of the three stages.
+    """
+    folder, year = inputs.output_folder(spark, output), inputs.as_of_year(spark)
+    warehouse, stages = inputs.warehouse(spark, folder), {}
+    steps.load_warehouse(inputs.titles(spark, data_dir, inputs.PRIOR_EXPORT), warehouse)
+    stages["load"] = verification.table_contents(warehouse)
+    incremental.append_new_titles(inputs.export(spark, data_dir), inputs.CURRENT_EXPORT, warehouse, year)
+    stages["append"] = verification.table_contents(warehouse)
+    incremental.upsert_titles(inputs.feed(spark, data_dir), warehouse, year)
+    stages["upsert"] = verification.table_contents(warehouse)
+    steps.publish_dashboard(warehouse, f"{folder}/dashboard")
+    return union_labelled(stages, "stage")
+
+
+def guarded_reload(spark: SparkSession, data_dir: str, output: str | None = None, max_bad_lines: int = 0) -> DataFrame:
+    """Offer the warehouse the earlier export, the CSV files and the current export, refusing any with bad lines.
+
+    Returns the outcome of each attempt with the control totals of the eight tables after it.
+    """
+    folder, year = inputs.output_folder(spark, output), inputs.as_of_year(spark)
+    warehouse = inputs.warehouse(spark, folder)
+
+    def report(attempt: int, reload: intake.Reload) -> DataFrame:
+        outcome = F.lit("published" if reload.published else "refused").alias("outcome")
+        bad_lines = F.lit(sum(reload.bad_lines.values())).cast("long").alias("bad_lines")
+        totals = verification.control_totals(warehouse)
+        return totals.select(F.lit(attempt).alias("attempt"), "table_name", outcome, bad_lines, *totals.columns[1:])
+
+    first = report(1, intake.reload_export(inputs.export(spark, data_dir, inputs.PRIOR_EXPORT), warehouse, year))
+    screened = intake.screen_csv(inputs.lines(spark, data_dir, inputs.CSV_LINES), folder)
+    second = report(2, intake.reload_lines(screened, warehouse, max_bad_lines, year))
+    third = report(3, intake.reload_export(inputs.export(spark, data_dir), warehouse, year))
+    return union_all([first, second, third])
+
+
+def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six headline figures as they stood at the end of each day on which the feed changed the catalog."""
+    return headlines.kpi_history(inputs.titles(spark, data_dir), inputs.feed(spark, data_dir), inputs.as_of_year(spark))
 
 
 def title_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.jobs.compaction import compact
 from titlemill.plans import inputs
 from titlemill.streaming import ingest, merges, monitors
 
@@ -30,6 +31,17 @@ def stream_live_summary(spark: SparkSession, data_dir: str, output: str | None =
     return job.catch_up(inputs.feed_stream(spark, data_dir))
 
 
+def compact_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the live catalog up to date, then fold its changes into one snapshot and drop superseded files.
+
+    Returns the titles, their checksum and their files before and after. Only the files may differ.
+    """
+    job = merges.LiveSummary(spark, _folder(spark, output, "live_summary"), inputs.as_of_year(spark))
+    job.initialize(inputs.export(spark, data_dir))
+    job.catch_up(inputs.feed_stream(spark, data_dir))
+    return compact(job.catalog.table)
+
+
 def stream_new_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Announce the titles in the feed that the current export lacks."""
     job = monitors.NewTitles(spark, _folder(spark, output, "new_titles"), inputs.export(spark, data_dir))

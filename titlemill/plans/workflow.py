@@ -60,22 +60,28 @@ def full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     return run.run_log().where(F.col("run_id") == run_id).drop("run_id", "error").orderBy("step_no")
 
 
+def run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run all five steps; returns the closing summary, length bands and yearly growth rates that the run stored."""
+    run = CatalogRun(spark, _settings(spark, data_dir, output))
+    _require_success(run.run())
+    return run.report()
+
+
 def restart_drill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rehearse recovery: interrupt a reload halfway, start it again, and reconcile the tables by year.
+    """Rehearse recovery: interrupt a whole run in its reload, start it again, and reconcile the tables.
 
-    The interruption comes at the worst moment, when the main table holds the current export and the
-    summary files still describe the earlier one.
+    The interruption comes at the worst moment, when the main table of the current export is written and
+    the summaries still describe the earlier one.
     """
     settings = _settings(spark, data_dir, output)
     earlier = replace(settings, source=inputs.table_path(data_dir, inputs.PRIOR_EXPORT))
     run = CatalogRun(spark, settings)
 
     _require_success(CatalogRun(spark, earlier).run(["load_warehouse"]))
-    from_load_on = ["load_warehouse", "analysis_export", "dashboard_build"]
-    stopped = CatalogRun(spark, settings, _InterruptedWarehouse(spark, run.warehouse.folder)).run(from_load_on)
-    if [(outcome.step_name, outcome.status) for outcome in stopped] != [("load_warehouse", FAIL)]:
+    stopped = CatalogRun(spark, settings, _InterruptedWarehouse(spark, run.warehouse.folder)).run()
+    if (stopped[-1].step_name, stopped[-1].status) != ("load_warehouse", FAIL):
         raise RuntimeError(f"the interrupted run did not stop at its load: {stopped}")
-    _require_success(run.run(from_load_on))
+    _require_success(run.run())
 
     dated = run.warehouse.table(TITLES).dropna(subset="added_year")
     stored = dated.groupBy("added_year").agg(F.count("*").alias("stored_titles"))

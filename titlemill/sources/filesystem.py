@@ -59,3 +59,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds. Only for folders that the caller made itself."""
+    fs, location = hadoop_path(spark, folder)
+    fs.delete(location, True)
+    fs.cancelDeleteOnExit(location)

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 
 from titlemill.functions.columns import quoted
 from titlemill.session import temporary_settings
-from titlemill.sources.filesystem import hadoop_path
+from titlemill.sources.filesystem import hadoop_path, remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -99,9 +99,7 @@ class ScratchTable(Measured):
 
     def drop(self) -> None:
         """Remove the folder that this table made, once nothing will read ``rows`` again."""
-        fs, location = hadoop_path(self._spark, self._folder)
-        fs.delete(location, True)
-        fs.cancelDeleteOnExit(location)
+        remove(self._spark, self._folder)
 
     def _size_of(self, names: Sequence[str]) -> int | None:
         sizes = [self._column_bytes[name] for name in names]

@@ -3,18 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from titlemill.operators.frames import empty_frame, union_all
 from titlemill.operators.joins import join_null_safe
 from titlemill.operators.ranking import keep_first
 from titlemill.sources import datasets, filesystem
 
-# After this many sets of changes, they are folded into a new snapshot.
-COMPACT_AFTER = 32
+# This many sets of changes of one level are folded into one set of the next. So a changed row is copied a
+# logarithmic number of times, and a read meets a logarithmic number of sets.
+FOLD_AFTER = 8
+
+# Up to this many keys are handed to the Parquet reader, which then skips the pages that hold none of them.
+MAX_PUSHED_KEYS = 10_000
+
+# Snapshots and folded changes are sorted by this hash of the key, so that a key lies in one page of one file.
+_KEY_HASH = "_key_hash"
+
+
+class _Part(NamedTuple):
+    """A stored dataset with the versions ``first`` to ``last``: a snapshot, or changes folded ``level`` times."""
+
+    kind: str
+    first: int
+    last: int
+    level: int = 0
+
+    @property
+    def name(self) -> str:
+        return "_".join(map(str, self))
+
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -25,7 +47,7 @@ class VersionedTable:
 
     A version counts once its marker file exists, and is never written again. So a crash leaves the
     previous version in force, and repeating a commit, as a resumed stream does, changes nothing.
-    One job writes at a time. Folders older than the last snapshot are no longer read and may be expired.
+    One job commits changes at a time. Only ``compact`` rewrites the snapshot.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]):
@@ -33,58 +55,104 @@ class VersionedTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self._made: set[_Part] = set()
 
     def latest_version(self) -> int | None:
         """The highest committed version, or None before the first."""
-        return max(self._versions(_SNAPSHOT) + self._versions(_CHANGES), default=None)
+        return max((part.last for part in self._parts()), default=None)
 
     def commit_snapshot(self, rows: DataFrame, version: int) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return that version as stored."""
-        self._commit(rows, _SNAPSHOT, version)
-        return self._read(_SNAPSHOT, version)
+        part = _Part(_SNAPSHOT, version, version)
+        self._commit(rows, part)
+        return self._read(part)
 
     def commit_changes(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace the rows, which have distinct keys. False if the version was already committed."""
-        written = self._commit(rows, _CHANGES, version)
-        if written and len(self._live_versions()[1]) >= COMPACT_AFTER:
-            self.commit_snapshot(self.read(), version)
+        written = self._commit(rows, _Part(_CHANGES, version, version))
+        while len(newest := self._live_parts()[1][-FOLD_AFTER:]) == FOLD_AFTER and newest[0].level == newest[-1].level:
+            self._commit(self._latest_changes(newest), _Part(_CHANGES, newest[0].first, newest[-1].last, newest[0].level + 1))
         return written
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``commit_changes`` stored under this version."""
-        return self._read(_CHANGES, version)
+        return self._read(_Part(_CHANGES, version, version))
 
     def read(self) -> DataFrame:
         """The current rows. While the changes are few, the snapshot is scanned without a shuffle."""
-        snapshot, versions = self._live_versions()
-        if not versions:
-            return empty_frame(self.spark, self.schema) if snapshot is None else self._read(_SNAPSHOT, snapshot)
-        changed = self._latest_changes(versions)
+        return self._merged(*self._live_parts())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``. For few keys, only the pages that can hold them are read."""
+        keys = wanted.select(*self.keys).distinct()
+        hashes = [str(row[0]) for row in keys.select(F.xxhash64(*self.keys)).limit(MAX_PUSHED_KEYS + 1).collect()]
+        pages = f"{_KEY_HASH} IN ({', '.join(hashes)})" if 0 < len(hashes) <= MAX_PUSHED_KEYS else str(bool(hashes))
+        return join_null_safe(self._merged(*self._live_parts(), F.expr(pages)), keys, self.keys, "left_semi")
+
+    def compact(self) -> tuple[DataFrame, DataFrame]:
+        """Fold all changes into a new snapshot. Returns that version as it was stored before, and as it is now."""
+        snapshot, changes = self._live_parts()
+        rows = self._merged(snapshot, changes)
+        return rows, self.commit_snapshot(rows, changes[-1].last) if changes else rows
+
+    def drop_superseded(self) -> list[str]:
+        """Remove what this object wrote and the latest snapshot supersedes. Returns all such folders.
+
+        What other jobs wrote is left for the store's expiry rules. The snapshot's own version of the changes
+        stays, since a resumed stream reads it once more.
+        """
+        snapshot = self._live_parts()[0]
+        older = [part for part in self._parts() if snapshot and part.first < snapshot.last >= part.last]
+        superseded = [part for part in older if filesystem.exists(self.spark, self._path(part))]
+        for part in self._made.intersection(superseded):
+            filesystem.remove(self.spark, self._path(part))
+        return [self._path(part) for part in superseded]
+
+    def _merged(self, snapshot: _Part | None, changes: list[_Part], pages: Column | None = None) -> DataFrame:
+        if not changes:
+            return empty_frame(self.spark, self.schema) if snapshot is None else self._read(snapshot, pages)
+        changed = self._latest_changes(changes, pages)
         if snapshot is None:
             return changed
-        unchanged = join_null_safe(self._read(_SNAPSHOT, snapshot), changed.select(*self.keys), self.keys, "left_anti")
+        unchanged = join_null_safe(self._read(snapshot, pages), changed.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(changed)
 
-    def _latest_changes(self, versions: list[int]) -> DataFrame:
-        if len(versions) == 1:
-            return self.changes(versions[0])
-        numbered = union_all(self.changes(version).withColumn("_version", F.lit(version)) for version in versions)
+    def _latest_changes(self, parts: list[_Part], pages: Column | None = None) -> DataFrame:
+        if len(parts) == 1:
+            return self._read(parts[0], pages)
+        numbered = union_all(self._read(part, pages).withColumn("_version", F.lit(part.last)) for part in parts)
         return keep_first(numbered, self.keys, [F.desc("_version")]).drop("_version")
 
-    def _live_versions(self) -> tuple[int | None, list[int]]:
-        snapshot = max(self._versions(_SNAPSHOT), default=None)
-        return snapshot, [version for version in self._versions(_CHANGES) if snapshot is None or version > snapshot]
-
-    def _versions(self, kind: str) -> list[int]:
-        return sorted(map(int, filesystem.list_names(self.spark, f"{self.folder}/_committed/{kind}")))
-
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> bool:
-        marker = f"{self.folder}/_committed/{kind}/{version}"
+    def _live_parts(self) -> tuple[_Part | None, list[_Part]]:
+        """The latest snapshot, and the fewest sets of changes that hold everything after it, oldest first."""
+        parts = self._parts()
+        snapshot = max((part for part in parts if part.kind == _SNAPSHOT), default=None)
+        changes, covered = [], snapshot.last if snapshot else -1
+        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+            if part.kind == _CHANGES and part.last > covered:
+                changes.append(part)
+                covered = part.last
+        return snapshot, changes
+
+    def _parts(self) -> list[_Part]:
+        names = (name.split("_") for name in filesystem.list_names(self.spark, f"{self.folder}/_committed"))
+        return [_Part(kind, *map(int, numbers)) for kind, *numbers in names]
+
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part.name}"
+
+    def _commit(self, rows: DataFrame, part: _Part) -> bool:
+        marker = f"{self.folder}/_committed/{part.name}"
         if filesystem.exists(self.spark, marker):
             return False
-        datasets.write_dataset(rows.to(self.schema), self.folder, f"{kind}_{version}")
+        hashed = rows.to(self.schema).withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+        is_large = part.kind == _SNAPSHOT or part.level > 0
+        datasets.write_dataset(hashed.orderBy(_KEY_HASH) if is_large else hashed, self.folder, part.name)
         filesystem.write_text(self.spark, marker, "")
+        self._made.add(part)
         return True
 
-    def _read(self, kind: str, version: int) -> DataFrame:
-        return datasets.read_dataset(self.spark, self.folder, f"{kind}_{version}", self.schema)
+    def _read(self, part: _Part, pages: Column | None = None) -> DataFrame:
+        stored = StructType([*self.schema, StructField(_KEY_HASH, LongType())])
+        rows = datasets.read_dataset(self.spark, self.folder, part.name, stored)
+        return (rows if pages is None else rows.where(pages)).drop(_KEY_HASH)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from titlemill.errors import TableNotLoadedError
 from titlemill.functions.columns import quoted
-from titlemill.operators.frames import union_labelled
+from titlemill.operators.frames import union_all, union_labelled
 from titlemill.schema import MOVIE, TV_SHOW
 from titlemill.sources import datasets, filesystem
 
@@ -31,60 +33,78 @@ SUMMARY_TABLES = (
 STANDARD_TABLES = (TITLES, *SUBSETS, *SUMMARY_TABLES)
 
 _SUBSET = "subset"
+_PUBLISHED, _DRAFTS = "_manifests", "_drafts"
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The complete datasets of the current load, each with its schema as JSON."""
+    """The datasets of a load with their schemas as JSON and their folders, and the databases that show them."""
 
     schemas: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     origin: str | None = None
+    databases: list[str] = field(default_factory=list)
 
     def table_names(self) -> list[str]:
         return sorted([*self.schemas, *SUBSETS] if TITLES in self.schemas else self.schemas)
 
+    def with_datasets(self, stored: Mapping[str, DataFrame], folder: str) -> _Manifest:
+        schemas = {name: rows.schema.json() for name, rows in stored.items()}
+        return replace(self, schemas=self.schemas | schemas, folders=self.folders | {name: [folder] for name in stored})
+
 
 class Warehouse:
-    """Parquet tables under one folder.
+    """Parquet tables under one folder, changed by one job at a time.
 
     Each title is stored once. ``movies`` and ``tv_shows`` are partitions of ``titles``, so they cost
-    no second write and cannot disagree with it. A manifest lists the tables of the current load:
-    after an interrupted load, a summary of the previous catalog is refused instead of served.
+    no second write and cannot disagree with it. Every write goes to a fresh folder and counts once a new
+    manifest names it, so a failed load leaves the previous tables readable. Earlier folders are not removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._manifest = f"{folder}/_manifest.json"
+        self._draft: _Manifest | None = None
+
+    @contextmanager
+    def loading(self, origin: str | None = None) -> Iterator[None]:
+        """Publish all changes of the block at once, or none if it fails. Until then only this object sees them.
+
+        If the last unfinished load had stored titles of the same ``origin``, the block starts from those.
+        """
+        published, unfinished = self._latest(_PUBLISHED), self._latest(_DRAFTS)
+        is_new = unfinished.folders.get(TITLES) != published.folders.get(TITLES)
+        resumed = origin is not None and unfinished.origin == origin and is_new
+        self._draft = replace(unfinished, databases=published.databases) if resumed else replace(published, origin=None)
+        try:
+            yield
+            finished = self._draft
+        finally:
+            self._draft = None
+        self._record(finished)
 
     def replace_titles(self, titles: DataFrame, origin: str | None = None) -> int:
         """Start a new load with these titles. Returns their number, checked against the stored files.
 
         ``origin`` says what they were made from, so that an interrupted load can be resumed.
         """
-        written = Observation()
-        rows = _with_subset(titles).observe(written, F.count("*").alias("rows"))
-        self._withdraw(self.table_names())
-        stored = datasets.write_partitioned(rows, self.folder, TITLES, _SUBSET)
-        sent, found = written.get["rows"], stored.count()
-        if sent != found:
-            raise OSError(f"wrote {sent} rows to {TITLES} but read back {found}")
-        self._record(_Manifest({TITLES: stored.schema.json()}, origin))
-        log.info("stored %d titles in %s", found, self.folder)
-        return found
+        folder, stored, count = self._write_titles(titles)
+        self._record(_Manifest(origin=origin, databases=self._recorded().databases).with_datasets({TITLES: stored}, folder))
+        return count
 
     def append_titles(self, titles: DataFrame) -> None:
-        """Add titles to the stored ones. The summaries no longer describe them, and leave the load."""
-        rows = _with_subset(titles.select(*self.table(TITLES).columns))
-        self._drop_views(self.table_names())
-        self._record(_Manifest({TITLES: self._recorded().schemas[TITLES]}))
-        datasets.write_partitioned(rows, self.folder, TITLES, _SUBSET, mode="append")
+        """Add titles to the stored ones, writing only the new. The summaries no longer fit, and leave the load."""
+        folder, _, _ = self._write_titles(titles.to(self.table(TITLES).schema))
+        before = self._recorded()
+        schemas = {name: schema for name, schema in before.schemas.items() if name not in SUMMARY_TABLES}
+        folders = {name: before.folders[name] for name in schemas} | {TITLES: [*before.folders[TITLES], folder]}
+        self._record(replace(before, schemas=schemas, folders=folders, origin=None))
 
     def replace_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Add or replace derived tables in the current load, and return them as read back."""
-        rest = self._withdraw(builders)
-        stored = datasets.write_datasets(self.spark, builders, self.folder)
-        self._record(_Manifest(rest.schemas | {name: rows.schema.json() for name, rows in stored.items()}, rest.origin))
+        folder = _fresh_folder()
+        stored = datasets.write_datasets(self.spark, builders, f"{self.folder}/{folder}")
+        self._record(self._recorded().with_datasets(stored, folder))
         return stored
 
     def origin(self) -> str | None:
@@ -119,6 +139,13 @@ class Warehouse:
         counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in self.tables().items()}
         return union_labelled(counts, "table_name")
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier and failed loads, which can be expired once no query is reading them."""
+        manifests = self._latest(_PUBLISHED), self._latest(_DRAFTS)
+        used = {folder for manifest in manifests for folders in manifest.folders.values() for folder in folders}
+        written = (f"data/{name}" for name in filesystem.list_names(self.spark, f"{self.folder}/data"))
+        return sorted(f"{self.folder}/{folder}" for folder in written if folder not in used)
+
     def register_views(self) -> None:
         """Make the tables of the current load, and none of an earlier one, available to this session's SQL."""
         self._drop_views(self.missing_tables())
@@ -126,48 +153,71 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
 
     def register_in_catalog(self, database: str) -> None:
-        """Make the tables available to every session that shares the catalog, as views in ``database``.
+        """Make the tables available to every session that shares the catalog, as views that follow later loads."""
+        before = self._recorded()
+        self._record(replace(before, databases=sorted({*before.databases, database})))
 
-        The views read whatever files are stored, so they follow later loads, but do not check the manifest.
-        """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        folder = filesystem.qualified(self.spark, self.folder)
-        for name, rows in self.tables().items():
-            view, files = f"{quoted(database)}.{name}", quoted(f"{folder}/{_dataset_of(name)}")
-            columns = ", ".join(map(quoted, rows.columns))
-            condition = f"{_SUBSET} = '{name}'" if name in SUBSETS else "true"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{files} WHERE {condition}")
+    def _write_titles(self, titles: DataFrame) -> tuple[str, DataFrame, int]:
+        written, folder = Observation(), _fresh_folder()
+        rows = _with_subset(titles).observe(written, F.count("*").alias("rows"))
+        stored = datasets.write_partitioned(rows, f"{self.folder}/{folder}", TITLES, _SUBSET)
+        sent, found = written.get["rows"], stored.count()
+        if sent != found:
+            raise OSError(f"wrote {sent} rows to {TITLES} but read back {found}")
+        log.info("stored %d titles in %s", found, self.folder)
+        return folder, stored, found
 
     def _tables_in(self, manifest: _Manifest, dataset: str) -> dict[str, DataFrame]:
         schema = StructType.fromJson(json.loads(manifest.schemas[dataset]))
-        rows = datasets.read_dataset(self.spark, self.folder, dataset, schema)
+        folders = (f"{self.folder}/{folder}" for folder in manifest.folders[dataset])
+        rows = union_all(datasets.read_dataset(self.spark, folder, dataset, schema) for folder in folders)
         if dataset != TITLES:
             return {dataset: rows}
         parts = {TITLES: rows} | {name: rows.where(f"{_SUBSET} = '{name}'") for name in SUBSETS}
         return {name: part.drop(_SUBSET) for name, part in parts.items()}
 
-    def _withdraw(self, names: Collection[str]) -> _Manifest:
-        """Take tables out of the load before their files change. Returns what remains of it."""
-        self._drop_views(names)
-        before = self._recorded()
-        schemas = {name: schema for name, schema in before.schemas.items() if name not in names}
-        rest = _Manifest(schemas, before.origin if TITLES in schemas else None)
-        if rest != before:
-            self._record(rest)
-        return rest
-
     def _drop_views(self, names: Collection[str]) -> None:
         for name in names:
             self.spark.catalog.dropTempView(name)
 
     def _recorded(self) -> _Manifest:
-        if not filesystem.is_file(self.spark, self._manifest):
-            return _Manifest()
-        # A job that is killed while it writes the manifest leaves the file empty.
-        return _Manifest(**json.loads(filesystem.read_text(self.spark, self._manifest) or "{}"))
+        return self._draft or self._latest(_PUBLISHED)
+
+    def _latest(self, kind: str) -> _Manifest:
+        """A job that is killed while it writes a manifest leaves that file empty, and the one before it counts."""
+        names = sorted(filesystem.list_names(self.spark, f"{self.folder}/{kind}"), reverse=True)
+        texts = (filesystem.read_text(self.spark, f"{self.folder}/{kind}/{name}") for name in names)
+        return _Manifest(**json.loads(next(filter(None, texts), "{}")))
 
     def _record(self, manifest: _Manifest) -> None:
-        filesystem.write_text(self.spark, self._manifest, json.dumps(asdict(manifest)))
+        before, folder = self._recorded(), f"{self.folder}/{_DRAFTS if self._draft else _PUBLISHED}"
+        number = max((int(name.removesuffix(".json")) for name in filesystem.list_names(self.spark, folder)), default=0)
+        filesystem.write_text(self.spark, f"{folder}/{number + 1:010d}.json", json.dumps(asdict(manifest)))
+        if self._draft:
+            self._draft = manifest
+            return
+        self._drop_views(before.table_names())
+        for database in manifest.databases:
+            self._update_database(database, manifest, set(before.table_names()) - set(manifest.table_names()))
+
+    def _update_database(self, database: str, manifest: _Manifest, gone: Collection[str]) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for name in gone:
+            self.spark.sql(f"DROP VIEW IF EXISTS {quoted(database)}.{name}")
+        root = filesystem.qualified(self.spark, self.folder)
+        for name, rows in self.tables().items():
+            dataset, columns = _dataset_of(name), ", ".join(map(quoted, rows.columns))
+            condition = f"{_SUBSET} = '{name}'" if name in SUBSETS else "true"
+            paths = [f"{root}/{folder}/{dataset}" for folder in manifest.folders[dataset]]
+            filled = [path for path in paths if dataset != TITLES or filesystem.exists(self.spark, f"{path}/{_SUBSET}=*")]
+            nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {quoted(column)}" for column, data_type in rows.dtypes)
+            selects = [f"SELECT {columns} FROM parquet.{quoted(path)} WHERE {condition}" for path in filled]
+            query = " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS {query}")
+
+
+def _fresh_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
 
 
 def _dataset_of(table: str) -> str:

@@ -1,6 +1,6 @@
 """Streams in which one message per title wins, and a later batch can overturn an earlier one.
 
-Their state is the stored table itself: each batch is compared with it and only real changes are
+Their state is the stored table itself: each batch looks up its own ids in it, and only real changes are
 written. A repeated message never beats its own copy, so these jobs need no record of message ids.
 """
 
@@ -46,7 +46,8 @@ class CleanTitles(MergeJob):
         self._as_of_year = as_of_year
 
     def merge(self, messages: DataFrame, version: int) -> None:
-        winners = winning_rows(cleaning.standardize(messages), self.titles.read(), "show_id", FIRST_RECEIVED)
+        offered = cleaning.standardize(messages)
+        winners = winning_rows(offered, self.titles.lookup(offered), "show_id", FIRST_RECEIVED)
         self.titles.commit_changes(cleaning.enrich(winners, self._as_of_year), version)
 
     def result(self) -> DataFrame:
@@ -64,8 +65,8 @@ class AddedPerYear(MergeJob):
         self.counts = RunningCounts(spark, f"{folder}/yearly_counts", counted)
 
     def merge(self, messages: DataFrame, version: int) -> None:
-        stored, keys = self.first_messages, self.counts.keys
-        winners = winning_rows(cleaning.standardize(messages), stored.read(), "show_id", FIRST_RECEIVED, keys)
+        stored, keys, offered = self.first_messages, self.counts.keys, cleaning.standardize(messages)
+        winners = winning_rows(offered, stored.lookup(offered), "show_id", FIRST_RECEIVED, keys)
         stored.commit_changes(cleaning.enrich(winners), version)
         self.counts.apply(count_changes(stored.changes(version), keys), version)
 
@@ -96,4 +97,5 @@ class LiveSummary(MergeJob):
         self.counts.apply(count_changes(self.catalog.merge(messages, version), self.counts.keys), version)
 
     def result(self) -> DataFrame:
-        return self.counts.read().withColumnRenamed("count", "titles").withColumn("pct", percent_of_total("titles", 2))
+        counts = self.counts.read().withColumnRenamed("count", "titles")
+        return counts.withColumn("pct", percent_of_total(counts, "titles", 2))

@@ -11,6 +11,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from titlemill.catalog import cleaning
 from titlemill.catalog.audit import placeholder_cells
@@ -18,11 +19,11 @@ from titlemill.functions.dates import parse_date
 from titlemill.functions.text import list_entries
 from titlemill.jobs.incremental import RunningCounts
 from titlemill.operators.frames import normalize_columns
-from titlemill.operators.joins import broadcast_if_small
-from titlemill.operators.ranking import top_per_group
-from titlemill.sources.scratch import ScratchTable
+from titlemill.operators.ranking import keep_first, top_per_group
+from titlemill.sources.scratch import ScratchTable, new_folder
 from titlemill.sources.versioned import VersionedTable
 from titlemill.streaming.job import StreamJob
+from titlemill.streaming.merges import MergeJob
 
 
 class AggregateJob(StreamJob):
@@ -58,7 +59,8 @@ class NewTitles(AggregateJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
-        self._known_ids = catalog.select("show_id").distinct()
+        self._catalog = catalog
+        self._known_ids = VersionedTable(spark, new_folder(spark, "known-ids"), "show_id string", self.KEYS)
 
     def _aggregate(self, feed: DataFrame) -> DataFrame:
         shown = ["received_at", "message_id", "type", "title"]
@@ -67,10 +69,10 @@ class NewTitles(AggregateJob):
         return ids.select("show_id", "first.*", "messages")
 
     def _store(self, groups: DataFrame, batch_id: int) -> None:
-        # After the aggregate an id has one row, however hot it is. While the changed ids are few,
-        # they filter the catalog as it is scanned, and the catalog is not shuffled.
+        # The first batch after a start stores the catalog's ids in order, and every batch looks up only its own.
+        self._known_ids.commit_snapshot(self._catalog.select("show_id").distinct(), 0)
         changed = ScratchTable(groups, "changed-ids")
-        known = self._known_ids.join(broadcast_if_small(changed.select("show_id")), "show_id", "left_semi")
+        known = self._known_ids.lookup(changed.rows)
         self.table.commit_changes(changed.rows.join(known, "show_id", "left_anti"), batch_id)
         changed.drop()
 
@@ -104,11 +106,11 @@ class DailyQuality(AggregateJob):
         )
 
 
-class TrendingGenres(StreamJob):
+class TrendingGenres(MergeJob):
     """Ranks genres by their distinct changed titles, over four weeks that start every Thursday.
 
-    The stream's state knows which titles each window has seen under each genre, and every batch adds
-    the new ones to stored counts.
+    A stored table knows which titles each window has seen under each genre. A sighting that it lacks is the
+    first, and is added to it and to the stored counts.
     """
 
     # Spark counts windows from 1970-01-01, which was a Thursday.
@@ -119,49 +121,45 @@ class TrendingGenres(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = RunningCounts(spark, f"{folder}/counts", "window_start date, genre string")
+        schema = "window_start date, genre string, show_id string"
+        self.seen = VersionedTable(spark, f"{folder}/seen", schema, [*self.counts.keys, "show_id"])
 
     def result(self) -> DataFrame:
         leading = top_per_group(self.counts.read(), ["window_start"], [F.desc("count"), "genre"], self.GENRES_SHOWN)
         return leading.select("window_start", "position", "genre", F.col("count").alias("titles"))
 
-    def _first_sightings(self, feed: DataFrame) -> DataFrame:
-        """Unlike ``dropDuplicates`` on a stream, an aggregate combines a hot title's messages before the shuffle."""
+    def merge(self, messages: DataFrame, version: int) -> None:
+        window = F.window("changed_at", self.WINDOW, self.SLIDE)
         sightings = (
-            cleaning.standardize(feed)
+            cleaning.standardize(messages)
             .dropna(subset=["show_id", "changed_at"])
             .select("show_id", "changed_at", F.explode(list_entries("listed_in")).alias("genre"))
-            .withColumn("batch_time", F.current_timestamp())
+            .select(window.start.cast("date").alias("window_start"), "genre", "show_id")
+            .distinct()
         )
-        in_one_batch = F.min("batch_time") == F.max("batch_time")
-        window = F.window("changed_at", self.WINDOW, self.SLIDE)
-        seen = sightings.groupBy(window.start.cast("date").alias("window_start"), "genre", "show_id")
-        return seen.agg(in_one_batch.alias("is_new")).where("is_new")
-
-    def _count(self, sightings: DataFrame, batch_id: int) -> None:
-        if self.counts.has_applied(batch_id):
-            _advance_state(sightings)
-        else:
-            self.counts.apply(sightings.groupBy(*self.counts.keys).count(), batch_id)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._first_sightings(stream).writeStream.outputMode("update").foreachBatch(self._count)
+        self.seen.commit_changes(sightings.join(self.seen.lookup(sightings), self.seen.keys, "left_anti"), version)
+        self.counts.apply(self.seen.changes(version).groupBy(*self.counts.keys).count(), version)
 
 
 class EditSessions(AggregateJob):
     """Groups each title's corrections into sessions, which end after a gap of more than ``GAP``.
 
-    The stream sums messages per title and time slot of that length. A slot never spans two sessions,
-    so ``result`` only has to chain slots. A late message then simply updates its slot, and a hot title
-    has no more rows than the calendar has slots.
+    The stream sums messages per title and time slot of that length, and a slot never spans two sessions. The
+    table holds the slots and the sessions of each title and day, and a batch redoes only the days that it
+    touches. So a hot title is split by day, and ``result`` has only the sessions around midnight to join.
     """
 
-    SCHEMA = (
-        "show_id string, slot timestamp_ntz, first_change timestamp_ntz, last_change timestamp_ntz,"
-        " messages bigint, final_message_id bigint"
-    )
-    KEYS = ("show_id", "slot")
+    _SPAN = "first_change timestamp_ntz, last_change timestamp_ntz, messages bigint, final_message_id bigint"
+    SCHEMA = f"show_id string, day date, slots array<struct<slot timestamp_ntz, {_SPAN}>>, sessions array<struct<{_SPAN}>>"
+    KEYS = ("show_id", "day")
     GAP = "30 minutes"
 
+    def result(self) -> DataFrame:
+        sessions = self.table.read().select("show_id", F.inline("sessions"))
+        gap = F.expr(f"INTERVAL {self.GAP}")
+        near_midnight = (F.col("first_change") - gap).cast("date") < (F.col("last_change") + gap).cast("date")
+        return sessions.where(~near_midnight).unionByName(self._chain(sessions.where(near_midnight), ["show_id"]))
+
     def _aggregate(self, feed: DataFrame) -> DataFrame:
         messages = _each_once(cleaning.standardize(feed).select("message_id", "show_id", "changed_at").dropna())
         slots = messages.groupBy("show_id", F.window("changed_at", self.GAP)).agg(
@@ -170,18 +168,29 @@ class EditSessions(AggregateJob):
             F.count("*").alias("messages"),
             F.max(F.struct("changed_at", "message_id"))["message_id"].alias("final_message_id"),
         )
-        return slots.withColumn("slot", F.col("window.start"))
+        return slots.withColumns({"slot": F.col("window.start"), "day": F.col("window.start").cast("date")}).drop("window")
 
-    def result(self) -> DataFrame:
-        timeline = Window.partitionBy("show_id").orderBy("slot")
+    def _store(self, groups: DataFrame, batch_id: int) -> None:
+        keys, span = list(self.KEYS), StructType.fromDDL(self._SPAN).names
+        changed = ScratchTable(groups, "changed-slots")
+        stored = self.table.lookup(changed.rows).select(*keys, F.inline("slots"))
+        slots = keep_first(changed.rows.unionByName(stored), [*keys, "slot"], [F.desc("messages")])
+        days = slots.groupBy(keys).agg(F.collect_list(F.struct("slot", *span)).alias("slots"))
+        sessions = self._chain(slots, keys).groupBy(keys).agg(F.collect_list(F.struct(*span)).alias("sessions"))
+        self.table.commit_changes(days.join(sessions, keys), batch_id)
+        changed.drop()
+
+    def _chain(self, spans: DataFrame, keys: list[str]) -> DataFrame:
+        """Join the spans of each key that follow one another within the gap."""
+        timeline = Window.partitionBy(keys).orderBy("first_change")
         continues = F.col("first_change") <= F.lag("last_change").over(timeline) + F.expr(f"INTERVAL {self.GAP}")
-        slots = self.table.read().withColumn("opens", F.when(continues, 0).otherwise(1))
-        sessions = slots.withColumn("session", F.sum("opens").over(timeline)).groupBy("show_id", "session")
+        marked = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
+        sessions = marked.withColumn("session", F.sum("opens").over(timeline)).groupBy(*keys, "session")
         return sessions.agg(
             F.min("first_change").alias("first_change"),
             F.max("last_change").alias("last_change"),
             F.sum("messages").alias("messages"),
-            F.max_by("final_message_id", "slot").alias("final_message_id"),
+            F.max_by("final_message_id", "last_change").alias("final_message_id"),
         ).drop("session")
 
 
