@@ -7,7 +7,8 @@ from ..helpers import frame, rows_of
 
 def test_a_chain_a_hub_and_odd_edges(spark):
     chain = random.Random(3).sample(range(40), 40)
-    edges = [*zip(chain, chain[1:]), *((900, spoke) for spoke in range(500, 800)), (5, 5), (None, 3), (61, 60), (60, 61)]
+    edges = [*zip(chain, chain[1:]), *((900, spoke) for spoke in range(500, 800))]
+    edges += [(5, 5), (None, 3), (61, 60), (60, 61)]
     leaders = rows_of(connected_components(frame(spark, edges, "a long, b long")).rows)
     expected = [(node, 0) for node in range(1, 40)] + [(61, 60)] + [(node, 500) for node in (*range(501, 800), 900)]
     assert sorted(leaders) == expected

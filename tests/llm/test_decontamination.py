@@ -7,7 +7,8 @@ from .corpus import alphanumeric_words, assert_extras_survive, documents, prose,
 
 # Made-up benchmark items.
 QUESTION, OTHER = prose("question", 25), prose("other", 12)
-ITEMS = [(1, QUESTION), (1, QUESTION), (20, OTHER), (3, "Two Words"), (4, ""), (5, None), (None, "nameless"), (6, OTHER)]
+ITEMS = [(1, QUESTION), (1, QUESTION), (20, OTHER), (6, OTHER), (3, "Two Words")]
+ITEMS += [(4, ""), (5, None), (None, "nameless")]
 
 DOCUMENTS = [
     (1, f"{prose(1, 250)} {QUESTION} {prose(2, 30_000)} {OTHER}"),

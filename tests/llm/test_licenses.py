@@ -25,7 +25,7 @@ def test_matching_statistics_equal_brute_force(known, text):
 
 def test_every_place_of_a_phrase_is_found(spark):
     rng = random.Random(0)
-    parts = ["cc", "BY", "cc-by", "General", "public", "public\tLicense", "the GNU", "all rights", "reserved.", "é", "x"]
+    parts = ["cc", "BY", "cc-by", "General", "public", "public\tLicense", "the GNU", "all rights", "reserved.", "é"]
     texts = [" ".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(300)]
     texts += ["all rights", "reserved", "", None, None, prose(0, 400_000) + " CC BY"]
     rows = scan_licenses(documents(spark, [(None, text) for text in texts])).collect()
@@ -33,7 +33,7 @@ def test_every_place_of_a_phrase_is_found(spark):
     for row in rows:
         words = alphanumeric_words(row.text)
         wanted = [(label, alphanumeric_words(phrase)) for label, phrase in PHRASES]
-        places = [(label, i) for i in range(len(words)) for label, phrase in wanted if words[i : i + len(phrase)] == phrase]
+        places = [(label, i) for i in range(len(words)) for label, run in wanted if words[i : i + len(run)] == run]
         assert (row.n_words, row.phrases) == (len(words), places)
         assert {label for label, _ in places} <= set(row.labels) and 0 <= row.score <= 1
     assert_extras_survive(rows, replaced=["Score"])

@@ -37,7 +37,8 @@ def test_the_target_entropy_is_met_and_realised(docs):
     for source, planned in weights.items():
         own = [row for row in drawn if row.source == source]
         assert TOKENS_PER_DOCUMENT * len(own) == pytest.approx(planned.quota, abs=3 * TOKENS_PER_DOCUMENT)
-        assert set(Counter(row.doc_id for row in own).values()) <= {math.floor(planned.epochs), math.ceil(planned.epochs)}
+        copies = Counter(row.doc_id for row in own)
+        assert set(copies.values()) <= {math.floor(planned.epochs), math.ceil(planned.epochs)}
         assert sum(row.position < 0.25 for row in own) == pytest.approx(len(own) / 4, abs=4)
     assert_extras_survive(drawn)
 
@@ -51,7 +52,7 @@ def test_the_repetition_limit_stops_the_flattening(docs, no_broadcasts):
 
 
 def test_one_source_comes_out_as_it_went_in(spark):
-    rows = [(1, "a b", "only"), (1, "a b", "only"), (None, "word " * 200_000, "only"), (2, "", "only"), (3, None, "only")]
+    rows = [(*row, "only") for row in [(1, "a b"), (1, "a b"), (None, "word " * 200_000), (2, ""), (3, None)]]
     assert Counter(row[:3] for row in mix_sources(corpus(spark, rows)).rows.collect()) == Counter(rows)
 
 

@@ -25,9 +25,10 @@ def test_plan_matches_its_sql(spark, medium_data, plan):
 
 
 def test_repeated_strings_equal_brute_force(spark, small_data):
+    texts = sample(small_data, "SELECT doc_id, text FROM documents")
     expected = [
         (doc_id, size, removed, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (size, removed, spans, kept) in brute_force(sample(small_data, "SELECT doc_id, text FROM documents"), 100).items()
+        for doc_id, (size, removed, spans, kept) in brute_force(texts, 100).items()
     ]
     assert_same_rows(rows_of(plans.repeated_strings(spark, small_data)), expected)
 
@@ -41,7 +42,8 @@ def test_shard_assignment_describes_each_text(spark, small_data):
 
 def test_quality_beats_the_majority_on_held_out_labels(spark, medium_data):
     labels = dict(sample(medium_data, "SELECT doc_id, quality FROM labels"))
-    held_out = [row for row in plans.quality_scores(spark, medium_data).collect() if row.held_out and row.doc_id in labels]
+    scored = plans.quality_scores(spark, medium_data).collect()
+    held_out = [row for row in scored if row.held_out and row.doc_id in labels]
     errors = sum(row.predicted != labels[row.doc_id] for row in held_out)
     assert errors <= sum(labels[row.doc_id] == 0 for row in held_out) / 2
 

@@ -21,7 +21,8 @@ def one_jump_at_a_time(key: int, shards: int) -> int:
 
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.integers(1, 2**31 - 1))
 def test_many_keys_at_once_get_the_shard_of_each_alone(keys, shards):
-    assert jump_hash(np.array(keys, dtype=np.int64), shards).tolist() == [one_jump_at_a_time(key, shards) for key in keys]
+    found = jump_hash(np.array(keys, dtype=np.int64), shards)
+    assert found.tolist() == [one_jump_at_a_time(key, shards) for key in keys]
 
 
 def test_shards_are_even_and_a_new_one_takes_only_its_share():

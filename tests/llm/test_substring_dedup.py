@@ -35,7 +35,8 @@ def test_a_transform_sorts_its_suffixes_and_can_be_read_back(passages):
     rows = bwt.Rows(bwt.transform(np.frombuffer(b"".join(passages), dtype=np.uint8), offsets, prefix=9)[0])
     suffixes = [(passages[number][len(passages[number]) - left :], number) for number, left in zip(*rows.places())]
     assert suffixes == sorted((text[i:], number) for number, text in enumerate(passages) for i in range(len(text) + 1))
-    assert [suffixes[row] for row in rows.ahead(np.arange(len(suffixes)), 5)] == [(suffix[5:], number) for suffix, number in suffixes]
+    later = [suffixes[row] for row in rows.ahead(np.arange(len(suffixes)), 5)]
+    assert later == [(suffix[5:], number) for suffix, number in suffixes]
     words = [int(word).to_bytes(8) if whole else None for word, whole in zip(*rows.leading_words())]
     assert words == [suffix[:8] if len(suffix) >= 8 else None for suffix, _ in suffixes]
 

@@ -13,7 +13,8 @@ from .corpus import assert_extras_survive, with_clashing_columns
 
 def judged(spark, pages, rules=URL_RULES, redirects=None):
     table = with_clashing_columns(frame(spark, pages, "url string, html string"))
-    rows = judge_urls(table, rule_table(spark, rules), redirects and frame(spark, redirects, "url string, target string"))
+    logged = redirects and frame(spark, redirects, "url string, target string")
+    rows = judge_urls(table, rule_table(spark, rules), logged)
     rows = rows.collect()
     assert len(rows) == len(pages)
     assert_extras_survive(rows)
@@ -77,10 +78,12 @@ def test_links_are_found_resolved_and_spelled_alike(spark):
         "HTTP://other.example/": "HTTP://other.example/",
         "mailto:nobody@site.example": None,
     }
-    resolved = frame(spark, [(link,) for link in links], "link string").select("link", resolve(F.lit(base), F.col("link")))
+    written = frame(spark, [(link,) for link in links], "link string")
+    resolved = written.select("link", resolve(F.lit(base), F.col("link")))
     assert dict(rows_of(resolved)) == links
 
-    html = "<script>'<link rel=canonical href=/no>'</script><link href='/a?x=1&amp;y=2'\nrel='canonical'/><link rel=icon href=i>"
+    html = "<script>'<link rel=canonical href=/no>'</script><link rel=icon href=i>"
+    html += "<link href='/a?x=1&amp;y=2'\nrel='canonical'/>"
     url = F.lit("http://user@WWW.Site.example.:443/A/?b=2&utm_medium=x&a=1#top")
     assert rows_of(spark.range(1).select(declared_aliases(F.lit(html)), address_of(url))) == [
         (["/a?x=1&y=2"], "site.example/A?a=1&b=2")

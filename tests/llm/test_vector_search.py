@@ -3,7 +3,13 @@ import math
 import numpy as np
 import pytest
 
-from titlemill.llm.vector_search import VectorApproximationIndex, cell_corners, quantise, read_until_certain, score_bounds
+from titlemill.llm.vector_search import (
+    VectorApproximationIndex,
+    cell_corners,
+    quantise,
+    read_until_certain,
+    score_bounds,
+)
 
 from ..helpers import assert_same_rows, frame, rows_of
 from .corpus import with_clashing_columns
@@ -38,7 +44,8 @@ def test_search_over_many_files_equals_brute_force(spark):
     vectors |= {400: [0] * 6, 410: [], 420: [2, -1], 430: [1] * 9, 440: [2**62, 1], 450: [-(2**62), 2**55 + 1]}
     unusable = [(500, None), (510, [1, None]), (None, [9] * 6), (0, vectors[0]), (10, [-9])]
     table = with_clashing_columns(frame(spark, [*vectors.items(), *unusable], "vec_id long, embedding array<long>"))
-    found = VectorApproximationIndex(table, file_values=1100).search(table.where("vec_id % 10 = 0"), 7, block_values=200)
+    index = VectorApproximationIndex(table, file_values=1100)
+    found = index.search(table.where("vec_id % 10 = 0"), 7, block_values=200)
     assert_same_rows(rows_of(found), brute_force(vectors, [number for number in vectors if number % 10 == 0], 7))
 
 

@@ -37,7 +37,7 @@ def transform(data: np.ndarray, offsets: np.ndarray, prefix: int) -> tuple[np.nd
 
 
 def _sort_suffixes(symbols: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array, by prefix doubling on the suffixes still tied, and all but the first of each tie at ``prefix``."""
+    """The suffix array, by prefix doubling on the suffixes still tied, and the later ones of each tie at ``prefix``."""
     size, bits = len(symbols), int(symbols.max()).bit_length()
     depth = min(63 // bits, prefix)
     padded, keys = np.pad(symbols, (0, depth)), np.zeros(size, dtype=np.int64)

@@ -40,7 +40,8 @@ def _large_star(links: ScratchTable) -> tuple[ScratchTable, bool]:
     """Link every node's larger neighbours to its least one. Also says if the links were disjoint stars already."""
     least = _least_neighbours(links)
     onward = lookup(links.rows, least.renamed("leader", "least"), ["leader"], "node", "left")
-    relinked = onward.groupBy("node", F.coalesce("least", "leader").alias("leader")).agg(F.count("least").alias("moves"))
+    moved = onward.withColumn("leader", F.coalesce("least", "leader"))
+    relinked = moved.groupBy("node", "leader").agg(F.count("least").alias("moves"))
     widened = ScratchTable(relinked, "large-star", moves=F.sum("moves"))
     least.drop()
     return widened, widened.measures["moves"] == 0 and least.count == links.count

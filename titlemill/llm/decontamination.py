@@ -92,7 +92,8 @@ def _with_words(texts: DataFrame) -> DataFrame:
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct window with its ``hash``, its ``width`` in words, its ``wording`` and its ``item_ids``."""
-    items = _with_words(benchmark.select("item_id", "text")).withColumn("width", F.least("n_words", F.lit(window_words)))
+    items = _with_words(benchmark.select("item_id", "text"))
+    items = items.withColumn("width", F.least("n_words", F.lit(window_words)))
     placed = items.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_words") - F.col("width"))))
     words = F.slice("padded", F.col("start") + 2, F.col("width"))
     windows = placed.groupBy(F.xxhash64(words).alias("hash"), "width", F.concat_ws(" ", words).alias("wording"))
@@ -112,10 +113,12 @@ def _verified_hits(texts: DataFrame, known: ScratchTable) -> DataFrame:
     windows = (
         stretches.withColumn("width", F.explode(F.lit(widths)))
         .where(width <= F.col("size"))
-        .withColumn("offset", F.explode_outer(F.sequence(F.lit(0), F.least(F.col("size") - width, F.lit(_STRETCH_WORDS - 1)))))
+        .withColumn("last", F.least(F.col("size") - width, F.lit(_STRETCH_WORDS - 1)))
+        .withColumn("offset", F.explode_outer(F.sequence(F.lit(0), "last")))
         .select("doc", (first + offset).alias("start"), "width", F.slice("words", offset + 1, width).alias("words"))
         .withColumn("hash", F.xxhash64("words"))
     )
     probable = lookup(windows, known.select("hash"), ["hash"], "doc", "left_semi")
-    spelled = probable.select("doc", "start", (F.col("start") + width).alias("end"), F.concat_ws(" ", "words").alias("wording"))
+    end, wording = F.col("start") + width, F.concat_ws(" ", "words")
+    spelled = probable.select("doc", "start", end.alias("end"), wording.alias("wording"))
     return lookup(spelled.distinct(), known.select("wording", "item_ids"), ["wording"], "doc").drop("wording")

@@ -38,7 +38,7 @@ MAX_RANGES = 2**20
 _SAMPLES_PER_RANGE = 4
 
 # An entry is the block numbers of a run of rows and of the rows ahead of them, as big-endian bytes that sort alike.
-# In the last pass, the number of the run's earliest passage follows, so that the first entry of a block is its earliest.
+# In the last pass the number of the run's earliest passage follows, so that a block's first entry is its earliest.
 _NUMBER = np.dtype(">u8")
 _KEY = np.dtype(f"S{2 * _NUMBER.itemsize}")
 
@@ -69,7 +69,8 @@ def repeated_spans(passages: DataFrame, total_bytes: int, min_bytes: int, shard_
     numbered = BlobTable(passages.orderBy("doc", "start").select(place.alias("place"), "anchor", "bytes"), "numbered")
     shard_count = math.ceil(total_bytes / shard_bytes) or 1
     tasks = max(min(shard_count, shuffle_partitions(passages.sparkSession)), shard_count // 64)
-    alike = numbered.rows.repartitionByRange(tasks, "anchor", "place.number").sortWithinPartitions("anchor", "place.number")
+    by_anchor = ["anchor", "place.number"]
+    alike = numbered.rows.repartitionByRange(tasks, *by_anchor).sortWithinPartitions(*by_anchor)
     places = numbered.rows.schema["place"].dataType.simpleString()
     schema = f"shard long, places array<{places}>, size long, transform binary, repeats binary, {_PASS_COLUMNS}"
 
@@ -169,7 +170,8 @@ class _Pass:
             positions = np.minimum.reduceat(_offsets(places)[passage + 1] - 1 - remaining, runs)
             numbers.append(places.field("number").to_numpy()[np.minimum.reduceat(passage, runs)].astype(np.uint64))
         entries = np.column_stack(numbers).astype(_NUMBER)
-        first_sample = np.random.default_rng([places.field("number")[0].as_py(), self.step]).integers(self.sample_stride)
+        chance = np.random.default_rng([places.field("number")[0].as_py(), self.step])
+        first_sample = chance.integers(self.sample_stride)
         parts = {
             "asking": np.packbits(np.bincount(asking, minlength=len(blocks)) > 0),
             "heads": np.packbits(heads),

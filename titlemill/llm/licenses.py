@@ -139,7 +139,8 @@ class _Scanner:
                 if length >= size and self.automaton.suffix_state(state, size) == phrase_state:
                     phrases.append((label, end - size))
             if length >= self.min_match:
-                for template, template_end in self.template_ends.get(self.automaton.suffix_state(state, self.min_match), ()):
+                last_words = self.automaton.suffix_state(state, self.min_match)
+                for template, template_end in self.template_ends.get(last_words, ()):
                     sizes = matches[template]
                     sizes[end, template_end] = sizes.pop((end - 1, template_end - 1), self.min_match - 1) + 1
         chains = [
@@ -149,7 +150,7 @@ class _Scanner:
         ]
         return {
             "phrases": sorted(phrases, key=lambda phrase: phrase[::-1]),
-            "notices": sorted((chain for chain in chains if chain[3] >= self.min_coverage), key=lambda chain: chain[1:]),
+            "notices": [span for span in sorted(chains, key=lambda span: span[1:]) if span[3] >= self.min_coverage],
             "score": 1.0 if phrases else max((chain[3] for chain in chains), default=0.0),
         }
 

@@ -37,7 +37,7 @@ def remove_aligned_blocks(
     groups of copies are not missed. A block is a run of lines that are consecutive in both documents, and goes if
     it has at least ``min_block_bytes``. Documents are aligned as they came in, not as they are left.
 
-    Adds ``n_lines`` (before), ``n_removed``, the ``removed_spans`` of line numbers, and the ids it was ``aligned_with``.
+    Adds ``n_lines`` (before), ``n_removed``, the ``removed_spans`` of lines, and the ids it was ``aligned_with``.
     A null text stays null and has no lines, and neither has an empty one. Rows with the same id are not aligned
     with each other, and rows without an id take no part.
     """
@@ -82,13 +82,16 @@ def _aligned_blocks(shared: DataFrame, min_block_bytes: int, rare_count: int) ->
     overlaps = (F.min(F.when(F.col("size") > 0, F.col("count"))) <= rare_count) | (F.sum("size") >= min_block_bytes)
     later = shared.where(F.col("doc.id") > F.col("partner"))
     pairs = later.groupBy("doc", "partner").agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
-    outlines = shared.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("number", F.hex("hash").alias("hash"), "size"))).alias("lines"))
+    line = F.struct("number", F.hex("hash").alias("hash"), "size")
+    outlines = shared.groupBy("doc").agg(F.sort_array(F.collect_set(line)).alias("lines"))
     originals = outlines.select(F.col("doc.id").alias("partner"), F.col("lines").alias("original"))
-    sides = salted_join(pairs.join(outlines, "doc"), originals, ["partner"], "doc", key_counts=pairs.groupBy("partner").count())
+    copies_per_partner = pairs.groupBy("partner").count()
+    sides = salted_join(pairs.join(outlines, "doc"), originals, ["partner"], "doc", key_counts=copies_per_partner)
 
     @F.arrow_udf(spans.SPANS_TYPE)
     def align(originals: pa.Array, copies: pa.Array) -> pa.Array:
-        found = [list(_common_blocks(a.as_py(), b.as_py(), min_block_bytes)) for a, b in zip(originals, copies, strict=True)]
+        both = zip(originals, copies, strict=True)
+        found = [list(_common_blocks(original.as_py(), copy.as_py(), min_block_bytes)) for original, copy in both]
         return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
     blocks = sides.select("doc", F.array("partner").alias("partners"), F.inline_outer(align("original", "lines")))

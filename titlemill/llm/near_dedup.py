@@ -64,7 +64,7 @@ class NearDuplicates:
         nodes.drop()
 
     def components(self) -> DataFrame:
-        """Per input row its id, ``n_shingles``, its group's least id as ``component_id``, and ``kept`` if that is its own."""
+        """Per input row: its id, ``n_shingles``, its group's least id as ``component_id``, and ``kept`` if equal."""
         return self._with_first().select(
             F.col("doc.id").alias(self._id_column),
             "n_shingles",
@@ -121,7 +121,9 @@ class NearDuplicates:
         """The seated nodes that share too few shingles with all other seated nodes together to link with any."""
         seated = spread(sets.join(seats, "node", "left_semi"), "node")
         shingles = seated.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-        holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"), F.min("size").alias("size"))
+        holders = shingles.groupBy("shingle").agg(
+            F.min("node").alias("node"), F.max("node").alias("last"), F.min("size").alias("size")
+        )
         own = holders.where(F.col("node") == F.col("last")).groupBy("node", "size").count()
         size, ratio = F.col("size").cast("long"), self._minhash.ratio
         hopeless = own.where((size - F.col("count")) * ratio.denominator < size * ratio.numerator).select("node")
@@ -139,11 +141,15 @@ class NearDuplicates:
 
         grids = seats.groupBy("group").agg(strips(is_probe).alias("rows"), strips(~is_probe).alias("columns"))
         sized = lookup(seats, ScratchTable(grids.where("rows * columns > 1"), "grids"), ["group"], "node", "left")
-        own = F.pmod(F.xxhash64("node"), F.coalesce(F.when(is_probe, F.col("rows")).otherwise(F.col("columns")), F.lit(1)))
+        own_strips = F.coalesce(F.when(is_probe, F.col("rows")).otherwise(F.col("columns")), F.lit(1))
+        own = F.pmod(F.xxhash64("node"), own_strips)
         facing = F.coalesce(F.when(is_probe, F.col("columns")).otherwise(F.col("rows")), F.lit(1))
         repeated = sized.join(sets, "node").withColumn("facing", F.explode(F.sequence(F.lit(0), facing - 1)))
         tiled = repeated.withColumns(
-            {"row": F.when(is_probe, own).otherwise(F.col("facing")), "column": F.when(is_probe, F.col("facing")).otherwise(own)}
+            {
+                "row": F.when(is_probe, own).otherwise(F.col("facing")),
+                "column": F.when(is_probe, F.col("facing")).otherwise(own),
+            }
         ).select("group", "row", "column", "probe", "label", "bucket", "bands", "signature", "shingles")
         tiles = spread(tiled, "group", "row", "column").groupBy("group", "row", "column")
         minhash = self._minhash
@@ -151,26 +157,30 @@ class NearDuplicates:
 
 
 def _bucket_members(nodes: DataFrame) -> ScratchTable:
-    """The nodes of every ``bucket`` that has several, with the first as ``pivot``. Of equal buckets, the least stays."""
-    banded = spread(nodes.select("node", "n_shingles", "bands"), "node").withColumn("bucket", F.explode("bands")).drop("bands")
+    """The nodes of every ``bucket`` with several, and the first as ``pivot``. Of equal buckets, the least stays."""
+    dealt = spread(nodes.select("node", "n_shingles", "bands"), "node")
+    banded = dealt.withColumn("bucket", F.explode("bands")).drop("bands")
     buckets = banded.groupBy("bucket").agg(
         F.min("node").alias("pivot"), F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("membership")
     )
     distinct = buckets.where("count > 1").groupBy("pivot", "count", "membership").agg(F.min("bucket").alias("bucket"))
     shared = ScratchTable(distinct.drop("membership"), "buckets")
-    return ScratchTable(lookup(banded, shared.select("bucket", "pivot"), ["bucket"], "node", key_counts=shared.rows), "members")
+    members = lookup(banded, shared.select("bucket", "pivot"), ["bucket"], "node", key_counts=shared.rows)
+    return ScratchTable(members, "members")
 
 
 def _labelled(rows: DataFrame, leaders: ScratchTable) -> DataFrame:
     """Add the ``label`` of each ``node``'s component."""
-    return rows.join(broadcast_if_small(leaders), "node", "left").withColumn("label", F.coalesce("leader", "node")).drop("leader")
+    led = rows.join(broadcast_if_small(leaders), "node", "left")
+    return led.withColumn("label", F.coalesce("leader", "node")).drop("leader")
 
 
 def _seats_at_pivots(members: DataFrame) -> DataFrame:
     """A group per pivot, in which it is the probe, with the other nodes of all its buckets."""
     node, pivot = F.col("node"), F.col("pivot")
     seats = members.select("pivot", "node", "n_shingles").distinct()
-    return seats.withColumns({"group": pivot, "probe": node == pivot, "label": node, "bucket": F.lit(None).cast("long")})
+    no_bucket = F.lit(None).cast("long")
+    return seats.withColumns({"group": pivot, "probe": node == pivot, "label": node, "bucket": no_bucket})
 
 
 def _open_seats(seats: DataFrame) -> ScratchTable:

@@ -52,7 +52,10 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, its size and checksum, and the shard it would have if one were appended."""
     text = F.coalesce("text", F.lit(""))
     docs = table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law")
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
     )
     return assign_shards(docs, SHARDS).withColumn("grown_shard", shard_of(docs, "doc_id", SHARDS + 1))
 
@@ -67,7 +70,8 @@ def aligned_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the blocks of lines that it shares with an earlier one."""
     cleaned = remove_aligned_blocks(table(spark, data_dir, "documents"))
     blocks, partners = F.size("removed_spans").cast("long"), F.size("aligned_with").cast("long")
-    return cleaned.select("doc_id", "text", "n_lines", "n_removed", blocks.alias("n_blocks"), partners.alias("n_partners"))
+    counted = cleaned.withColumns({"n_blocks": blocks, "n_partners": partners})
+    return counted.select("doc_id", "text", "n_lines", "n_removed", "n_blocks", "n_partners")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +125,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training schedule of the tempered mixture: a row per drawn document, with its tokens, epoch and position."""
     drawn = mix_sources(table(spark, data_dir, "documents")).schedule
-    return drawn.select("doc_id", "source", word_count(F.col("text"), WHITE_SPACE).alias("n_tokens"), "epoch", "position")
+    tokens = word_count(F.col("text"), WHITE_SPACE)
+    return drawn.select("doc_id", "source", tokens.alias("n_tokens"), "epoch", "position")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

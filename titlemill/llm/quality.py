@@ -133,12 +133,14 @@ def _examples(docs: DataFrame, labels: DataFrame, id_column: str, text_column: s
 
     @F.arrow_udf("array<double>")
     def point(texts: pa.Array) -> pa.Array:
-        return pa.FixedSizeListArray.from_arrays(statistics(texts).ravel(), len(STATISTICS)).cast(pa.list_(pa.float64()))
+        points = pa.FixedSizeListArray.from_arrays(statistics(texts).ravel(), len(STATISTICS))
+        return points.cast(pa.list_(pa.float64()))
 
     label = F.col(label_column).cast("double")
     given = labels.where(label.between(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.avg(label).alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    labelled = lookup(texts, ScratchTable(given, "labels"), ["id"], "text").select(point("text").alias("point"), "label")
+    matched = lookup(texts, ScratchTable(given, "labels"), ["id"], "text")
+    labelled = matched.select(point("text").alias("point"), "label")
     spreads = F.array(*[F.stddev_pop(F.col("point")[i]) for i in range(len(STATISTICS))])
     return ScratchTable(labelled, "examples", spreads=spreads)
 

@@ -66,7 +66,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", shuffle_by:
     order = F.xxhash64(key, *shuffle_by)
     slice_bits = max(1, math.ceil(math.log2(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession) / max(shards, 1))))
     place = spare_name(rows, "place")
-    shard_and_slice = F.struct(shard_of(rows, key, shards).alias("shard"), F.shiftright(order, 64 - slice_bits).alias("slice"))
+    leading_bits = F.shiftright(order, 64 - slice_bits)
+    shard_and_slice = F.struct(shard_of(rows, key, shards).alias("shard"), leading_bits.alias("slice"))
     placed = rows.withColumn(place, shard_and_slice)
 
     through = F.sum("count").over(Window.partitionBy(f"{place}.shard").orderBy(f"{place}.slice"))

@@ -64,7 +64,8 @@ class MinHash:
 
     def sketch(self, batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
         """Replace ``text`` by the named ``SKETCH_TYPES``. The ``signature`` keeps one byte of each minimum."""
-        slopes, shifts = np.random.default_rng(self.seed).integers(2**64, size=(2, self.bands * self.band_rows), dtype=np.uint64)
+        chance = np.random.default_rng(self.seed)
+        slopes, shifts = chance.integers(2**64, size=(2, self.bands * self.band_rows), dtype=np.uint64)
         for batch in batches:
             for piece in arrays.pieces(batch["text"], _PIECE_BYTES):
                 rows = batch[piece]
@@ -72,7 +73,8 @@ class MinHash:
                 minima = _minima(shingles, offsets, slopes, shifts)
                 steps = np.arange(len(rows) + 1)
                 by_row = minima.reshape(len(rows), self.bands, self.band_rows).transpose(2, 0, 1)
-                keys = reduce(arrays.combine_hashes, by_row, np.tile(np.arange(self.bands, dtype=np.uint64), (len(rows), 1)))
+                band_numbers = np.tile(np.arange(self.bands, dtype=np.uint64), (len(rows), 1))
+                keys = reduce(arrays.combine_hashes, by_row, band_numbers)
                 made = {
                     "n_shingles": np.diff(offsets),
                     "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in zip(offsets, offsets[1:])],

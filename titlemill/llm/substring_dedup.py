@@ -96,7 +96,8 @@ def _without_bytes(text: Column, removed: Column) -> Column:
 
     def cut(data: Column) -> Column:
         gaps = spans.gaps(removed, F.octet_length(data))
-        return F.array_join(F.transform(gaps, lambda gap: F.substr(data, gap["position"], gap["size"]).cast("string")), "")
+        pieces = F.transform(gaps, lambda gap: F.substr(data, gap["position"], gap["size"]).cast("string"))
+        return F.array_join(pieces, "")
 
     # As a lambda's argument the bytes are copied once, not once per gap.
     return F.transform(F.array(text.cast("binary")), cut)[0]

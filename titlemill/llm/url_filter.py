@@ -117,7 +117,8 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _checked_rules(rules: DataFrame) -> ScratchTable:
-    plain = rules.select(ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    plain = rules.select(host.alias("host"), path.alias("path"), "verdict")
     known = ScratchTable(
         plain.where(F.col("host") != "").distinct(),
         "rules",

@@ -40,14 +40,16 @@ def address_of(url: Column) -> Column:
     host = F.regexp_replace(host_of(url), r"^(.*@)?((www|m)\.(?=.+\..))?|\.?(:80|:443)?$", "")
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    return F.when(_part(url, 1) != "", F.concat_ws("?", F.concat(host, F.regexp_replace(path_of(url), "/$", "")), query))
+    page = F.concat(host, F.regexp_replace(path_of(url), "/$", ""))
+    return F.when(_part(url, 1) != "", F.concat_ws("?", page, query))
 
 
 def resolve(base: Column, link: Column) -> Column:
     """The URL that a ``link`` on the page ``base`` leads to; null for a scheme without a host, such as ``mailto:``."""
     scheme = F.concat(F.substring_index(base, "://", 1), F.lit(":"))
     origin = F.concat(scheme, F.lit("//"), _part(base, 1))
-    folder = F.when(link.startswith("/"), "").otherwise(F.concat(F.regexp_extract(path_of(base), "(?s)^(.*)/", 1), F.lit("/")))
+    base_folder = F.concat(F.regexp_extract(path_of(base), "(?s)^(.*)/", 1), F.lit("/"))
+    folder = F.when(link.startswith("/"), "").otherwise(base_folder)
     path = _without_dot_segments(F.concat(folder, F.regexp_extract(link, "^[^?#]*", 0)))
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.rlike("^[^:]*://"), link))
