@@ -147,7 +147,8 @@ def test_a_reload_from_a_broken_file_leaves_the_tables_readable(spark, tmp_path)
 def test_an_upsert_reaches_sql_summaries_and_dashboard_and_can_be_repeated(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     steps.load_warehouse(clean_titles(export_of(spark, [{"type": "Movie", "rating": "R"}] * 2)), warehouse)
-    newer = feed_of(spark, [message(1, "s1", "2021-11-02", type="TV Show", rating="PG"), message(2, "s9", "2021-11-02")])
+    correction = message(1, "s1", "2021-11-02", type="TV Show", rating="PG")
+    newer = feed_of(spark, [correction, message(2, "s9", "2021-11-02")])
     older = feed_of(spark, [message(3, "s1", "2021-11-01", rating="stale")])
     assert [incremental.upsert_titles(messages, warehouse) for messages in (newer, newer, older)] == [2, 0, 0]
     assert rows_of(sql.run_sql(warehouse, "SELECT show_id, rating FROM tv_shows")) == [("s1", "PG")]

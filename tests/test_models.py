@@ -59,7 +59,7 @@ def test_nothing_is_predicted_without_train_titles(spark, propose, size):
 
 
 def test_every_one_of_hundreds_of_labels_can_be_proposed(spark):
-    kinds = [{"listed_in": f"genre{n}", "rating": f"code{n}", "description": f"the story of topic{n}"} for n in range(401)]
+    kinds = [{"listed_in": f"genre{n}", "rating": f"code{n}", "description": f"a tale of topic{n}"} for n in range(401)]
     titles = titles_of(spark, kinds * 5)
     assert [propose(titles).quality.score for propose in MODELS[:2]] == [1.0, 1.0]
 

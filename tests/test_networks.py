@@ -141,12 +141,14 @@ def test_a_chain_of_a_thousand_titles_is_measured_in_a_few_passes(spark, monkeyp
 
 def test_long_lists_that_cross_only_once_pair_nobody(spark):
     side = 300
-    grid = spark.range(side * side).selectExpr(f"explode(array(id div {side}, -1 - id % {side})) AS `group`", "id AS member", "0 AS role")
+    lists = f"explode(array(id div {side}, -1 - id % {side})) AS `group`"
+    grid = spark.range(side * side).selectExpr(lists, "id AS member", "0 AS role")
     cohorts = pairs.Cohorts(grid)
     assert cohorts.overlaps.count == side * side
     assert cohorts.pairs(2).isEmpty()
     sums = cohorts.sum_over_partners(spark.range(side * side).selectExpr("id AS member", "id AS value"))
-    row_and_column = f"member div {side} * {side**2} + member % {side} * {side} + {sum(range(side)) * (side + 1)} - 2 * member"
+    corner = sum(range(side)) * (side + 1)
+    row_and_column = f"{corner} + member div {side} * {side**2} + member % {side} * {side} - 2 * member"
     assert rows_of(sums.selectExpr("partners", f"value = {row_and_column}").distinct()) == [(2 * side - 2, True)]
 
 

@@ -108,7 +108,8 @@ def test_json_without_the_columns_or_with_colliding_ones_is_refused(spark, tmp_p
 def test_any_spelling_of_the_date_and_position_columns_is_read(spark, tmp_path, file_format):
     record = dict.fromkeys(RAW_COLUMNS, "x") | {"release_year": 2000}
     raw = export_of(spark, [record | {"ingest_seq": seq, "DateAdded": f"2019-03-{seq:02d}"} for seq in (10, 9)])
-    write_dataset(raw.withColumnsRenamed({"DateAdded": "Date Added", "ingest_seq": "IngestSeq"}), str(tmp_path), "export", file_format)
+    respelled = raw.withColumnsRenamed({"DateAdded": "Date Added", "ingest_seq": "IngestSeq"})
+    write_dataset(respelled, str(tmp_path), "export", file_format)
     titles = clean_titles(read_export(spark, str(tmp_path / "export"), file_format))
     assert rows_of(titles.selectExpr("string(date_added)")) == [("2019-03-09",)]
 

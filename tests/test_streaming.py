@@ -136,10 +136,12 @@ def test_small_batches_leave_the_snapshot_alone_until_it_is_compacted(spark, tmp
     first_snapshot = set(table().commit_snapshot(spark.range(100).selectExpr("id", "0 AS note"), 0).inputFiles())
     feeder = table()
     for version in range(1, 41):
-        feeder.commit_changes(spark.range(0, 1, 1, 1).selectExpr(f"{version % 30} AS id", f"{version} AS note"), version)
+        change = spark.range(0, 1, 1, 1).selectExpr(f"{version % 30} AS id", f"{version} AS note")
+        feeder.commit_changes(change, version)
     expected = dict.fromkeys(range(100), 0) | {version % 30: version for version in range(1, 41)}
     assert dict(rows_of(feeder.read())) == expected
-    assert first_snapshot < set(feeder.read().inputFiles()) and len(feeder.read().inputFiles()) <= len(first_snapshot) + 5
+    files = set(feeder.read().inputFiles())
+    assert first_snapshot < files and len(files - first_snapshot) <= 5
 
     found = feeder.lookup(spark.range(5, 200, 50))
     assert dict(rows_of(found)) == {5: 35, 55: 0}

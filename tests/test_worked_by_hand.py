@@ -10,7 +10,7 @@ from titlemill.schema import EXPORT_SCHEMA, FEED_SCHEMA, LINES_SCHEMA, RAW_COLUM
 
 from .helpers import assert_same_rows, frame, message, numbered, rows_of, write_table
 
-_COLUMNS = ("show_id", "type", "title", "director", "cast", "country", "DateAdded", "release_year", "rating", "listed_in")
+_COLUMNS = [name for name in RAW_COLUMNS if name not in ("duration", "description")]
 WELL, TIDES, WELL_AGAIN, DUST = (
     dict(zip(_COLUMNS, values, strict=True))
     for values in [

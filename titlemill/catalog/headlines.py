@@ -22,7 +22,8 @@ def kpi_history(titles: DataFrame, feed: DataFrame, as_of_year: int | None = Non
     No day's catalog is built. Each version of a title counts plus one on the day it comes and minus one on the day
     it goes, and the figures are running sums. Every window holds at most one row per day.
     """
-    moves = ScratchTable(_moves(titles, feed, as_of_year).groupBy("day", *_DESCRIBED).agg(F.sum("move").alias("move")), "moves")
+    alike = _moves(titles, feed, as_of_year).groupBy("day", *_DESCRIBED)
+    moves = ScratchTable(alike.agg(F.sum("move").alias("move")), "moves")
     move = F.col("move")
     sums = {
         "total_titles": move,
@@ -40,14 +41,16 @@ def kpi_history(titles: DataFrame, feed: DataFrame, as_of_year: int | None = Non
 
 def _moves(titles: DataFrame, feed: DataFrame, as_of_year: int | None) -> DataFrame:
     """The ``day`` and ``move`` of every coming and going. The exported titles come on a null day, before all others."""
-    messages = cleaning.standardize(feed).dropna(subset=["show_id", "changed_at"]).withColumn("day", F.col("changed_at").cast("date"))
+    dated = cleaning.standardize(feed).withColumn("day", F.col("changed_at").cast("date"))
+    messages = dated.dropna(subset=["show_id", "day"])
     latest = keep_first(messages, ["show_id", "day"], [F.desc("changed_at"), F.desc("message_id")])
     versions = ScratchTable(cleaning.enrich(latest, as_of_year).select("show_id", "day", *_DESCRIBED), "versions").rows
     first_days = ScratchTable(versions.groupBy("show_id").agg(F.min("day").alias("until")), "first-days")
     exported = titles.select("show_id", *_DESCRIBED).join(broadcast_if_small(first_days), "show_id", "left")
     changed = versions.withColumn("until", F.lead("day").over(Window.partitionBy("show_id").orderBy("day")))
     periods = changed.unionByName(exported, allowMissingColumns=True)
-    return periods.selectExpr(*_DESCRIBED, "stack(2, day, 1L, until, -1L) AS (day, move)").where("move > 0 OR day IS NOT NULL")
+    both_ends = periods.selectExpr(*_DESCRIBED, "stack(2, day, 1L, until, -1L) AS (day, move)")
+    return both_ends.where("move > 0 OR day IS NOT NULL")
 
 
 def _distinct_moves(moves: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ _TALLIED = "_titles"
 
 def tally(titles: DataFrame) -> DataFrame:
     """The titles counted by all their codes. Reports by any of these take the tally in place of the titles."""
-    return titles.groupBy("type", "rating", "added_year", "added_month", "duration_category").agg(F.count("*").alias(_TALLIED))
+    alike = titles.groupBy("type", "rating", "added_year", "added_month", "duration_category")
+    return alike.agg(F.count("*").alias(_TALLIED))
 
 
 def count_titles(titles: DataFrame, where: Column | None = None) -> Column:

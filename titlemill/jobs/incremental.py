@@ -21,7 +21,9 @@ LATEST_CHANGE = Precedence(("changed_at", "message_id"), highest_wins=True)
 
 # The warehouse table that names, for every title which the feed has set, the message that did so.
 TITLE_CHANGES = "title_changes"
-_CHANGE_SCHEMA = struct_of(show_id=StringType(), action=StringType(), message_id=LongType(), changed_at=TimestampNTZType())
+_CHANGE_SCHEMA = struct_of(
+    show_id=StringType(), action=StringType(), message_id=LongType(), changed_at=TimestampNTZType()
+)
 
 
 def append_new_titles(raw: DataFrame, source: str, warehouse: Warehouse, as_of_year: int | None = None) -> None:

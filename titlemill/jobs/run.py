@@ -96,14 +96,14 @@ class CatalogRun:
         return self.spark.read.json(self._folder("run_log"), _LOG_SCHEMA)
 
     def report(self) -> DataFrame:
-        """The closing summary, length bands and growth rates that a whole run has stored, by ``section`` and ``label``."""
+        """The closing summary, length bands and growth rates that a whole run stored, by ``section`` and ``label``."""
         summary, growth = self._figures["summary"], self._figures["growth"]
         dates = ["first_date", "last_date"]
         sections = [
             ("summary", summary.drop(*dates).unpivot([], None, "label", "value")),
             ("summary", summary.unpivot([], dates, "label", "day")),
             ("length_bands", self._figures["length_bands"].toDF("label", "value")),
-            ("growth", growth.selectExpr("string(added_year) AS label", "total_added AS value", "yoy_pct AS growth_pct")),
+            ("growth", growth.selectExpr("string(added_year) label", "total_added value", "yoy_pct growth_pct")),
         ]
         labelled = [rows.select(F.lit(section).alias("section"), "*") for section, rows in sections]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

@@ -83,7 +83,7 @@ def load_warehouse(titles: DataFrame, warehouse: Warehouse, origin: str | None =
     """Replace all eight tables from cleaned titles, which are computed once, and make them available to SQL.
 
     Returns the tables' row counts as read back. The previous tables stay readable until all eight are complete.
-    If a load of the same ``origin`` stopped after the main table, that table is kept, since it is nearly all of the work.
+    If a load of the same ``origin`` stopped after the main table, that table is kept, as it is nearly all the work.
     """
     with warehouse.loading(origin):
         if origin is not None and warehouse.origin() == origin:
@@ -104,7 +104,8 @@ def export_analyses(
 ) -> dict[str, DataFrame]:
     """Answer the nine standard analyses from the warehouse and write each as a dataset."""
     titles, genres = warehouse.table(TITLES), warehouse.table(GENRE_SUMMARY)
-    builders = analyses.standard_analyses(titles, ScratchTable(tally(titles), "tally").rows, genres, country_limit, director_limit)
+    counts = ScratchTable(tally(titles), "tally")
+    builders = analyses.standard_analyses(titles, counts.rows, genres, country_limit, director_limit)
     return write_datasets(warehouse.spark, builders, folder, file_format)
 
 

@@ -42,7 +42,8 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     tables, totals = warehouse.tables(), {}
     for name in STANDARD_TABLES:
         each = F.col(tables[name].columns[1]) if name in SUMMARIES else F.lit(1)
-        totals[name] = tables[name].agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(each)).alias("titles_counted"))
+        counted = F.zeroifnull(F.sum(each)).alias("titles_counted")
+        totals[name] = tables[name].agg(F.count("*").alias("row_count"), counted)
     return union_labelled(totals, "table_name")
 
 

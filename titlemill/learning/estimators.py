@@ -29,7 +29,8 @@ class Classifier:
     def __init__(self, train: DataFrame, tokens: Column):
         self._tokens = tokens
         # A null token stands for the example itself, so one pass counts tokens and examples.
-        seen = train.select("known", "count", F.explode(F.array_append(tokens, F.lit(None).cast("string"))).alias("token"))
+        token = F.explode(F.array_append(tokens, F.lit(None).cast("string")))
+        seen = train.select("known", "count", token.alias("token"))
         is_example, count = F.col("token").isNull(), F.col("count")
         counts = ScratchTable(
             seen.groupBy("known", "token").agg(F.sum("count").alias("count")),

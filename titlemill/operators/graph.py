@@ -99,7 +99,7 @@ def components(network: Network) -> DataFrame:
 
 
 def _contract(edges: DataFrame) -> list[ScratchTable]:
-    """Renamings from ``node`` to ``leader`` that, one after another, give connected nodes of edges ``a``, ``b`` one name.
+    """Renamings from ``node`` to ``leader`` that in turn give the connected nodes of edges ``a``, ``b`` one name.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the lowest
     node, under a fresh hash, that it is known to be connected to, and the merged graph is contracted
@@ -189,7 +189,7 @@ def _in_blocks(memberships: ScratchTable) -> DataFrame:
 
 
 def _search_by_blocks(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Search every block in which a ``node`` has come nearer, until none does. Returns each reached node's ``distance``."""
+    """Each reached ``node``'s ``distance``. Every block in which a node came nearer is searched, until none does."""
     known = nearer = ScratchTable(frontier, "distances")
     while nearer.count:
         touched = lookup(memberships, nearer, ["node"], "group", "left_semi").select("block").distinct()

@@ -74,7 +74,8 @@ class Cohorts:
     def __init__(self, memberships: DataFrame, is_marked: RoleTest = lambda a, b: F.lit(False)):
         # Two independent 64-bit digests of the member's lists, which need neither an order nor an array.
         digests = [F.bit_xor(F.xxhash64(F.lit(seed), "group", "role")) for seed in (1, 2)]
-        cohorts = memberships.groupBy("member").agg(F.concat_ws(":", *digests).alias("cohort"), F.count("*").alias("lists"))
+        cohort = F.concat_ws(":", *digests).alias("cohort")
+        cohorts = memberships.groupBy("member").agg(cohort, F.count("*").alias("lists"))
         self.members = ScratchTable(cohorts, "cohorts")
         seated = lookup(memberships, self.members, ["member"], "group").select("group", "cohort", "role", "lists")
         self._seats = ScratchTable(seated.distinct(), "seats").rows
@@ -156,7 +157,8 @@ class Cohorts:
             .agg(F.collect_list(F.struct("cohort", F.array("one.role", "other.role").alias("roles"))).alias("seats"))
         )
         paired = tiled_pairs(intersections, "seats").select("a", "b", F.posexplode("groups").alias("side", "group"))
-        return paired.selectExpr("`group`", "a.cohort", "a.roles[side]", "b.cohort", "b.roles[side]").toDF(*_MEETING).distinct()
+        met = paired.selectExpr("`group`", "a.cohort", "a.roles[side]", "b.cohort", "b.roles[side]")
+        return met.toDF(*_MEETING).distinct()
 
     def _meetings_with_hubs(self) -> DataFrame:
         hubs = self._seats_as("a").where(F.col("lists_a") > HUB_LISTS)

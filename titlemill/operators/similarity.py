@@ -171,7 +171,8 @@ def _bands() -> Column:
             return F.sort_array(ranked)["tag"]
 
         leading = F.array_union(F.slice(in_order("stars"), 1, 1), in_order("common"))
-        return F.transform(F.lit(list(BAND_WIDTHS)), lambda width: F.array_intersect("common", F.slice(leading, 1, width)))
+        widths = F.lit(list(BAND_WIDTHS))
+        return F.transform(widths, lambda width: F.array_intersect("common", F.slice(leading, 1, width)))
 
     hashed = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(HASH_ORDERS)), bands_of))
     return F.array_distinct(F.concat(F.array("common"), F.transform("stars", lambda star: F.array(star)), hashed))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
-from titlemill.functions.text import standard_name
 from titlemill.operators.frames import normalize_columns
 from titlemill.operators.joins import lookup
 from titlemill.schema import EXPORT_SCHEMA, INGEST_SEQ, RAW_COLUMNS, RECORD_COLUMNS, conform, require_columns

@@ -71,7 +71,8 @@ class VersionedTable:
         """Insert or replace the rows, which have distinct keys. False if the version was already committed."""
         written = self._commit(rows, _Part(_CHANGES, version, version))
         while len(newest := self._live_parts()[1][-FOLD_AFTER:]) == FOLD_AFTER and newest[0].level == newest[-1].level:
-            self._commit(self._latest_changes(newest), _Part(_CHANGES, newest[0].first, newest[-1].last, newest[0].level + 1))
+            folded = _Part(_CHANGES, newest[0].first, newest[-1].last, newest[0].level + 1)
+            self._commit(self._latest_changes(newest), folded)
         return written
 
     def changes(self, version: int) -> DataFrame:

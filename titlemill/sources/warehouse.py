@@ -89,7 +89,8 @@ class Warehouse:
         ``origin`` says what they were made from, so that an interrupted load can be resumed.
         """
         folder, stored, count = self._write_titles(titles)
-        self._record(_Manifest(origin=origin, databases=self._recorded().databases).with_datasets({TITLES: stored}, folder))
+        new_load = _Manifest(origin=origin, databases=self._recorded().databases)
+        self._record(new_load.with_datasets({TITLES: stored}, folder))
         return count
 
     def append_titles(self, titles: DataFrame) -> None:
@@ -209,7 +210,8 @@ class Warehouse:
             dataset, columns = _dataset_of(name), ", ".join(map(quoted, rows.columns))
             condition = f"{_SUBSET} = '{name}'" if name in SUBSETS else "true"
             paths = [f"{root}/{folder}/{dataset}" for folder in manifest.folders[dataset]]
-            filled = [path for path in paths if dataset != TITLES or filesystem.exists(self.spark, f"{path}/{_SUBSET}=*")]
+            parts = f"{_SUBSET}=*" if dataset == TITLES else "part-*"
+            filled = [path for path in paths if filesystem.exists(self.spark, f"{path}/{parts}")]
             nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {quoted(column)}" for column, data_type in rows.dtypes)
             selects = [f"SELECT {columns} FROM parquet.{quoted(path)} WHERE {condition}" for path in filled]
             query = " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"

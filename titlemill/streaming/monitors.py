@@ -150,7 +150,9 @@ class EditSessions(AggregateJob):
     """
 
     _SPAN = "first_change timestamp_ntz, last_change timestamp_ntz, messages bigint, final_message_id bigint"
-    SCHEMA = f"show_id string, day date, slots array<struct<slot timestamp_ntz, {_SPAN}>>, sessions array<struct<{_SPAN}>>"
+    SCHEMA = (
+        f"show_id string, day date, slots array<struct<slot timestamp_ntz, {_SPAN}>>, sessions array<struct<{_SPAN}>>"
+    )
     KEYS = ("show_id", "day")
     GAP = "30 minutes"
 
@@ -168,7 +170,8 @@ class EditSessions(AggregateJob):
             F.count("*").alias("messages"),
             F.max(F.struct("changed_at", "message_id"))["message_id"].alias("final_message_id"),
         )
-        return slots.withColumns({"slot": F.col("window.start"), "day": F.col("window.start").cast("date")}).drop("window")
+        start = F.col("window.start")
+        return slots.withColumns({"slot": start, "day": start.cast("date")}).drop("window")
 
     def _store(self, groups: DataFrame, batch_id: int) -> None:
         keys, span = list(self.KEYS), StructType.fromDDL(self._SPAN).names
