@@ -150,7 +150,7 @@ class NearDuplicates:
                 "row": F.when(is_probe, own).otherwise(F.col("facing")),
                 "column": F.when(is_probe, F.col("facing")).otherwise(own),
             }
-        ).select("group", "row", "column", "probe", "label", "bucket", "bands", "signature", "shingles")
+        ).select("group", "row", "column", "probe", "node", "label", "bucket", "bands", "signature", "shingles")
         tiles = spread(tiled, "group", "row", "column").groupBy("group", "row", "column")
         minhash = self._minhash
         return tiles.applyInArrow(lambda tile: minhash.link_tile(tile), "node long, leader long")

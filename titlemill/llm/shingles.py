@@ -105,6 +105,8 @@ class MinHash:
         A pair is skipped if it is connected already, or shares a band below the tile's ``bucket`` and is compared
         there. The rest is verified on signatures and then confirmed on the full sets.
         """
+        # In a fixed order, a task that is run again after the loss of an executor chooses the same links.
+        tile = tile.sort_by([("probe", "ascending"), ("node", "ascending")])
         labels, is_probe = tile["label"].to_numpy().copy(), tile["probe"].to_numpy()
         signatures = arrays.bytes_of(tile["signature"])[0].reshape(len(tile), -1)
         bands = arrays.from_lists(tile["bands"])[0].reshape(len(tile), -1)

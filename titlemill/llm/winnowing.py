@@ -52,7 +52,9 @@ def repeatable_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFra
             yield _by_hash(np.concatenate(held), parts)
 
     packed = "part long, anchors binary"
-    repeated = texts.mapInArrow(deal, packed).groupBy("part").applyInArrow(lambda part: _repeated(part, parts), packed)
+    # In a fixed order, a task that is run again after the loss of an executor deals the same way.
+    dealt = texts.sortWithinPartitions("key").mapInArrow(deal, packed)
+    repeated = dealt.groupBy("part").applyInArrow(lambda part: _repeated(part, parts), packed)
     return repeated.groupBy("part").applyInArrow(_joined_spans, "key long, start int, end int, anchor long")
 
 
