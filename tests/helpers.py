@@ -104,8 +104,12 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, plan: Callable, data_dir: str | Path) -> None:
     """The result has the columns, types and rows that the plan's SQL states."""
+    assert_matches_statement(result, duckdb_sql(plan), data_dir)
+
+
+def assert_matches_statement(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     with duckdb_over(data_dir) as connection:
-        expected = connection.sql(duckdb_sql(plan))
+        expected = connection.sql(statement)
         expected_columns = list(zip(expected.columns, map(str, expected.types), strict=True))
         assert [(name, _DUCKDB_TYPES[data_type]) for name, data_type in result.dtypes] == expected_columns
         assert_same_rows(rows_of(result), expected.fetchall())
