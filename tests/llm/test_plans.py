@@ -10,7 +10,7 @@ import corpus_pipeline
 from titlemill.llm import plans
 from titlemill.llm.cross_check import duckdb_sql
 
-from ..helpers import assert_same_rows, duckdb_over, rows_of
+from ..helpers import assert_matches_statement, assert_same_rows, duckdb_over, rows_of
 from .test_substring_dedup import brute_force
 
 
@@ -21,7 +21,7 @@ def sample(data_dir: str, statement: str) -> list[tuple]:
 
 @pytest.mark.parametrize("plan", [plans.nearest_vectors, plans.benchmark_overlap, plans.near_duplicate_groups])
 def test_plan_matches_its_sql(spark, medium_data, plan):
-    assert_same_rows(rows_of(plan(spark, medium_data)), sample(medium_data, duckdb_sql(plan)))
+    assert_matches_statement(plan(spark, medium_data), duckdb_sql(plan), medium_data)
 
 
 def test_repeated_strings_equal_brute_force(spark, small_data):
