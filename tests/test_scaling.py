@@ -45,8 +45,11 @@ def test_cleaning_takes_one_shuffle_and_no_python(spark, small_data):
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, small_data):
-    plan = physical_plan(business.rating_share(spark, small_data))
-    assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<ingest_seq:bigint,show_id:string,rating:string>"]
+    report = business.rating_share(spark, small_data)
+    report.collect()
+    plan = physical_plan(report)
+    assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<ingest_seq:bigint,show_id:string,rating:string>"}
+    assert re.search(r"ReusedExchange .*hashpartitioning\(rating", plan), "the total must not scan the export again"
 
 
 def test_filtering_on_the_added_year_parses_each_date_once(spark, small_data):

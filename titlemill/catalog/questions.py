@@ -12,7 +12,7 @@ from titlemill.catalog.measures import count_by_type, count_titles, is_credited
 from titlemill.functions.dates import month_name
 from titlemill.functions.ratios import mean
 from titlemill.operators.frames import where_present
-from titlemill.operators.ranking import largest_first, percent_of_total
+from titlemill.operators.ranking import largest_first, with_percent_of_total
 from titlemill.schema import MOVIE, TV_SHOW
 
 
@@ -126,4 +126,4 @@ def yearly_growth(year_summary: DataFrame, with_percent: bool = False) -> DataFr
 
 def _shares(titles: DataFrame, column: str, decimals: int) -> DataFrame:
     counts = titles.groupBy(column).agg(count_titles(titles).alias("count"))
-    return largest_first(counts.withColumn("share", percent_of_total(counts, "count", decimals)), "count", column)
+    return largest_first(with_percent_of_total(counts, "count", decimals, "share"), "count", column)

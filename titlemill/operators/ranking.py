@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemill.functions.columns import ColumnOrName
@@ -44,6 +44,7 @@ def keep_first(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Co
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def percent_of_total(groups: DataFrame, count: str, decimals: int) -> Column:
-    """Each group's share of all ``groups``. The total is a scalar aggregate that reuses their shuffle."""
-    return percent(count, groups.agg(F.sum(count)).scalar(), decimals)
+def with_percent_of_total(groups: DataFrame, count: str, decimals: int, name: str) -> DataFrame:
+    """Add each group's share of all groups. The total is a scalar aggregate that reuses their shuffle."""
+    totalled = groups.withColumn(name, groups.agg(F.sum(count)).scalar())
+    return totalled.withColumn(name, percent(count, name, decimals))

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.catalog import analyses, dashboard, questions, summaries
-from titlemill.catalog.measures import tally
 from titlemill.plans import inputs, storage
 from titlemill.sources.scratch import ScratchTable
-from titlemill.sources.scratch import ScratchTable
 
 
 def total_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +145,5 @@ def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the dashboard's four charts."""
     charted = inputs.titles(spark, data_dir).select("type", "country", "added_year", "rating", "listed_in")
     titles = ScratchTable(charted, "titles").rows
-    panels = dashboard.panels(titles, ScratchTable(tally(titles), "tally").rows, summaries.by_genre(titles))
+    panels = dashboard.panels(titles, titles, summaries.by_genre(titles))
     return dashboard.chart_series({name: panels[name]() for name in dashboard.CHARTED_PANELS})

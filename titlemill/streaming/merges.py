@@ -17,7 +17,7 @@ from titlemill.catalog import cleaning
 from titlemill.catalog.analyses import FIRST_CHARTED_YEAR
 from titlemill.jobs.incremental import LiveCatalog, RunningCounts
 from titlemill.operators.merging import Precedence, count_changes, winning_rows
-from titlemill.operators.ranking import percent_of_total
+from titlemill.operators.ranking import with_percent_of_total
 from titlemill.schema import ENVELOPE_SCHEMA, MOVIE, TITLE_COLUMNS, TITLE_SCHEMA, TV_SHOW
 from titlemill.sources.versioned import VersionedTable
 from titlemill.streaming.job import StreamJob
@@ -97,5 +97,4 @@ class LiveSummary(MergeJob):
         self.counts.apply(count_changes(self.catalog.merge(messages, version), self.counts.keys), version)
 
     def result(self) -> DataFrame:
-        counts = self.counts.read().withColumnRenamed("count", "titles")
-        return counts.withColumn("pct", percent_of_total(counts, "titles", 2))
+        return with_percent_of_total(self.counts.read().withColumnRenamed("count", "titles"), "titles", 2, "pct")
