@@ -10,7 +10,8 @@ import corpus_pipeline
 from titlemill.llm import plans
 from titlemill.llm.cross_check import duckdb_sql
 
-from ..helpers import assert_matches_statement, assert_same_rows, duckdb_over, rows_of
+from ..helpers import assert_matches_statement, assert_same_rows, duckdb_over, frame, rows_of
+from .corpus import assert_extras_survive, with_clashing_columns
 from .test_substring_dedup import brute_force
 
 
@@ -67,3 +68,18 @@ def test_pipeline_gives_clean_distinct_documents_in_gapless_shards(spark, medium
 def test_every_stage_takes_an_empty_table(spark, small_data):
     docs = plans.table(spark, small_data, "documents").limit(0)
     assert not any(stage(spark, docs, small_data).collect() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_every_stage_takes_nulls_repeats_long_texts_and_clashing_columns(spark, small_data):
+    good = "SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 ORDER BY n_chars LIMIT 2"
+    (text,), (other,) = sample(small_data, good)
+    rows = [(-1, text, "a"), (-1, text, "a"), (-2, None, "a"), (-3, "", None), (None, f"{other} " * 20_000, None)]
+    docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string, source string").coalesce(1))
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, small_data)
+        assert result.columns == docs.columns + ["shard", "slot"] * (name == "sharding")
+        kept[name] = result.collect()
+        assert kept[name] and {row[:3] for row in kept[name]} <= set(rows)
+        assert_extras_survive(kept[name])
+    assert [len(kept[name]) for name in ("quality_classifier", "near_dedup", "sharding")] == [5, 4, 5]

@@ -38,7 +38,7 @@ def test_isotonic_curve_pools_violators():
     assert np.interp([-5, 0.1, 0.2, 0.3, 0.9, 5], *curve).tolist() == [0, 0, 0.75, 0.75, 1, 1]
 
 
-def test_summed_equations_give_the_ridge_fit_and_unseen_junk_goes(spark):
+def test_summed_equations_give_the_ridge_fit_and_unseen_junk_goes(spark, no_broadcasts):
     good, bad = [(n, prose(n, 40 + n)) for n in range(120)], [(n, junk(n)) for n in range(200, 240)]
     labels = [(n, 1) for n, _ in good] + [(n, 0) for n, _ in bad] + [(0, 1), (1, None), (2, 7), (None, 0), (999, 0)]
     model = fit_quality(documents(spark, [*good, *bad, (None, "no id")]), labels_of(spark, labels), 64, penalty=0.1)

@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from titlemill.llm.sharding import assign_shards, jump_hash, rows_to_move
+from titlemill.session import temporary_settings
 
 from ..helpers import frame, rows_of
 from .corpus import assert_extras_survive, documents
@@ -34,7 +35,7 @@ def test_shards_are_even_and_a_new_one_takes_only_its_share():
 
 def test_slots_are_gapless_with_null_and_repeated_keys(spark):
     rows = [(key, f"text {key}") for key in range(-20, 200)] + [(7, "again")] * 100 + [(None, None), (None, "")]
-    placed = assign_shards(documents(spark, rows), 4, shuffle_by=["text"]).collect()
+    placed = assign_shards(documents(spark, rows), 4).collect()
     slots = defaultdict(list)
     for row in placed:
         assert row.shard == one_jump_at_a_time(row.doc_id or 0, 4)
@@ -51,6 +52,14 @@ def test_slots_do_not_depend_on_partitioning(spark, no_broadcasts):
     assert sorted(rows_of(assign_shards(rows.repartition(2), 3, "name"))) == sorted(first)
 
 
+def test_a_frequent_key_is_numbered_by_several_tasks(spark):
+    rows = spark.range(0, 2000, 1, 1).selectExpr("'hot' AS host", "id")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        placed = assign_shards(rows, 2, "host").selectExpr("slot", "spark_partition_id()").collect()
+    assert sorted(slot for slot, _ in placed) == list(range(2000))
+    assert max(Counter(task for _, task in placed).values()) < 1800
+
+
 def test_rows_move_only_into_appended_shards(spark):
     moved = rows_of(rows_to_move(spark.range(0, 1000, 1, 1), 8, 10, "id"))
     assert {new for _, _, new in moved} == {8, 9} and 150 < len(moved) < 250

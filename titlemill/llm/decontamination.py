@@ -54,14 +54,14 @@ class Contamination:
 
         def columns(found: Column) -> dict[str, Column]:
             return {
-                "n_words": word_count(F.col(self._text_column), NOT_ALPHANUMERIC),
                 "n_hit": spans.covered(spans.or_none(found["spans"])),
                 "hit_spans": spans.or_none(found["spans"]),
                 "item_ids": F.coalesce(found["item_ids"], F.array()),
                 "contaminated": found.isNotNull(),
             }
 
-        return annotate(self._docs, self._key, self._hits, columns)
+        counted = self._docs.withColumn("n_words", word_count(F.col(self._text_column), NOT_ALPHANUMERIC))
+        return annotate(counted, self._key, self._hits, columns)
 
     def without_documents(self) -> DataFrame:
         """The rows in which no word is hit, unchanged."""

@@ -57,7 +57,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(docs, SHARDS).withColumn("grown_shard", shard_of(docs, "doc_id", SHARDS + 1))
+    return assign_shards(docs, SHARDS, shuffle_by=()).withColumn("grown_shard", shard_of(docs, "doc_id", SHARDS + 1))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from titlemill.llm.arrays import from_lists
 from titlemill.llm.rows import spare_name
 from titlemill.llm.text_statistics import STATISTICS, statistics
-from titlemill.operators.joins import lookup
+from titlemill.operators.joins import fits_broadcast, lookup
 from titlemill.sources.scratch import ScratchTable
 
 KEEP_FROM = 0.3
@@ -139,8 +139,12 @@ def _examples(docs: DataFrame, labels: DataFrame, id_column: str, text_column: s
     label = F.col(label_column).cast("double")
     given = labels.where(label.between(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.avg(label).alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    matched = lookup(texts, ScratchTable(given, "labels"), ["id"], "text")
-    labelled = matched.select(point("text").alias("point"), "label")
+    known = ScratchTable(given, "labels")
+    # Few labels pick their texts in the scan. Many are joined by shuffle, and then only statistics may travel.
+    if fits_broadcast(docs.sparkSession, known.size_bytes):
+        texts = texts.join(F.broadcast(known.rows), "id", "left_semi")
+    points = texts.select("id", point.asNondeterministic()("text").alias("point"))
+    labelled = lookup(points, known, ["id"], "point", key_counts=texts.groupBy("id").count()).drop("id")
     spreads = F.array(*[F.stddev_pop(F.col("point")[i]) for i in range(len(STATISTICS))])
     return ScratchTable(labelled, "examples", spreads=spreads)
 

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import BinaryType, IntegralType, NumericType, StringType
 
+from titlemill.functions.columns import quoted
 from titlemill.llm.rows import annotate, spare_name
 from titlemill.session import shuffle_partitions
 from titlemill.sources.scratch import ScratchTable
@@ -25,6 +26,8 @@ _MULTIPLIER = 2862933555777941757
 # Rows are numbered in about this many slices per shuffle partition, so that tasks come out even.
 _SLICES_PER_TASK = 8
 
+_PLAIN_TYPES = (NumericType, StringType, BinaryType)
+
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit key, as any other implementation of the published algorithm gives it."""
@@ -56,13 +59,18 @@ def shard_of(rows: DataFrame, key: str, shards: int) -> Column:
     return jump(F.col(key).cast("long") if is_number else F.xxhash64(key))
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", shuffle_by: Sequence[str] = ()) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, key: str = "doc_id", shuffle_by: Sequence[str] | None = None
+) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0.
 
-    Slots follow the hash of the key and the columns ``shuffle_by``, so a shard is read in a random but
-    repeatable order. Rows of one key share a shard and get slots of their own. If a key can be frequent, name
-    columns in ``shuffle_by`` that tell its rows apart: a shard is numbered in slices of that hash, never by one task.
+    Slots follow the hash of the key and the columns ``shuffle_by``, so a shard is read in a random but repeatable
+    order. A shard is numbered in slices of that hash, never by one task. By default all plain columns count, which
+    shares out even a frequent key; with unique keys, pass none and the others are read only once.
+    Repeated rows, and all rows with a null key, share a shard and get slots of their own.
     """
+    if shuffle_by is None:
+        shuffle_by = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES)]
     order = F.xxhash64(key, *shuffle_by)
     slice_bits = max(1, math.ceil(math.log2(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession) / max(shards, 1))))
     place = spare_name(rows, "place")

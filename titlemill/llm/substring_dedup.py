@@ -55,7 +55,7 @@ def remove_repeated_strings(
     copies = ScratchTable(later, "copies")
     originals = texts.join(broadcast_if_small(copies.select("doc")), "doc", "left_anti")
 
-    repeatable = _repeatable_passages(originals, digests.measures["total"] or 0, min_bytes)
+    repeatable = _repeatable_passages(texts, originals, digests.measures["total"] or 0, min_bytes)
     passages = BlobTable(repeatable, "passages", total=F.sum(F.octet_length("bytes")))
     repeats = interleave.repeated_spans(passages.rows, passages.measures["total"] or 0, min_bytes, shard_bytes)
     removals = ScratchTable(spans.merge_spans(repeats.unionByName(copies.rows), "doc"), "removals")
@@ -76,12 +76,13 @@ def remove_repeated_strings(
     return annotate(docs, key, removals, columns)
 
 
-def _repeatable_passages(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
-    """Passages of bounded length that hold each repeatable window once, even if its row is repeated."""
-    keyed = texts.withColumn("key", F.xxhash64("doc"))
-    by_text = repeatable_spans(keyed.drop("doc"), total_bytes, window).groupBy("key")
+def _repeatable_passages(texts: DataFrame, originals: DataFrame, total_bytes: int, window: int) -> DataFrame:
+    """Passages of bounded length with each repeatable window of the originals once, even of a repeated row."""
+    key = F.xxhash64("doc")
+    by_text = repeatable_spans(originals.select(key.alias("key"), "text"), total_bytes, window).groupBy("key")
     repeatable = ScratchTable(by_text.agg(F.collect_list(F.struct("start", "end", "anchor")).alias("spans")), "spans")
-    matched = keyed.join(broadcast_if_small(repeatable), "key").select("doc", "spans", F.col("text").cast("binary"))
+    keyed = texts.withColumn("key", key).join(broadcast_if_small(repeatable), "key")
+    matched = keyed.select("doc", "spans", F.col("text").cast("binary"))
     stride = _STARTS_PER_PASSAGE * window
     start, end = F.col("start"), F.least("end", F.octet_length("text"))
     stretches = matched.select("doc", "text", F.inline("spans")).withColumn("end", end).where(end - start >= window)
