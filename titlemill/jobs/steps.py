@@ -16,6 +16,7 @@ from titlemill.catalog.measures import tally
 from titlemill.catalog.summaries import SUMMARIES
 from titlemill.functions.durations import LENGTH_CATEGORIES
 from titlemill.operators.frames import literal_rows, normalize_columns
+from titlemill.operators.joins import fits_broadcast
 from titlemill.operators.profiling import describe_columns
 from titlemill.schema import INGEST_SEQ, RAW_SCHEMA, RECORD_COLUMNS, conform, require_columns
 from titlemill.sources.datasets import write_dataset, write_datasets
@@ -95,6 +96,12 @@ def load_warehouse(titles: DataFrame, warehouse: Warehouse, origin: str | None =
     return warehouse.row_counts()
 
 
+def stored_tally(titles: DataFrame) -> DataFrame:
+    """One scan's counts for all the small reports. While they are few, a report on them takes no shuffle."""
+    counts = ScratchTable(tally(titles), "tally")
+    return counts.rows.coalesce(1) if fits_broadcast(titles.sparkSession, counts.size_bytes) else counts.rows
+
+
 def export_analyses(
     warehouse: Warehouse,
     folder: str,
@@ -104,8 +111,7 @@ def export_analyses(
 ) -> dict[str, DataFrame]:
     """Answer the nine standard analyses from the warehouse and write each as a dataset."""
     titles, genres = warehouse.table(TITLES), warehouse.table(GENRE_SUMMARY)
-    counts = ScratchTable(tally(titles), "tally")
-    builders = analyses.standard_analyses(titles, counts.rows, genres, country_limit, director_limit)
+    builders = analyses.standard_analyses(titles, stored_tally(titles), genres, country_limit, director_limit)
     return write_datasets(warehouse.spark, builders, folder, file_format)
 
 
@@ -118,7 +124,7 @@ def export_growth(warehouse: Warehouse, folder: str, file_format: str = "parquet
 def publish_dashboard(warehouse: Warehouse, folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
     """Write the dashboard's panels and drill-down tables, then its ``kpi_cards`` and ``chart_series``."""
     titles = warehouse.table(TITLES)
-    builders = dashboard.panels(titles, ScratchTable(tally(titles), "tally").rows, warehouse.table(GENRE_SUMMARY))
+    builders = dashboard.panels(titles, stored_tally(titles), warehouse.table(GENRE_SUMMARY))
     panels = write_datasets(warehouse.spark, builders, folder, file_format)
     derived = {
         "kpi_cards": partial(dashboard.kpi_cards, panels["kpis"]),

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.catalog import analyses, discovery, summaries
-from titlemill.catalog.measures import tally
 from titlemill.jobs import sql, steps, verification
 from titlemill.operators.frames import union_labelled
 from titlemill.plans import inputs
@@ -101,8 +100,7 @@ def publish_link_tables(spark: SparkSession, data_dir: str, output: str | None =
 def export_bundle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the nine analyses as CSV for spreadsheets, without a warehouse; returns each dataset's size."""
     titles = ScratchTable(inputs.titles(spark, data_dir).drop("title", "cast", "description"), "titles")
-    counts = ScratchTable(tally(titles.rows), "tally")
-    builders = analyses.standard_analyses(titles.rows, counts.rows, summaries.by_genre(titles.rows))
+    builders = analyses.standard_analyses(titles.rows, steps.stored_tally(titles.rows), summaries.by_genre(titles.rows))
     written = write_datasets(spark, builders, f"{inputs.output_folder(spark, output)}/bundle", "csv")
     titles.drop()
     sizes = {
