@@ -57,5 +57,12 @@ def test_a_large_group_of_copies_keeps_only_its_first(spark, no_broadcasts):
     assert kept == {0: f"own 0\n{text('AB')}"} | {number: f"own {number}" for number in range(1, 200)}
 
 
+def test_an_anthology_is_not_repeated_for_each_of_its_sources(spark):
+    sources = ["\n".join(f"line {line} of the text numbered {number}" for line in range(10)) for number in range(3000)]
+    docs = documents(spark, [*zip(range(0, 6000, 2), sources, strict=True), (3001, "\n".join(sources))])
+    removed = dict(remove_aligned_blocks(docs).select("doc_id", "n_removed").collect())
+    assert removed == {doc_id: 10 * (doc_id > 3001) for doc_id in range(0, 6000, 2)} | {3001: 15_010}
+
+
 def test_empty_table(spark):
     assert not remove_aligned_blocks(documents(spark, [])).collect()

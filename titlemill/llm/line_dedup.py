@@ -2,7 +2,7 @@
 
 Lines are compared by a 128-bit hash, without the white space at their ends. A document is paired only with
 the first holder of a line, so pairs grow with the lines, not with the square of a group of copies. Only
-shared lines travel to the alignment; the texts stay where they are.
+the lines that a pair has in common travel to its alignment; the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def remove_aligned_blocks(
     key, text = document_key(id_column, text_column), F.col(text_column)
     texts = docs.where(F.col(id_column).isNotNull()).select(key.alias("doc"), text.alias("text"))
     shared = _shared_lines(texts)
-    blocks = _aligned_blocks(shared.rows, min_block_bytes, rare_count)
+    blocks = _aligned_blocks(shared.rows, _overlapping_pairs(shared.rows, min_block_bytes, rare_count), min_block_bytes)
     removals = ScratchTable(spans.merge_spans(blocks, "doc", "partners"), "removals")
     shared.drop()
 
@@ -62,61 +62,82 @@ def remove_aligned_blocks(
 
 
 def _shared_lines(texts: DataFrame) -> ScratchTable:
-    """The lines that occur under several ids, each with its ``count`` and its first holder as ``partner``."""
+    """Per ``doc`` and line that occurs under several ids: its ``numbers`` there, its ``count`` and its ``first`` id."""
     line = F.btrim(F.col("line"), F.lit(WHITE_SPACE))
     numbered = texts.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
     hashed = numbered.select("doc", "number", F.unhex(F.md5(line)).alias("hash"), F.octet_length(line).alias("size"))
     lines = ScratchTable(hashed.where(F.col("number").isNotNull()), "lines")
     holders = lines.rows.groupBy("hash").agg(
-        F.min("doc.id").alias("partner"), F.max("doc.id").alias("last"), F.count("*").alias("count")
+        F.min("doc.id").alias("first"), F.max("doc.id").alias("last"), F.count("*").alias("count")
     )
-    repeated = ScratchTable(holders.where(F.col("partner") < F.col("last")).drop("last"), "repeated")
-    shared = ScratchTable(lookup(lines.rows, repeated, ["hash"], "doc", key_counts=repeated.rows), "shared")
+    repeated = ScratchTable(holders.where(F.col("first") < F.col("last")).drop("last"), "repeated")
+    found = lookup(lines.rows, repeated, ["hash"], "doc", key_counts=repeated.rows)
+    held = found.groupBy("doc", "hash", "size", "count", "first").agg(F.collect_set("number").alias("numbers"))
+    shared = ScratchTable(held, "shared")
     lines.drop()
     repeated.drop()
     return shared
 
 
-def _aligned_blocks(shared: DataFrame, min_block_bytes: int, rare_count: int) -> DataFrame:
-    """The ``start`` and ``end`` in each later ``doc`` of every long block that it has in common with a partner."""
-    overlaps = (F.min(F.when(F.col("size") > 0, F.col("count"))) <= rare_count) | (F.sum("size") >= min_block_bytes)
-    later = shared.where(F.col("doc.id") > F.col("partner"))
-    pairs = later.groupBy("doc", "partner").agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
-    line = F.struct("number", F.hex("hash").alias("hash"), "size")
-    outlines = shared.groupBy("doc").agg(F.sort_array(F.collect_set(line)).alias("lines"))
-    originals = outlines.select(F.col("doc.id").alias("partner"), F.col("lines").alias("original"))
-    copies_per_partner = pairs.groupBy("partner").count()
-    sides = salted_join(pairs.join(outlines, "doc"), originals, ["partner"], "doc", key_counts=copies_per_partner)
+def _overlapping_pairs(shared: DataFrame, min_block_bytes: int, rare_count: int) -> DataFrame:
+    """The ids of the documents to align, the one with fewer shared lines as ``short`` and the other as ``long``."""
+    has_rare_line = F.min(F.when(F.col("size") > 0, F.col("count"))) <= rare_count
+    overlaps = has_rare_line | (F.sum(F.col("size").cast("long") * F.size("numbers")) >= min_block_bytes)
+    later = shared.withColumn("later", F.col("doc.id")).where(F.col("later") > F.col("first"))
+    pairs = later.groupBy("first", "later").agg(overlaps.alias("overlaps")).where(F.col("overlaps"))
+    lengths = shared.groupBy("doc.id").count()
+    with_first = salted_join(pairs, lengths.toDF("first", "first_lines"), ["first"], "later")
+    measured = with_first.join(lengths.toDF("later", "later_lines"), "later")
+    ends = [F.struct(F.col(f"{end}_lines").alias("lines"), F.col(end).alias("id")) for end in ("first", "later")]
+    by_length = measured.select(F.least(*ends)["id"].alias("short"), F.greatest(*ends)["id"].alias("long"))
+    return ScratchTable(by_length, "pairs").rows
+
+
+def _aligned_blocks(shared: DataFrame, pairs: DataFrame, min_block_bytes: int) -> DataFrame:
+    """The ``start`` and ``end`` in each later ``doc`` of every long block that it has in common with a partner.
+
+    The shorter document's lines are looked up in the longer, so a long one is not repeated for each of its partners.
+    """
+
+    def lines_of(end: str) -> DataFrame:
+        return shared.select(F.col("doc.id").alias(end), "hash", F.struct("doc", "size", "numbers").alias(f"in_{end}"))
+
+    asked = salted_join(pairs, lines_of("short"), ["short"], "long")
+    common = salted_join(asked, lines_of("long"), ["long", "hash"], "short")
+    original, copy = F.least("in_short", "in_long"), F.greatest("in_short", "in_long")
+    line = F.struct(copy["size"].alias("size"), original["numbers"].alias("original"), copy["numbers"].alias("copy"))
+    by_pair = common.groupBy(copy["doc"].alias("doc"), original["doc"].alias("partner"))
+    aligned = by_pair.agg(F.collect_list(line).alias("lines"))
 
     @F.arrow_udf(spans.SPANS_TYPE)
-    def align(originals: pa.Array, copies: pa.Array) -> pa.Array:
-        both = zip(originals, copies, strict=True)
-        found = [list(_common_blocks(original.as_py(), copy.as_py(), min_block_bytes)) for original, copy in both]
+    def align(lines_per_pair: pa.Array) -> pa.Array:
+        found = [list(_common_blocks(lines.as_py(), min_block_bytes)) for lines in lines_per_pair]
         return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
-    blocks = sides.select("doc", F.array("partner").alias("partners"), F.inline_outer(align("original", "lines")))
+    blocks = aligned.select("doc", F.array("partner.id").alias("partners"), F.inline_outer(align("lines")))
     return blocks.where(F.col("start").isNotNull())
 
 
-def _common_blocks(original: list[dict], copy: list[dict], min_bytes: int) -> Iterator[tuple[int, int]]:
-    """The spans of ``copy`` that align with consecutive lines of ``original`` and hold ``min_bytes``."""
-    original, copy = _with_gaps(original), _with_gaps(copy)
-    matches = patience_matches([line["hash"] for line in original], [line["hash"] for line in copy])
+def _common_blocks(lines: list[dict], min_bytes: int) -> Iterator[tuple[int, int]]:
+    """The spans of the copy that align with consecutive lines of the original and hold ``min_bytes``."""
+    (original, _), (copy, numbers) = _in_order(lines, "original"), _in_order(lines, "copy")
+    matches = patience_matches(original, copy)
     for _, run in groupby(enumerate(matches), lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
-        block = [copy[place] for _, (_, place) in run]
-        if sum(line["size"] for line in block) >= min_bytes:
-            yield block[0]["number"], block[-1]["number"] + 1
-
-
-def _with_gaps(lines: list[dict]) -> list[dict]:
-    """Shared lines, with one line that equals no other for each run of unshared ones."""
-    filled, expected = [], 0
-    for line in lines:
-        if line["number"] != expected:
-            filled.append({"hash": object()})
-        filled.append(line)
-        expected = line["number"] + 1
-    return filled
+        block = [place for _, (_, place) in run]
+        if sum(lines[copy[place]]["size"] for place in block) >= min_bytes:
+            yield numbers[block[0]], numbers[block[-1]] + 1
+
+
+def _in_order(lines: list[dict], side: str) -> tuple[list[int | str], list[int]]:
+    """One document as places in ``lines``, and their line numbers. Its name stands for each run of other lines."""
+    items, numbers = [], []
+    for number, place in sorted((number, place) for place, line in enumerate(lines) for number in line[side]):
+        if number != (numbers[-1] + 1 if numbers else 0):
+            items.append(side)
+            numbers.append(number - 1)
+        items.append(place)
+        numbers.append(number)
+    return items, numbers
 
 
 def patience_matches(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
