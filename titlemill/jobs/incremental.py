@@ -40,7 +40,7 @@ def append_new_titles(raw: DataFrame, source: str, warehouse: Warehouse, as_of_y
     titles = cleaning.enrich(new, as_of_year).select(*TITLE_COLUMNS, F.lit(source).alias("source"), INGEST_SEQ)
     with warehouse.loading():
         if loaded:
-            warehouse.append_titles(titles)
+            warehouse.append_titles(titles, keep=[TITLE_CHANGES])
         else:
             warehouse.replace_titles(titles)
         load_summaries(warehouse)

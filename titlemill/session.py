@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression takes longer than many small queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches repeat their plans, and a run has more of them than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, so executors need not ask for them while they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams accept late messages without limit, so their state outgrows the heap in time.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

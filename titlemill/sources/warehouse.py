@@ -93,11 +93,11 @@ class Warehouse:
         self._record(new_load.with_datasets({TITLES: stored}, folder))
         return count
 
-    def append_titles(self, titles: DataFrame) -> None:
-        """Add titles to the stored ones, writing only the new. The summaries no longer fit, and leave the load."""
+    def append_titles(self, titles: DataFrame, keep: Collection[str] = ()) -> None:
+        """Add titles to the stored ones, writing only the new. Derived tables leave the load, but for ``keep``."""
         folder, _, _ = self._write_titles(titles.to(self.table(TITLES).schema))
         before = self._recorded()
-        schemas = {name: schema for name, schema in before.schemas.items() if name not in SUMMARY_TABLES}
+        schemas = {name: schema for name, schema in before.schemas.items() if name in (TITLES, *keep)}
         folders = {name: before.folders[name] for name in schemas} | {TITLES: [*before.folders[TITLES], folder]}
         self._record(replace(before, schemas=schemas, folders=folders, origin=None))
 
