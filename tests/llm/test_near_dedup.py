@@ -56,7 +56,7 @@ def test_signatures_agree_about_as_often_as_sets_overlap():
 
 def test_components_equal_brute_force_when_buckets_span_many_tiles(spark):
     docs = awkward_corpus()
-    found = NearDuplicates(documents(spark, docs), MinHash(threshold=0.85), tile_shingles=2**15).components()
+    found = NearDuplicates(documents(spark, docs), MinHash(threshold=0.85), tile_shingles=2**14).components()
     assert_same_rows(rows_of(found), brute_force(docs, 85))
 
 

@@ -26,8 +26,9 @@ from titlemill.operators.ranking import keep_first
 from titlemill.sources.scratch import BlobTable, ScratchTable
 
 # Either side of a tile holds about this many shingles, and a small set counts as if it had the least number.
+# Larger tiles repeat each set less often, and smaller ones share a bucket more evenly among tasks.
 TILE_SHINGLES = 2**18
-_LEAST_SHINGLES = 2**10
+_LEAST_SHINGLES = 2**9
 
 
 class NearDuplicates:

@@ -114,6 +114,7 @@ class MinHash:
         sizes, bucket = np.diff(offsets), tile["bucket"][0].as_py()
         numbers = pa.array(shingles).dictionary_encode().indices.to_numpy()
         targets, links = np.flatnonzero(~is_probe), []
+        target_offsets = offsets[: len(targets) + 1]
         for probe in np.flatnonzero(is_probe):
             others = targets[labels[targets] != labels[probe]]
             if bucket is not None:
@@ -123,7 +124,7 @@ class MinHash:
                 continue
             in_probe = np.zeros(len(numbers), dtype=bool)
             in_probe[numbers[offsets[probe] : offsets[probe + 1]]] = True
-            common = arrays.sums(in_probe[numbers], offsets)[others]
+            common = arrays.sums(in_probe.take(numbers[: target_offsets[-1]]), target_offsets)[others]
             union = sizes[others] + sizes[probe] - common
             joined = np.unique(labels[others[common * self.ratio.denominator >= union * self.ratio.numerator]])
             links += [(labels[probe], label) for label in joined]
