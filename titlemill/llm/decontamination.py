@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.llm import spans
-from titlemill.llm.rows import annotate, document_key, spare_name
+from titlemill.llm.rows import annotate, document_key, without_findings
 from titlemill.llm.words import NOT_ALPHANUMERIC, any_of, ascii_lower, padded_words, word_count
-from titlemill.operators.joins import broadcast_if_small, lookup
+from titlemill.operators.joins import lookup
 from titlemill.sources.scratch import ScratchTable
 
 WINDOW_WORDS = 10
@@ -65,9 +65,7 @@ class Contamination:
 
     def without_documents(self) -> DataFrame:
         """The rows in which no word is hit, unchanged."""
-        name = spare_name(self._docs, "doc")
-        contaminated = broadcast_if_small(self._hits.select("doc").renamed(name))
-        return self._docs.join(contaminated, self._key == F.col(name), "left_anti")
+        return without_findings(self._docs, self._key, self._hits.select("doc"))
 
     def without_spans(self) -> DataFrame:
         """Every row, with each hit word and the separators behind it cut from its text."""

@@ -7,7 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemill.operators.joins import broadcast_if_small
+from titlemill.functions.columns import quoted
+from titlemill.operators.joins import fits_broadcast, salted_join
 from titlemill.sources.scratch import Measured
 
 
@@ -24,15 +25,35 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def join_findings(rows: DataFrame, key: Column, findings: Measured, name: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to their row of ``findings``, which arrives as a struct in the spare column ``name``.
+
+    The first column of ``findings`` is matched with ``key``. The rows are shuffled only if the findings are too
+    large to broadcast. The rows of a frequent key may be equal in every column, so they are then dealt out by the
+    partition that they come from, which a retried task finds the same.
+    """
+    packed = findings.rows.select(F.struct("*").alias(name))
+    found_key = F.col(name)[findings.rows.columns[0]]
+    if fits_broadcast(rows.sparkSession, findings.size_bytes):
+        return rows.join(F.broadcast(packed), key == found_key, how)
+    numbered = [F.col(quoted(column)).alias(f"c{place}") for place, column in enumerate(rows.columns)]
+    keyed = rows.select(*numbered, key.alias("key"), F.spark_partition_id().alias("origin"))
+    table = packed.select(found_key.alias("key"), F.col(name).alias("found"))
+    joined = salted_join(keyed, table, ["key"], "origin", how).drop("key", "origin")
+    return joined.toDF(*[*rows.columns, name][: len(joined.columns)])
+
+
+def without_findings(rows: DataFrame, key: Column, findings: Measured) -> DataFrame:
+    """The rows whose ``key`` is not in the first column of ``findings``."""
+    return join_findings(rows, key, findings, spare_name(rows, "found"), "left_anti")
+
+
 def annotate(
     rows: DataFrame, key: Column, findings: Measured, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add ``columns(found)`` to every row, where ``found`` is its row of ``findings`` as a struct, or null.
 
-    The first column of ``findings`` is matched with ``key`` and must be unique. The rows are shuffled only
-    if the findings are too large to broadcast.
+    The first column of ``findings`` is matched with ``key`` and must be unique.
     """
     found = spare_name(rows, "found")
-    packed = broadcast_if_small(Measured(findings.rows.select(F.struct("*").alias(found)), findings.size_bytes))
-    joined = rows.join(packed, key == F.col(found)[findings.rows.columns[0]], "left")
-    return joined.withColumns(dict(columns(F.col(found)))).drop(found)
+    return join_findings(rows, key, findings, found, "left").withColumns(dict(columns(F.col(found)))).drop(found)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from titlemill.llm import interleave, spans
 from titlemill.llm.bwt import WORD_BYTES
-from titlemill.llm.rows import annotate, document_key
+from titlemill.llm.rows import annotate, document_key, join_findings, without_findings
 from titlemill.llm.winnowing import repeatable_spans
-from titlemill.operators.joins import broadcast_if_small
 from titlemill.operators.ranking import keep_first
 from titlemill.sources.scratch import BlobTable, ScratchTable
 
@@ -51,9 +50,10 @@ def remove_repeated_strings(
     sized = texts.select("doc", F.octet_length("text").alias("end"), F.unhex(F.sha2("text", 256)).alias("digest"))
     digests = ScratchTable(sized, "digests", total=F.sum("end"))
     firsts = digests.rows.groupBy("digest").agg(F.min("doc").alias("doc"))
-    later = digests.rows.join(firsts, "doc", "left_anti").select("doc", F.lit(0).alias("start"), "end")
+    distinct = digests.rows.groupBy("doc").agg(F.max("end").alias("end"))
+    later = distinct.join(firsts, "doc", "left_anti").select("doc", F.lit(0).alias("start"), "end")
     copies = ScratchTable(later, "copies")
-    originals = texts.join(broadcast_if_small(copies.select("doc")), "doc", "left_anti")
+    originals = without_findings(texts, F.col("doc"), copies.select("doc"))
 
     repeatable = _repeatable_passages(texts, originals, digests.measures["total"] or 0, min_bytes)
     passages = BlobTable(repeatable, "passages", total=F.sum(F.octet_length("bytes")))
@@ -81,8 +81,8 @@ def _repeatable_passages(texts: DataFrame, originals: DataFrame, total_bytes: in
     key = F.xxhash64("doc")
     by_text = repeatable_spans(originals.select(key.alias("key"), "text"), total_bytes, window).groupBy("key")
     repeatable = ScratchTable(by_text.agg(F.collect_list(F.struct("start", "end", "anchor")).alias("spans")), "spans")
-    keyed = texts.withColumn("key", key).join(broadcast_if_small(repeatable), "key")
-    matched = keyed.select("doc", "spans", F.col("text").cast("binary"))
+    keyed = join_findings(texts, key, repeatable, "found")
+    matched = keyed.select("doc", "found.spans", F.col("text").cast("binary"))
     stride = _STARTS_PER_PASSAGE * window
     start, end = F.col("start"), F.least("end", F.octet_length("text"))
     stretches = matched.select("doc", "text", F.inline("spans")).withColumn("end", end).where(end - start >= window)
