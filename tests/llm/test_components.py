@@ -1,6 +1,6 @@
 import random
 
-from titlemill.llm.components import connected_components
+from titlemill.llm.components import connected_components, join_components
 
 from ..helpers import frame, rows_of
 
@@ -17,3 +17,9 @@ def test_a_chain_a_hub_and_odd_edges(spark):
 def test_names_as_nodes_without_broadcasts(spark, no_broadcasts):
     edges = frame(spark, [("c", "a"), ("c", "b"), ("y", "x")], "one string, other string")
     assert sorted(rows_of(connected_components(edges).rows)) == [("b", "a"), ("c", "a"), ("y", "x")]
+
+
+def test_further_edges_carry_whole_components_along(spark):
+    leaders = connected_components(frame(spark, [(2, 3), (4, 5), (5, 6), (8, 9)], "a long, b long"))
+    joined = join_components(leaders, frame(spark, [(4, 2), (4, 1), (11, 10)], "a long, b long"))
+    assert sorted(rows_of(joined.rows)) == [*((node, 1) for node in range(2, 7)), (9, 8), (11, 10)]

@@ -7,51 +7,56 @@ by a join that shares out hot nodes. Every step is stored in the shared folder.
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.joins import lookup
-from titlemill.sources.scratch import ScratchTable
+from titlemill.sources.scratch import Measured, ScratchTable
 
 
-def connected_components(edges: DataFrame) -> ScratchTable:
+def connected_components(edges: DataFrame) -> Measured:
     """For each ``node`` that is not the least of its component, that least node as ``leader``.
 
     ``edges`` has two columns of one orderable type. Loops, repeated edges and edges with a null end are ignored.
     """
     downward = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("leader"))
     links = ScratchTable(downward.where(F.col("node") != F.col("leader")).distinct(), "links")
-    while links.count:
-        widened, was_stars = _large_star(links)
-        if was_stars:
-            widened.drop()
-            break
+    steps, idle_steps = cycle([_large_star, _small_star]), 0
+    # Links that neither step moves are disjoint stars.
+    while links.count and idle_steps < 2:
+        before = links.select("node", "leader")
+        relinked = next(steps)(before.rows, _least_neighbours(before)).groupBy("node", "leader")
+        after = ScratchTable(relinked.agg(F.bool_or("moved").alias("moved")), "stars", moves=F.count_if("moved"))
         links.drop()
-        links = _small_star(widened)
-        widened.drop()
-    return links
+        links, idle_steps = after, 0 if after.measures["moves"] else idle_steps + 1
+    return links.select("node", "leader")
+
+
+def join_components(leaders: Measured, edges: DataFrame) -> Measured:
+    """The components after further ``edges``, whose ends are leaders or nodes that stood alone.
+
+    Only the new edges are iterated over. The members of the old components follow their leaders in one join.
+    """
+    joined = connected_components(edges)
+    return ScratchTable(_large_star(leaders.rows, joined).drop("moved").unionByName(joined.rows), "leaders")
 
 
-def _least_neighbours(links: ScratchTable) -> ScratchTable:
-    return ScratchTable(links.rows.groupBy("node").agg(F.min("leader").alias("least")), "least")
+def _least_neighbours(links: Measured) -> Measured:
+    """One link of each node, so the size of all links is a bound and the result need not be stored."""
+    return Measured(links.rows.groupBy("node").agg(F.min("leader").alias("least")), links.size_bytes)
 
 
-def _large_star(links: ScratchTable) -> tuple[ScratchTable, bool]:
-    """Link every node's larger neighbours to its least one. Also says if the links were disjoint stars already."""
-    least = _least_neighbours(links)
-    onward = lookup(links.rows, least.renamed("leader", "least"), ["leader"], "node", "left")
-    moved = onward.withColumn("leader", F.coalesce("least", "leader"))
-    relinked = moved.groupBy("node", "leader").agg(F.count("least").alias("moves"))
-    widened = ScratchTable(relinked, "large-star", moves=F.sum("moves"))
-    least.drop()
-    return widened, widened.measures["moves"] == 0 and least.count == links.count
+def _large_star(links: DataFrame, least: Measured) -> DataFrame:
+    """Link every node's larger neighbours to its least one."""
+    onward = lookup(links, least.renamed("leader", "least"), ["leader"], "node", "left")
+    return onward.select("node", F.coalesce("least", "leader").alias("leader"), F.isnotnull("least").alias("moved"))
 
 
-def _small_star(links: ScratchTable) -> ScratchTable:
+def _small_star(links: DataFrame, least: Measured) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    least = _least_neighbours(links)
-    node = F.when(F.col("leader") == F.col("least"), F.col("node")).otherwise(F.col("leader"))
-    relinked = lookup(links.rows, least, ["node"], "leader").select(node.alias("node"), F.col("least").alias("leader"))
-    narrowed = ScratchTable(relinked.distinct(), "small-star")
-    least.drop()
-    return narrowed
+    moved = F.col("leader") != F.col("least")
+    node = F.when(moved, F.col("leader")).otherwise(F.col("node"))
+    with_least = lookup(links, least, ["node"], "leader")
+    return with_least.select(node.alias("node"), F.col("least").alias("leader"), moved.alias("moved"))

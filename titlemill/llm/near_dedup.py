@@ -18,12 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.llm.components import connected_components
-from titlemill.llm.rows import annotate, document_key, spare_name
+from titlemill.llm.components import connected_components, join_components
+from titlemill.llm.rows import annotate, document_key, join_findings, spare_name
 from titlemill.llm.shingles import SKETCH_TYPES, MinHash
 from titlemill.operators.joins import broadcast_if_small, lookup, spread
 from titlemill.operators.ranking import keep_first
-from titlemill.sources.scratch import BlobTable, ScratchTable
+from titlemill.sources.scratch import BlobTable, Measured, ScratchTable
 
 # Either side of a tile holds about this many shingles, and a small set counts as if it had the least number.
 # Larger tiles repeat each set less often, and smaller ones share a bucket more evenly among tasks.
@@ -97,11 +97,11 @@ class NearDuplicates:
         made = texts.drop("text").select("*", *[F.lit(None).cast(SKETCH_TYPES[name]).alias(name) for name in columns])
         return texts.mapInArrow(lambda batches: minhash.sketch(batches, columns), made.schema)
 
-    def _connect(self, nodes: DataFrame) -> ScratchTable:
+    def _connect(self, nodes: DataFrame) -> Measured:
         """The ``leader`` of every ``node`` that links lead to a smaller one."""
         members = _bucket_members(nodes)
-        wanted = ScratchTable(nodes.select("doc", "node").join(members.rows, "node", "left_semi"), "candidates")
-        texts = self._texts.join(broadcast_if_small(wanted), "doc").drop("doc")
+        wanted = ScratchTable(nodes.join(members.rows, "node", "left_semi").select("doc", "node"), "candidates")
+        texts = join_findings(self._texts, F.col("doc"), wanted, "found").select("text", "found.node")
         sets = BlobTable(self._sketch(texts, ["bands", "signature", "shingles"]), "sets")
         if sets.count > wanted.count:
             sets = BlobTable(keep_first(sets.rows, ["node"], ["signature"]), "sets")
@@ -113,7 +113,7 @@ class NearDuplicates:
             unsettled = _open_seats(unsettled.rows.join(self._hopeless(unsettled.rows, sets.rows), "node", "left_anti"))
         if unsettled.count:
             further = self._compare(_seats_in_buckets(unsettled.rows), sets.rows)
-            leaders = connected_components(leaders.rows.unionByName(further))
+            leaders = join_components(leaders, further)
         members.drop()
         sets.drop()
         return leaders
@@ -170,7 +170,7 @@ def _bucket_members(nodes: DataFrame) -> ScratchTable:
     return ScratchTable(members, "members")
 
 
-def _labelled(rows: DataFrame, leaders: ScratchTable) -> DataFrame:
+def _labelled(rows: DataFrame, leaders: Measured) -> DataFrame:
     """Add the ``label`` of each ``node``'s component."""
     led = rows.join(broadcast_if_small(leaders), "node", "left")
     return led.withColumn("label", F.coalesce("leader", "node")).drop("leader")
