@@ -1,9 +1,12 @@
+import random
+from itertools import groupby
+
 from hypothesis import given
 from hypothesis import strategies as st
 
 from titlemill.llm.line_dedup import patience_matches, remove_aligned_blocks
 
-from .corpus import assert_extras_survive, documents, prose
+from .corpus import assert_extras_survive, documents, prose, runs_of
 
 LINE = {name: prose(name, 20) for name in "ABCDEFGHXYZ"}
 
@@ -13,6 +16,28 @@ def text(names: str) -> str:
     return "\n".join(LINE.get(name, name) for name in names)
 
 
+def brute_force(texts: list[tuple[int, str]]) -> list[tuple]:
+    """Each id, what is left of its text, the removed spans and their sources, from aligning all pairs in full."""
+    split = [(doc_id, [line.strip() for line in body.split("\n")]) for doc_id, body in sorted(texts)]
+    results = []
+    for (doc_id, lines), (_, body) in zip(split, sorted(texts), strict=True):
+        sources = {}
+        for earlier_id, earlier in split:
+            matches = patience_matches(earlier, lines) if earlier_id < doc_id else []
+            for _, run in groupby(enumerate(matches), lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
+                block = [number for _, (_, number) in run]
+                if sum(len(lines[number].encode()) for number in block) >= 64:
+                    sources = dict.fromkeys(block, earlier_id) | sources
+        kept = "\n".join(line for number, line in enumerate(body.split("\n")) if number not in sources)
+        results.append((doc_id, kept, runs_of(sources), sorted(set(sources.values()))))
+    return sorted(results)
+
+
+def cleaned(spark, texts: list[tuple[int, str]]) -> list[tuple]:
+    rows = remove_aligned_blocks(documents(spark, texts)).collect()
+    return sorted((row.doc_id, row.text, list(map(tuple, row.removed_spans)), row.aligned_with) for row in rows)
+
+
 @given(st.text("abcdef", max_size=30), st.text("abcdef", max_size=30))
 def test_an_alignment_is_a_common_subsequence_with_no_match_left_between_its_links(a, b):
     matches = patience_matches(a, b)
@@ -51,6 +76,26 @@ def test_aligned_blocks_leave_the_later_document(spark):
     assert_extras_survive(rows)
 
 
+def test_a_block_goes_although_its_lines_first_occurred_apart(spark):
+    one, other = "a" * 53, "b" * 31
+    texts = [(1, one), (2, other), (3, f"{one}\n{other}"), (4, f"own\n{one}\n{other}")]
+    assert cleaned(spark, texts) == [*((*row, [], []) for row in texts[:3]), (4, "own", [(1, 3)], [3])]
+
+
+def test_a_block_goes_although_only_a_late_holder_aligns_it(spark):
+    crossing = [(number, f"{text('BA')}\n{number}\n{number + 1}") for number in range(70)]
+    found = cleaned(spark, [*crossing, (70, text("xAB")), (71, text("yAB"))])
+    assert found[-1] == (71, "y", [(1, 3)], [0, 70])
+
+
+def test_result_equals_aligning_with_every_earlier_document(spark):
+    rng = random.Random(0)
+    pool = ["", " ", "}", "a" * 20, "b" * 31, "c" * 32, "d" * 33, "é" * 30, "e" * 63, "f" * 64, LINE["A"], LINE["B"]]
+    bodies = ["\n".join(rng.choices([*pool, *[f"own {n}"] * 2], k=rng.randint(1, 12))) for n in range(300)]
+    texts = [(rng.randrange(400), body) for body in bodies + bodies[:50]]
+    assert cleaned(spark, texts) == brute_force(texts)
+
+
 def test_a_large_group_of_copies_keeps_only_its_first(spark, no_broadcasts):
     docs = documents(spark, [(number, f"own {number}\n{text('AB')}") for number in range(200)])
     kept = dict(remove_aligned_blocks(docs).select("doc_id", "text").collect())

@@ -1,51 +1,60 @@
 """Removing blocks of lines that a document shares with an earlier one, by pairwise patience alignment.
 
-Lines are compared by a 128-bit hash, without the white space at their ends. A document is paired only with
-the first holder of a line, so pairs grow with the lines, not with the square of a group of copies. Only
-the lines that a pair has in common travel to its alignment; the texts stay where they are.
+Lines are compared by a 128-bit hash, without the white space at their ends. Only a document that holds a
+block-sized run of lines around a line can remove it. These holders are tried from the earliest on, until one
+does or none is left, so a group of copies is not paired all with all. Only the lines that a pair has in common
+travel to its alignment; the texts stay where they are.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import groupby
+from functools import reduce
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.llm import spans
+from titlemill.llm.arrays import offsets_of
 from titlemill.llm.rows import annotate, document_key
 from titlemill.llm.words import WHITE_SPACE
-from titlemill.operators.joins import lookup, salted_join
-from titlemill.sources.scratch import ScratchTable
+from titlemill.operators.joins import broadcast_if_small, lookup
+from titlemill.operators.ordering import OrderedGroups
+from titlemill.sources.scratch import Measured, ScratchTable
+
+# Each pass reaches this many times as far into a run's holders as the one before. No result depends on it.
+_PASS_GROWTH = 8
+
+# The rolling hash of a run. A collision only adds a pair to align.
+_BASE, _MODULUS = 0x1E3779B97F4A7C15, 2**61 - 1
 
 
 def remove_aligned_blocks(
     docs: DataFrame,
     min_block_bytes: int = 64,
-    rare_count: int = 16,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Delete from each text the blocks of lines that align with a document of a smaller id.
 
-    A document is aligned with the first holder of each of its rare lines, those that occur at most ``rare_count``
-    times. Frequent lines make a pair too, once those from one holder add up to ``min_block_bytes``, so large
-    groups of copies are not missed. A block is a run of lines that are consecutive in both documents, and goes if
-    it has at least ``min_block_bytes``. Documents are aligned as they came in, not as they are left.
+    The result is that of aligning each document with every earlier one. A block is a run of lines that are
+    consecutive in both documents, and goes if it has at least ``min_block_bytes``. Documents are aligned as they
+    came in, not as they are left.
 
-    Adds ``n_lines`` (before), ``n_removed``, the ``removed_spans`` of lines, and the ids it was ``aligned_with``.
-    A null text stays null and has no lines, and neither has an empty one. Rows with the same id are not aligned
-    with each other, and rows without an id take no part.
+    Adds ``n_lines`` (before), ``n_removed``, the ``removed_spans`` of lines, and the ids it was ``aligned_with``:
+    for each removed line, the earliest document that removes it. A null text stays null and has no lines, and
+    neither has an empty one. Rows with the same id are not aligned with each other, and rows without an id take
+    no part.
     """
     key, text = document_key(id_column, text_column), F.col(text_column)
     texts = docs.where(F.col(id_column).isNotNull()).select(key.alias("doc"), text.alias("text"))
     shared = _shared_lines(texts)
-    blocks = _aligned_blocks(shared.rows, _overlapping_pairs(shared.rows, min_block_bytes, rare_count), min_block_bytes)
-    removals = ScratchTable(spans.merge_spans(blocks, "doc", "partners"), "removals")
+    removals = _removals(shared, min_block_bytes)
     shared.drop()
 
     def columns(found: Column) -> dict[str, Column]:
@@ -62,81 +71,188 @@ def remove_aligned_blocks(
 
 
 def _shared_lines(texts: DataFrame) -> ScratchTable:
-    """Per ``doc`` and line that occurs under several ids: its ``numbers`` there, its ``count`` and its ``first`` id."""
+    """Per ``doc`` of ``length`` lines, and line that occurs under several ids: its ``size`` and ``numbers`` there."""
     line = F.btrim(F.col("line"), F.lit(WHITE_SPACE))
-    numbered = texts.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
-    hashed = numbered.select("doc", "number", F.unhex(F.md5(line)).alias("hash"), F.octet_length(line).alias("size"))
+    split = texts.select("doc", F.split("text", "\n").alias("lines")).withColumn("length", F.size("lines"))
+    numbered = split.select("doc", "length", F.posexplode_outer("lines").alias("number", "line"))
+    hashed = numbered.withColumns({"hash": F.unhex(F.md5(line)), "size": F.octet_length(line)}).drop("line")
     lines = ScratchTable(hashed.where(F.col("number").isNotNull()), "lines")
     holders = lines.rows.groupBy("hash").agg(
         F.min("doc.id").alias("first"), F.max("doc.id").alias("last"), F.count("*").alias("count")
     )
-    repeated = ScratchTable(holders.where(F.col("first") < F.col("last")).drop("last"), "repeated")
-    found = lookup(lines.rows, repeated, ["hash"], "doc", key_counts=repeated.rows)
-    held = found.groupBy("doc", "hash", "size", "count", "first").agg(F.collect_set("number").alias("numbers"))
+    repeated = ScratchTable(holders.where(F.col("first") < F.col("last")).select("hash", "count"), "repeated")
+    found = lookup(lines.rows, repeated.select("hash"), ["hash"], "doc", key_counts=repeated.rows)
+    held = found.groupBy("doc", "length", "hash", "size").agg(F.collect_set("number").alias("numbers"))
     shared = ScratchTable(held, "shared")
     lines.drop()
     repeated.drop()
     return shared
 
 
-def _overlapping_pairs(shared: DataFrame, min_block_bytes: int, rare_count: int) -> DataFrame:
+def _removals(shared: Measured, min_block_bytes: int) -> ScratchTable:
+    """Per ``doc`` that loses lines: their ``spans``, and the earliest ``partners`` that remove them.
+
+    A holder may have a run in another order, or less often, and so not align it. A line therefore waits for the
+    next pass as long as a run around it has an untried holder ``before`` the best partner so far.
+    """
+    runs = _runs(shared.rows, min_block_bytes)
+    holders = _holders(runs.rows)
+
+    def with_holders(lines: DataFrame, first: int, last: int) -> DataFrame:
+        chosen = holders.rows.where(F.col("position").between(first, last)).drop("position")
+        held = lookup(lines, Measured(chosen, holders.size_bytes), ["run"], "doc")
+        return held.where(F.col("holder") < F.col("before"))
+
+    stored, waiting = runs, runs.rows.drop("layout").withColumn("before", F.col("doc.id"))
+    passes, first, last = [], 1, 1
+    while stored.count or not passes:
+        pairs = _pairs(with_holders(waiting, first, last))
+        passes.append(ScratchTable(_aligned_lines(shared, pairs.rows, min_block_bytes), "aligned"))
+        tried = waiting.join(broadcast_if_small(passes[-1]), ["doc", "number"], "left")
+        first, last = last + 1, last * _PASS_GROWTH
+        left = with_holders(tried.withColumn("before", F.least("before", "partner")), first, first)
+        previous, stored = stored, ScratchTable(left.select(waiting.columns), "waiting")
+        waiting = stored.rows
+        previous.drop()
+        pairs.drop()
+
+    removed = reduce(DataFrame.unionByName, [found.rows for found in passes])
+    earliest = removed.groupBy("doc", F.col("number").alias("start")).agg(F.array(F.min("partner")).alias("partners"))
+    merged = spans.merge_spans(earliest.withColumn("end", F.col("start") + 1), "doc", "partners")
+    removals = ScratchTable(merged, "removals")
+    for table in (stored, holders, *passes):
+        table.drop()
+    return removals
+
+
+def _runs(shared: DataFrame, min_block_bytes: int) -> ScratchTable:
+    """Per ``doc`` with so many shared ``lines``: each line ``number``, and each ``run`` whose holders can remove it.
+
+    Documents of one ``layout`` differ only in lines that no other id has, and so align alike with any third.
+    """
+
+    @F.udf("struct<layout:binary,runs:array<struct<run:long,number:int>>>", useArrow=True)
+    def describe(held: list, length: int) -> tuple[bytes, list[tuple[int, int]]]:
+        lines = sorted((number, bytes(digest), size) for digest, size, numbers in held for number in numbers)
+        layout = xxhash.xxh3_128(bytes([lines[0][0] == 0, lines[-1][0] == length - 1]))
+        runs = set()
+        for _, stretch in groupby(enumerate(lines), lambda item: item[1][0] - item[0]):
+            numbers, hashes, sizes = zip(*(line for _, line in stretch), strict=True)
+            layout.update(xxhash.xxh3_128_digest(b"".join(hashes)))
+            runs.update((run, numbers[place]) for run, place in _shortest_runs(hashes, sizes, min_block_bytes))
+        return layout.digest(), sorted(runs)
+
+    by_doc = shared.groupBy("doc", "length").agg(F.collect_list(F.struct("hash", "size", "numbers")).alias("held"))
+    described = by_doc.select("doc", F.size("held").alias("lines"), describe("held", "length").alias("found"))
+    runs = described.select("doc", "lines", "found.layout", F.inline_outer("found.runs"))
+    return ScratchTable(runs.where(F.col("run").isNotNull()), "runs")
+
+
+def _shortest_runs(hashes: Sequence[bytes], sizes: Sequence[int], min_bytes: int) -> Iterator[tuple[int, int]]:
+    """The hashes of the shortest runs of ``min_bytes`` from and to each of consecutive lines, with places they serve.
+
+    Every line of a block is served by a run inside that block: leading blank lines by the runs from them, the next
+    lines by the run from the first that is not blank, and the rest by the runs to them.
+    """
+    reach = [0, *accumulate(sizes)]
+    values = [int.from_bytes(digest, "big") for digest in hashes]
+    prefixes = list(accumulate(values, lambda total, value: (total * _BASE + value) % _MODULUS, initial=0))
+
+    def hash_of(start: int, end: int) -> int:
+        return (prefixes[end] - prefixes[start] * pow(_BASE, end - start, _MODULUS)) % _MODULUS
+
+    for place, size in enumerate(sizes):
+        end = bisect_left(reach, reach[place] + min_bytes, place + 1)
+        if end < len(reach):
+            run = hash_of(place, end)
+            yield from ((run, served) for served in range(place, end if size else place + 1))
+        start = bisect_right(reach, reach[place + 1] - min_bytes, 0, place + 1) - 1
+        if start >= 0:
+            yield hash_of(start, place + 1), place
+
+
+def _holders(runs: DataFrame) -> ScratchTable:
+    """Per ``run``, the first ``holder`` of each layout, with its ``position`` among them, from 1."""
+    firsts = runs.groupBy("run", "layout").agg(F.min("doc.id").alias("holder"), F.min("lines").alias("holder_lines"))
+    groups = OrderedGroups(firsts, "run", ["holder", "layout"])
+    placed = groups.with_neighbours(groups.rows, "holder")
+    return ScratchTable(placed.select("run", "holder", "holder_lines", "position"), "holders")
+
+
+def _pairs(candidates: DataFrame) -> ScratchTable:
     """The ids of the documents to align, the one with fewer shared lines as ``short`` and the other as ``long``."""
-    has_rare_line = F.min(F.when(F.col("size") > 0, F.col("count"))) <= rare_count
-    overlaps = has_rare_line | (F.sum(F.col("size").cast("long") * F.size("numbers")) >= min_block_bytes)
-    later = shared.withColumn("later", F.col("doc.id")).where(F.col("later") > F.col("first"))
-    pairs = later.groupBy("first", "later").agg(overlaps.alias("overlaps")).where(F.col("overlaps"))
-    lengths = shared.groupBy("doc.id").count()
-    with_first = salted_join(pairs, lengths.toDF("first", "first_lines"), ["first"], "later")
-    measured = with_first.join(lengths.toDF("later", "later_lines"), "later")
-    ends = [F.struct(F.col(f"{end}_lines").alias("lines"), F.col(end).alias("id")) for end in ("first", "later")]
-    by_length = measured.select(F.least(*ends)["id"].alias("short"), F.greatest(*ends)["id"].alias("long"))
-    return ScratchTable(by_length, "pairs").rows
+    holder = F.struct(F.col("holder_lines").alias("lines"), F.col("holder").alias("id"))
+    ends = [holder, F.struct("lines", F.col("doc.id").alias("id"))]
+    by_length = candidates.select(F.least(*ends)["id"].alias("short"), F.greatest(*ends)["id"].alias("long"))
+    # Texts of different lengths under one id could give a pair both ways round.
+    once = by_length.groupBy(F.least("short", "long").alias("first"), F.greatest("short", "long").alias("later"))
+    other = F.when(F.col("short") == F.col("first"), F.col("later")).otherwise(F.col("first"))
+    return ScratchTable(once.agg(F.min("short").alias("short")).select("short", other.alias("long")), "pairs")
 
 
-def _aligned_blocks(shared: DataFrame, pairs: DataFrame, min_block_bytes: int) -> DataFrame:
-    """The ``start`` and ``end`` in each later ``doc`` of every long block that it has in common with a partner.
+def _aligned_lines(shared: Measured, pairs: DataFrame, min_block_bytes: int) -> DataFrame:
+    """Each line ``number`` of a later ``doc`` that lies in a long common block, with the earliest such ``partner``.
 
     The shorter document's lines are looked up in the longer, so a long one is not repeated for each of its partners.
     """
 
-    def lines_of(end: str) -> DataFrame:
-        return shared.select(F.col("doc.id").alias(end), "hash", F.struct("doc", "size", "numbers").alias(f"in_{end}"))
+    def lines_of(end: str) -> Measured:
+        line = F.struct("doc", "length", "size", "numbers").alias(f"in_{end}")
+        return Measured(shared.rows.select(F.col("doc.id").alias(end), "hash", line), 2 * shared.size_bytes)
 
-    asked = salted_join(pairs, lines_of("short"), ["short"], "long")
-    common = salted_join(asked, lines_of("long"), ["long", "hash"], "short")
+    asked = lookup(pairs, lines_of("short"), ["short"], "long")
+    common = lookup(asked, lines_of("long"), ["long", "hash"], "short")
     original, copy = F.least("in_short", "in_long"), F.greatest("in_short", "in_long")
     line = F.struct(copy["size"].alias("size"), original["numbers"].alias("original"), copy["numbers"].alias("copy"))
-    by_pair = common.groupBy(copy["doc"].alias("doc"), original["doc"].alias("partner"))
+    lengths = original["length"].alias("partner_length"), copy["length"].alias("length")
+    by_pair = common.groupBy(copy["doc"].alias("doc"), original["doc"].alias("partner"), *lengths)
     aligned = by_pair.agg(F.collect_list(line).alias("lines"))
 
-    @F.arrow_udf(spans.SPANS_TYPE)
-    def align(lines_per_pair: pa.Array) -> pa.Array:
-        found = [list(_common_blocks(lines.as_py(), min_block_bytes)) for lines in lines_per_pair]
-        return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+    @F.arrow_udf("array<int>")
+    def align(lines_per_pair: pa.Array, original_lengths: pa.Array, copy_lengths: pa.Array) -> pa.Array:
+        def texts(numbers: pa.Array, lengths: pa.Array, side: str) -> Iterator[tuple[list, list]]:
+            per_pair = _cut(list(_cut(numbers.flatten().to_numpy().tolist(), numbers)), lines_per_pair)
+            return (_in_order(*text, side) for text in zip(per_pair, lengths.to_numpy().tolist(), strict=True))
+
+        sizes, in_originals, in_copies = lines_per_pair.flatten().flatten()
+        originals, copies = texts(in_originals, original_lengths, "original"), texts(in_copies, copy_lengths, "copy")
+        each_pair = zip(originals, copies, _cut(sizes.to_numpy().tolist(), lines_per_pair), strict=True)
+        found = [
+            [numbers[place] for place in _in_common_blocks(original, copy, line_sizes, min_block_bytes)]
+            for (original, _), (copy, numbers), line_sizes in each_pair
+        ]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    lines = aligned.withColumn("number", F.explode_outer(align("lines", "partner_length", "length")))
+    return lines.where(F.col("number").isNotNull()).groupBy("doc", "number").agg(F.min("partner.id").alias("partner"))
+
 
-    blocks = aligned.select("doc", F.array("partner.id").alias("partners"), F.inline_outer(align("lines")))
-    return blocks.where(F.col("start").isNotNull())
+def _cut(items: list, lists: pa.Array) -> Iterator[list]:
+    """The items in stretches as long as each of ``lists``."""
+    return (items[start:end] for start, end in pairwise(offsets_of(lists.value_lengths().to_numpy()).tolist()))
 
 
-def _common_blocks(lines: list[dict], min_bytes: int) -> Iterator[tuple[int, int]]:
-    """The spans of the copy that align with consecutive lines of the original and hold ``min_bytes``."""
-    (original, _), (copy, numbers) = _in_order(lines, "original"), _in_order(lines, "copy")
+def _in_common_blocks(original: list, copy: list, sizes: list[int], min_bytes: int) -> Iterator[int]:
+    """The places in those runs of the copy that align with consecutive lines of the original and hold ``min_bytes``."""
     matches = patience_matches(original, copy)
     for _, run in groupby(enumerate(matches), lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
         block = [place for _, (_, place) in run]
-        if sum(lines[copy[place]]["size"] for place in block) >= min_bytes:
-            yield numbers[block[0]], numbers[block[-1]] + 1
+        if sum(sizes[copy[place]] for place in block) >= min_bytes:
+            yield from block
 
 
-def _in_order(lines: list[dict], side: str) -> tuple[list[int | str], list[int]]:
+def _in_order(lines: list[list[int]], length: int, side: str) -> tuple[list[int | str], list[int]]:
     """One document as places in ``lines``, and their line numbers. Its name stands for each run of other lines."""
     items, numbers = [], []
-    for number, place in sorted((number, place) for place, line in enumerate(lines) for number in line[side]):
+    for number, place in sorted((number, place) for place, line in enumerate(lines) for number in line):
         if number != (numbers[-1] + 1 if numbers else 0):
             items.append(side)
             numbers.append(number - 1)
         items.append(place)
         numbers.append(number)
+    if numbers[-1] < length - 1:
+        items.append(side)
+        numbers.append(length - 1)
     return items, numbers
 
 
