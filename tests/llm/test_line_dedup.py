@@ -102,6 +102,16 @@ def test_a_large_group_of_copies_keeps_only_its_first(spark, no_broadcasts):
     assert kept == {0: f"own 0\n{text('AB')}"} | {number: f"own {number}" for number in range(1, 200)}
 
 
+def test_copies_are_emptied_whatever_the_size_of_their_group(spark):
+    boilerplate = "b" * 53
+    texts, expected = [(0, boilerplate)], [(0, boilerplate, [], [])]
+    for first, copies in ((100, 16), (200, 17), (300, 200)):
+        body = f"{boilerplate}\n{first:030}"
+        texts += [(first + number, body) for number in range(copies)]
+        expected += [(first, body, [], []), *((first + number, "", [(0, 2)], [first]) for number in range(1, copies))]
+    assert cleaned(spark, texts) == expected
+
+
 def test_an_anthology_is_not_repeated_for_each_of_its_sources(spark):
     sources = ["\n".join(f"line {line} of the text numbered {number}" for line in range(10)) for number in range(3000)]
     docs = documents(spark, [*zip(range(0, 6000, 2), sources, strict=True), (3001, "\n".join(sources))])

@@ -54,7 +54,7 @@ def remove_aligned_blocks(
     key, text = document_key(id_column, text_column), F.col(text_column)
     texts = docs.where(F.col(id_column).isNotNull()).select(key.alias("doc"), text.alias("text"))
     shared = _shared_lines(texts)
-    removals = _removals(shared, min_block_bytes)
+    removals = _removals(shared.rows, min_block_bytes)
     shared.drop()
 
     def columns(found: Column) -> dict[str, Column]:
@@ -89,13 +89,13 @@ def _shared_lines(texts: DataFrame) -> ScratchTable:
     return shared
 
 
-def _removals(shared: Measured, min_block_bytes: int) -> ScratchTable:
+def _removals(shared: DataFrame, min_block_bytes: int) -> ScratchTable:
     """Per ``doc`` that loses lines: their ``spans``, and the earliest ``partners`` that remove them.
 
     A holder may have a run in another order, or less often, and so not align it. A line therefore waits for the
     next pass as long as a run around it has an untried holder ``before`` the best partner so far.
     """
-    runs = _runs(shared.rows, min_block_bytes)
+    runs = _runs(shared, min_block_bytes)
     holders = _holders(runs.rows)
 
     def with_holders(lines: DataFrame, first: int, last: int) -> DataFrame:
@@ -107,7 +107,7 @@ def _removals(shared: Measured, min_block_bytes: int) -> ScratchTable:
     passes, first, last = [], 1, 1
     while stored.count or not passes:
         pairs = _pairs(with_holders(waiting, first, last))
-        passes.append(ScratchTable(_aligned_lines(shared, pairs.rows, min_block_bytes), "aligned"))
+        passes.append(_aligned_lines(shared, pairs, min_block_bytes))
         tried = waiting.join(broadcast_if_small(passes[-1]), ["doc", "number"], "left")
         first, last = last + 1, last * _PASS_GROWTH
         left = with_holders(tried.withColumn("before", F.least("before", "partner")), first, first)
@@ -190,18 +190,20 @@ def _pairs(candidates: DataFrame) -> ScratchTable:
     return ScratchTable(once.agg(F.min("short").alias("short")).select("short", other.alias("long")), "pairs")
 
 
-def _aligned_lines(shared: Measured, pairs: DataFrame, min_block_bytes: int) -> DataFrame:
+def _aligned_lines(shared: DataFrame, pairs: ScratchTable, min_block_bytes: int) -> ScratchTable:
     """Each line ``number`` of a later ``doc`` that lies in a long common block, with the earliest such ``partner``.
 
     The shorter document's lines are looked up in the longer, so a long one is not repeated for each of its partners.
     """
 
-    def lines_of(end: str) -> Measured:
+    def lines_of(end: str) -> ScratchTable:
         line = F.struct("doc", "length", "size", "numbers").alias(f"in_{end}")
-        return Measured(shared.rows.select(F.col("doc.id").alias(end), "hash", line), 2 * shared.size_bytes)
+        ids = broadcast_if_small(Measured(pairs.rows.select(end).distinct(), pairs.select(end).size_bytes))
+        return ScratchTable(shared.select(F.col("doc.id").alias(end), "hash", line).join(ids, end, "left_semi"), end)
 
-    asked = lookup(pairs, lines_of("short"), ["short"], "long")
-    common = lookup(asked, lines_of("long"), ["long", "hash"], "short")
+    in_short, in_long = lines_of("short"), lines_of("long")
+    asked = lookup(pairs.rows, in_short, ["short"], "long")
+    common = lookup(asked, in_long, ["long", "hash"], "short")
     original, copy = F.least("in_short", "in_long"), F.greatest("in_short", "in_long")
     line = F.struct(copy["size"].alias("size"), original["numbers"].alias("original"), copy["numbers"].alias("copy"))
     lengths = original["length"].alias("partner_length"), copy["length"].alias("length")
@@ -224,7 +226,11 @@ def _aligned_lines(shared: Measured, pairs: DataFrame, min_block_bytes: int) ->
         return pa.array(found, pa.list_(pa.int32()))
 
     lines = aligned.withColumn("number", F.explode_outer(align("lines", "partner_length", "length")))
-    return lines.where(F.col("number").isNotNull()).groupBy("doc", "number").agg(F.min("partner.id").alias("partner"))
+    by_line = lines.where(F.col("number").isNotNull()).groupBy("doc", "number")
+    earliest = ScratchTable(by_line.agg(F.min("partner.id").alias("partner")), "aligned")
+    in_short.drop()
+    in_long.drop()
+    return earliest
 
 
 def _cut(items: list, lists: pa.Array) -> Iterator[list]:
