@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from titlemill.llm import arrays, bwt
+from titlemill.llm import arrays, bwt, interleave
 from titlemill.llm.substring_dedup import remove_repeated_strings
 
 from .corpus import assert_extras_survive, documents, prose, runs_of
@@ -71,3 +71,18 @@ def test_empty_table_and_too_short_a_length(spark):
     assert not remove_repeated_strings(documents(spark, [])).collect()
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeated_strings(documents(spark, []), min_bytes=3)
+
+
+def test_repeats_that_one_shard_settles_stay_out_of_the_merge(spark, monkeypatch):
+    merged, merge = [], interleave.repeated_spans
+    monkeypatch.setattr(interleave, "repeated_spans", lambda *given: merged.append(given[1]) or merge(*given))
+    docs = [(number, f"<{number}>{prose(number // 3, 300)}<{number}>") for number in range(18)]
+    assert figures(remove_repeated_strings(documents(spark, docs)).collect()) == brute_force(docs, 100)
+    assert merged == [0]
+
+
+def test_edited_copies_in_many_shards_equal_brute_force(spark):
+    rng, source = random.Random(6), prose("edited", 400).split(" ")
+    docs = [(number, " ".join("x" if rng.random() < 0.04 else word for word in source)) for number in range(25)]
+    rows = remove_repeated_strings(documents(spark, docs), shard_bytes=9000).collect()
+    assert figures(rows) == brute_force(docs, 100)

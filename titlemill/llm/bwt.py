@@ -30,13 +30,24 @@ def transform(data: np.ndarray, offsets: np.ndarray, prefix: int) -> tuple[np.nd
     Also flags the positions that have a common prefix of ``prefix`` bytes with an earlier position.
     """
     passages = len(offsets) - 1
-    symbols = np.insert(data.astype(np.int64) + passages, offsets[1:], np.arange(passages))
+    symbols = _with_markers(data, offsets)
     order, repeats = _sort_suffixes(symbols, prefix)
     stored = np.maximum(symbols - passages + 1, 0)
     return stored.astype(np.min_scalar_type(stored.max())).take(order - 1), repeats
 
 
-def _sort_suffixes(symbols: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_starts(data: np.ndarray, offsets: np.ndarray, prefix: int) -> np.ndarray:
+    """The flags of ``transform`` alone, one for each byte of ``data``. Suffixes are sorted no deeper than they need."""
+    repeats = _sort_suffixes(_with_markers(data, offsets), prefix, in_full=False)[1]
+    return np.delete(repeats, offsets[1:] + np.arange(len(offsets) - 1))
+
+
+def _with_markers(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    passages = len(offsets) - 1
+    return np.insert(data.astype(np.int64) + passages, offsets[1:], np.arange(passages))
+
+
+def _sort_suffixes(symbols: np.ndarray, prefix: int, in_full: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, by prefix doubling on the suffixes still tied, and the later ones of each tie at ``prefix``."""
     size, bits = len(symbols), int(symbols.max()).bit_length()
     depth = min(63 // bits, prefix)
@@ -47,13 +58,16 @@ def _sort_suffixes(symbols: np.ndarray, prefix: int) -> tuple[np.ndarray, np.nda
     order, ranks, repeats = np.empty(size, dtype=np.intp), np.empty(size, dtype=np.int32), np.zeros(size, dtype=bool)
     rows = suffixes = np.arange(size)
     while len(rows):
-        by_key = np.argsort(keys)
+        # Deep ties are nearly all between copies, and so in order already, which a stable sort sees in one sweep.
+        by_key = np.argsort(keys, kind="stable" if depth > WORD_BYTES else None)
         suffixes, heads = suffixes.take(by_key), run_heads(keys.take(by_key))
         first_rows = np.maximum.accumulate(rows * heads)
         order[rows], ranks[suffixes] = suffixes, first_rows
         if depth == prefix:
             repeats[suffixes] = True
             repeats[np.minimum.reduceat(suffixes, np.flatnonzero(heads))] = False
+            if not in_full:
+                break
         tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
         rows, suffixes = rows.take(tied), suffixes.take(tied)
         step = min(depth, prefix - depth) if depth < prefix else depth

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
@@ -33,6 +34,12 @@ from titlemill.sources.scratch import BlobTable
 # given, their size grows with the root of the total, within these bounds.
 MIN_SHARD_BYTES, MAX_SHARD_BYTES = 2**16, 2**21
 
+# A shard that is not merged sends no runs, and so stays small however large the total.
+_LONE_SHARD_BYTES = 2**17
+
+# The bits of a key that count the passages of such a shard, and above them those that count a task's shards.
+PASSAGE_BITS, _SHARD_BITS = 16, 24
+
 # This bounds the sample of range borders that is collected. Beyond it, ranges grow instead.
 MAX_RANGES = 2**20
 _SAMPLES_PER_RANGE = 4
@@ -51,6 +58,28 @@ _LASTING = ("shard", "places", "size", "transform", "repeats")
 _PASS_COLUMNS = "asking binary, heads binary, entries binary, samples binary, positions binary"
 
 
+def settle_within_shards(
+    passages: DataFrame, total_bytes: int, min_bytes: int, shard_bytes: int | None = None
+) -> DataFrame:
+    """What each shard of the passages can decide by itself, as ``doc``, ``start``, ``end``, ``key`` and ``bytes``.
+
+    A row without bytes is a span of strings that also start earlier in their shard. The other rows are passages
+    that hold all other strings, and so the earliest occurrence of each. Above its lowest ``PASSAGE_BITS``, a key is
+    the number of the shard. The arguments are as for ``repeated_spans``.
+    """
+    shard_bytes = shard_bytes or _LONE_SHARD_BYTES
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = (batch[piece] for batch in batches for piece in arrays.pieces(batch["bytes"], shard_bytes))
+        for number, shard in enumerate(shards, start=TaskContext.get().partitionId() << _SHARD_BITS):
+            yield from _settled(shard.sort_by("number"), number, min_bytes)
+
+    alike = passages.repartitionByRange(_tasks(passages, total_bytes, shard_bytes), "anchor", "doc", "start")
+    numbered = alike.sortWithinPartitions("doc", "start").withColumn("number", F.monotonically_increasing_id())
+    schema = numbered.select("doc", "start", "end", F.col("number").alias("key"), "bytes").schema.simpleString()
+    return numbered.sortWithinPartitions("anchor", "number").mapInArrow(settle, schema)
+
+
 def repeated_spans(passages: DataFrame, total_bytes: int, min_bytes: int, shard_bytes: int | None = None) -> DataFrame:
     """The spans (``doc``, ``start``, ``end``) covered by strings of ``min_bytes`` that also start earlier.
 
@@ -67,9 +96,7 @@ def repeated_spans(passages: DataFrame, total_bytes: int, min_bytes: int, shard_
 
     place = F.struct(F.monotonically_increasing_id().alias("number"), "doc", "start", "end")
     numbered = BlobTable(passages.orderBy("doc", "start").select(place.alias("place"), "anchor", "bytes"), "numbered")
-    shard_count = math.ceil(total_bytes / shard_bytes) or 1
-    tasks = max(min(shard_count, shuffle_partitions(passages.sparkSession)), shard_count // 64)
-    by_anchor = ["anchor", "place.number"]
+    tasks, by_anchor = _tasks(passages, total_bytes, shard_bytes), ["anchor", "place.number"]
     alike = numbered.rows.repartitionByRange(tasks, *by_anchor).sortWithinPartitions(*by_anchor)
     places = numbered.rows.schema["place"].dataType.simpleString()
     schema = f"shard long, places array<{places}>, size long, transform binary, repeats binary, {_PASS_COLUMNS}"
@@ -89,6 +116,30 @@ def repeated_spans(passages: DataFrame, total_bytes: int, min_bytes: int, shard_
     return finished.applyInArrow(lambda shard, answered: _later_occurrences(shard, answered, min_bytes), spans)
 
 
+def _tasks(passages: DataFrame, total_bytes: int, shard_bytes: int) -> int:
+    shard_count = math.ceil(total_bytes / shard_bytes) or 1
+    return max(min(shard_count, shuffle_partitions(passages.sparkSession)), shard_count // 64)
+
+
+def _settled(passages: pa.RecordBatch, shard: int, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The repeated spans of a shard whose passages are in order, and then what is left of these."""
+    data, offsets = arrays.bytes_of(passages["bytes"])
+    later = bwt.repeated_starts(data, offsets, min_bytes)
+    has_string = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= min_bytes
+    for flags, is_left in ((later, False), (has_string & ~later, True)):
+        starts, beyond = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
+        ends = beyond - 1 + min_bytes
+        # Stretches that overlap become one, so what is left is never longer than what came in.
+        overlapping = np.flatnonzero(starts[1:] < ends[:-1])
+        starts, ends = np.delete(starts, overlapping + 1), np.delete(ends, overlapping)
+        passage = np.searchsorted(offsets, starts, side="right") - 1
+        shift = passages["start"].to_numpy()[passage] - offsets[passage]
+        spans = {"start": (starts + shift).astype(np.int32), "end": (ends + shift).astype(np.int32)}
+        spans["key"] = shard << PASSAGE_BITS | np.arange(len(starts)) % 2**PASSAGE_BITS
+        left = [data[start:end].tobytes() if is_left else None for start, end in zip(starts, ends, strict=True)]
+        yield pa.record_batch({"doc": passages["doc"].take(passage), **spans, "bytes": pa.array(left, pa.binary())})
+
+
 def _stored(shards: DataFrame) -> BlobTable:
     return BlobTable(shards, "interleave", entries=F.ceil(F.sum(F.octet_length("entries")) / _KEY.itemsize))
 

@@ -2,8 +2,9 @@
 
 Suffix structures take many times the space of their text, so two lossless steps choose what is indexed. Text that
 provably holds no repeat is left out (``winnowing``), and of documents that are equal throughout, only the first
-goes in. The passages that remain are cut into shards and transformed, and the shards are merged (``interleave``),
-which finds the repeated intervals and their earliest rows.
+goes in. The passages that remain are cut into shards, and each shard's sorted suffixes settle the repeats within it.
+What can still repeat after that is transformed, and those shards are merged (``interleave``), which finds the
+repeated intervals and their earliest rows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from titlemill.llm import interleave, spans
 from titlemill.llm.bwt import WORD_BYTES
 from titlemill.llm.rows import annotate, document_key, join_findings, without_findings
 from titlemill.llm.winnowing import repeatable_spans
+from titlemill.operators.frames import union_all
 from titlemill.operators.ranking import keep_first
 from titlemill.sources.scratch import BlobTable, ScratchTable
 
@@ -55,11 +57,17 @@ def remove_repeated_strings(
     copies = ScratchTable(later, "copies")
     originals = without_findings(texts, F.col("doc"), copies.select("doc"))
 
-    repeatable = _repeatable_passages(texts, originals, digests.measures["total"] or 0, min_bytes)
-    passages = BlobTable(repeatable, "passages", total=F.sum(F.octet_length("bytes")))
-    repeats = interleave.repeated_spans(passages.rows, passages.measures["total"] or 0, min_bytes, shard_bytes)
-    removals = ScratchTable(spans.merge_spans(repeats.unionByName(copies.rows), "doc"), "removals")
-    for table in (digests, copies, passages):
+    keyed = originals.select(F.xxhash64("doc").alias("key"), "text")
+    repeatable = repeatable_spans(keyed, digests.measures["total"] or 0, min_bytes)
+    passages, size = _stored(_passages(texts, F.xxhash64("doc"), repeatable, min_bytes), "passages")
+    settled, size = _stored(interleave.settle_within_shards(passages.rows, size, min_bytes, shard_bytes), "settled")
+    passages.drop()
+    shared, size = _stored(_still_repeatable(settled.rows.dropna(subset="bytes"), size, min_bytes), "passages")
+    within_shards = settled.rows.where(F.col("bytes").isNull()).drop("key", "bytes")
+    across_shards = interleave.repeated_spans(shared.rows, size, min_bytes, shard_bytes)
+    repeats = union_all([within_shards, across_shards, copies.rows])
+    removals = ScratchTable(spans.merge_spans(repeats, "doc"), "removals")
+    for table in (digests, copies, settled, shared):
         table.drop()
 
     def columns(found: Column) -> dict[str, Column]:
@@ -76,10 +84,23 @@ def remove_repeated_strings(
     return annotate(docs, key, removals, columns)
 
 
-def _repeatable_passages(texts: DataFrame, originals: DataFrame, total_bytes: int, window: int) -> DataFrame:
-    """Passages of bounded length with each repeatable window of the originals once, even of a repeated row."""
-    key = F.xxhash64("doc")
-    by_text = repeatable_spans(originals.select(key.alias("key"), "text"), total_bytes, window).groupBy("key")
+def _stored(passages: DataFrame, label: str) -> tuple[BlobTable, int]:
+    table = BlobTable(passages, label, total=F.sum(F.octet_length("bytes")))
+    return table, table.measures["total"] or 0
+
+
+def _still_repeatable(passages: DataFrame, total_bytes: int, window: int) -> DataFrame:
+    """The parts of the passages left by their shards that another shard can have too."""
+    texts = passages.select(F.struct("doc", "start").alias("doc"), "key", F.col("bytes").alias("text"))
+    repeatable = repeatable_spans(texts.drop("doc"), total_bytes, window, interleave.PASSAGE_BITS)
+    parts = _passages(texts, F.col("key"), repeatable, window)
+    places = [(F.col("doc.start") + F.col(name)).alias(name) for name in ("start", "end")]
+    return parts.select("doc.doc", *places, "anchor", "bytes")
+
+
+def _passages(texts: DataFrame, key: Column, chosen: DataFrame, window: int) -> DataFrame:
+    """Passages of bounded length with each window of the ``chosen`` spans once, even of a repeated row."""
+    by_text = chosen.groupBy("key")
     repeatable = ScratchTable(by_text.agg(F.collect_list(F.struct("start", "end", "anchor")).alias("spans")), "spans")
     keyed = join_findings(texts, key, repeatable, "found")
     matched = keyed.select("doc", "found.spans", F.col("text").cast("binary"))

@@ -1,8 +1,8 @@
 """Ruling out the text that cannot hold a long repeated string, by winnowing (Schleimer et al., 2003).
 
-Every window of bytes has an anchor: the least hash among its substrings of half its length. Equal windows have
-equal anchors, so a window whose anchor occurs only once in the corpus is not repeated. The test loses nothing,
-and shuffles one anchor for about a quarter of a window's length, packed many to a row.
+Every window of bytes has an anchor: the hash of the first of its substrings of half its length that rank lowest.
+Equal windows have equal anchors, so a window whose anchor occurs only once in the corpus is not repeated. The test
+loses nothing, and shuffles one anchor for about a quarter of a window's length, packed many to a row.
 """
 
 from __future__ import annotations
@@ -30,11 +30,16 @@ _PART_ANCHORS = 2**18
 # Windows that are hashed at once, few enough to stay in the processor's cache.
 _SWEEP_WINDOWS = 2**15
 
+# Substrings are ranked by this many of their first bytes. Only those that become anchors are hashed in full.
+_RANKED_BYTES = 16
+_MULTIPLIER = np.uint32(0x9E3779B1)
 
-def repeatable_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
+
+def repeatable_spans(texts: DataFrame, total_bytes: int, window: int, own_bits: int | None = None) -> DataFrame:
     """Disjoint spans of ``texts`` (``key``, ``text``) that hold every repeated ``window`` of bytes.
 
     A span has its text's ``key``, its ``start`` and ``end``, and the least hash of its anchors as ``anchor``.
+    With ``own_bits``, texts whose keys differ only in that many low bits are a family, in which no window repeats.
     """
     parts = max(math.ceil(4 * total_bytes / window / _PART_ANCHORS), shuffle_partitions(texts.sparkSession))
 
@@ -46,48 +51,73 @@ def repeatable_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFra
                 held.append(_anchors(data, offsets, keys, first, window))
                 count += len(held[-1])
                 if count >= _PART_ANCHORS:
-                    yield _by_hash(np.concatenate(held), parts)
+                    yield _by_hash(np.concatenate(held), parts, own_bits)
                     held, count = [], 0
         if held:
-            yield _by_hash(np.concatenate(held), parts)
+            yield _by_hash(np.concatenate(held), parts, own_bits)
 
     packed = "part long, anchors binary"
     # In a fixed order, a task that is run again after the loss of an executor deals the same way.
     dealt = texts.sortWithinPartitions("key").mapInArrow(deal, packed)
-    repeated = dealt.groupBy("part").applyInArrow(lambda part: _repeated(part, parts), packed)
+    repeated = dealt.groupBy("part").applyInArrow(lambda part: _repeated(part, parts, own_bits), packed)
     return repeated.groupBy("part").applyInArrow(_joined_spans, "key long, start int, end int, anchor long")
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, first: int, window: int) -> np.ndarray:
     """The anchors of one sweep over texts that lie end to end. Windows across two texts are left out."""
     swept = data[first : first + _SWEEP_WINDOWS + window - 1]
-    hashes = np.ndarray(len(swept) - WORD_BYTES + 1, dtype="<u8", buffer=swept, strides=1).copy()
     substring = max(window // 2, WORD_BYTES)
-    for step in doubling_steps(WORD_BYTES, substring):
-        hashes = arrays.combine_hashes(hashes[:-step], hashes[step:])
+    ranks = _ranks(swept, min(substring, _RANKED_BYTES))[: len(swept) - substring + 1]
 
-    place_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
-    least = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
+    place_bits = len(ranks).bit_length()
+    least = ranks.astype(np.uint32 if place_bits <= 16 else np.uint64, copy=False) << place_bits
+    least |= np.arange(len(ranks), dtype=least.dtype)
     for step in doubling_steps(1, window - substring + 1):
         least = np.minimum(least[:-step], least[step:])
     starts = np.flatnonzero(arrays.run_heads(least))
-    places = (least[starts] & place_mask).astype(np.int64)
+    places = (least[starts] & (2**place_bits - 1)).astype(np.int64)
+
+    words = np.ndarray(len(swept) - WORD_BYTES + 1, dtype="<u8", buffer=swept, strides=1)
+    hashes = words[places + (substring - WORD_BYTES)]
+    for ahead in range(0, substring - WORD_BYTES + 1, WORD_BYTES):
+        hashes = arrays.combine_hashes(hashes, words[places + ahead])
 
     text = np.searchsorted(offsets, first + places, side="right") - 1
     anchors = np.empty(len(starts), dtype=_ANCHOR)
-    anchors["hash"], anchors["key"] = hashes[places] & ~_REPEATED, keys[text]
+    anchors["hash"], anchors["key"] = hashes & ~_REPEATED, keys[text]
     anchors["start"] = np.maximum(first + starts - offsets[text], 0)
     ends = first + np.append(starts[1:], len(least)) + window - 1
     anchors["end"] = np.minimum(ends, offsets[text + 1]) - offsets[text]
     return anchors[anchors["end"] - anchors["start"] >= window]
 
 
-def _by_hash(anchors: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Two anchors of a kind go to the part of their hash, and any more are dealt out evenly."""
+def _ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """A 16-bit hash of the ``length`` bytes from each place. Short numbers let the processor take several at once."""
+    hashes = np.ndarray(len(data) - 3, dtype="<u4", buffer=data, strides=1).copy()
+    for step in doubling_steps(4, length):
+        mixed = hashes[:-step] * _MULTIPLIER
+        mixed ^= mixed >> 15
+        mixed += hashes[step:]
+        hashes = mixed
+    return hashes * _MULTIPLIER >> 16
+
+
+def _not_alone(anchors: np.ndarray, own_bits: int | None) -> np.ndarray:
+    """Flags for the anchors, in order of hash, that have an equal outside their family."""
+    heads = arrays.run_heads(anchors["hash"] | _REPEATED)
+    another = ~heads if own_bits is None else ~heads & arrays.run_heads(anchors["key"] >> own_bits)
+    kinds, found = np.cumsum(heads) - 1, np.zeros(len(anchors), dtype=bool)
+    found[kinds[another | (anchors["hash"] & _REPEATED != 0)]] = True
+    return found[kinds]
+
+
+def _by_hash(anchors: np.ndarray, parts: int, own_bits: int | None) -> pa.RecordBatch:
+    """Anchors go to the part of their hash. Of those already seen to repeat only one does; the rest go anywhere."""
     anchors = anchors.take(np.argsort(anchors["hash"]))
     part = (anchors["hash"] >> np.uint64(16)).astype(np.int64)
-    surplus = np.flatnonzero(anchors["hash"][2:] == anchors["hash"][:-2]) + 2
-    anchors["hash"][surplus] |= _REPEATED
+    repeated = _not_alone(anchors, own_bits)
+    surplus = np.flatnonzero(repeated & ~arrays.run_heads(anchors["hash"]))
+    anchors["hash"][repeated] |= _REPEATED
     part[surplus] += surplus
     return _packed(anchors, part % parts)
 
@@ -99,13 +129,11 @@ def _packed(anchors: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": part[by_part[starts]], "anchors": blobs})
 
 
-def _repeated(part: pa.Table, parts: int) -> pa.Table:
+def _repeated(part: pa.Table, parts: int, own_bits: int | None) -> pa.Table:
     """The anchors of a part that are not alone, dealt out again by their text."""
     anchors = arrays.from_blobs(part["anchors"], _ANCHOR)[0]
-    by_hash = np.argsort(anchors["hash"])
-    hashes = anchors["hash"][by_hash]
-    heads = arrays.run_heads(hashes)
-    found = anchors.take(by_hash[~(heads & np.append(heads[1:], True)) | (hashes & _REPEATED != 0)])
+    anchors = anchors.take(np.argsort(anchors["hash"]))
+    found = anchors[_not_alone(anchors, own_bits)]
     return pa.table(_packed(found, found["key"] % parts))
 
 
