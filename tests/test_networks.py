@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from titlemill.catalog import countries, discovery, people
 from titlemill.functions.text import list_entries
-from titlemill.operators import graph, joins, kernels, pairs, similarity
+from titlemill.operators import graph, joins, kernels, link_blocks, pairs, similarity
 from titlemill.plans import inputs
 from titlemill.session import temporary_settings
 
@@ -56,6 +56,7 @@ def titles(request, spark, monkeypatch):
         monkeypatch.setattr(graph, "BLOCK_MEMBERSHIPS", 6)
         monkeypatch.setattr(graph, "GROUPS_PER_PART", 4)
         monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 20)
+        monkeypatch.setattr(link_blocks, "BLOCK_PAIRS", 50)
         monkeypatch.setattr(graph, "hash_name", lambda name, attempt: F.xxhash64(F.lit(attempt), name) % 400)
         settings = {joins.BROADCAST_SETTING: -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 10}
     with temporary_settings(spark, settings):

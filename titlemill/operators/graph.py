@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from titlemill.operators import pairs
 from titlemill.operators.frames import union_all
-from titlemill.operators.joins import SaltedRows, broadcast_if_small, fits_broadcast, lookup, spread
+from titlemill.operators.joins import MAX_HOT_KEYS, broadcast_if_small, fits_broadcast, lookup
 from titlemill.operators.kernels import connect_in_chunks, search_block
-from titlemill.sources.scratch import BYTES_PER_FIELD, Measured, ScratchTable
+from titlemill.operators.link_blocks import LinkBlocks
+from titlemill.operators.ranking import largest_first
+from titlemill.sources.scratch import BYTES_PER_FIELD, BlobTable, Measured, ScratchTable
 
 # A task joins up this many edges at a time, which bounds its memory.
 EDGES_PER_CHUNK = 2_000_000
@@ -26,10 +28,10 @@ EDGES_PER_CHUNK = 2_000_000
 SINGLE_LEVELS = 10
 BLOCK_MEMBERSHIPS = 500_000
 
-# A member of more groups than this is a hub, and its links are kept in one part per this many groups.
+# A member of more groups than this is a hub: it ties many parts of the network together, and belongs to none.
 GROUPS_PER_PART = 2048
 
-# PageRank stores its scores after this many iterations.
+# PageRank stores its state after this many iterations.
 ITERATIONS_PER_CUT = 5
 
 
@@ -225,79 +227,23 @@ def _without(memberships: ScratchTable, levels: list[ScratchTable]) -> ScratchTa
 
 def pagerank(network: Network, iterations: int, damping: float) -> DataFrame:
     """``name``, ``degree`` and PageRank ``score`` of every linked member. A link counts once, both ways."""
-    links = _Links(network)
-    even_share = 1 / max(links.degrees.count, 1)
-    score = F.sum("value") * damping + (1 - damping) * even_share
-    scores = links.degrees.rows.withColumn("score", F.lit(even_share))
-    stored = None
+    links = _links(network)
+    even_share = 1 / max(links.count, 1)
+    inflow, base, stored = None, even_share, None
     for iteration in range(1, iterations + 1):
-        inflow = links.pass_on(scores.selectExpr("node", "score / degree AS value"))
-        scores = inflow.groupBy("node").agg(F.sum("partners").alias("degree"), score.alias("score"))
-        # Cohorts read the scores more than once, which would double the plan in every iteration.
-        if links.cohorts or iteration % ITERATIONS_PER_CUT == 0:
-            previous, stored = stored, ScratchTable(scores, "scores")
-            scores = stored.rows
+        inflow, base = links.pass_on(inflow, base, damping), (1 - damping) * even_share
+        if iteration % ITERATIONS_PER_CUT == 0:
+            previous, stored = stored, BlobTable(inflow, "inflow")
+            inflow = stored.rows
             if previous is not None:
                 previous.drop()
-    return scores.join(network.nodes, "node").select("name", "degree", "score")
-
-
-class _Links:
-    """Every link exactly once: in the ``cohorts`` of the long groups, or else in the neighbour lists of its ends."""
-
-    def __init__(self, network: Network):
-        lists = _neighbour_lists(network.short_groups(), network.nodes)
-        self.cohorts = None
-        if network.longest_group > pairs.LONG_LIST:
-            seats = network.long_groups().selectExpr("`group`", "explode(nodes) AS member", "0 AS role")
-            self.cohorts = pairs.Cohorts(seats)
-            lists = _outside_cohorts(lists, self.cohorts)
-        self._lists = ScratchTable(lists, "neighbours").rows
-
-        partners = self._lists.selectExpr("node", "size(neighbours) AS partners").where("partners > 0")
-        if self.cohorts:
-            everyone = self.cohorts.members.rows.selectExpr("member", "0 AS value")
-            partners = partners.union(self.cohorts.sum_over_partners(everyone).select("member", "partners"))
-        self.degrees = ScratchTable(partners.groupBy("node").agg(F.sum("partners").alias("degree")), "degrees")
-        self._senders = None
-        if not fits_broadcast(lists.sparkSession, self.degrees.size_bytes):
-            self._senders = SaltedRows(self._lists, ["node"], "part", self.degrees.rows.toDF("node", "count"))
-
-    def pass_on(self, values: DataFrame) -> DataFrame:
-        """Send each linked ``node``'s ``value`` along its links. A row is what a node gets from some ``partners``."""
-        if self._senders is None:
-            # Each node fetches from its neighbours, so its sum is complete before the shuffle.
-            links = self._lists.selectExpr("node", "explode_outer(neighbours) AS neighbour")
-            received = links.join(F.broadcast(values.toDF("neighbour", "value")), "neighbour")
-        else:
-            # Each node sends to its neighbours, so the join has a row per list and not per link.
-            received = self._senders.join(values).selectExpr("explode(neighbours) AS node", "value")
-        inflow = received.selectExpr("node", "value", "1L AS partners")
-        return inflow.union(self.cohorts.sum_over_partners(values.toDF("member", "value"))) if self.cohorts else inflow
-
-
-def _neighbour_lists(groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The distinct ``neighbours`` that each ``node`` has in short groups, one list of bounded length per ``part``.
-
-    An ordinary member gathers its few groups whole. A hub's links lose their repeats before the
-    shuffle, and are dealt out among its parts by neighbour.
-    """
-    hubs = ScratchTable(nodes.where(F.col("groups") > GROUPS_PER_PART).selectExpr("node", "groups AS count"), "hubs")
-    seats = groups.select("group", "nodes", F.explode_outer("nodes").alias("node")).dropna(subset="node")
-
-    ordinary = spread(lookup(seats, hubs, ["node"], "group", "left_anti", hubs.rows), "node").groupBy("node")
-    everyone_met = F.array_distinct(F.flatten(F.collect_list("nodes")))
-    lists = ordinary.agg(F.lit(0).alias("part"), F.array_remove(everyone_met, F.col("node")).alias("neighbours"))
-    if hubs.count == 0:
-        return lists
-
-    hub_seats = lookup(seats, hubs, ["node"], "group", key_counts=hubs.rows)
-    links = hub_seats.select("node", "count", F.explode("nodes").alias("neighbour")).where("node != neighbour")
-    part = F.pmod("neighbour", F.ceil(F.col("count") / GROUPS_PER_PART)).alias("part")
-    return lists.union(links.distinct().groupBy("node", part).agg(F.collect_list("neighbour")))
+    return links.scores(inflow, base, damping).join(network.nodes, "node").select("name", "degree", "score")
 
 
-def _outside_cohorts(lists: DataFrame, cohorts: pairs.Cohorts) -> DataFrame:
-    """The lists without the neighbours that a node also meets in a long group."""
-    links = cohorts.annotate(lists.selectExpr("node AS a", "part", "explode(neighbours) AS b")).where("long_shared = 0")
-    return links.groupBy(F.col("a").alias("node"), "part").agg(F.collect_list("b").alias("neighbours"))
+def _links(network: Network) -> LinkBlocks:
+    """Every link exactly once: in the cohorts of the long groups, or else in a block of short groups."""
+    cohorts = None
+    if network.longest_group > pairs.LONG_LIST:
+        cohorts = pairs.Cohorts(network.long_groups().selectExpr("`group`", "explode(nodes) AS member", "0 AS role"))
+    hubs = largest_first(network.nodes.where(F.col("groups") > GROUPS_PER_PART), "groups", "node", MAX_HOT_KEYS)
+    return LinkBlocks(network.short_groups(), [row.node for row in hubs.select("node").collect()], cohorts)

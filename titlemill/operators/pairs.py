@@ -30,6 +30,12 @@ RoleTest = Callable[[Column, Column], Column]
 _MEETING = ("group", "cohort_a", "role_a", "cohort_b", "role_b")
 
 
+def pair_count(members: str) -> Column:
+    """The number of pairs in an array."""
+    length = F.size(members).cast("long")
+    return F.shiftright(length * (length - 1), 1)
+
+
 def merge_copies(lists: DataFrame, members: str, *other_arrays: str) -> DataFrame:
     """Make equal lists one, under their lowest ``group`` and with their number of ``copies``. Tiny lists stay."""
     is_tiny = F.size(members) <= TINY_LIST
