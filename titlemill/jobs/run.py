@@ -19,6 +19,7 @@ from titlemill.catalog.cleaning import clean_titles
 from titlemill.jobs import steps
 from titlemill.sources import filesystem
 from titlemill.sources.files import input_signature, read_export
+from titlemill.sources.scratch import ScratchTable
 from titlemill.sources.warehouse import TITLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,7 +64,7 @@ class CatalogRun:
     """Runs the steps in order and stops at the first failure.
 
     Every step replaces its whole output, so a failed or interrupted run is repaired by starting it again.
-    A run cleans the export once: the cleaned CSV and the warehouse are both made from that result.
+    A run looks for repeated ids once: the cleaned CSV and the warehouse are both made from that result.
     """
 
     def __init__(self, spark: SparkSession, settings: RunSettings, warehouse: Warehouse | None = None):
@@ -115,7 +116,9 @@ class CatalogRun:
 
     def clean_and_export(self) -> int:
         """Write the cleaned CSV with its audit, summary and length bands. Returns the number of titles written."""
-        exported = steps.export_cleaned(self._raw(), self._folder("cleaned"), self.settings.as_of_year, self._will_load)
+        # Cleaning reads the export several times, so text is parsed ahead of it.
+        raw = self._raw() if self.settings.source_format == "parquet" else ScratchTable(self._raw(), "export").rows
+        exported = steps.export_cleaned(raw, self._folder("cleaned"), self.settings.as_of_year, self._will_load)
         self._cleaned_titles = exported.pop("titles")
         self._figures |= exported
         return _metric(exported["audit"], "rows_out")
@@ -123,7 +126,9 @@ class CatalogRun:
     def load_warehouse(self) -> int:
         """Replace the warehouse tables, or finish a load of the same input. Returns the number of titles stored."""
         year = self.settings.as_of_year or date.today().year
-        titles = clean_titles(self._raw(), year) if self._cleaned_titles is None else self._cleaned_titles
+        titles = self._cleaned_titles
+        if titles is None:
+            titles = clean_titles(self._raw(), year, ids_first=True)
         origin = f"{input_signature(self.spark, self.settings.source)}, read by {self.settings} as of {year}"
         row_counts = dict(steps.load_warehouse(titles, self.warehouse, origin).collect())
         log.info("rows per table: %s", row_counts)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from titlemill.catalog import analyses, audit, dashboard, profile, questions
-from titlemill.catalog.cleaning import clean_titles, clean_titles_by_date
+from titlemill.catalog.cleaning import as_titles, as_titles_by_date, first_records
 from titlemill.catalog.measures import tally
 from titlemill.catalog.summaries import SUMMARIES
 from titlemill.functions.durations import LENGTH_CATEGORIES
@@ -48,15 +48,14 @@ def export_cleaned(
     """Write the cleaned catalog (``titles``) as CSV, with its ``audit``, ``summary`` and ``length_bands``.
 
     The part files of ``titles``, taken by name, hold the rows in order of added date, undated ones first.
-    The figures are counted as the rows pass, so they take no second reading. If ``reusable``, the titles go
-    through Parquet in the shared folder, and are returned from there instead of from the CSV.
+    The figures are counted as the rows pass, so they take no second reading. If ``reusable``, the titles are
+    returned from the records that were kept instead of from the CSV.
     """
     records = normalize_columns(raw)
     require_columns(records, RECORD_COLUMNS)
     spark, read, written = raw.sparkSession, Observation(), Observation()
-    observed = records.observe(read, *audit.input_measures())
-    kept = ScratchTable(clean_titles(observed, as_of_year), "cleaned").rows if reusable else None
-    ordered = kept.orderBy("date_added", "show_id") if reusable else clean_titles_by_date(observed, as_of_year)
+    kept = first_records(records, records.observe(read, *audit.input_measures()))
+    ordered = as_titles_by_date(kept, as_of_year)
 
     summary = F.to_json(F.struct(*audit.summary_measures(ordered))).alias("summary")
     bands = [F.count(F.when(F.col("duration_category") == band, 1)).alias(band) for band in LENGTH_CATEGORIES]
@@ -71,7 +70,8 @@ def export_cleaned(
         "summary": partial(literal_rows, spark, [closing], _SUMMARY_SCHEMA),
         "length_bands": partial(literal_rows, spark, filled, "duration_category string, count long"),
     }
-    return {"titles": kept if reusable else titles, **write_datasets(spark, builders, folder, "csv")}
+    figures = write_datasets(spark, builders, folder, "csv")
+    return {"titles": as_titles(kept, as_of_year) if reusable else titles, **figures}
 
 
 def load_summaries(warehouse: Warehouse, names: Iterable[str] = tuple(SUMMARIES)) -> dict[str, DataFrame]:

@@ -57,8 +57,8 @@ def column_profile(rows: DataFrame, placeholder: str = UNKNOWN) -> DataFrame:
     """``missing_values`` plus ``total_rows`` and the exact ``distinct_count``, reading each column once."""
     value, count = F.col("value"), F.col("count")
     parts = [describe_columns(rows).selectExpr("position", "0L AS count", "false AS filled", "false AS unknown")]
-    for cells in _cells_by_type(rows):
-        unknown = value == placeholder if _is_text(cells.schema["value"]) else F.lit(False)
+    for cells, is_text in _cells_by_type(rows):
+        unknown = value == shorten(F.lit(placeholder)) if is_text else F.lit(False)
         values = cells.groupBy("position", "value").count()
         parts.append(values.select("position", count, value.isNotNull().alias("filled"), unknown.alias("unknown")))
     totals = (
@@ -145,12 +145,12 @@ def drift(prior: DataFrame, current: DataFrame, placeholder: str = UNKNOWN) -> D
     value, before, after = F.col("value"), F.col("before"), F.col("after")
     zeros = ["position", "0L AS before", "0L AS after", "false AS filled", "false AS missing"]
     parts = [describe_columns(current).selectExpr(*zeros)]
-    for old, new in zip(_cells_by_type(prior.to(current.schema)), _cells_by_type(current), strict=True):
+    for (old, is_text), (new, _) in zip(_cells_by_type(prior.to(current.schema)), _cells_by_type(current), strict=True):
         cells = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
         values = cells.groupBy("position", "value").agg(
             F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")
         )
-        missing = value.isNull() | (value == placeholder) if _is_text(cells.schema["value"]) else value.isNull()
+        missing = value.isNull() | (value == shorten(F.lit(placeholder))) if is_text else value.isNull()
         flags = [value.isNotNull().alias("filled"), missing.alias("missing")]
         parts.append(values.select("position", before, after, *flags))
 
@@ -182,8 +182,8 @@ def _cell(field: StructField) -> Column:
     return cell
 
 
-def _cells_by_type(rows: DataFrame) -> list[DataFrame]:
-    """Every cell as (``position`` of its column, ``value``), in one frame per data type.
+def _cells_by_type(rows: DataFrame) -> list[tuple[DataFrame, bool]]:
+    """Every cell as (``position`` of its column, ``value``), in one frame per data type, and whether that is text.
 
     Keeping types apart spares numbers a cast to text, and each frame reads only its own columns.
     """
@@ -193,7 +193,8 @@ def _cells_by_type(rows: DataFrame) -> list[DataFrame]:
     frames = []
     for arguments in by_type.values():
         cells = rows.select(F.stack(F.lit(len(arguments) // 2), *arguments).alias("position", "value"))
-        frames.append(cells.withColumn("value", shorten(F.col("value"))) if _is_text(cells.schema["value"]) else cells)
+        is_text = _is_text(cells.schema["value"])
+        frames.append((cells.withColumn("value", shorten(F.col("value"))) if is_text else cells, is_text))
     return frames
 
 
