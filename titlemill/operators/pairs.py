@@ -6,6 +6,7 @@ proportional to the number of entries. Longer lists are handled exactly through
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import cached_property
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from titlemill.operators.frames import union_all
 from titlemill.operators.joins import SaltedRows, lookup, salted_join, spread
+from titlemill.session import enough_partitions
 from titlemill.sources.scratch import ScratchTable
 
 LONG_LIST = 256
@@ -21,6 +23,9 @@ LONG_LIST = 256
 # Up to this length, pairing a list costs less than a shuffle to find its copies.
 TINY_LIST = 16
 
+# A task counts about this many pairs, which bounds its memory.
+PAIRS_PER_TASK = 2_000_000
+
 # A cohort on more long lists than this is a hub. It has too many pairs of lists, and meets its partners directly.
 HUB_LISTS = 32
 
@@ -182,16 +187,11 @@ def repeated_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> Da
         raise ValueError(f"a repeated pair shares at least two lists, not {min_shared}")
     length = F.size("members")
     stored = ScratchTable(lists, "lists", longest=F.max(length))
-    on_short_lists = (
-        merge_copies(stored.rows.where(length.between(2, LONG_LIST)), "members", "roles")
-        .selectExpr("*", "explode(sequence(1, size(members) - 1)) AS i")
-        .selectExpr("*", "explode(sequence(0, i - 1)) AS j")
-        .groupBy(F.expr("least(members[i], members[j]) AS a"), F.expr("greatest(members[i], members[j]) AS b"))
-        .agg(*_pair_counts(is_marked(F.expr("roles[i]"), F.expr("roles[j]")), F.col("copies")))
-    )
+    short_lists = stored.rows.where(length.between(2, LONG_LIST))
     if (stored.measures["longest"] or 0) <= LONG_LIST:
-        return on_short_lists.where(F.col("shared") >= min_shared)
+        return _direct_pairs(short_lists, min_shared, is_marked)
 
+    on_short_lists = _direct_pairs(short_lists, 1, is_marked)
     seats = F.inline(F.arrays_zip("members", "roles")).alias("member", "role")
     cohorts = Cohorts(stored.rows.where(length > LONG_LIST).select("group", seats), is_marked)
     on_any_list = cohorts.annotate(on_short_lists).selectExpr(
@@ -201,5 +201,24 @@ def repeated_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> Da
     return candidates.groupBy("a", "b").agg(F.max("shared").alias("shared"), F.max("marked").alias("marked"))
 
 
+def _direct_pairs(lists: DataFrame, min_shared: int, is_marked: RoleTest) -> DataFrame:
+    """``repeated_pairs`` of short lists, stored.
+
+    A task holds the pairs that it counts, on either side of the shuffle, and they take many times the space of
+    their lists. So the number of tasks follows the number of pairs.
+    """
+    merged = merge_copies(lists, "members", "roles")
+    tasks = math.ceil((merged.agg(F.sum(pair_count("members"))).first()[0] or 0) / PAIRS_PER_TASK)
+    with enough_partitions(lists.sparkSession, tasks):
+        counted = (
+            spread(merged, "group", "members")
+            .selectExpr("*", "explode(sequence(1, size(members) - 1)) AS i")
+            .selectExpr("*", "explode(sequence(0, i - 1)) AS j")
+            .groupBy(F.expr("least(members[i], members[j]) AS a"), F.expr("greatest(members[i], members[j]) AS b"))
+            .agg(*_pair_counts(is_marked(F.expr("roles[i]"), F.expr("roles[j]")), F.col("copies")))
+        )
+        return ScratchTable(counted.where(F.col("shared") >= min_shared), "pairs").rows
+
+
 def _pair_counts(marked: Column, lists: Column) -> list[Column]:
     return [F.sum(lists).alias("shared"), F.sum(F.when(marked, lists).otherwise(0)).alias("marked")]
