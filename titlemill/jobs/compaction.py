@@ -19,7 +19,8 @@ def compact(table: VersionedTable) -> DataFrame:
 
     Returns ``row_count``, ``checksum`` and ``files`` for each ``stage``, before and after.
     """
-    before, after = (_described(rows) for rows in table.compact())
+    digest = F.xxhash64(fingerprint(*table.schema.names)).alias("_digest")
+    before, after = (_described(rows) for rows in table.compact(digest))
     if (before["row_count"], before["checksum"]) != (after["row_count"], after["checksum"]):
         raise OSError(f"compacting {table.folder} turned {before} into {after}; no file was dropped")
     log.info("superseded folders: %s", table.drop_superseded())
@@ -28,6 +29,6 @@ def compact(table: VersionedTable) -> DataFrame:
 
 
 def _described(rows: DataFrame) -> dict[str, int]:
-    checksum = F.zeroifnull(F.bit_xor(F.xxhash64(fingerprint(*rows.columns))))
+    checksum = F.zeroifnull(F.bit_xor("_digest"))
     totals = rows.agg(F.count("*").alias("row_count"), checksum.alias("checksum")).first()
     return {**totals.asDict(), "files": len(rows.inputFiles())}

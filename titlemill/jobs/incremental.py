@@ -104,7 +104,7 @@ class LiveCatalog:
     def initialize(self, raw: DataFrame) -> None:
         """Store a cleaned export as version 0, unless that is done already."""
         if self.table.latest_version() is None:
-            titles = cleaning.clean_titles(raw, self._as_of_year)
+            titles = cleaning.clean_titles(raw, self._as_of_year, ids_first=True)
             self.table.commit_snapshot(titles.withColumn("action", F.lit("kept")), 0)
 
     def merge(self, messages: DataFrame, version: int | None = None) -> DataFrame:

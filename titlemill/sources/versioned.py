@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -90,11 +90,22 @@ class VersionedTable:
         pages = f"{_KEY_HASH} IN ({', '.join(hashes)})" if 0 < len(hashes) <= MAX_PUSHED_KEYS else str(bool(hashes))
         return join_null_safe(self._merged(*self._live_parts(), F.expr(pages)), keys, self.keys, "left_semi")
 
-    def compact(self) -> tuple[DataFrame, DataFrame]:
-        """Fold all changes into a new snapshot. Returns that version as it was stored before, and as it is now."""
+    def compact(self, *shown: Column) -> tuple[DataFrame, DataFrame]:
+        """Fold all changes into a new snapshot. Returns that version as it was stored before, and as it is now.
+
+        With ``shown``, both have only the keys and these columns, which are worked out ahead of any shuffle.
+        """
+
+        def view(rows: DataFrame) -> DataFrame:
+            return rows.select(*self.keys, *shown) if shown else rows
+
         snapshot, changes = self._live_parts()
-        rows = self._merged(snapshot, changes)
-        return rows, self.commit_snapshot(rows, changes[-1].last) if changes else rows
+        stored = self._merged(snapshot, [])
+        if not changes:
+            return view(stored), view(stored)
+        changed, part = self._latest_changes(changes), _Part(_SNAPSHOT, changes[-1].last, changes[-1].last)
+        self._store(self._overlaid_in_order(stored, changed), part)
+        return self._overlaid(view(stored), view(changed)), view(self._read(part))
 
     def drop_superseded(self) -> list[str]:
         """Remove what this object wrote and the latest snapshot supersedes. Returns all such folders.
@@ -113,10 +124,18 @@ class VersionedTable:
         if not changes:
             return empty_frame(self.spark, self.schema) if snapshot is None else self._read(snapshot, pages)
         changed = self._latest_changes(changes, pages)
-        if snapshot is None:
-            return changed
-        unchanged = join_null_safe(self._read(snapshot, pages), changed.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changed)
+        return changed if snapshot is None else self._overlaid(self._read(snapshot, pages), changed)
+
+    def _overlaid(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return join_null_safe(stored, changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+
+    def _overlaid_in_order(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """``_overlaid``, hashed and sorted as a snapshot. The sort's shuffle also brings each change to its row."""
+        both = stored.withColumn("_layer", F.lit(1)).unionByName(changed.withColumn("_layer", F.lit(0)))
+        ranges = self._hashed(both).repartitionByRange(_KEY_HASH)
+        top = F.min("_layer").over(Window.partitionBy(_KEY_HASH, *self.keys))
+        current = ranges.withColumn("_top", top).where("_layer = _top").drop("_layer", "_top")
+        return current.sortWithinPartitions(_KEY_HASH)
 
     def _latest_changes(self, parts: list[_Part], pages: Column | None = None) -> DataFrame:
         if len(parts) == 1:
@@ -142,13 +161,19 @@ class VersionedTable:
     def _path(self, part: _Part) -> str:
         return f"{self.folder}/{part.name}"
 
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+
     def _commit(self, rows: DataFrame, part: _Part) -> bool:
+        hashed = self._hashed(rows.to(self.schema))
+        is_large = part.kind == _SNAPSHOT or part.level > 0
+        return self._store(hashed.orderBy(_KEY_HASH) if is_large else hashed, part)
+
+    def _store(self, hashed: DataFrame, part: _Part) -> bool:
         marker = f"{self.folder}/_committed/{part.name}"
         if filesystem.exists(self.spark, marker):
             return False
-        hashed = rows.to(self.schema).withColumn(_KEY_HASH, F.xxhash64(*self.keys))
-        is_large = part.kind == _SNAPSHOT or part.level > 0
-        datasets.write_dataset(hashed.orderBy(_KEY_HASH) if is_large else hashed, self.folder, part.name)
+        datasets.write_dataset(hashed, self.folder, part.name)
         filesystem.write_text(self.spark, marker, "")
         self._made.add(part)
         return True
