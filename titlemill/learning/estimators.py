@@ -6,17 +6,30 @@ that needs no tokens (``usual``), and predicts null if it had nothing to learn f
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.joins import lookup, spread
+from titlemill.operators.ranking import largest_first
 from titlemill.sources.scratch import ScratchTable
 
 # What naive Bayes adds to the count of every token under every label.
 SMOOTHING = 0.01
 
+# Up to this many labels, frequent tokens are scored by a matrix of at most this many cells. No answer depends on them.
+MATRIX_LABELS = 4096
+MATRIX_CELLS = 2**21
+
+# Scores that are worked out at once, few enough to stay in the processor's cache.
+_CELLS_PER_STEP = 2**15
+
 
 class Classifier:
     """Multinomial naive Bayes, kept as a table with a row for each token and label that were seen together.
@@ -44,7 +57,8 @@ class Classifier:
         labels = counts.rows.groupBy("known").agg(
             F.log(F.sum(F.when(is_example, count))).alias("prior"), F.log(SMOOTHING / mass).alias("unseen")
         )
-        weighed = lookup(counts.rows.where(~is_example), ScratchTable(labels, "labels"), ["known"], "token")
+        self._labels = ScratchTable(labels, "labels")
+        weighed = lookup(counts.rows.where(~is_example), self._labels, ["known"], "token")
         evidence = F.log1p(count / SMOOTHING).alias("evidence")
         self._model = ScratchTable(weighed.select("token", "known", "prior", "unseen", evidence), "evidence")
         counts.drop()
@@ -53,12 +67,76 @@ class Classifier:
         """Add the likeliest label as ``predicted``. Each distinct set of tokens is scored once."""
         cased = ScratchTable(rows.withColumn("tokens", self._tokens).withColumn("case", F.xxhash64("tokens")), "cases")
         cases = spread(cased.rows.select("case", "tokens").distinct(), "case")
+        few_labels = 0 < self._labels.count <= MATRIX_LABELS
+        best = self._best_by_matrix(cases) if few_labels else self._best_by_join(cases)
+        answered = lookup(cased.rows, ScratchTable(best, "answers"), ["case"], rows.columns[0], "left")
+        return answered.select(*rows.columns, F.coalesce("predicted", self.usual).alias("predicted"))
+
+    def _best_by_join(self, cases: DataFrame) -> DataFrame:
+        """Takes any number of labels, and a row for each token of a case and each label seen with it."""
         asked = cases.select("case", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
         score = F.first(F.col("prior") + F.col("size") * F.col("unseen")) + F.sum("evidence")
         scored = lookup(asked, self._model, ["token"], "case").groupBy("case", "known").agg((-score).alias("rank"))
-        best = scored.groupBy("case").agg(F.min(F.struct("rank", "known"))["known"].alias("predicted"))
-        answered = lookup(cased.rows, ScratchTable(best, "answers"), ["case"], rows.columns[0], "left")
-        return answered.select(*rows.columns, F.coalesce("predicted", self.usual).alias("predicted"))
+        return scored.groupBy("case").agg(F.min(F.struct("rank", "known"))["known"].alias("predicted"))
+
+    def _best_by_matrix(self, cases: DataFrame) -> DataFrame:
+        """The tokens that would make most rows go to every task as a matrix of bounded size. The others are joined."""
+        model, labels = self._model.rows.select("token", "known", "evidence"), self._labels.rows.toArrow()
+        weights = model.groupBy("token").agg(F.sum("evidence").alias("weight"))
+        heaviest = largest_first(weights, "weight", "token", MATRIX_CELLS // len(labels))
+        common = F.broadcast(ScratchTable(heaviest.select("token"), "common-tokens").rows)
+        matrix = cases.sparkSession.sparkContext.broadcast(_Matrix(labels, model.join(common, "token").toArrow()))
+
+        rare = ScratchTable(model.join(common, "token", "left_anti"), "rare-evidence")
+        if rare.count:
+            asked = cases.select("case", F.explode("tokens").alias("token")).join(common, "token", "left_anti")
+            found = lookup(ScratchTable(asked, "rare-tokens").rows, rare, ["token"], "case").groupBy("case")
+            gathered = found.agg(F.collect_list(F.struct("known", "evidence")).alias("rare"))
+            cases = cases.join(gathered.hint("merge"), "case", "left")
+        return cases.mapInArrow(lambda batches: matrix.value.best(batches), "case long, predicted string")
+
+
+class _Matrix:
+    """The evidence of some tokens for every label. Its last row, of zeros, stands for all other tokens."""
+
+    def __init__(self, labels: pa.Table, model: pa.Table):
+        labels = labels.sort_by("known")
+        self._labels, self._tokens = labels["known"].combine_chunks(), pc.unique(model["token"])
+        self._prior, self._unseen = labels["prior"].to_numpy(), labels["unseen"].to_numpy()
+        self._evidence = np.zeros((len(self._tokens) + 1, len(labels)))
+        cells = _places(model["token"], self._tokens), _places(model["known"], self._labels)
+        self._evidence[cells] = model["evidence"].to_numpy()
+
+    def best(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The likeliest label of each ``case`` that has any evidence, from its ``tokens`` and ``rare`` evidence."""
+        step = max(_CELLS_PER_STEP // len(self._labels), 1)
+        for batch in batches:
+            sizes = pc.list_value_length(batch["tokens"]).fill_null(0).to_numpy()
+            places = _places(pc.list_flatten(batch["tokens"]), self._tokens)
+            rows = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), places)
+            longest_first = batch.drop_columns("tokens").append_column("rows", rows).take(np.argsort(-sizes))
+            for first in range(0, len(batch), step):
+                yield self._best_of(longest_first.slice(first, step))
+
+    def _best_of(self, cases: pa.RecordBatch) -> pa.RecordBatch:
+        sizes = pc.list_value_length(cases["rows"]).to_numpy()
+        rows, starts = pc.list_flatten(cases["rows"]).to_numpy(), np.cumsum(sizes) - sizes
+        evidence = np.zeros((len(cases), len(self._labels)))
+        for place in range(sizes[0]):
+            reaching = np.count_nonzero(sizes > place)
+            evidence[:reaching] += self._evidence[rows[starts[:reaching] + place]]
+        if "rare" in cases.schema.names:
+            rare, counts = pc.list_flatten(cases["rare"]), pc.list_value_length(cases["rare"]).fill_null(0).to_numpy()
+            cells = np.repeat(np.arange(len(cases)), counts), _places(rare.field("known"), self._labels)
+            np.add.at(evidence, cells, rare.field("evidence").to_numpy())
+        scores = np.where(evidence > 0, self._prior + sizes[:, None] * self._unseen + evidence, -np.inf)
+        answers = pa.record_batch({"case": cases["case"], "predicted": self._labels.take(scores.argmax(axis=1))})
+        return answers.filter(evidence.any(axis=1))
+
+
+def _places(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+    """Each value's place among the known ones, or else the place after the last."""
+    return pc.index_in(values, known).fill_null(len(known)).to_numpy()
 
 
 class Regressor:
